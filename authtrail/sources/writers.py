@@ -31,3 +31,112 @@ def publish_version(root: str, tables: dict[str, DataFrame], version: str | None
 def read_version(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one table of a published version."""
     return spark.read.parquet(f"{base.rstrip('/')}/{name}")
+
+
+# ---------------------------------------------------------------- flat log table
+
+BATCHES_DIR = "_batches"
+
+
+def write_log_table(flat: DataFrame, path: str) -> None:
+    """Write the flat log as Parquet partitioned by category (a new table)."""
+    flat.write.mode("errorifexists").partitionBy("category").parquet(path)
+
+
+def _table_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def read_log_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read the category-partitioned flat log table."""
+    from authtrail.schemas import FLAT_LOG_COLUMNS
+
+    return spark.read.parquet(path).select(*FLAT_LOG_COLUMNS)
+
+
+def log_append(spark: SparkSession, batch: DataFrame, path: str, batch_id: str) -> bool:
+    """Append a batch of flat log rows to the table, idempotently per batch id.
+
+    A batch id already recorded is skipped (a retry adds nothing).  Rows whose
+    log id is already stored are left out (an anti-join on log ids), so a
+    document present in both sources is stored once.  Existing
+    partitions only gain new files; nothing is rewritten.  Returns whether
+    rows were appended.
+    """
+    marker = f"{path.rstrip('/')}/{BATCHES_DIR}"
+    if _table_exists(spark, marker):
+        seen = spark.read.json(marker).filter(F.col("batch_id") == batch_id).limit(1).count()
+        if seen:
+            return False
+    new = batch.dropDuplicates(["log_id"])
+    if _table_exists(spark, path):
+        stored = read_log_table(spark, path).select("log_id")
+        new = new.join(stored, "log_id", "left_anti")
+    new.write.mode("append").partitionBy("category").parquet(path)
+    spark.createDataFrame([(batch_id,)], "batch_id string").coalesce(1).write.mode("append").json(marker)
+    return True
+
+
+# ---------------------------------------------------------------- exports
+
+
+def extended_json_documents(flat: DataFrame) -> DataFrame:
+    """Flat log rows re-nested as Extended-JSON documents.
+
+    ``details`` is null when all detail fields are null; the time is written
+    as ``{"$date": "yyyy-MM-ddTHH:mm:ss.SSSZ"}`` in UTC.
+    """
+    from authtrail.schemas import DETAIL_NAMES
+
+    all_null = F.lit(True)
+    for n in DETAIL_NAMES:
+        all_null = all_null & F.col(n).isNull()
+    details = F.when(~all_null, F.struct(*[F.col(n) for n in DETAIL_NAMES]))
+    date = F.date_format(F.to_utc_timestamp("ts", F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    return flat.select(
+        F.struct(F.col("log_id").alias("$oid")).alias("_id"),
+        "email_id",
+        "category",
+        "action",
+        details.alias("details"),
+        F.struct(date.alias("$date")).alias("timestamp"),
+    )
+
+
+def export_json(flat: DataFrame, path: str) -> None:
+    """Snapshot the log as JSON-lines part files (Extended JSON), overwrite mode."""
+    extended_json_documents(flat).write.mode("overwrite").json(path)
+
+
+CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"'}
+CSV_COLUMNS = "email_id STRING, category STRING, action STRING, attempt_number INT, status STRING, timestamp STRING"
+
+
+def bi_rows(flat: DataFrame) -> DataFrame:
+    """The six BI columns; tokens are not exported."""
+    date = F.date_format(F.to_utc_timestamp("ts", F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    return flat.select(
+        "email_id", "category", "action", F.col("attempt_number").cast("int").alias("attempt_number"), "status", date.alias("timestamp")
+    )
+
+
+def publish_csv_table(flat: DataFrame, data_path: str, database: str, table: str, warehouse: str) -> DataFrame:
+    """Write the BI CSV to ``data_path`` and point an external table at it.
+
+    The database and table are created when missing.  A rerun writes a new
+    data folder and moves the table's location to it: the data is replaced,
+    the table definition stays.  Returns the table.
+    """
+    spark = flat.sparkSession
+    bi_rows(flat).write.mode("overwrite").options(**CSV_OPTIONS).csv(data_path)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{warehouse}/{database}.db'")
+    opts = ", ".join(f"{k} '{v}'" if v != '"' else f"{k} '\"'" for k, v in CSV_OPTIONS.items())
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {database}.{table} ({CSV_COLUMNS}) USING csv OPTIONS ({opts}) LOCATION '{data_path}'"
+    )
+    spark.sql(f"ALTER TABLE {database}.{table} SET LOCATION '{data_path}'")
+    spark.sql(f"REFRESH TABLE {database}.{table}")
+    return spark.table(f"{database}.{table}")
