@@ -30,10 +30,12 @@ from authtrail.operators.ranking import global_rank
 from authtrail.schemas import ACCOUNT_COLUMNS
 
 TOKEN_TTL_SECONDS = 300
-NULL_STR = F.lit(None).cast("string")
-NULL_TS = F.lit(None).cast("timestamp")
-NULL_LONG = F.lit(None).cast("long")
-NULL_BOOL = F.lit(None).cast("boolean")
+
+
+def null_of(type_name: str) -> Column:
+    """A typed null literal."""
+    return F.lit(None).cast(type_name)
+
 
 
 class BatchResult(NamedTuple):
@@ -71,19 +73,19 @@ EVENT_COLUMNS = [
 def event_frame(df: DataFrame, **cols: Column) -> DataFrame:
     """Audit events in the canonical envelope; unnamed fields are null."""
     defaults = {
-        "email_id": NULL_STR,
-        "category": NULL_STR,
-        "action": NULL_STR,
-        "ts": NULL_TS,
-        "status": NULL_STR,
-        "attempt_number": NULL_LONG,
-        "reason": NULL_STR,
-        "token": NULL_STR,
-        "input_token": NULL_STR,
-        "user_id": NULL_STR,
-        "reg_id": NULL_STR,
-        "name": NULL_STR,
-        "age": NULL_LONG,
+        "email_id": null_of("string"),
+        "category": null_of("string"),
+        "action": null_of("string"),
+        "ts": null_of("timestamp"),
+        "status": null_of("string"),
+        "attempt_number": null_of("long"),
+        "reason": null_of("string"),
+        "token": null_of("string"),
+        "input_token": null_of("string"),
+        "user_id": null_of("string"),
+        "reg_id": null_of("string"),
+        "name": null_of("string"),
+        "age": null_of("long"),
     }
     defaults.update(cols)
     return df.select(*[defaults[c].alias(c) for c in EVENT_COLUMNS])
@@ -292,7 +294,7 @@ def logout_apply(requests: DataFrame, accounts: DataFrame) -> DataFrame:
         "user_id",
         F.lit(True).alias("_changed"),
         F.lit(False).alias("new_is_logged_in"),
-        NULL_STR.alias("new_token"),
+        null_of("string").alias("new_token"),
         F.col("r.ts").alias("new_last_modified"),
     )
     return _apply_changes(accounts, changes)
@@ -308,7 +310,7 @@ def session_expire(accounts: DataFrame, predicate: Column, as_of: Column) -> Dat
         F.when(sel, as_of).otherwise(F.col("last_modified")).alias("last_modified"),
         "is_verified",
         F.when(sel, F.lit(False)).otherwise(F.col("is_logged_in")).alias("is_logged_in"),
-        F.when(sel, NULL_STR).otherwise(F.col("token")).alias("token"),
+        F.when(sel, null_of("string")).otherwise(F.col("token")).alias("token"),
     )
 
 
@@ -648,7 +650,7 @@ def account_register(requests: DataFrame, users: DataFrame, user_details: DataFr
         F.col("ts").alias("last_modified"),
         F.lit(False).alias("is_verified"),
         F.lit(False).alias("is_logged_in"),
-        NULL_STR.alias("token"),
+        null_of("string").alias("token"),
     )
     new_details = registered.select("reg_id", "user_id", "name", "age")
     events = event_frame(
