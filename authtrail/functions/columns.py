@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # ISO-8601 date-time as the exports write it: seconds required, fraction and a
 # trailing 'Z' optional.  Group 1 is the date-time, group 2 the fraction digits.
 _ISO_RE = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(?:\.(\d+))?Z?$"
+# The same, capturing the fraction cut to microseconds (longer fractions are truncated).
+_ISO_RE_MARK = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(\.\d{1,6})?\d*Z?$"
 # Epoch milliseconds written as a (possibly signed) digit string.
 _DIGITS_RE = r"^[+-]?\d+$"
 # Extended-JSON 64-bit integer: {"$numberLong":"<millis>"}.
@@ -40,22 +42,22 @@ def parse_event_time(raw: Column | str) -> Column:
     digit string as epoch milliseconds and ``{"$numberLong":"n"}`` as ``n``
     epoch milliseconds.  Anything else, including impossible dates, is null.
     The result does not depend on the session time zone.
+
+    The ISO branch is one regex rewrite plus one strict parse: a matching
+    text is rewritten to ``<date-time>[.<up to 6 digits>]#+00:00``; text that
+    does not match keeps no '#' and fails the parse.  The other branches run
+    only when the ISO branch gave null.
     """
     s = F.col(raw) if isinstance(raw, str) else raw
-    core = F.regexp_extract(s, _ISO_RE, 1)
-    frac = F.regexp_extract(s, _ISO_RE, 2)
-    iso_text = F.concat(
-        core,
-        F.when(frac != "", F.concat(F.lit("."), F.substring(frac, 1, 6))).otherwise(F.lit("")),
-        F.lit("Z"),
-    )
+    marked = F.regexp_replace(s, _ISO_RE_MARK, "$1$2#+00:00")
+    # Only marked text reaches the parser: a failed parse is costly.
     iso = F.when(
-        s.rlike(_ISO_RE),
-        F.try_to_timestamp(iso_text, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")),
+        F.instr(marked, "#") > 0,
+        F.try_to_timestamp(marked, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]'#'XXX")),
     )
     digits = F.when(s.rlike(_DIGITS_RE), _millis_to_ts(s.try_cast("long")))
     number_long = F.when(
-        s.rlike(_NUMBER_LONG_RE),
+        F.ltrim(s).startswith("{") & s.rlike(_NUMBER_LONG_RE),
         _millis_to_ts(F.regexp_extract(s, _NUMBER_LONG_RE, 1).try_cast("long")),
     )
     return F.coalesce(iso, digits, number_long)

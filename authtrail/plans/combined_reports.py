@@ -1,9 +1,10 @@
 """Whole reports computed in one pass over the log.
 
 Each report's sections are produced by exploding every row into the section
-keys it contributes to, followed by a single aggregation.  The log is scanned
-once, the shuffle carries only partial counts, and sections that derive from
-others (rates, high days) are computed from the small aggregated result.
+keys it contributes to, followed by a single aggregation: the log is scanned
+once and the shuffle carries only partial counts.  Sections derived from
+others (rates, means, busy days) are generated from the aggregated rows in
+the same plan, without a union that would rescan the input.
 """
 
 from __future__ import annotations
@@ -14,8 +15,6 @@ from pyspark.sql import functions as F
 from authtrail.functions import age_band
 from authtrail.operators.reports import recent_predicate, reset_per_user, reset_summary, utc_date_text, verify_latency, verify_summary
 
-_KEY_TYPE = "struct<section:string,group_key:string,action:string>"
-
 
 def _key(section: str, group_key=None, action=None):
     gk = F.lit(None).cast("string") if group_key is None else group_key.cast("string")
@@ -23,16 +22,24 @@ def _key(section: str, group_key=None, action=None):
     return F.struct(F.lit(section).alias("section"), gk.alias("group_key"), ac.alias("action"))
 
 
-def _exploded_counts(logs: DataFrame, keys: list, extra_sum=None) -> DataFrame:
-    arr = F.filter(F.array(*keys), lambda k: k.isNotNull())
-    cols = [F.explode(arr).alias("k")]
-    if extra_sum is not None:
-        cols.append(extra_sum.alias("x"))
-    exploded = logs.select(*cols)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    if extra_sum is not None:
-        aggs.append(F.sum("x").alias("x_sum"))
-    return exploded.groupBy(F.col("k.section").alias("section"), F.col("k.group_key").alias("group_key"), F.col("k.action").alias("action")).agg(*aggs)
+def _section_counts(logs: DataFrame, keys: list, sums: dict) -> DataFrame:
+    """Explode rows into section keys and aggregate count and named sums per key."""
+    exploded = logs.select(F.explode(F.array(*keys)).alias("k"), *[c.alias(n) for n, c in sums.items()]).filter(
+        F.col("k").isNotNull()
+    )
+    return exploded.groupBy(
+        F.col("k.section").alias("section"), F.col("k.group_key").alias("group_key"), F.col("k.action").alias("action")
+    ).agg(F.count(F.lit(1)).alias("n"), *[F.sum(n).alias(n) for n in sums])
+
+
+def _out(section, group_key, action, n, value):
+    return F.struct(
+        F.lit(section).alias("section") if isinstance(section, str) else section.alias("section"),
+        group_key.cast("string").alias("group_key"),
+        action.cast("string").alias("action"),
+        n.cast("long").alias("n"),
+        value.cast("double").alias("value"),
+    )
 
 
 def registration_report(logs: DataFrame, as_of, days: int = 30) -> DataFrame:
@@ -45,54 +52,32 @@ def registration_report(logs: DataFrame, as_of, days: int = 30) -> DataFrame:
     is_reg = F.col("action") == "REGISTERED"
     with_age = is_reg & F.col("age").isNotNull()
     keys = [
-        F.when(is_attempt, _key("attempts")),
-        F.when(is_reg, _key("registered")),
+        _key("summary"),
         _key("flow", None, F.col("action")),
         F.when(recent_predicate(as_of, days), _key("daily", utc_date_text("ts"), F.col("action"))),
         F.when(is_attempt, _key("attempt_status", F.col("status"))),
         F.when(with_age, _key("age_group", age_band("age"))),
-        F.when(with_age, _key("avg_age")),
         _key("weekday", F.dayofweek("ts"), F.col("action")),
     ]
-    counts = _exploded_counts(logs, keys, extra_sum=F.when(with_age, F.col("age")))
-    base = counts.filter(F.col("section") != "avg_age").select(
-        "section", "group_key", "action", "n", F.lit(None).cast("double").alias("value")
-    )
-    avg_age = counts.filter(F.col("section") == "avg_age").select(
-        "section",
-        "group_key",
-        "action",
-        F.lit(None).cast("long").alias("n"),
-        F.round(F.col("x_sum") / F.col("n"), 2).alias("value"),
-    )
-    totals = counts.filter(F.col("section").isin("attempts", "registered")).agg(
-        F.coalesce(F.sum(F.when(F.col("section") == "attempts", F.col("n"))), F.lit(0)).alias("a"),
-        F.coalesce(F.sum(F.when(F.col("section") == "registered", F.col("n"))), F.lit(0)).alias("r"),
-    )
-    rate = totals.select(
-        F.lit("success_rate_pct").alias("section"),
-        F.lit(None).cast("string").alias("group_key"),
-        F.lit(None).cast("string").alias("action"),
-        F.lit(None).cast("long").alias("n"),
-        F.round(F.try_divide(F.col("r").cast("double"), F.col("a")) * 100, 2).alias("value"),
-    )
-    # attempts/registered always appear, with 0 when absent
-    zero_rows = totals.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("attempts").alias("section"), F.col("a").alias("n")),
-                F.struct(F.lit("registered").alias("section"), F.col("r").alias("n")),
-            )
-        ).alias("z")
-    ).select(
-        F.col("z.section").alias("section"),
-        F.lit(None).cast("string").alias("group_key"),
-        F.lit(None).cast("string").alias("action"),
-        F.col("z.n").alias("n"),
-        F.lit(None).cast("double").alias("value"),
+    sums = {
+        "attempts": is_attempt.cast("long"),
+        "registered": is_reg.cast("long"),
+        "age_sum": F.when(with_age, F.col("age")),
+        "age_n": with_age.cast("long"),
+    }
+    counts = _section_counts(logs, keys, sums)
+    null_s, null_d, null_n = F.lit(None).cast("string"), F.lit(None).cast("double"), F.lit(None).cast("long")
+    rate = F.round(F.try_divide(F.col("registered").cast("double"), F.col("attempts")) * 100, 2)
+    mean_age = F.round(F.try_divide(F.col("age_sum").cast("double"), F.col("age_n")), 2)
+    summary = F.array(
+        _out("attempts", null_s, null_s, F.col("attempts"), null_d),
+        _out("registered", null_s, null_s, F.col("registered"), null_d),
+        _out("success_rate_pct", null_s, null_s, null_n, rate),
+        _out("avg_age", null_s, null_s, null_n, mean_age),
     )
-    base = base.filter(~F.col("section").isin("attempts", "registered"))
-    return base.unionByName(zero_rows).unionByName(avg_age).unionByName(rate)
+    plain = F.array(_out(F.col("section"), F.col("group_key"), F.col("action"), F.col("n"), null_d))
+    rows = counts.select(F.explode(F.when(F.col("section") == "summary", summary).otherwise(plain)).alias("r"))
+    return rows.select("r.*")
 
 
 def login_report(logins: DataFrame, threshold: int = 2) -> DataFrame:
@@ -108,11 +93,12 @@ def login_report(logins: DataFrame, threshold: int = 2) -> DataFrame:
         _key("monthly", F.month("ts")),
         F.when(F.col("reason").isNotNull(), _key("reasons", F.col("reason"))),
     ]
-    counts = _exploded_counts(logins, keys).select("section", "group_key", "n")
-    high = counts.filter(
-        (F.col("section") == "daily") & F.col("group_key").isNotNull() & (F.col("n") > threshold)
-    ).select(F.lit("high_days").alias("section"), "group_key", "n")
-    return counts.unionByName(high)
+    counts = _section_counts(logins, keys, {})
+    one = F.struct(F.col("section"), F.col("group_key"), F.col("n"))
+    high = F.struct(F.lit("high_days").alias("section"), F.col("group_key"), F.col("n"))
+    is_high = (F.col("section") == "daily") & F.col("group_key").isNotNull() & (F.col("n") > threshold)
+    rows = counts.select(F.explode(F.when(is_high, F.array(one, high)).otherwise(F.array(one))).alias("r"))
+    return rows.select("r.*")
 
 
 def password_reset_report(resets: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,11 +82,14 @@ def read_audit_log(spark: SparkSession, path: str) -> DataFrame:
 def once_per_id(df: DataFrame, id_col: str = "log_id") -> DataFrame:
     """Keep one row per log id.
 
-    Rows sharing an id are exact copies from overlapping exports, so any copy
-    will do.  Apply filters before this step: they then run before the
-    shuffle, and the shuffle only carries the rows and columns still needed.
+    Rows sharing an id are exact copies from overlapping exports, so removing
+    repeated rows keeps exactly one row per id.  ``distinct`` groups on the
+    row itself, which plans a hash aggregation with a map-side combine (a
+    per-id ``first()`` over text columns would need a sort-based one).
+    Apply filters before this step: they then run before the shuffle, and
+    the shuffle only carries the rows and columns still needed.
     """
-    return df.dropDuplicates([id_col])
+    return df.distinct()
 
 
 def flat_log(
@@ -96,13 +100,24 @@ def flat_log(
 ) -> DataFrame:
     """The typed flat log read from an audit-log table.
 
-    ``where`` is an optional predicate on flat-log columns; it is applied
-    before de-duplication so that it runs map-side.
+    ``where`` is an optional predicate on flat-log columns.  When it only
+    uses stored columns (category, action, status, ...) it runs on the raw
+    rows, before de-duplication, so it filters map-side.  Copies are removed
+    on the raw rows, and the event-time parsing runs after that shuffle,
+    spread over all its tasks.  Predicates on derived columns (``ts``,
+    ``succeeded``) run after flattening.
     """
-    df = flatten_audit_log(read_audit_log(spark, path))
+    raw = read_audit_log(spark, path)
+    late = None
     if where is not None:
-        df = df.filter(where)
-    return once_per_id(df) if dedupe else df
+        try:
+            raw = raw.withColumnRenamed("_id", "log_id").filter(where).withColumnRenamed("log_id", "_id")
+        except AnalysisException:
+            late = where
+    if dedupe:
+        raw = raw.distinct()
+    df = flatten_audit_log(raw)
+    return df if late is None else df.filter(late)
 
 
 def canonical_users(users: DataFrame) -> DataFrame:
