@@ -60,6 +60,17 @@ MODEL_FEATURES = [
     "prior_fail_rate",
     "prior_success_rate",
     "domain_fail_rate",
+    "prev_failed",
+    "prev_known",
+    "log_gap",
+    "has_registered",
+    "has_verified",
+    "night",
+    "attempt_is_two",
+    "attempt_is_three",
+    "attempt_large",
+    "quick_after_ok",
+    "quick_after_fail",
 ]
 
 
@@ -73,23 +84,36 @@ def login_failure_examples(logs: DataFrame) -> DataFrame:
     """LOGIN rows with a label and features known before each row's outcome.
 
     Account history features sum the same account's strictly earlier rows
-    (bucketed windows, so a busy account is spread over many tasks).  The
-    row's own status, reason and token are never features.
+    (bucketed windows, so a busy account is spread over many tasks); the
+    previous login of the account (outcome and time gap) comes from a
+    skew-safe as-of join.  The row's own status, reason and token are never
+    features.
     """
+    from authtrail.operators.temporal import latest_at_or_before
+
     rows = with_account(timed(logs))
     is_login = F.col("category") == "LOGIN"
     hist = earlier_totals(
-        rows.select("log_id", "account", "email_id", "category", "ts", "attempt_number", "status"),
+        rows.select("log_id", "account", "email_id", "category", "action", "ts", "attempt_number", "status"),
         ["account"],
         {
             "prior_rows": F.lit(1),
             "prior_logins": is_login.cast("int"),
             "prior_login_fail": (is_login & F.col("status").isNotNull() & ~is_success_status("status")).cast("int"),
             "prior_login_ok": (is_login & is_success_status("status")).cast("int"),
+            "prior_registered": (F.col("action") == "REGISTERED").cast("int"),
+            "prior_verified": ((F.col("category") == "VERIFICATION") & is_success_status("status")).cast("int"),
         },
     )
     lg = hist.filter(is_login & F.col("status").isNotNull())
-    return lg.select(
+    # Previous login of the same account, strictly earlier in time.
+    prev_events = rows.filter(is_login).select("account", "ts", "log_id", (~is_success_status("status")).cast("double").alias("failed"))
+    probes = lg.withColumn("_probe_ts", F.col("ts") - F.expr("INTERVAL 1 MICROSECOND"))
+    probes = probes.withColumnRenamed("ts", "row_ts").withColumnRenamed("_probe_ts", "ts")
+    prev = latest_at_or_before(probes, prev_events, ["account"], ["failed"], prefix="p_")
+    prev = prev.withColumnRenamed("ts", "_probe_ts").withColumnRenamed("row_ts", "ts")
+    gap = (F.unix_micros("ts") - F.unix_micros("p_ts")) / 1e6
+    return prev.select(
         "log_id",
         "ts",
         email_domain("email_id").alias("domain"),
@@ -102,7 +126,18 @@ def login_failure_examples(logs: DataFrame) -> DataFrame:
         F.log1p(F.col("prior_logins").cast("double")).alias("log_prior_logins"),
         ((F.col("prior_login_fail") + 0.4) / (F.col("prior_logins") + 1.0)).alias("prior_fail_rate"),
         ((F.col("prior_login_ok") + 0.6) / (F.col("prior_logins") + 1.0)).alias("prior_success_rate"),
-    )
+        F.coalesce(F.col("p_failed"), F.lit(0.4)).alias("prev_failed"),
+        F.col("p_ts").isNotNull().cast("double").alias("prev_known"),
+        F.coalesce(F.log1p(gap), F.lit(20.0)).alias("log_gap"),
+        (F.col("prior_registered") > 0).cast("double").alias("has_registered"),
+        (F.col("prior_verified") > 0).cast("double").alias("has_verified"),
+        (F.hour("ts") < 6).cast("double").alias("night"),
+        (F.col("attempt_number") == 2).cast("double").alias("attempt_is_two"),
+        (F.col("attempt_number") == 3).cast("double").alias("attempt_is_three"),
+        (F.col("attempt_number") >= 10).cast("double").alias("attempt_large"),
+        F.coalesce((gap < 60) & (F.col("p_failed") == 0), F.lit(False)).cast("double").alias("quick_after_ok"),
+        F.coalesce((gap < 60) & (F.col("p_failed") == 1), F.lit(False)).cast("double").alias("quick_after_fail"),
+    ).na.fill(0.0, subset=["attempt_is_two", "attempt_is_three", "attempt_large", "attempt_is_one"])
 
 
 def train_login_failure_model(examples: DataFrame, split_at: Column, seed: int = 7) -> LoginModelResult:
