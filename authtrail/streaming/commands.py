@@ -11,7 +11,6 @@ is a comparison, not an eviction.
 
 from __future__ import annotations
 
-import hashlib
 from typing import Iterator
 
 import pandas as pd
@@ -53,11 +52,6 @@ DEDUP_OUT = (
 DEDUP_STATE = "max_us long, seen array<string>"
 
 
-def _row_hash(df: pd.DataFrame) -> pd.Series:
-    parts = df[COMMAND_COLUMNS].astype(str).agg("\u0001".join, axis=1)
-    return parts.map(lambda s: hashlib.sha1(s.encode("utf-8")).hexdigest())
-
-
 def _dedup_group(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     pdf = pd.concat(list(pdfs), ignore_index=True)
     if "arrival_seq" in pdf and pdf["arrival_seq"].notna().all():
@@ -67,7 +61,7 @@ def _dedup_group(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterat
         seen = set(seen)
     else:
         max_us, seen = None, set()
-    hashes = _row_hash(pdf)
+    hashes = pdf["_row_key"]
     ts_us = pdf["ts"].astype("int64") // 1000 if len(pdf) else pd.Series(dtype="int64")
     keep, late = [], []
     for h, t in zip(hashes, ts_us):
@@ -87,7 +81,10 @@ def _dedup_group(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterat
 
 def start_command_dedup(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1):
     """Drop exact redeliveries per email and flag commands older than an earlier arrival."""
-    cmds = command_stream(spark, source, files_per_batch)
+    # The row identity is computed in the JVM from typed values, so it does
+    # not depend on how a micro-batch's pandas frame happens to type nulls.
+    cols = [F.col(c) for c in COMMAND_COLUMNS]
+    cmds = command_stream(spark, source, files_per_batch).withColumn("_row_key", F.sha2(F.to_json(F.struct(*cols)), 256))
     res = cmds.groupBy("email_id").applyInPandasWithState(
         _dedup_group, DEDUP_OUT, DEDUP_STATE, "append", GroupStateTimeout.NoTimeout
     )
