@@ -290,3 +290,121 @@ BY_QUERY = {
     "log_quality_report": LOG_QUALITY_REPORT_SQL,
     "account_assign_ids": ACCOUNT_ASSIGN_IDS_SQL,
 }
+
+LOG_FLATTEN_SQL = f"""SELECT _id AS log_id, email_id, category, action, {PARSED_TIME} AS ts, attempt_number, age,
+  CASE WHEN {SUCCESS} THEN true WHEN {FAILURE} THEN false END AS succeeded, status, reason, failure_reason,
+  error_message, token, input_token, user_id, reg_id, name, ip_address FROM audit_log"""
+
+APPROX_HEAVY_HITTER_ACCOUNTS_SQL = LOG + """, c AS (SELECT account, count(*) AS approx_rows FROM log WHERE account IS NOT NULL GROUP BY account)
+SELECT account, approx_rows FROM c WHERE approx_rows >= 0.01 * (SELECT sum(approx_rows) FROM c)"""
+
+ACCOUNT_INTEGRITY_SQL = """WITH u AS (SELECT * FROM users), d AS (SELECT * FROM user_details), v AS (
+  SELECT 'users' AS table_name, 'primary_key' AS rule, user_id AS row_key FROM u GROUP BY user_id HAVING count(*) > 1
+  UNION ALL SELECT 'users', 'unique', email_id FROM (SELECT DISTINCT email_id, user_id FROM u WHERE email_id IS NOT NULL)
+    GROUP BY email_id HAVING count(*) > 1
+  UNION ALL SELECT 'users', 'not_null', user_id FROM u WHERE user_id IS NULL OR email_id IS NULL OR password IS NULL
+  UNION ALL SELECT 'users', 'length', user_id FROM u
+    WHERE length(email_id) > 100 OR length(user_id) > 255 OR length(password) > 255 OR length(token) > 255
+  UNION ALL SELECT 'user_details', 'primary_key', reg_id FROM d GROUP BY reg_id HAVING count(*) > 1
+  UNION ALL SELECT 'user_details', 'unique', user_id FROM d WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(*) > 1
+  UNION ALL SELECT 'user_details', 'not_null', reg_id FROM d WHERE user_id IS NULL OR name IS NULL
+  UNION ALL SELECT 'user_details', 'length', reg_id FROM d WHERE length(name) > 100 OR length(reg_id) > 255 OR length(user_id) > 255
+  UNION ALL SELECT 'user_details', 'foreign_key', reg_id FROM d
+    WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM u WHERE user_id IS NOT NULL))
+SELECT DISTINCT table_name, rule, row_key FROM v"""
+
+# Events and probes ordered per key: events first at equal time, then by log id.
+_LATEST_TOKEN = """, ev AS (
+  SELECT category, email_id, ts, log_id, token, NULL AS input_token, NULL AS status, 0 AS kind FROM log
+  WHERE action = 'TOKEN_GENERATED' AND category IN ('VERIFICATION', 'PASSWORD_RESET') AND ts IS NOT NULL AND email_id IS NOT NULL
+  UNION ALL
+  SELECT category, email_id, ts, log_id, NULL, input_token, status, 1 FROM log
+  WHERE action = 'ATTEMPT' AND category IN ('VERIFICATION', 'PASSWORD_RESET') AND ts IS NOT NULL AND email_id IS NOT NULL),
+m AS (SELECT *,
+  last_value(CASE WHEN kind = 0 THEN ts END IGNORE NULLS) OVER w AS t_ts,
+  last_value(CASE WHEN kind = 0 THEN token END IGNORE NULLS) OVER w AS t_token,
+  last_value(CASE WHEN kind = 0 THEN log_id END IGNORE NULLS) OVER w AS t_log_id
+  FROM ev WINDOW w AS (PARTITION BY category, email_id ORDER BY ts, kind, log_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+"""
+
+TOKEN_FAILURE_BREAKDOWN_SQL = LOG + _LATEST_TOKEN + f"""SELECT category, CASE
+  WHEN t_ts IS NULL THEN 'no_token' WHEN input_token = t_token THEN 'expired'
+  WHEN input_token IS NULL OR input_token = '' THEN 'empty' WHEN lower(input_token) = lower(t_token) THEN 'case'
+  WHEN trim(input_token) = t_token THEN 'space' ELSE 'wrong' END AS class, count(*) AS n
+FROM m WHERE kind = 1 AND {NOT_SUCCESS} GROUP BY 1, 2"""
+
+APPROX_VERIFICATION_LATENCY_COUNTS_SQL = LOG + _LATEST_TOKEN + f"""SELECT category, strftime(ts, '%Y-%m') AS month, count(*) AS n
+FROM m WHERE kind = 1 AND {SUCCESS} AND t_ts IS NOT NULL GROUP BY 1, 2"""
+
+VERIFICATION_LATENCY_PER_EPISODE_SQL = LOG + f""", v AS (SELECT * FROM log WHERE category = 'VERIFICATION' AND ts IS NOT NULL AND email_id IS NOT NULL),
+ev AS (SELECT email_id, ts, log_id, status, attempt_number, CASE WHEN action = 'TOKEN_GENERATED' THEN 0 ELSE 1 END AS kind
+  FROM v WHERE action IN ('TOKEN_GENERATED', 'ATTEMPT')),
+m AS (SELECT *, last_value(CASE WHEN kind = 0 THEN log_id END IGNORE NULLS) OVER (PARTITION BY email_id
+  ORDER BY ts, kind, log_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tok FROM ev),
+per AS (SELECT tok, count(*) AS attempts,
+  arg_min(ts, (ts, attempt_number)) FILTER (WHERE {SUCCESS}) AS success_time,
+  arg_min(attempt_number, (ts, attempt_number)) FILTER (WHERE {SUCCESS}) AS success_attempt
+  FROM m WHERE kind = 1 AND tok IS NOT NULL GROUP BY tok)
+SELECT t.log_id AS token_log_id, t.email_id, t.ts AS token_time, coalesce(per.attempts, 0)::BIGINT AS attempts,
+  per.success_time, per.success_attempt, (epoch_us(per.success_time) - epoch_us(t.ts)) / 1e6 AS latency_secs
+FROM ev t LEFT JOIN per ON per.tok = t.log_id WHERE t.kind = 0"""
+
+STREAM_VERIFICATION_LATENCY_SQL = LOG + f""", v AS (SELECT * FROM log WHERE category = 'VERIFICATION' AND ts IS NOT NULL AND email_id IS NOT NULL),
+ev AS (SELECT email_id, ts, log_id, status, CASE WHEN action = 'TOKEN_GENERATED' THEN 0 ELSE 1 END AS kind
+  FROM v WHERE action = 'TOKEN_GENERATED' OR (action = 'ATTEMPT' AND {SUCCESS})),
+m AS (SELECT *,
+  last_value(CASE WHEN kind = 0 THEN log_id END IGNORE NULLS) OVER w AS tok,
+  last_value(CASE WHEN kind = 0 THEN ts END IGNORE NULLS) OVER w AS tok_ts
+  FROM ev WINDOW w AS (PARTITION BY email_id ORDER BY ts, kind, log_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT log_id AS attempt_log_id, tok AS token_log_id, email_id, tok_ts AS token_time, ts AS success_time,
+  (epoch_us(ts) - epoch_us(tok_ts)) / 1e6 AS latency_secs
+FROM m WHERE kind = 1 AND tok IS NOT NULL AND tok_ts >= ts - INTERVAL 1 HOUR"""
+
+RESET_AFTER_FAILED_LOGIN_SQL = LOG + f""", r AS (SELECT * FROM log WHERE category = 'PASSWORD_RESET' AND action = 'TOKEN_GENERATED'
+  AND ts IS NOT NULL AND account IS NOT NULL),
+f AS (SELECT account, ts FROM log WHERE category = 'LOGIN' AND {NOT_SUCCESS} AND ts IS NOT NULL AND account IS NOT NULL)
+SELECT strftime(r.ts, '%Y-%m') AS month, count(*) AS resets,
+  count(*) FILTER (WHERE EXISTS (SELECT 1 FROM f WHERE f.account = r.account AND f.ts BETWEEN r.ts - INTERVAL 15 MINUTE AND r.ts)) AS after_failed_login,
+  100.0 * count(*) FILTER (WHERE EXISTS (SELECT 1 FROM f WHERE f.account = r.account AND f.ts BETWEEN r.ts - INTERVAL 15 MINUTE AND r.ts)) / count(*) AS share_pct
+FROM r GROUP BY 1"""
+
+REGISTRATION_FUNNEL_SQL = LOG + f""", t AS (SELECT * FROM log WHERE ts IS NOT NULL AND account IS NOT NULL),
+reg AS (SELECT account, min(ts) AS reg_time FROM t WHERE action = 'REGISTERED' GROUP BY account)
+SELECT strftime(reg_time, '%Y-%m') AS month, count(*) AS registered,
+  count(*) FILTER (WHERE EXISTS (SELECT 1 FROM t WHERE t.account = reg.account AND t.category = 'VERIFICATION'
+    AND t.action = 'ATTEMPT' AND {SUCCESS} AND t.ts BETWEEN reg_time AND reg_time + INTERVAL 7 DAY)) AS verified_7d,
+  count(*) FILTER (WHERE EXISTS (SELECT 1 FROM t WHERE t.account = reg.account AND t.category = 'LOGIN'
+    AND {SUCCESS} AND t.reason IS DISTINCT FROM 'already_logged_in' AND t.ts BETWEEN reg_time AND reg_time + INTERVAL 30 DAY)) AS login_30d
+FROM reg GROUP BY 1"""
+
+WEEKLY_COHORT_RETENTION_SQL = LOG + f""", t AS (SELECT * FROM log WHERE ts IS NOT NULL AND account IS NOT NULL),
+reg AS (SELECT account, date_trunc('week', min(ts))::DATE AS cohort_week FROM t WHERE action = 'REGISTERED' GROUP BY account),
+sz AS (SELECT cohort_week, count(*) AS cohort_size FROM reg GROUP BY 1),
+act AS (SELECT reg.cohort_week, floor((epoch_us(t.ts) - epoch_us(reg.cohort_week::TIMESTAMP)) / (7 * 86400 * 1e6))::INTEGER AS week_offset,
+  count(DISTINCT t.account) AS active
+  FROM t JOIN reg ON t.account = reg.account WHERE t.category = 'LOGIN' AND {SUCCESS} GROUP BY 1, 2)
+SELECT act.cohort_week, act.week_offset, sz.cohort_size, act.active FROM act JOIN sz USING (cohort_week)
+WHERE act.week_offset BETWEEN 0 AND 12"""
+
+STREAM_ACTIVITY_SESSIONS_SQL = LOG + f""", t AS (SELECT account, ts, category, status FROM log WHERE ts IS NOT NULL AND account IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(ts) OVER (PARTITION BY account ORDER BY ts) IS NULL
+  OR ts - lag(ts) OVER (PARTITION BY account ORDER BY ts) > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new FROM t),
+s AS (SELECT *, sum(new) OVER (PARTITION BY account ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT account, min(ts) AS session_start, max(ts) + INTERVAL 30 MINUTE AS session_end, count(*) AS events,
+  count(*) FILTER (WHERE category = 'LOGIN') AS logins, count(*) FILTER (WHERE {FAILURE}) AS failures
+FROM s GROUP BY account, sid"""
+
+BY_QUERY.update(
+    {
+        "log_flatten": LOG_FLATTEN_SQL,
+        "approx_heavy_hitter_accounts": APPROX_HEAVY_HITTER_ACCOUNTS_SQL,
+        "account_integrity": ACCOUNT_INTEGRITY_SQL,
+        "token_failure_breakdown": TOKEN_FAILURE_BREAKDOWN_SQL,
+        "verification_latency_per_episode": VERIFICATION_LATENCY_PER_EPISODE_SQL,
+        "stream_verification_latency": STREAM_VERIFICATION_LATENCY_SQL,
+        "reset_after_failed_login": RESET_AFTER_FAILED_LOGIN_SQL,
+        "registration_funnel": REGISTRATION_FUNNEL_SQL,
+        "weekly_cohort_retention": WEEKLY_COHORT_RETENTION_SQL,
+        "stream_activity_sessions": STREAM_ACTIVITY_SESSIONS_SQL,
+    }
+)
