@@ -455,3 +455,38 @@ def unverified_backlog(logs: DataFrame, accounts: DataFrame, as_of: Column) -> D
         F.col("token").isNotNull().alias("has_token"),
         waited.alias("waited_days"),
     )
+
+
+def token_renewal_exposure(logs: DataFrame) -> DataFrame:
+    """How often issued tokens are renewed by later account changes.
+
+    One token slot serves verification and reset, and its five-minute expiry
+    runs from the account's last change: a later successful login,
+    verification or reset renews whatever token is stored, until a new token
+    replaces it.  For each token this counts the renewing changes before the
+    account's next token (an as-of match of each change to the latest token
+    of the account at or before it).  Per month of issue: tokens, tokens
+    renewed at least once, renewals and the renewed share.
+    """
+    rows = with_account(timed(logs))
+    tokens = rows.filter((F.col("action") == "TOKEN_GENERATED") & F.col("category").isin("VERIFICATION", "PASSWORD_RESET")).select(
+        "account", "ts", "log_id"
+    )
+    ok = is_success_status("status")
+    renew = (
+        ((F.col("category") == "LOGIN") & ok & ~F.coalesce(F.col("reason") == "already_logged_in", F.lit(False)))
+        | (F.col("category").isin("VERIFICATION", "PASSWORD_RESET") & (F.col("action") == "ATTEMPT") & ok)
+    )
+    changes = rows.filter(renew).select("account", "ts", "log_id")
+    m = latest_at_or_before(changes, tokens, ["account"], [], prefix="t_").filter(F.col("t_log_id").isNotNull())
+    per_token = m.groupBy(F.col("t_log_id").alias("log_id")).agg(F.count(F.lit(1)).alias("renewals"))
+    j = tokens.join(per_token, "log_id", "left")
+    return (
+        j.groupBy(F.date_format("ts", "yyyy-MM").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("tokens"),
+            F.count("renewals").alias("renewed_tokens"),
+            F.coalesce(F.sum("renewals"), F.lit(0)).cast("long").alias("renewals"),
+        )
+        .withColumn("renewed_pct", F.col("renewed_tokens") * 100.0 / F.col("tokens"))
+    )

@@ -138,3 +138,9 @@ def login_failure_model(spark, data_dir):
 
 def stream_late_arrivals(spark, data_dir):
     return AC.late_arrivals(_log(spark, data_dir))
+
+
+def token_renewal_exposure(spark, data_dir):
+    """Tokens renewed by later account changes, per month of issue."""
+    cond = F.col("category").isin("LOGIN", "VERIFICATION", "PASSWORD_RESET")
+    return AC.token_renewal_exposure(_log(spark, data_dir, where=cond))

@@ -408,3 +408,20 @@ BY_QUERY.update(
         "stream_activity_sessions": STREAM_ACTIVITY_SESSIONS_SQL,
     }
 )
+
+TOKEN_RENEWAL_EXPOSURE_SQL = LOG + f""", t AS (SELECT * FROM log WHERE ts IS NOT NULL AND account IS NOT NULL),
+ev AS (
+  SELECT account, ts, log_id, 0 AS kind FROM t
+  WHERE action = 'TOKEN_GENERATED' AND category IN ('VERIFICATION', 'PASSWORD_RESET')
+  UNION ALL
+  SELECT account, ts, log_id, 1 FROM t
+  WHERE {SUCCESS} AND ((category = 'LOGIN' AND reason IS DISTINCT FROM 'already_logged_in')
+    OR (category IN ('VERIFICATION', 'PASSWORD_RESET') AND action = 'ATTEMPT'))),
+m AS (SELECT *, last_value(CASE WHEN kind = 0 THEN log_id END IGNORE NULLS) OVER (PARTITION BY account
+  ORDER BY ts, kind, log_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tok FROM ev),
+per AS (SELECT tok, count(*) AS renewals FROM m WHERE kind = 1 AND tok IS NOT NULL GROUP BY tok)
+SELECT strftime(ev.ts, '%Y-%m') AS month, count(*) AS tokens, count(per.renewals) AS renewed_tokens,
+  coalesce(sum(per.renewals), 0)::BIGINT AS renewals, 100.0 * count(per.renewals) / count(*) AS renewed_pct
+FROM ev LEFT JOIN per ON per.tok = ev.log_id WHERE ev.kind = 0 GROUP BY 1"""
+
+BY_QUERY["token_renewal_exposure"] = TOKEN_RENEWAL_EXPOSURE_SQL
