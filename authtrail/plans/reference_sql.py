@@ -425,3 +425,13 @@ SELECT strftime(ev.ts, '%Y-%m') AS month, count(*) AS tokens, count(per.renewals
 FROM ev LEFT JOIN per ON per.tok = ev.log_id WHERE ev.kind = 0 GROUP BY 1"""
 
 BY_QUERY["token_renewal_exposure"] = TOKEN_RENEWAL_EXPOSURE_SQL
+
+# Commands in stored (arrival) order; late when an earlier row of the email has a greater ts.
+COMMAND_STREAM_DEDUP_SQL = """WITH c AS (SELECT *, row_number() OVER () AS pos FROM account_commands),
+f AS (SELECT *, max(ts) OVER (PARTITION BY email_id ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max FROM c),
+d AS (SELECT * FROM f QUALIFY row_number() OVER (
+  PARTITION BY request_id, ts, email_id, kind, token, attempt_number, password_ok ORDER BY pos) = 1)
+SELECT request_id, ts::TIMESTAMP AS ts, email_id, kind, token, attempt_number, password_ok,
+  coalesce(ts < prev_max, false) AS late FROM d"""
+
+BY_QUERY["command_stream_dedup"] = COMMAND_STREAM_DEDUP_SQL
