@@ -176,3 +176,40 @@ __all__ = [
     "read_table",
     "table_path",
 ]
+
+
+def load_users_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Account snapshot read straight from the account database over JDBC.
+
+    With ``partition_column`` (a numeric or date column) and bounds, Spark
+    issues ``num_partitions`` range queries in parallel instead of one.  The
+    result is projected onto the stored schema and put in canonical form.
+    """
+    reader = spark.read
+    if partition_column is not None:
+        df = reader.jdbc(
+            url,
+            table,
+            column=partition_column,
+            lowerBound=lower_bound,
+            upperBound=upper_bound,
+            numPartitions=num_partitions,
+            properties=properties,
+        )
+    else:
+        df = reader.jdbc(url, table, properties=properties)
+    lower = {c.lower(): c for c in df.columns}
+    missing = [f.name for f in USERS_SCHEMA.fields if f.name not in lower]
+    if missing:
+        raise MissingColumnError(f"{table}: missing columns {missing}")
+    typed = df.select([F.col(lower[f.name]).cast(f.dataType).alias(f.name) for f in USERS_SCHEMA.fields])
+    return canonical_users(typed)
