@@ -82,14 +82,13 @@ def read_audit_log(spark: SparkSession, path: str) -> DataFrame:
 def once_per_id(df: DataFrame, id_col: str = "log_id") -> DataFrame:
     """Keep one row per log id.
 
-    Rows sharing an id are exact copies from overlapping exports, so removing
-    repeated rows keeps exactly one row per id.  ``distinct`` groups on the
-    row itself, which plans a hash aggregation with a map-side combine (a
-    per-id ``first()`` over text columns would need a sort-based one).
+    Rows sharing an id are exact copies from overlapping exports, so any copy
+    will do.  De-duplicating on the id (not on the whole row) lets Catalyst
+    drop every column the query does not use, down to the Parquet scan.
     Apply filters before this step: they then run before the shuffle, and
     the shuffle only carries the rows and columns still needed.
     """
-    return df.distinct()
+    return df.dropDuplicates([id_col])
 
 
 def flat_log(
@@ -115,7 +114,7 @@ def flat_log(
         except AnalysisException:
             late = where
     if dedupe:
-        raw = raw.distinct()
+        raw = once_per_id(raw, "_id")
     df = flatten_audit_log(raw)
     return df if late is None else df.filter(late)
 
