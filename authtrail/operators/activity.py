@@ -139,34 +139,27 @@ def _first_registration(rows: DataFrame) -> DataFrame:
 
 
 def registration_funnel(logs: DataFrame) -> DataFrame:
-    """Per registration month: accounts, verified within 7 days, logged in within 30 days."""
+    """Per registration month: accounts, verified within 7 days, logged in within 30 days.
+
+    Two passes: the first registration per account (a map-side combined
+    aggregate), then one join of the verification and login rows to it and
+    one aggregate of per-account flags.  Each row joins to a single
+    ``reg_time``, so no pairs are formed.
+    """
     rows = with_account(timed(logs))
     reg = _first_registration(rows)
-    verified = rows.filter(
-        (F.col("category") == "VERIFICATION") & (F.col("action") == "ATTEMPT") & is_success_status("status")
-    ).select("account", F.col("ts").alias("vts"))
-    login = rows.filter((F.col("category") == "LOGIN") & genuine_login_success()).select("account", F.col("ts").alias("lts"))
-    # One flag per account: each side joins to a single reg_time per account,
-    # then collapses with max, so no pairs of rows are formed.
-    v = (
-        verified.join(reg, "account")
-        .filter((F.col("vts") >= F.col("reg_time")) & (F.col("vts") <= F.col("reg_time") + F.expr("INTERVAL 7 DAYS")))
-        .select("account")
-        .distinct()
-        .withColumn("v", F.lit(1))
-    )
-    lg = (
-        login.join(reg, "account")
-        .filter((F.col("lts") >= F.col("reg_time")) & (F.col("lts") <= F.col("reg_time") + F.expr("INTERVAL 30 DAYS")))
-        .select("account")
-        .distinct()
-        .withColumn("l", F.lit(1))
-    )
-    per = reg.join(v, "account", "left").join(lg, "account", "left")
+    is_verified = (F.col("category") == "VERIFICATION") & (F.col("action") == "ATTEMPT") & is_success_status("status")
+    is_login = (F.col("category") == "LOGIN") & genuine_login_success()
+    events = rows.filter(is_verified | is_login).select("account", "ts", is_verified.alias("v"), is_login.alias("l"))
+    after = F.col("ts") >= F.col("reg_time")
+    v7 = F.col("v") & after & (F.col("ts") <= F.col("reg_time") + F.expr("INTERVAL 7 DAYS"))
+    l30 = F.col("l") & after & (F.col("ts") <= F.col("reg_time") + F.expr("INTERVAL 30 DAYS"))
+    flags = events.join(reg, "account").groupBy("account").agg(F.max(v7).alias("v7"), F.max(l30).alias("l30"))
+    per = reg.join(flags, "account", "left")
     return per.groupBy(F.date_format("reg_time", "yyyy-MM").alias("month")).agg(
         F.count(F.lit(1)).alias("registered"),
-        F.count("v").alias("verified_7d"),
-        F.count("l").alias("login_30d"),
+        F.count_if(F.coalesce("v7", F.lit(False))).alias("verified_7d"),
+        F.count_if(F.coalesce("l30", F.lit(False))).alias("login_30d"),
     )
 
 
