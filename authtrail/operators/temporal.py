@@ -34,17 +34,19 @@ def latest_at_or_before(
 
     "Latest" orders events by (ts, tie); an event at exactly the probe's time
     counts.  Adds columns ``prefix + c`` for ``c`` in ``[ts_col, tie_col] +
-    payload`` (null when there is no such event).  No pairs are formed: probes
-    and events are unioned and scanned in time order within each
-    (key, bucket); the last event of earlier buckets is carried in from a
-    per-(key, bucket) summary.
+    payload`` (null when there is no such event).  No pairs are formed:
+    probes and events are unioned and scanned in time order within each
+    (key, bucket), each probe row travelling as a struct; the last event of
+    earlier buckets is carried in from a per-(key, bucket) summary.
     """
     ev_fields = [ts_col, tie_col] + [c for c in payload if c not in (ts_col, tie_col)]
     ev = events.select(*keys, *[F.col(c).alias("_e_" + c) for c in ev_fields]).withColumn(
         "_b", time_bucket("_e_" + ts_col, bucket_seconds)
     )
     ev_struct = F.struct(*[F.col("_e_" + c).alias(c) for c in ev_fields])
-    pr = probes.withColumn("_pid", F.monotonically_increasing_id()).withColumn("_b", time_bucket(ts_col, bucket_seconds))
+    ev_type = ev_struct_type(ev, ev_fields)
+    probe_struct = F.struct(*[F.col(c) for c in probes.columns])
+    pr = probes.select(*keys, F.col(ts_col).alias("_t"), probe_struct.alias("_p")).withColumn("_b", time_bucket("_t", bucket_seconds))
 
     # Last event per (key, bucket), then the latest of strictly earlier buckets.
     per_bucket = ev.groupBy(*keys, "_b").agg(F.max(ev_struct).alias("_last"))
@@ -54,20 +56,21 @@ def latest_at_or_before(
     carry = summary.select(*keys, "_b", F.max("_last").over(w_prev).alias("_carry"))
 
     # Within the bucket: events sort before probes at equal time.
-    both = ev.select(*keys, "_b", F.col("_e_" + ts_col).alias("_t"), F.lit(0).alias("_kind"), ev_struct.alias("_ev"), F.lit(None).cast("long").alias("_pid")).unionByName(
-        pr.select(*keys, "_b", F.col(ts_col).alias("_t"), F.lit(1).alias("_kind"), F.lit(None).cast(ev_struct_type(ev, ev_fields)).alias("_ev"), "_pid")
-    )
+    p_type = pr.schema["_p"].dataType
+    both = ev.select(
+        *keys, "_b", F.col("_e_" + ts_col).alias("_t"), F.lit(0).alias("_kind"), ev_struct.alias("_ev"), F.lit(None).cast(p_type).alias("_p")
+    ).unionByName(pr.select(*keys, "_b", "_t", F.lit(1).alias("_kind"), F.lit(None).cast(ev_type).alias("_ev"), "_p"))
     w_in = Window.partitionBy(*keys, "_b").orderBy("_t", "_kind", F.col("_ev." + tie_col)).rowsBetween(Window.unboundedPreceding, 0)
-    inside = both.withColumn("_in", F.max("_ev").over(w_in)).filter(F.col("_kind") == 1).select("_pid", *keys, "_b", "_in")
-    matched = inside.join(carry, keys + ["_b"], "left").select("_pid", F.coalesce("_in", "_carry").alias("_m"))
-    out = pr.join(matched, "_pid", "left")
-    return out.select(
-        *[c for c in probes.columns],
+    inside = both.withColumn("_in", F.max("_ev").over(w_in)).filter(F.col("_kind") == 1)
+    matched = inside.join(carry, keys + ["_b"], "left").select("_p", F.coalesce("_in", "_carry").alias("_m"))
+    return matched.select(
+        *[F.col("_p." + c).alias(c) for c in probes.columns],
         *[F.col("_m." + c).alias(prefix + c) for c in ev_fields],
     )
 
 
 def ev_struct_type(ev: DataFrame, fields: list[str]):
+    """Struct type of the event fields carried by ``latest_at_or_before``."""
     from pyspark.sql import types as T
 
     return T.StructType([T.StructField(c, ev.schema["_e_" + c].dataType, True) for c in fields])
