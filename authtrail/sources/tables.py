@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,24 +98,22 @@ def flat_log(
 ) -> DataFrame:
     """The typed flat log read from an audit-log table.
 
-    ``where`` is an optional predicate on flat-log columns.  When it only
-    uses stored columns (category, action, status, ...) it runs on the raw
-    rows, before de-duplication, so it filters map-side.  Copies are removed
-    on the raw rows, and the event-time parsing runs after that shuffle,
-    spread over all its tasks.  Predicates on derived columns (``ts``,
-    ``succeeded``) run after flattening.
+    ``where`` is an optional predicate on flat-log columns.  It runs on the
+    raw rows, before de-duplication, so it filters map-side and stored-column
+    predicates reach the Parquet scan; the derived ``ts`` and ``succeeded``
+    are computed there only when the predicate uses them (Catalyst prunes
+    them otherwise).  Copies are removed on the raw rows, and the flattening
+    (event-time parsing) runs after that shuffle, spread over its tasks.
     """
     raw = read_audit_log(spark, path)
-    late = None
     if where is not None:
-        try:
-            raw = raw.withColumnRenamed("_id", "log_id").filter(where).withColumnRenamed("log_id", "_id")
-        except AnalysisException:
-            late = where
+        probe = raw.withColumnRenamed("_id", "log_id").withColumns(
+            {"ts": parse_event_time("timestamp"), "succeeded": success_flag("status")}
+        )
+        raw = probe.filter(where).drop("ts", "succeeded").withColumnRenamed("log_id", "_id")
     if dedupe:
         raw = once_per_id(raw, "_id")
-    df = flatten_audit_log(raw)
-    return df if late is None else df.filter(late)
+    return flatten_audit_log(raw)
 
 
 def canonical_users(users: DataFrame) -> DataFrame:
