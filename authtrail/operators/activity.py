@@ -212,10 +212,13 @@ def verification_latency_per_episode(logs: DataFrame) -> DataFrame:
     atts = rows.filter(F.col("action") == "ATTEMPT").select("email_id", "ts", "log_id", "status", "attempt_number")
     m = latest_at_or_before(atts, tokens, ["email_id"], [], prefix="t_").filter(F.col("t_log_id").isNotNull())
     ok = is_success_status("status")
+    # Earliest success; among successes at that instant the smallest known attempt number.
+    max_long = F.lit(9223372036854775807)
+    first_ok = F.struct(F.col("ts").alias("t"), F.coalesce("attempt_number", max_long).alias("k"))
     per_token = m.groupBy(F.col("t_log_id").alias("token_log_id")).agg(
         F.count(F.lit(1)).alias("attempts"),
-        F.min(F.when(ok, F.struct(F.col("ts").alias("t"), F.col("attempt_number").alias("a")))).alias("s"),
-    )
+        F.min(F.when(ok, first_ok)).alias("s0"),
+    ).withColumn("s", F.struct(F.col("s0.t").alias("t"), F.when(F.col("s0.k") != max_long, F.col("s0.k")).alias("a")))
     return (
         tokens.select(F.col("log_id").alias("token_log_id"), "email_id", F.col("ts").alias("token_time"))
         .join(per_token, "token_log_id", "left")

@@ -166,10 +166,12 @@ PASSWORD_SCREEN_SQL = """SELECT request_id, CASE
 ACCOUNT_LOOKUP_SQL = CURRENT + """, r AS (SELECT DISTINCT request_id, email_id FROM login_attempts)
 SELECT r.request_id, cur.user_id IS NOT NULL AS found, cur.user_id, cur.is_verified, cur.is_logged_in
 FROM r LEFT JOIN cur ON r.email_id = cur.email_id"""
-TOKEN_CHECK_SQL = CURRENT + """SELECT a.request_id, a.attempt_number,
-  coalesce(cur.token IS NOT NULL AND cur.token = a.input_token AND cur.last_modified IS NOT NULL
-           AND a.ts::TIMESTAMP < cur.last_modified + INTERVAL 300 SECOND, false) AS valid
-FROM token_attempts a LEFT JOIN cur ON a.email_id = cur.email_id"""
+TOKEN_CHECK_SQL = CURRENT + """, by_email AS (SELECT * FROM cur WHERE email_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY email_id ORDER BY last_modified DESC NULLS LAST, user_id DESC) = 1)
+SELECT a.request_id, a.attempt_number,
+  coalesce(e.token IS NOT NULL AND e.token = a.input_token AND e.last_modified IS NOT NULL
+           AND a.ts::TIMESTAMP < e.last_modified + INTERVAL 300 SECOND, false) AS valid
+FROM token_attempts a LEFT JOIN by_email e ON a.email_id = e.email_id"""
 USERS_SNAPSHOT_MERGE_SQL = CURRENT + "SELECT * FROM cur"
 EMAIL_DOMAIN_SUMMARY_SQL = CURRENT + """, d AS (SELECT CASE WHEN strpos(email_id, '@') > 0
     THEN lower(trim(split_part(email_id, '@', -1))) END AS domain, is_verified, is_logged_in FROM cur)
@@ -341,10 +343,11 @@ ev AS (SELECT email_id, ts, log_id, status, attempt_number, CASE WHEN action = '
   FROM v WHERE action IN ('TOKEN_GENERATED', 'ATTEMPT')),
 m AS (SELECT *, last_value(CASE WHEN kind = 0 THEN log_id END IGNORE NULLS) OVER (PARTITION BY email_id
   ORDER BY ts, kind, log_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tok FROM ev),
-per AS (SELECT tok, count(*) AS attempts,
-  arg_min(ts, (ts, attempt_number)) FILTER (WHERE {SUCCESS}) AS success_time,
-  arg_min(attempt_number, (ts, attempt_number)) FILTER (WHERE {SUCCESS}) AS success_attempt
-  FROM m WHERE kind = 1 AND tok IS NOT NULL GROUP BY tok)
+per0 AS (SELECT tok, count(*) AS attempts,
+  min({{'t': ts, 'k': coalesce(attempt_number, 9223372036854775807)}}) FILTER (WHERE {SUCCESS}) AS s
+  FROM m WHERE kind = 1 AND tok IS NOT NULL GROUP BY tok),
+per AS (SELECT tok, attempts, s.t AS success_time,
+  CASE WHEN s.k <> 9223372036854775807 THEN s.k END AS success_attempt FROM per0)
 SELECT t.log_id AS token_log_id, t.email_id, t.ts AS token_time, coalesce(per.attempts, 0)::BIGINT AS attempts,
   per.success_time, per.success_attempt, (epoch_us(per.success_time) - epoch_us(t.ts)) / 1e6 AS latency_secs
 FROM ev t LEFT JOIN per ON per.tok = t.log_id WHERE t.kind = 0"""
