@@ -121,9 +121,12 @@ def account_anomaly_scores(spark, data_dir):
 
 def login_failure_model(spark, data_dir):
     """Train, save the model with its feature list and metrics, return test scores."""
-    examples = SC.login_failure_examples(_log(spark, data_dir))
-    res = SC.train_login_failure_model(examples, instant(MODEL_SPLIT))
     root = run_folder(spark, "login_failure_model")
+    # The feature pipeline (history windows, as-of join) feeds the priors,
+    # the fit and the scoring; writing it once cuts that lineage.
+    SC.login_failure_examples(_log(spark, data_dir)).write.parquet(f"{root}/examples")
+    examples = spark.read.parquet(f"{root}/examples")
+    res = SC.train_login_failure_model(examples, instant(MODEL_SPLIT))
     res.model.write().save(f"{root}/model")
     spark.createDataFrame([(json.dumps(res.features),)], "features string").coalesce(1).write.json(f"{root}/features")
     scores = res.scores
