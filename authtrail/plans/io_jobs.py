@@ -29,7 +29,7 @@ def ingest_export_files(spark: SparkSession, paths: list[str] | str, table: str,
     bad.write.mode("append").parquet(quarantine)
     new = flat
     if W._table_exists(spark, table):
-        new = flat.join(W.read_log_table(spark, table).select("log_id"), "log_id", "left_anti")
+        new = flat.join(W.stored_ids_in_range(spark, table, flat), "log_id", "left_anti")
     new.write.mode("append").partitionBy("category").parquet(table)
     return W.read_log_table(spark, table)
 

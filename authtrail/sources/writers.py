@@ -57,6 +57,22 @@ def read_log_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*FLAT_LOG_COLUMNS)
 
 
+def stored_ids_in_range(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
+    """Stored log ids that could repeat a batch's ids.
+
+    A repeated document keeps its id, and ids are fixed-width hex beginning
+    with the ingest second, so they sort by ingest time.  Only stored ids
+    between the batch's smallest and largest id can match; that range filter
+    is pushed to the Parquet scan, where row groups of older appends are
+    skipped by their min/max statistics instead of read.
+    """
+    bounds = batch.agg(F.min("log_id").alias("lo"), F.max("log_id").alias("hi")).collect()[0]
+    ids = read_log_table(spark, path).select("log_id")
+    if bounds.lo is None:
+        return ids.limit(0)
+    return ids.filter(F.col("log_id").between(bounds.lo, bounds.hi))
+
+
 def log_append(spark: SparkSession, batch: DataFrame, path: str, batch_id: str) -> bool:
     """Append a batch of flat log rows to the table, idempotently per batch id.
 
@@ -73,8 +89,7 @@ def log_append(spark: SparkSession, batch: DataFrame, path: str, batch_id: str)
             return False
     new = batch.dropDuplicates(["log_id"])
     if _table_exists(spark, path):
-        stored = read_log_table(spark, path).select("log_id")
-        new = new.join(stored, "log_id", "left_anti")
+        new = new.join(stored_ids_in_range(spark, path, new), "log_id", "left_anti")
     new.write.mode("append").partitionBy("category").parquet(path)
     spark.createDataFrame([(batch_id,)], "batch_id string").coalesce(1).write.mode("append").json(marker)
     return True
