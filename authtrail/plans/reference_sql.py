@@ -438,3 +438,30 @@ SELECT request_id, ts::TIMESTAMP AS ts, email_id, kind, token, attempt_number, p
   coalesce(ts < prev_max, false) AS late FROM d"""
 
 BY_QUERY["command_stream_dedup"] = COMMAND_STREAM_DEDUP_SQL
+
+REGISTRATION_REPORT_SQL = LOG + f""", s AS (SELECT
+  count(*) FILTER (WHERE action = 'ATTEMPT') AS a, count(*) FILTER (WHERE action = 'REGISTERED') AS r,
+  round(avg(age) FILTER (WHERE action = 'REGISTERED' AND age IS NOT NULL), 2)::DOUBLE AS avg_age FROM log)
+SELECT 'attempts' AS section, NULL::VARCHAR AS group_key, NULL::VARCHAR AS action, a AS n, NULL::DOUBLE AS value FROM s
+UNION ALL SELECT 'registered', NULL, NULL, r, NULL FROM s
+UNION ALL SELECT 'success_rate_pct', NULL, NULL, NULL, round(100.0 * r / nullif(a, 0), 2)::DOUBLE FROM s
+UNION ALL SELECT 'avg_age', NULL, NULL, NULL, avg_age FROM s
+UNION ALL SELECT 'flow', NULL, action, count(*), NULL FROM log GROUP BY action
+UNION ALL SELECT 'daily', strftime(ts, '%Y-%m-%d'), action, count(*), NULL FROM log
+  WHERE ts >= {AS_OF} - INTERVAL 30 DAY GROUP BY 2, 3
+UNION ALL SELECT 'attempt_status', status, NULL, count(*), NULL FROM log WHERE action = 'ATTEMPT' GROUP BY status
+UNION ALL SELECT 'age_group', {AGE_BAND}, NULL, count(*), NULL FROM log
+  WHERE action = 'REGISTERED' AND age IS NOT NULL GROUP BY 2
+UNION ALL SELECT 'weekday', (dayofweek(ts) + 1)::VARCHAR, action, count(*), NULL FROM log GROUP BY 2, 3"""
+
+LOGIN_REPORT_SQL = LOG + """, l AS (SELECT * FROM log WHERE category = 'LOGIN'),
+d AS (SELECT strftime(ts, '%Y-%m-%d') AS k, count(*) AS n FROM l GROUP BY 1)
+SELECT 'status' AS section, status AS group_key, count(*) AS n FROM l GROUP BY status
+UNION ALL SELECT 'daily', k, n FROM d
+UNION ALL SELECT 'weekly', weekofyear(ts)::VARCHAR, count(*) FROM l GROUP BY 2
+UNION ALL SELECT 'monthly', month(ts)::VARCHAR, count(*) FROM l GROUP BY 2
+UNION ALL SELECT 'high_days', k, n FROM d WHERE k IS NOT NULL AND n > 2
+UNION ALL SELECT 'reasons', reason, count(*) FROM l WHERE reason IS NOT NULL GROUP BY reason"""
+
+BY_QUERY["registration_report"] = REGISTRATION_REPORT_SQL
+BY_QUERY["login_report"] = LOGIN_REPORT_SQL
