@@ -465,3 +465,108 @@ UNION ALL SELECT 'reasons', reason, count(*) FROM l WHERE reason IS NOT NULL GRO
 
 BY_QUERY["registration_report"] = REGISTRATION_REPORT_SQL
 BY_QUERY["login_report"] = LOGIN_REPORT_SQL
+
+# Newest current account per exact email (requests match at most one account).
+BY_EMAIL = """, by_email AS (SELECT * FROM cur WHERE email_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY email_id ORDER BY last_modified DESC NULLS LAST, user_id DESC) = 1)
+"""
+
+WEAK = """NOT (length({p}) >= 8 AND regexp_matches({p}, '[A-Z]') AND regexp_matches({p}, '[a-z]')
+  AND regexp_matches({p}, '[0-9]') AND regexp_matches({p}, '[!@#$%^&*(),.?":{{}}|<>]'))"""
+
+
+def _token_attempt_batch(purpose: str) -> str:
+    return CURRENT + BY_EMAIL + f""", a AS (SELECT * FROM token_attempts WHERE purpose = '{purpose}'),
+chk AS (SELECT a.*, coalesce(e.token IS NOT NULL AND e.token = a.input_token AND e.last_modified IS NOT NULL
+    AND a.ts::TIMESTAMP < e.last_modified + INTERVAL 300 SECOND, false) AND a.attempt_number BETWEEN 1 AND 2 AS ok
+  FROM a LEFT JOIN by_email e ON a.email_id = e.email_id),
+req AS (SELECT request_id, min(ts::TIMESTAMP) AS req_ts, arg_min(email_id, (attempt_number, ts)) AS req_email,
+  min(attempt_number) FILTER (WHERE ok) AS first_valid,
+  arg_min(ts::TIMESTAMP, attempt_number) FILTER (WHERE ok) AS valid_ts,
+  arg_min(password, attempt_number) FILTER (WHERE ok) AS pw,
+  arg_min(confirm_password, attempt_number) FILTER (WHERE ok) AS cpw,
+  arg_min(password_hash, attempt_number) FILTER (WHERE ok) AS new_hash
+  FROM chk GROUP BY request_id),
+m AS (SELECT req.*, e.user_id, e.is_verified, e.last_modified, e.password_hash FROM req LEFT JOIN by_email e ON req.req_email = e.email_id),
+f AS (SELECT *, user_id IS NOT NULL AND row_number() OVER (PARTITION BY user_id ORDER BY req_ts, request_id) = 1 AS is_first FROM m)
+"""
+
+
+EMAIL_VERIFICATION_BATCH_SQL = _token_attempt_batch("verification") + """,
+o AS (SELECT *, CASE WHEN user_id IS NULL THEN 'unknown' WHEN NOT is_first THEN 'deferred'
+  WHEN coalesce(is_verified, false) THEN 'already_verified' WHEN first_valid IS NOT NULL THEN 'verified' ELSE 'failed' END AS outcome FROM f),
+ch AS (SELECT user_id, valid_ts FROM o WHERE outcome = 'verified')
+SELECT o.request_id, o.outcome, CASE WHEN o.outcome = 'verified' THEN o.first_valid END AS verified_on,
+  CASE WHEN o.user_id IS NULL THEN NULL WHEN ch.user_id IS NOT NULL THEN true ELSE o.is_verified END AS is_verified,
+  CASE WHEN o.user_id IS NULL THEN NULL WHEN ch.user_id IS NOT NULL THEN ch.valid_ts ELSE o.last_modified END AS last_modified
+FROM o LEFT JOIN ch ON o.user_id = ch.user_id"""
+
+PASSWORD_RESET_BATCH_SQL = _token_attempt_batch("password_reset") + f""",
+o AS (SELECT *, CASE WHEN user_id IS NULL THEN 'unknown' WHEN NOT is_first THEN 'deferred'
+  WHEN first_valid IS NULL THEN 'failed'
+  WHEN cpw IS DISTINCT FROM pw OR coalesce({WEAK.format(p='pw')}, true) THEN 'password_rejected' ELSE 'reset' END AS outcome FROM f),
+ch AS (SELECT user_id, valid_ts, new_hash FROM o WHERE outcome = 'reset')
+SELECT o.request_id, o.outcome,
+  CASE WHEN o.user_id IS NULL THEN NULL WHEN ch.user_id IS NOT NULL THEN ch.new_hash ELSE o.password_hash END AS password_hash,
+  CASE WHEN o.user_id IS NULL THEN NULL WHEN ch.user_id IS NOT NULL THEN ch.valid_ts ELSE o.last_modified END AS last_modified
+FROM o LEFT JOIN ch ON o.user_id = ch.user_id"""
+
+LOGIN_BATCH_SQL = CURRENT + BY_EMAIL + """, a AS (SELECT *, regexp_replace(email_id, '^\\s+|\\s+$', '', 'g') AS k,
+  attempt_number BETWEEN 1 AND 3 AS in_range FROM login_attempts),
+req AS (SELECT request_id, min(ts::TIMESTAMP) AS req_ts, arg_min(k, (attempt_number, ts)) AS req_email,
+  min(attempt_number) FILTER (WHERE in_range AND coalesce(password_ok, false)) AS first_ok,
+  arg_min(ts::TIMESTAMP, attempt_number) FILTER (WHERE in_range AND coalesce(password_ok, false)) AS ok_ts,
+  count(DISTINCT attempt_number) FILTER (WHERE in_range) AS present
+  FROM a GROUP BY request_id),
+m AS (SELECT req.*, e.user_id, e.is_verified, e.is_logged_in, e.last_modified FROM req LEFT JOIN by_email e ON req.req_email = e.email_id),
+f AS (SELECT *, user_id IS NOT NULL AND row_number() OVER (PARTITION BY user_id ORDER BY req_ts, request_id) = 1 AS is_first FROM m),
+o AS (SELECT *, CASE WHEN user_id IS NULL THEN 'unregistered' WHEN NOT is_first THEN 'deferred'
+  WHEN NOT coalesce(is_verified, false) THEN 'unverified'
+  WHEN first_ok IS NOT NULL AND coalesce(is_logged_in, false) THEN 'already_logged_in'
+  WHEN first_ok IS NOT NULL THEN 'success' WHEN present = 3 THEN 'denied' ELSE 'wrong_password' END AS outcome FROM f),
+ch AS (SELECT user_id, ok_ts FROM o WHERE outcome = 'success')
+SELECT o.request_id, o.outcome,
+  CASE WHEN o.outcome IN ('success', 'already_logged_in') THEN o.first_ok END AS success_attempt,
+  CASE WHEN o.user_id IS NULL THEN NULL WHEN ch.user_id IS NOT NULL THEN true ELSE o.is_logged_in END AS is_logged_in,
+  CASE WHEN o.user_id IS NULL THEN NULL WHEN ch.user_id IS NOT NULL THEN ch.ok_ts ELSE o.last_modified END AS last_modified
+FROM o LEFT JOIN ch ON o.user_id = ch.user_id"""
+
+# Token: base-36 digits of the first 60 bits of sha-256(secret, email, request id), last six.
+TOKEN_ISSUE_SQL = CURRENT + BY_EMAIL + """, r AS (SELECT request_id, ts::TIMESTAMP AS req_ts, email_id, purpose FROM token_requests),
+m AS (SELECT r.*, e.user_id, e.is_verified FROM r LEFT JOIN by_email e ON r.email_id = e.email_id),
+f AS (SELECT *, user_id IS NOT NULL AND row_number() OVER (PARTITION BY user_id ORDER BY req_ts, request_id) = 1 AS is_first FROM m),
+o AS (SELECT *, CASE WHEN user_id IS NULL THEN 'unknown' WHEN NOT is_first THEN 'deferred'
+  WHEN purpose = 'verification' AND coalesce(is_verified, false) THEN 'already_verified' ELSE 'issued' END AS outcome,
+  ('0x' || substr(sha256(concat_ws(chr(1), 'sample-secret', email_id, request_id::VARCHAR)), 1, 15))::BIGINT % 2176782336 AS v FROM f)
+SELECT request_id, outcome,
+  CASE WHEN outcome = 'issued' THEN array_to_string(list_transform([5, 4, 3, 2, 1, 0],
+    lambda i: substr('0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ', ((v // (36::BIGINT ** i)::BIGINT) % 36)::INTEGER + 1, 1)), '') END AS token,
+  CASE WHEN outcome = 'issued' THEN req_ts END AS last_modified
+FROM o"""
+
+REGISTRATION_BATCH_SQL = f"""WITH stored AS (SELECT DISTINCT lower(email_id) AS k FROM users WHERE email_id IS NOT NULL),
+r AS (SELECT q.*, q.ts::TIMESTAMP AS t, lower(q.email_id) AS k, s.k IS NOT NULL AS ex FROM registration_requests q
+  LEFT JOIN stored s ON lower(q.email_id) = s.k),
+p AS (SELECT *, CASE WHEN ex THEN 'email_already_exists'
+  WHEN confirm_password IS DISTINCT FROM password THEN 'password_mismatch'
+  WHEN coalesce({WEAK.format(p='password')}, true) THEN 'weak_password'
+  WHEN email_id IS NULL OR name IS NULL OR length(email_id) > 100 OR length(name) > 100 THEN 'database_error' END AS pre FROM r),
+d AS (SELECT *, CASE WHEN pre IS NOT NULL THEN pre
+  WHEN row_number() OVER (PARTITION BY k, pre IS NULL ORDER BY t, request_id) > 1 THEN 'duplicate_in_batch' ELSE 'registered' END AS outcome FROM p),
+c AS (SELECT coalesce((SELECT max(try_cast(regexp_extract(user_id, '^U(\\d+)$', 1) AS BIGINT)) FROM users), 0) AS lu,
+  coalesce((SELECT max(try_cast(regexp_extract(reg_id, '^R(\\d+)$', 1) AS BIGINT)) FROM user_details), 0) AS lr),
+g AS (SELECT request_id, row_number() OVER (ORDER BY t, request_id) AS rk FROM d WHERE outcome = 'registered')
+SELECT d.request_id, d.outcome,
+  CASE WHEN g.rk IS NOT NULL THEN 'U' || lpad((lu + rk)::VARCHAR, greatest(3, length((lu + rk)::VARCHAR))::INTEGER, '0') END AS user_id,
+  CASE WHEN g.rk IS NOT NULL THEN 'R' || lpad((lr + rk)::VARCHAR, greatest(3, length((lr + rk)::VARCHAR))::INTEGER, '0') END AS reg_id
+FROM d LEFT JOIN g ON d.request_id = g.request_id, c"""
+
+BY_QUERY.update(
+    {
+        "email_verification_batch": EMAIL_VERIFICATION_BATCH_SQL,
+        "password_reset_batch": PASSWORD_RESET_BATCH_SQL,
+        "login_batch": LOGIN_BATCH_SQL,
+        "token_issue": TOKEN_ISSUE_SQL,
+        "registration_batch": REGISTRATION_BATCH_SQL,
+    }
+)
