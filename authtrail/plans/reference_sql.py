@@ -570,3 +570,55 @@ BY_QUERY.update(
         "registration_batch": REGISTRATION_BATCH_SQL,
     }
 )
+
+ACCOUNT_SNAPSHOT_LOAD_SQL = """SELECT user_id, email_id, password AS password_hash, last_modified::TIMESTAMP AS last_modified,
+  CASE is_verified WHEN 1 THEN true WHEN 0 THEN false END AS is_verified,
+  CASE is_loggedin WHEN 1 THEN true WHEN 0 THEN false END AS is_logged_in, token FROM users"""
+
+LOG_INGEST_STREAM_SQL = LOG_FLATTEN_SQL + " QUALIFY row_number() OVER (PARTITION BY _id) = 1"
+
+_MILLIS_TEXT = "strftime(ts, '%Y-%m-%dT%H:%M:%S.%gZ')"
+
+LOG_EXPORT_JSON_SQL = LOG + f"""SELECT log_id AS oid, email_id, category, action,
+  NOT (status IS NULL AND attempt_number IS NULL AND reason IS NULL AND error_message IS NULL AND failure_reason IS NULL
+    AND token IS NULL AND input_token IS NULL AND user_id IS NULL AND reg_id IS NULL AND name IS NULL AND age IS NULL
+    AND ip_address IS NULL) AS has_details,
+  status, attempt_number, reason, error_message, failure_reason, token, input_token, user_id, reg_id, name, age, ip_address,
+  {_MILLIS_TEXT} AS date FROM log"""
+
+BI_EXPORT_CSV_SQL = LOG + f"""SELECT nullif(email_id, '') AS email_id, nullif(category, '') AS category, nullif(action, '') AS action,
+  attempt_number::INTEGER AS attempt_number, nullif(status, '') AS status, {_MILLIS_TEXT} AS timestamp FROM log"""
+
+NOTIFICATION_OUTBOX_SQL = LOG + """, n AS (SELECT log_id, regexp_replace(email_id, '^\\s+|\\s+$', '', 'g') AS email_id, token, user_id, reg_id,
+  CASE WHEN action = 'TOKEN_GENERATED' AND category = 'VERIFICATION' AND token IS NOT NULL THEN 'verification_code'
+       WHEN action = 'TOKEN_GENERATED' AND category = 'PASSWORD_RESET' AND token IS NOT NULL THEN 'reset_code'
+       WHEN action = 'REGISTERED' AND user_id IS NOT NULL AND reg_id IS NOT NULL THEN 'welcome' END AS kind
+  FROM log WHERE email_id IS NOT NULL)
+SELECT log_id, email_id, kind,
+  CASE kind WHEN 'verification_code' THEN 'Your email verification code' WHEN 'reset_code' THEN 'Your password reset code'
+    ELSE 'Welcome - your account is ready' END AS subject,
+  CASE kind WHEN 'verification_code' THEN 'Your verification code is ' || token || '. It expires in 5 minutes.'
+    WHEN 'reset_code' THEN 'Your password reset code is ' || token || '. It expires in 5 minutes.'
+    ELSE 'Registration complete. User ID: ' || user_id || ', Registration ID: ' || reg_id || '.' END AS body
+FROM n WHERE kind IS NOT NULL"""
+
+ACCOUNT_STATE_HISTORY_SQL = """WITH v AS (SELECT DISTINCT user_id, email_id, password, last_modified::TIMESTAMP AS last_modified,
+  CASE is_verified WHEN 1 THEN true WHEN 0 THEN false END AS is_verified,
+  CASE is_loggedin WHEN 1 THEN true WHEN 0 THEN false END AS is_logged_in, token FROM users),
+o AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY last_modified ASC NULLS FIRST) AS i,
+  count(*) OVER (PARTITION BY user_id) AS c,
+  lead(last_modified) OVER (PARTITION BY user_id ORDER BY last_modified ASC NULLS FIRST) AS nxt FROM v)
+SELECT user_id, last_modified AS valid_from, nxt AS valid_to, i = c AS is_current, email_id, is_verified, is_logged_in, token FROM o"""
+
+BY_QUERY.update(
+    {
+        "account_snapshot_load": ACCOUNT_SNAPSHOT_LOAD_SQL,
+        "log_ingest_stream": LOG_INGEST_STREAM_SQL,
+        "stream_login_counts_hourly": STREAM_LOGIN_COUNTS_HOURLY_SQL,
+        "stream_failed_login_alerts": STREAM_FAILED_LOGIN_ALERTS_SQL,
+        "log_export_json": LOG_EXPORT_JSON_SQL,
+        "bi_export_csv": BI_EXPORT_CSV_SQL,
+        "notification_outbox": NOTIFICATION_OUTBOX_SQL,
+        "account_state_history": ACCOUNT_STATE_HISTORY_SQL,
+    }
+)

@@ -126,7 +126,17 @@ def export_json(flat: DataFrame, path: str) -> None:
     extended_json_documents(flat).write.mode("overwrite").json(path)
 
 
-CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"'}
+# Values are exported exactly: Spark's CSV writer and reader would otherwise
+# trim surrounding white space (padded emails occur in the log).
+CSV_OPTIONS = {
+    "header": "true",
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
+}
 CSV_COLUMNS = "email_id STRING, category STRING, action STRING, attempt_number INT, status STRING, timestamp STRING"
 
 
