@@ -622,3 +622,13 @@ BY_QUERY.update(
         "account_state_history": ACCOUNT_STATE_HISTORY_SQL,
     }
 )
+
+# Transitive closure over accounts sharing an address (fine for checking small data).
+SHARED_IP_ACCOUNT_CLUSTERS_SQL = LOG + """, e AS (SELECT DISTINCT account, ip_address FROM log
+  WHERE category = 'REGISTRATION' AND action = 'ATTEMPT' AND ip_address IS NOT NULL AND account IS NOT NULL),
+edges AS (SELECT DISTINCT a.account AS x, b.account AS y FROM e a JOIN e b ON a.ip_address = b.ip_address)
+SELECT x AS account, min(y) AS cluster_id, count(DISTINCT y) AS cluster_size FROM (
+  WITH RECURSIVE cc(x, y) AS (SELECT x, y FROM edges UNION SELECT cc.x, edges.y FROM cc JOIN edges ON cc.y = edges.x)
+  SELECT * FROM cc) GROUP BY x HAVING count(DISTINCT y) >= 2"""
+
+BY_QUERY["shared_ip_account_clusters"] = SHARED_IP_ACCOUNT_CLUSTERS_SQL
