@@ -14,7 +14,6 @@ from authtrail.operators.reports import instant
 from authtrail.plans.report_jobs import REPORT_AS_OF
 from authtrail.session import run_folder, use_utc
 from authtrail.sources.tables import (
-    canonical_users,
     current_accounts,
     load_user_details,
     load_users,
@@ -182,9 +181,9 @@ def session_expire(spark, data_dir):
 
 
 def notification_outbox(spark, data_dir):
-    from authtrail.plans.report_jobs import _log
+    from authtrail.plans.report_jobs import audit_rows
 
     cond = F.col("action").isin("TOKEN_GENERATED", "REGISTERED")
-    out = A.notification_outbox(_log(spark, data_dir, where=cond))
+    out = A.notification_outbox(audit_rows(spark, data_dir, where=cond))
     base = publish_version(run_folder(spark, "notification_outbox"), {"outbox": out})
     return read_version(spark, base, "outbox")

@@ -18,7 +18,11 @@ from authtrail.sources.tables import flat_log, table_path
 REPORT_AS_OF = "2025-07-01T00:00:00Z"
 
 
-def _log(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
+def audit_rows(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
+    """The flat log of ``data_dir``'s audit_log, one row per log id (UTC session).
+
+    ``where`` filters before de-duplication (see ``flat_log``).
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return flat_log(spark, table_path(data_dir, "audit_log"), where=where)
 
@@ -50,7 +54,7 @@ def log_parse_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_success_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw status and derived success flag, one row per log id."""
-    return _log(spark, data_dir).select("log_id", "status", "succeeded")
+    return audit_rows(spark, data_dir).select("log_id", "status", "succeeded")
 
 
 def log_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +68,7 @@ def log_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_recent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows from 30 days before the report instant onwards."""
-    return _log(spark, data_dir, where=R.recent_predicate(R.instant(REPORT_AS_OF), 30)).select(
+    return audit_rows(spark, data_dir, where=R.recent_predicate(R.instant(REPORT_AS_OF), 30)).select(
         "log_id", "email_id", "category", "action", "ts"
     )
 
@@ -73,36 +77,36 @@ def log_recent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reg_summary(spark, data_dir):
-    return R.reg_summary(_log(spark, data_dir))
+    return R.reg_summary(audit_rows(spark, data_dir))
 
 
 def reg_flow(spark, data_dir):
-    return R.reg_flow(_log(spark, data_dir))
+    return R.reg_flow(audit_rows(spark, data_dir))
 
 
 def reg_daily_trend(spark, data_dir):
     as_of = R.instant(REPORT_AS_OF)
-    return R.reg_daily_trend(_log(spark, data_dir, where=R.recent_predicate(as_of, 30)), as_of, 30)
+    return R.reg_daily_trend(audit_rows(spark, data_dir, where=R.recent_predicate(as_of, 30)), as_of, 30)
 
 
 def reg_attempt_status(spark, data_dir):
-    return R.reg_attempt_status(_log(spark, data_dir, where=F.col("action") == "ATTEMPT"))
+    return R.reg_attempt_status(audit_rows(spark, data_dir, where=F.col("action") == "ATTEMPT"))
 
 
 def reg_age_groups(spark, data_dir):
-    return R.reg_age_groups(_log(spark, data_dir, where=(F.col("action") == "REGISTERED") & F.col("age").isNotNull()))
+    return R.reg_age_groups(audit_rows(spark, data_dir, where=(F.col("action") == "REGISTERED") & F.col("age").isNotNull()))
 
 
 def reg_avg_age(spark, data_dir):
-    return R.reg_avg_age(_log(spark, data_dir, where=(F.col("action") == "REGISTERED") & F.col("age").isNotNull()))
+    return R.reg_avg_age(audit_rows(spark, data_dir, where=(F.col("action") == "REGISTERED") & F.col("age").isNotNull()))
 
 
 def reg_weekday(spark, data_dir):
-    return R.reg_weekday(_log(spark, data_dir))
+    return R.reg_weekday(audit_rows(spark, data_dir))
 
 
 def registration_report(spark, data_dir):
-    return C.registration_report(_log(spark, data_dir), R.instant(REPORT_AS_OF), 30)
+    return C.registration_report(audit_rows(spark, data_dir), R.instant(REPORT_AS_OF), 30)
 
 
 # --------------------------------------------------------------- login
@@ -110,7 +114,7 @@ def registration_report(spark, data_dir):
 
 def _logins(spark, data_dir, extra=None):
     cond = _cat("LOGIN") if extra is None else (_cat("LOGIN") & extra)
-    return _log(spark, data_dir, where=cond)
+    return audit_rows(spark, data_dir, where=cond)
 
 
 def login_status(spark, data_dir):
@@ -158,23 +162,23 @@ def login_success_by_attempt(spark, data_dir):
 
 
 def reset_per_user(spark, data_dir):
-    return R.reset_per_user(_log(spark, data_dir, where=_cat("PASSWORD_RESET")))
+    return R.reset_per_user(audit_rows(spark, data_dir, where=_cat("PASSWORD_RESET")))
 
 
 def reset_successful_per_user(spark, data_dir):
     cond = _cat("PASSWORD_RESET") & (F.col("action") == "ATTEMPT") & is_success_status("status")
-    return R.reset_per_user(_log(spark, data_dir, where=cond), successful_only=True)
+    return R.reset_per_user(audit_rows(spark, data_dir, where=cond), successful_only=True)
 
 
 def password_reset_report(spark, data_dir):
-    return C.password_reset_report(_log(spark, data_dir, where=_cat("PASSWORD_RESET")))
+    return C.password_reset_report(audit_rows(spark, data_dir, where=_cat("PASSWORD_RESET")))
 
 
 # --------------------------------------------------------------- verification
 
 
 def _verif(spark, data_dir):
-    return _log(spark, data_dir, where=_cat("VERIFICATION"))
+    return audit_rows(spark, data_dir, where=_cat("VERIFICATION"))
 
 
 def verify_first_token(spark, data_dir):

@@ -4,11 +4,11 @@ from pyspark.sql import functions as F
 
 from authtrail.operators import scoring as SC
 from authtrail.operators.reports import instant
-from authtrail.plans.report_jobs import _log
+from authtrail.plans.report_jobs import audit_rows
 
 
 def test_login_failure_model_held_out(spark, sf001):
-    ex = SC.login_failure_examples(_log(spark, sf001))
+    ex = SC.login_failure_examples(audit_rows(spark, sf001))
     res = SC.train_login_failure_model(ex, instant("2025-04-01T00:00:00Z"))
     m = SC.evaluate_scores(res.scores).collect()[0]
     assert m.auc >= 0.60
@@ -17,7 +17,7 @@ def test_login_failure_model_held_out(spark, sf001):
 
 
 def test_anomaly_scores_rank_failure_bursts_first(spark, sf001):
-    scores = SC.account_anomaly_scores(_log(spark, sf001))
+    scores = SC.account_anomaly_scores(audit_rows(spark, sf001))
     top = scores.orderBy(F.col("score").desc()).limit(20).agg(F.avg("failed_logins")).collect()[0][0]
     overall = scores.agg(F.avg("failed_logins")).collect()[0][0]
     assert top > overall

@@ -8,11 +8,11 @@ from authtrail.operators import activity as AC
 from authtrail.operators import sketches as SK
 from authtrail.operators.graph import shared_value_clusters
 from authtrail.plans import analytics_jobs
-from authtrail.plans.report_jobs import _log
+from authtrail.plans.report_jobs import audit_rows
 
 
 def test_distinct_accounts_within_bounds(spark, sf001):
-    logs = _log(spark, sf001)
+    logs = audit_rows(spark, sf001)
     approx = SK.approx_distinct_accounts_daily(logs)
     exact = AC.with_account(AC.timed(logs)).groupBy(F.to_date("ts").alias("date"), "category").agg(
         F.count_distinct("account").alias("exact"), F.count(F.lit(1)).alias("rows_exact")
@@ -28,7 +28,7 @@ def test_distinct_accounts_within_bounds(spark, sf001):
 
 
 def test_latency_quantiles_rank_bounds(spark, sf001):
-    logs = _log(spark, sf001, where=F.col("category").isin("VERIFICATION", "PASSWORD_RESET"))
+    logs = audit_rows(spark, sf001, where=F.col("category").isin("VERIFICATION", "PASSWORD_RESET"))
     q = AC.approx_verification_latency_quantiles(logs).collect()
     lat = AC.success_latencies(logs).groupBy("category", F.date_format("ts", "yyyy-MM").alias("month")).agg(
         F.sort_array(F.collect_list("latency")).alias("v")
@@ -48,7 +48,7 @@ def test_latency_quantiles_rank_bounds(spark, sf001):
 def test_clusters_match_union_find(spark, sf001):
     got = {r.account: (r.cluster_id, r.cluster_size) for r in analytics_jobs.shared_ip_account_clusters(spark, sf001).collect()}
     cond = (F.col("category") == "REGISTRATION") & (F.col("action") == "ATTEMPT") & F.col("ip_address").isNotNull()
-    pairs = AC.with_account(_log(spark, sf001, where=cond)).select("account", "ip_address").distinct().collect()
+    pairs = AC.with_account(audit_rows(spark, sf001, where=cond)).select("account", "ip_address").distinct().collect()
     parent = {}
 
     def find(x):
