@@ -27,11 +27,23 @@ from pyspark.sql import functions as F
 
 from authtrail.functions import format_id, id_number, password_problem, strip_ws, token_from_hash
 from authtrail.operators.ranking import global_rank
+from authtrail.session import work_root
 from authtrail.schemas import ACCOUNT_COLUMNS
 
 TOKEN_TTL_SECONDS = 300
 
 
+def pin(df: DataFrame) -> DataFrame:
+    """Checkpoint per-request decisions to the shared checkpoint folder.
+
+    The decisions feed the next snapshot, the outcomes and the events, which
+    are written separately; a reliable checkpoint computes them once and cuts
+    the lineage, so a lost executor does not replay the whole batch.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def null_of(type_name: str) -> Column:
     """A typed null literal."""
     return F.lit(None).cast(type_name)
@@ -356,7 +368,7 @@ def token_issue(requests: DataFrame, accounts: DataFrame, secret: str) -> BatchR
     )
     j = j.withColumn("outcome", outcome)
     issued = F.col("outcome") == "issued"
-    j = j.withColumn("new_token", F.when(issued, token_from_hash(F.lit(secret), F.col("req_email"), F.col("request_id"))))
+    j = pin(j.withColumn("new_token", F.when(issued, token_from_hash(F.lit(secret), F.col("req_email"), F.col("request_id")))))
     outcomes = j.select(
         "request_id",
         "outcome",
@@ -445,7 +457,7 @@ def account_verify(attempts: DataFrame, accounts: DataFrame, max_attempts: int =
         .when(F.col("first_valid").isNotNull(), "verified")
         .otherwise("failed")
     )
-    j = j.withColumn("outcome", outcome).withColumn("processed", F.col("outcome").isin("verified", "failed"))
+    j = pin(j.withColumn("outcome", outcome).withColumn("processed", F.col("outcome").isin("verified", "failed")))
     changes = j.filter(F.col("outcome") == "verified").select(
         "user_id",
         F.lit(True).alias("_changed"),
@@ -483,7 +495,7 @@ def password_reset(attempts: DataFrame, accounts: DataFrame, max_attempts: int =
         .when(F.col("problem").isNotNull(), "password_rejected")
         .otherwise("reset")
     )
-    j = j.withColumn("outcome", outcome).withColumn("processed", F.col("outcome").isin("reset", "password_rejected", "failed"))
+    j = pin(j.withColumn("outcome", outcome).withColumn("processed", F.col("outcome").isin("reset", "password_rejected", "failed")))
     changes = j.filter(F.col("outcome") == "reset").select(
         "user_id",
         F.lit(True).alias("_changed"),
@@ -535,7 +547,7 @@ def login_apply(attempts: DataFrame, accounts: DataFrame, max_attempts: int = 3)
         .when(F.coalesce(F.col("mask"), F.lit(0)).bitwiseAND(all_mask) == all_mask, "denied")
         .otherwise("wrong_password")
     )
-    j = j.withColumn("outcome", outcome)
+    j = pin(j.withColumn("outcome", outcome))
     changes = j.filter(F.col("outcome") == "success").select(
         "user_id",
         F.lit(True).alias("_changed"),
