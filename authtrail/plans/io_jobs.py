@@ -20,12 +20,16 @@ def ingest_export_files(spark: SparkSession, paths: list[str] | str, table: str,
 
     Reads every layout with the explicit schema, quarantines malformed lines
     with file and line number, keeps one row per log id and appends only log
-    ids the table does not hold yet, so a rerun over the same files leaves
-    the table unchanged.  Returns the table.
+    ids the table does not hold yet (and only lines the quarantine does not
+    hold yet), so a rerun over the same files leaves both unchanged.
+    Returns the table.
     """
     use_utc(spark)
     docs, bad = J.read_export_documents(spark, paths)
     flat = J.flatten_documents(docs).dropDuplicates(["log_id"]).filter(F.col("log_id").isNotNull())
+    if W._table_exists(spark, quarantine):
+        seen = spark.read.parquet(quarantine).select("file_path", "line_no")
+        bad = bad.join(seen, [bad.file_path == seen.file_path, bad.line_no.eqNullSafe(seen.line_no)], "left_anti")
     bad.write.mode("append").parquet(quarantine)
     new = flat
     if W._table_exists(spark, table):
