@@ -49,45 +49,45 @@ DEDUP_OUT = (
     "request_id long, ts timestamp, email_id string, kind string, token string, "
     "attempt_number long, password_ok boolean, late boolean"
 )
-DEDUP_STATE = "max_us long, seen array<string>"
+DEDUP_STATE = "max_us long"
 
 
-def _dedup_group(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _late_group(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Flag rows older than an earlier arrival of the same email; state is the latest time seen."""
     pdf = pd.concat(list(pdfs), ignore_index=True)
     if "arrival_seq" in pdf and pdf["arrival_seq"].notna().all():
         pdf = pdf.sort_values("arrival_seq", kind="stable")
-    if state.exists:
-        max_us, seen = state.get
-        seen = set(seen)
-    else:
-        max_us, seen = None, set()
-    hashes = pdf["_row_key"]
-    ts_us = pdf["ts"].astype("int64") // 1000 if len(pdf) else pd.Series(dtype="int64")
-    keep, late = [], []
-    for h, t in zip(hashes, ts_us):
-        if h in seen:
-            keep.append(False)
-            late.append(False)
-            continue
-        seen.add(h)
-        keep.append(True)
+    # Copies inside one micro-batch: keep the first arrival.
+    pdf = pdf.drop_duplicates(subset=COMMAND_COLUMNS, keep="first")
+    max_us = state.get[0] if state.exists else None
+    late = []
+    for t in pdf["ts"].astype("int64") // 1000:
         late.append(bool(max_us is not None and t < max_us))
-        max_us = t if max_us is None else max(max_us, t)
-    state.update((int(max_us) if max_us is not None else None, sorted(seen)))
-    out = pdf.loc[keep, COMMAND_COLUMNS].copy()
-    out["late"] = [lt for lt, k in zip(late, keep) if k]
+        max_us = int(t) if max_us is None else max(max_us, int(t))
+    state.update((max_us,))
+    out = pdf[COMMAND_COLUMNS].copy()
+    out["late"] = late
     yield out
 
 
 def start_command_dedup(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1):
-    """Drop exact redeliveries per email and flag commands older than an earlier arrival."""
-    # The row identity is computed in the JVM from typed values, so it does
-    # not depend on how a micro-batch's pandas frame happens to type nulls.
-    cols = [F.col(c) for c in COMMAND_COLUMNS]
-    cmds = command_stream(spark, source, files_per_batch).withColumn("_row_key", F.sha2(F.to_json(F.struct(*cols)), 256))
-    res = cmds.groupBy("email_id").applyInPandasWithState(
-        _dedup_group, DEDUP_OUT, DEDUP_STATE, "append", GroupStateTimeout.NoTimeout
+    """Drop exact redeliveries and flag commands older than an earlier arrival of the email.
+
+    Late flags come first: per email, rows are taken in arrival order (copies
+    inside a micro-batch collapse to the first arrival) and compared with the
+    latest time seen, the only per-email state.  Redeliveries from earlier
+    micro-batches are then removed by a streaming ``dropDuplicates`` over all
+    command columns, whose state is spread over the shuffle by the row
+    itself, so no email's history gathers in one place.
+    """
+    cmds = command_stream(spark, source, files_per_batch)
+    flagged = cmds.groupBy("email_id").applyInPandasWithState(
+        _late_group, DEDUP_OUT, DEDUP_STATE, "append", GroupStateTimeout.NoTimeout
     )
+    # A real projection between the Python operator and the de-duplication
+    # turns Arrow's columnar rows into the row format the state store expects.
+    flagged = flagged.withColumn("late", F.coalesce(F.col("late"), F.lit(False)))
+    res = flagged.dropDuplicates(COMMAND_COLUMNS)
     return (
         res.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()

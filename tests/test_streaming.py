@@ -82,3 +82,14 @@ def test_hourly_counts_take_late_rows_and_repeats(spark):
     got = {r.window_start: (r.logins, r.failures) for r in LS.login_counts_from_partials(spark, out).collect()}
     assert got == {dt.datetime(2025, 1, 2, 10): (2, 1), dt.datetime(2024, 12, 1, 8): (1, 1)}
     assert os.path.isdir(ck)
+
+
+def test_command_dedup_copy_in_same_batch_keeps_first_arrival(spark):
+    work = tempfile.mkdtemp(prefix="dedup-same-")
+    src, out, ck = f"{work}/src", f"{work}/out", f"{work}/ck"
+    a = (1, secs(10), "a@example.com", "login", None, 1, True)
+    b = (2, secs(20), "a@example.com", "login", None, 1, False)
+    write_chunk(spark, [a + (1,), b + (2,), a + (3,)], f"{src}/chunk-0", cmd_schema())
+    LS.run_available(lambda: SC.start_command_dedup(spark, f"{src}/chunk-*", out, ck))
+    got = sorted((r.request_id, r.late) for r in spark.read.parquet(out).collect())
+    assert got == [(1, False), (2, False)]
