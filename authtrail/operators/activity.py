@@ -486,3 +486,31 @@ def token_renewal_exposure(logs: DataFrame) -> DataFrame:
         )
         .withColumn("renewed_pct", F.col("renewed_tokens") * 100.0 / F.col("tokens"))
     )
+
+
+def token_abandonment(logs: DataFrame) -> DataFrame:
+    """Issued tokens that were never tried, per category and month of issue.
+
+    A token's episode runs until the email's next token of the same
+    category; attempts are matched to the latest token at or before them
+    (skew-safe as-of match).  Per (category, yyyy-MM): tokens, tokens with
+    at least one attempt, tokens with a successful attempt, and the share of
+    tokens never tried.
+    """
+    rows = timed(logs).filter(F.col("email_id").isNotNull() & F.col("category").isin("VERIFICATION", "PASSWORD_RESET"))
+    tokens = rows.filter(F.col("action") == "TOKEN_GENERATED").select("category", "email_id", "ts", "log_id")
+    atts = rows.filter(F.col("action") == "ATTEMPT").select("category", "email_id", "ts", "log_id", "status")
+    m = latest_at_or_before(atts, tokens, ["category", "email_id"], [], prefix="t_").filter(F.col("t_log_id").isNotNull())
+    per_token = m.groupBy(F.col("t_log_id").alias("log_id")).agg(
+        F.count(F.lit(1)).alias("tries"), F.count_if(is_success_status("status")).alias("oks")
+    )
+    j = tokens.join(per_token, "log_id", "left")
+    return (
+        j.groupBy("category", F.date_format("ts", "yyyy-MM").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("tokens"),
+            F.count_if(F.col("tries") > 0).alias("tried"),
+            F.count_if(F.col("oks") > 0).alias("succeeded"),
+        )
+        .withColumn("abandoned_pct", (F.col("tokens") - F.col("tried")) * 100.0 / F.col("tokens"))
+    )

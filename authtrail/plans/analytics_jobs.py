@@ -147,3 +147,8 @@ def token_renewal_exposure(spark, data_dir):
     """Tokens renewed by later account changes, per month of issue."""
     cond = F.col("category").isin("LOGIN", "VERIFICATION", "PASSWORD_RESET")
     return AC.token_renewal_exposure(audit_rows(spark, data_dir, where=cond))
+
+
+def token_abandonment(spark, data_dir):
+    """Tokens never tried, per category and month of issue."""
+    return AC.token_abandonment(audit_rows(spark, data_dir, where=F.col("category").isin("VERIFICATION", "PASSWORD_RESET")))

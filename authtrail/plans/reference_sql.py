@@ -632,3 +632,12 @@ SELECT x AS account, min(y) AS cluster_id, count(DISTINCT y) AS cluster_size FRO
   SELECT * FROM cc) GROUP BY x HAVING count(DISTINCT y) >= 2"""
 
 BY_QUERY["shared_ip_account_clusters"] = SHARED_IP_ACCOUNT_CLUSTERS_SQL
+
+TOKEN_ABANDONMENT_SQL = LOG + _LATEST_TOKEN + f""", per AS (SELECT t_log_id, count(*) AS tries,
+  count(*) FILTER (WHERE {SUCCESS}) AS oks FROM m WHERE kind = 1 AND t_log_id IS NOT NULL GROUP BY t_log_id)
+SELECT ev.category, strftime(ev.ts, '%Y-%m') AS month, count(*) AS tokens,
+  count(*) FILTER (WHERE per.tries > 0) AS tried, count(*) FILTER (WHERE per.oks > 0) AS succeeded,
+  100.0 * (count(*) - count(*) FILTER (WHERE per.tries > 0)) / count(*) AS abandoned_pct
+FROM ev LEFT JOIN per ON per.t_log_id = ev.log_id WHERE ev.kind = 0 GROUP BY 1, 2"""
+
+BY_QUERY["token_abandonment"] = TOKEN_ABANDONMENT_SQL
