@@ -20,7 +20,7 @@ from authtrail.functions import (
     is_success_status,
     parse_event_time,
 )
-from authtrail.operators.temporal import latest_at_or_before, sessionize
+from authtrail.operators.temporal import latest_at_or_before, session_segments, sessions_from_segments
 from authtrail.schemas import DETAIL_NAMES
 
 LATE_SECONDS = 3600
@@ -292,19 +292,25 @@ def verification_match_within(logs: DataFrame, max_seconds: int = 3600) -> DataF
 # ------------------------------------------------------------------ sessions and alerts
 
 
-def activity_sessions(logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Per account, sessions separated by more than ``gap_minutes`` of silence."""
-    rows = with_account(timed(logs))
-    s = sessionize(
-        rows,
-        ["account"],
-        gap_minutes * 60,
-        {
-            "events": F.lit(1),
-            "logins": (F.col("category") == "LOGIN").cast("int"),
-            "failures": is_failure_status("status").cast("int"),
-        },
-    )
+SESSION_AGGS = ("events", "logins", "failures")
+
+
+def _session_aggs() -> dict:
+    return {
+        "events": F.lit(1),
+        "logins": (F.col("category") == "LOGIN").cast("int"),
+        "failures": is_failure_status("status").cast("int"),
+    }
+
+
+def activity_segments(logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per (account, UTC day): gap-separated activity segments (first level of sessions)."""
+    return session_segments(with_account(timed(logs)), ["account"], gap_minutes * 60, _session_aggs())
+
+
+def sessions_of_segments(segs: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions from stored activity segments, in the output form of ``activity_sessions``."""
+    s = sessions_from_segments(segs, ["account"], gap_minutes * 60, list(SESSION_AGGS))
     return s.select(
         "account",
         "session_start",
@@ -315,6 +321,11 @@ def activity_sessions(logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
     )
 
 
+def activity_sessions(logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per account, sessions separated by more than ``gap_minutes`` of silence."""
+    return sessions_of_segments(activity_segments(logs, gap_minutes), gap_minutes)
+
+
 def failed_login_alerts(logs: DataFrame, min_failures: int = 3) -> DataFrame:
     """Accounts with ``min_failures`` failed logins in a 10-minute window sliding by 5 minutes."""
     rows = with_account(timed(logs)).filter((F.col("category") == "LOGIN") & ~is_success_status("status"))

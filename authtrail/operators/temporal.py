@@ -105,7 +105,7 @@ def earlier_totals(
     return out.drop(*drop)
 
 
-def sessionize(
+def session_segments(
     rows: DataFrame,
     keys: list[str],
     gap_seconds: int,
@@ -113,13 +113,12 @@ def sessionize(
     ts_col: str = "ts",
     bucket_seconds: int = DAY_SECONDS,
 ) -> DataFrame:
-    """Gap-based sessions per key: a new session starts after more than ``gap_seconds`` of silence.
+    """First level of ``sessionize``: gap-separated segments inside each (key, bucket).
 
-    Two levels: rows are cut into segments inside each (key, bucket), each
-    segment is summarized (first/last time and the ``aggs`` sums), and then
-    segments of a key are chained across buckets.  A key has at most a few
-    segments per bucket, so the second window stays small under skew.
-    Returns keys, ``session_start``, ``session_last`` and the summed ``aggs``.
+    One row per segment with its bucket ``_b``, first and last time in
+    microseconds, whether it touches the bucket's edges (``_edge``) and the
+    summed ``aggs``.  A bucket's segments depend only on that bucket's rows,
+    so they can be recomputed bucket by bucket.
     """
     gap = gap_seconds * 1_000_000
     base = rows.withColumn("_b", time_bucket(ts_col, bucket_seconds)).withColumn("_us", F.unix_micros(ts_col))
@@ -129,11 +128,18 @@ def sessionize(
     segs = base.groupBy(*keys, "_b", "_seg").agg(
         F.min("_us").alias("_first"), F.max("_us").alias("_last"), *[F.sum(c.cast("long")).alias(n) for n, c in aggs.items()]
     )
-    # Only a bucket's first and last segments can join a neighbouring bucket's
-    # segments; inner segments are whole sessions already.  Chaining the edge
-    # segments keeps the per-key window at two rows per bucket.
     w_b = Window.partitionBy(*keys, "_b")
-    segs = segs.withColumn("_edge", (F.col("_seg") == 1) | (F.col("_seg") == F.max("_seg").over(w_b)))
+    return segs.withColumn("_edge", (F.col("_seg") == 1) | (F.col("_seg") == F.max("_seg").over(w_b)))
+
+
+def sessions_from_segments(segs: DataFrame, keys: list[str], gap_seconds: int, agg_names: list[str]) -> DataFrame:
+    """Second level of ``sessionize``: chain the buckets' edge segments into sessions.
+
+    Only a bucket's first and last segments can join a neighbouring bucket's
+    segments; inner segments are whole sessions already.  Chaining the edge
+    segments keeps the per-key window at two rows per bucket.
+    """
+    gap = gap_seconds * 1_000_000
     edges = segs.filter("_edge")
     w2 = Window.partitionBy(*keys).orderBy("_first")
     edges = edges.withColumn(
@@ -147,5 +153,26 @@ def sessionize(
     return allsegs.groupBy(*keys, "_sess").agg(
         F.timestamp_micros(F.min("_first")).alias("session_start"),
         F.timestamp_micros(F.max("_last")).alias("session_last"),
-        *[F.sum(n).alias(n) for n in aggs],
+        *[F.sum(n).alias(n) for n in agg_names],
     ).drop("_sess")
+
+
+def sessionize(
+    rows: DataFrame,
+    keys: list[str],
+    gap_seconds: int,
+    aggs: dict[str, Column],
+    ts_col: str = "ts",
+    bucket_seconds: int = DAY_SECONDS,
+) -> DataFrame:
+    """Gap-based sessions per key: a new session starts after more than ``gap_seconds`` of silence.
+
+    Two levels: rows are cut into segments inside each (key, bucket), each
+    segment is summarized (first/last time and the ``aggs`` sums), and then
+    the segments at bucket edges are chained across buckets.  A key has at
+    most two edge segments per bucket, so the second window stays small
+    under skew.  Returns keys, ``session_start``, ``session_last`` and the
+    summed ``aggs``.
+    """
+    segs = session_segments(rows, keys, gap_seconds, aggs, ts_col, bucket_seconds)
+    return sessions_from_segments(segs, keys, gap_seconds, list(aggs))
