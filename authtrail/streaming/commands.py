@@ -76,22 +76,35 @@ def start_command_dedup(spark: SparkSession, source: str, out: str, checkpoint:
     Late flags come first: per email, rows are taken in arrival order (copies
     inside a micro-batch collapse to the first arrival) and compared with the
     latest time seen, the only per-email state.  Redeliveries from earlier
-    micro-batches are then removed by a streaming ``dropDuplicates`` over all
-    command columns, whose state is spread over the shuffle by the row
-    itself, so no email's history gathers in one place.
+    micro-batches are then removed by an anti-join on a row key against the
+    stored output, reading only stored rows in the batch's time range (a
+    copy has the same time), instead of a state store holding every command.
+    A replayed batch finds its rows stored and adds nothing.
     """
+    from authtrail.sources.writers import _table_exists
+
     cmds = command_stream(spark, source, files_per_batch)
     flagged = cmds.groupBy("email_id").applyInPandasWithState(
         _late_group, DEDUP_OUT, DEDUP_STATE, "append", GroupStateTimeout.NoTimeout
     )
-    # A real projection between the Python operator and the de-duplication
-    # turns Arrow's columnar rows into the row format the state store expects.
-    flagged = flagged.withColumn("late", F.coalesce(F.col("late"), F.lit(False)))
-    res = flagged.dropDuplicates(COMMAND_COLUMNS)
-    return (
-        res.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
-    )
+    keyed = flagged.withColumn("row_key", F.sha2(F.to_json(F.struct(*[F.col(c) for c in COMMAND_COLUMNS])), 256))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark_ = batch.sparkSession
+        rows = batch.dropDuplicates(["row_key"])
+        if _table_exists(spark_, out):
+            b = rows.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).collect()[0]
+            if b.lo is not None:
+                stored = spark_.read.parquet(out).filter(F.col("ts").between(b.lo, b.hi)).select("row_key")
+                rows = rows.join(stored, "row_key", "left_anti")
+        rows.write.mode("append").parquet(out)
+
+    return keyed.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def read_command_dedup(spark: SparkSession, out: str) -> DataFrame:
+    """The de-duplicated commands with their late flags."""
+    return spark.read.parquet(out).select(*COMMAND_COLUMNS, "late")
 
 
 # ------------------------------------------------------------------ account state machine

@@ -61,7 +61,7 @@ def test_command_dedup_across_batches(spark):
     older = (3, secs(5), "a@example.com", "logout", None, None, None, 4)
     write_chunk(spark, [redelivered, older], f"{src}/chunk-1", cmd_schema())
     LS.run_available(lambda: SC.start_command_dedup(spark, f"{src}/chunk-*", out, ck))
-    got = {(r.request_id, r.late) for r in spark.read.parquet(out).collect()}
+    got = {(r.request_id, r.late) for r in SC.read_command_dedup(spark, out).collect()}
     assert got == {(1, False), (2, False), (3, True)}
 
 
@@ -91,5 +91,5 @@ def test_command_dedup_copy_in_same_batch_keeps_first_arrival(spark):
     b = (2, secs(20), "a@example.com", "login", None, 1, False)
     write_chunk(spark, [a + (1,), b + (2,), a + (3,)], f"{src}/chunk-0", cmd_schema())
     LS.run_available(lambda: SC.start_command_dedup(spark, f"{src}/chunk-*", out, ck))
-    got = sorted((r.request_id, r.late) for r in spark.read.parquet(out).collect())
+    got = sorted((r.request_id, r.late) for r in SC.read_command_dedup(spark, out).collect())
     assert got == [(1, False), (2, False)]
