@@ -8,21 +8,23 @@ from pyspark.sql import functions as F
 from authtrail.session import work_root
 
 
-def connected_components(edges: DataFrame, node: str = "node", via: str = "via", max_iter: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, node: str = "node", via: str = "via") -> DataFrame:
     """Label every node of a bipartite graph (node - via) with its component's smallest node.
 
     Min-label propagation: a ``via`` value takes the smallest label of its
     nodes, then each node takes the smallest label of its ``via`` values.
     Each round is two map-side combined aggregations and two joins against
     one-row-per-key tables, so a ``via`` value shared by a large share of the
-    nodes does not form pairs.  The loop runs on the driver only to test
+    nodes does not form pairs.  Rounds continue until no label changes.  The loop runs on the driver only to test
     convergence (a count of changed labels); lineage is cut with reliable
     checkpoints in the shared checkpoint folder.
     """
     work_root(edges.sparkSession)
     e = edges.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct().checkpoint(eager=True)
     labels = e.groupBy("n").agg(F.min("n").alias("label"))
-    for _ in range(max_iter):
+    # Labels only decrease, so the loop ends; it runs until nothing changes
+    # (as many rounds as the longest shortest path needs), never capped.
+    while True:
         via_label = e.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl"))
         new = e.join(via_label, "v").groupBy("n").agg(F.min("vl").alias("label2"))
         nxt = labels.join(new, "n", "left").select(

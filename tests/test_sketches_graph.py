@@ -77,3 +77,12 @@ def test_clusters_on_made_up_chain(spark):
     pairs = spark.createDataFrame(rows, "account string, value string")
     got = {r.account: (r.cluster_id, r.cluster_size) for r in shared_value_clusters(pairs, 2).collect()}
     assert got == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3)}
+
+
+def test_clusters_long_chain_converge(spark):
+    # Made-up chain: account i shares address i with account i+1.
+    n = 25
+    rows = [(f"acct{i:03d}", f"ip{i}") for i in range(n)] + [(f"acct{i + 1:03d}", f"ip{i}") for i in range(n)]
+    pairs = spark.createDataFrame(rows, "account string, value string")
+    got = {r.account: (r.cluster_id, r.cluster_size) for r in shared_value_clusters(pairs, 2).collect()}
+    assert got == {f"acct{i:03d}": ("acct000", n + 1) for i in range(n + 1)}
