@@ -22,15 +22,22 @@ def connected_components(edges: DataFrame, node: str = "node", via: str = "via")
     work_root(edges.sparkSession)
     e = edges.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct().checkpoint(eager=True)
     labels = e.groupBy("n").agg(F.min("n").alias("label"))
-    # Labels only decrease, so the loop ends; it runs until nothing changes
-    # (as many rounds as the longest shortest path needs), never capped.
+    # Labels only decrease, so the loop ends; it runs until nothing changes,
+    # never capped.
     while True:
         via_label = e.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl"))
         new = e.join(via_label, "v").groupBy("n").agg(F.min("vl").alias("label2"))
-        nxt = labels.join(new, "n", "left").select(
+        step = labels.join(new, "n", "left").select(
+            "n", F.col("label").alias("old"), F.least("label", F.coalesce("label2", "label")).alias("label")
+        )
+        # Pointer jumping: a label is itself a node, so take the label's label
+        # too (one row per key on the right, no pairs); rounds shrink from the
+        # path length to about its logarithm.
+        jump = step.select(F.col("n").alias("ln"), F.col("label").alias("ll"))
+        nxt = step.join(jump, step.label == jump.ln, "left").select(
             "n",
-            F.least("label", F.coalesce("label2", "label")).alias("label"),
-            F.coalesce(F.col("label2") < F.col("label"), F.lit(False)).alias("changed"),
+            F.least("label", F.coalesce("ll", "label")).alias("label"),
+            (F.least("label", F.coalesce("ll", "label")) < F.col("old")).alias("changed"),
         ).checkpoint(eager=True)
         changed = nxt.filter("changed").limit(1).count()
         labels = nxt.select("n", "label")
