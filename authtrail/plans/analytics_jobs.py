@@ -54,7 +54,8 @@ def ip_registration_burst(spark, data_dir):
 
 
 def registration_funnel(spark, data_dir):
-    return AC.registration_funnel(audit_rows(spark, data_dir))
+    cond = (F.col("action") == "REGISTERED") | F.col("category").isin("VERIFICATION", "LOGIN")
+    return AC.registration_funnel(audit_rows(spark, data_dir, where=cond))
 
 
 def weekly_cohort_retention(spark, data_dir):
