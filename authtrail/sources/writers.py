@@ -122,7 +122,11 @@ def extended_json_documents(flat: DataFrame) -> DataFrame:
 
 
 def export_json(flat: DataFrame, path: str) -> None:
-    """Snapshot the log as JSON-lines part files (Extended JSON), overwrite mode."""
+    """Snapshot the log as JSON-lines part files (Extended JSON), overwrite mode.
+
+    Overwrite replaces whatever ``path`` holds; the export job always passes
+    a fresh run folder.
+    """
     extended_json_documents(flat).write.mode("overwrite").json(path)
 
 
@@ -156,7 +160,7 @@ def publish_csv_table(flat: DataFrame, data_path: str, database: str, table: str
     the table definition stays.  Returns the table.
     """
     spark = flat.sparkSession
-    bi_rows(flat).write.mode("overwrite").options(**CSV_OPTIONS).csv(data_path)
+    bi_rows(flat).write.mode("errorifexists").options(**CSV_OPTIONS).csv(data_path)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{warehouse}/{database}.db'")
     opts = ", ".join(f"{k} '{v}'" if v != '"' else f"{k} '\"'" for k, v in CSV_OPTIONS.items())
     spark.sql(
