@@ -78,18 +78,31 @@ def registration_failure_reasons(logs: DataFrame) -> DataFrame:
 
 
 def user_activity_profile(logs: DataFrame) -> DataFrame:
-    """One row per account: rows per category, failures, first/last activity, email spellings."""
+    """One row per account: rows per category, failures, first/last activity, email spellings.
+
+    Two decomposable aggregations, per (account, raw email) and then per
+    account, count the spellings without a distinct-count expansion of every
+    row; both combine map-side, so a dominant account stays cheap.
+    """
     rows = with_account(logs)
     cat = F.col("category")
-    return rows.groupBy("account").agg(
-        F.count_if(cat == "REGISTRATION").alias("registrations"),
-        F.count_if(cat == "LOGIN").alias("logins"),
-        F.count_if(cat == "VERIFICATION").alias("verifications"),
-        F.count_if(cat == "PASSWORD_RESET").alias("resets"),
-        F.count_if(is_failure_status("status")).alias("failures"),
+    counts = {
+        "registrations": cat == "REGISTRATION",
+        "logins": cat == "LOGIN",
+        "verifications": cat == "VERIFICATION",
+        "resets": cat == "PASSWORD_RESET",
+        "failures": is_failure_status("status"),
+    }
+    per_spelling = rows.groupBy("account", "email_id").agg(
+        *[F.count_if(c).alias(n) for n, c in counts.items()],
         F.min("ts").alias("first_seen"),
         F.max("ts").alias("last_seen"),
-        F.count_distinct("email_id").alias("email_variants"),
+    )
+    return per_spelling.groupBy("account").agg(
+        *[F.sum(n).cast("long").alias(n) for n in counts],
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.count(F.lit(1)).alias("email_variants"),
     )
 
 
