@@ -93,3 +93,26 @@ def test_command_dedup_copy_in_same_batch_keeps_first_arrival(spark):
     LS.run_available(lambda: SC.start_command_dedup(spark, f"{src}/chunk-*", out, ck))
     got = sorted((r.request_id, r.late) for r in SC.read_command_dedup(spark, out).collect())
     assert got == [(1, False), (2, False)]
+
+
+def test_compaction_keeps_counts(spark):
+    work = tempfile.mkdtemp(prefix="compact-")
+    src, out, ck = f"{work}/src", f"{work}/out", f"{work}/ck"
+
+    def run():
+        LS.run_available(lambda: LS.start_partial_counts(spark, f"{src}/*", out, ck, LS.hourly_login_partials, where=F.col("category") == "LOGIN"))
+
+    write_chunk(spark, [audit_row("a1", "LOGIN", "true", "2025-01-02T10:05:00Z")], f"{src}/c0", AUDIT_LOG_SCHEMA)
+    run()
+    write_chunk(spark, [audit_row("a2", "LOGIN", "false", "2025-01-02T10:15:00Z")], f"{src}/c1", AUDIT_LOG_SCHEMA)
+    run()
+    before = {r.window_start: (r.logins, r.failures) for r in LS.login_counts_from_partials(spark, out).collect()}
+    assert LS.compact_partials(spark, out, ["window_start", "window_end"], ["logins", "failures"]) >= 1
+    write_chunk(spark, [audit_row("a3", "LOGIN", "false", "2025-01-02T10:25:00Z")], f"{src}/c2", AUDIT_LOG_SCHEMA)
+    run()
+    after = {r.window_start: (r.logins, r.failures) for r in LS.login_counts_from_partials(spark, out).collect()}
+    assert before == {dt.datetime(2025, 1, 2, 10): (2, 1)}
+    assert after == {dt.datetime(2025, 1, 2, 10): (3, 2)}
+    LS.compact_partials(spark, out, ["window_start", "window_end"], ["logins", "failures"])
+    again = {r.window_start: (r.logins, r.failures) for r in LS.login_counts_from_partials(spark, out).collect()}
+    assert again == after
