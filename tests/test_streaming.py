@@ -116,3 +116,24 @@ def test_compaction_keeps_counts(spark):
     LS.compact_partials(spark, out, ["window_start", "window_end"], ["logins", "failures"])
     again = {r.window_start: (r.logins, r.failures) for r in LS.login_counts_from_partials(spark, out).collect()}
     assert again == after
+
+
+def test_session_segments_compaction(spark):
+    from authtrail.operators import activity as AC
+
+    work = tempfile.mkdtemp(prefix="segments-")
+    src, rows, out, ck = f"{work}/src", f"{work}/rows", f"{work}/segments", f"{work}/ck"
+
+    def run():
+        LS.run_available(lambda: LS.start_bucket_recompute(
+            spark, f"{src}/*", rows, out, ck, key=lambda: AC.account_key("email_id"),
+            summarize=lambda r: AC.activity_segments(r, 30)))
+
+    write_chunk(spark, [audit_row("s1", "LOGIN", "true", "2025-01-02T10:00:00Z"), audit_row("s2", "LOGIN", "true", "2025-01-02T11:00:00Z")], f"{src}/c0", AUDIT_LOG_SCHEMA)
+    run()
+    LS.compact_buckets(spark, out, "account")
+    # A late row bridges the two sessions of the same day.
+    write_chunk(spark, [audit_row("s3", "LOGIN", "false", "2025-01-02T10:30:00Z")], f"{src}/c1", AUDIT_LOG_SCHEMA)
+    run()
+    got = [(r.events, r.session_start) for r in AC.sessions_of_segments(LS.latest_per_bucket(spark, out, "account"), 30).collect()]
+    assert got == [(3, dt.datetime(2025, 1, 2, 10, 0))]
