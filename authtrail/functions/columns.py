@@ -9,18 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 date-time as the exports write it: seconds required, fraction and a
-# trailing 'Z' optional.  Group 1 is the date-time, group 2 the fraction digits.
-_ISO_RE = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(?:\.(\d+))?Z?$"
-# The same, capturing the fraction cut to microseconds (longer fractions are truncated).
+# ISO-8601 date-time as the exports write it: seconds required, fraction (cut to
+# microseconds) and a trailing 'Z' optional.
 _ISO_RE_MARK = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(\.\d{1,6})?\d*Z?$"
 # Epoch milliseconds written as a (possibly signed) digit string.
 _DIGITS_RE = r"^[+-]?\d+$"
 # Extended-JSON 64-bit integer: {"$numberLong":"<millis>"}.
 _NUMBER_LONG_RE = r'^\{\s*"\$numberLong"\s*:\s*"([+-]?\d+)"\s*\}$'
-# Largest epoch-millisecond magnitude accepted (the year 9999); larger values
-# would overflow the timestamp range.
-_MAX_MILLIS = 253402300799999
+# Largest epoch-millisecond magnitude that a timestamp (64-bit microseconds) holds.
+_MAX_MILLIS = (2**63 - 1) // 1000
 
 # Status texts meaning success and failure, across both writer dialects.
 SUCCESS_STATUSES = ("true", "success")
@@ -32,7 +29,7 @@ PASSWORD_SPECIALS = '!@#$%^&*(),.?":{}|<>'
 
 
 def _millis_to_ts(millis: Column) -> Column:
-    return F.when(F.abs(millis) <= F.lit(_MAX_MILLIS), F.timestamp_millis(millis))
+    return F.when(millis.between(-_MAX_MILLIS, _MAX_MILLIS), F.timestamp_millis(millis))
 
 
 def parse_event_time(raw: Column | str) -> Column:
@@ -45,14 +42,14 @@ def parse_event_time(raw: Column | str) -> Column:
 
     The ISO branch is one regex rewrite plus one strict parse: a matching
     text is rewritten to ``<date-time>[.<up to 6 digits>]#+00:00``; text that
-    does not match keeps no '#' and fails the parse.  The other branches run
+    does not match is left as it is, and text with a '#' of its own never is a time.  The other branches run
     only when the ISO branch gave null.
     """
     s = F.col(raw) if isinstance(raw, str) else raw
     marked = F.regexp_replace(s, _ISO_RE_MARK, "$1$2#+00:00")
     # Only marked text reaches the parser: a failed parse is costly.
     iso = F.when(
-        F.instr(marked, "#") > 0,
+        (F.instr(marked, "#") > 0) & (F.instr(s, "#") == 0),
         F.try_to_timestamp(marked, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]'#'XXX")),
     )
     digits = F.when(s.rlike(_DIGITS_RE), _millis_to_ts(s.try_cast("long")))

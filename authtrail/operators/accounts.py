@@ -73,6 +73,7 @@ EVENT_COLUMNS = [
     "status",
     "attempt_number",
     "reason",
+    "error_message",
     "token",
     "input_token",
     "user_id",
@@ -92,6 +93,7 @@ def event_frame(df: DataFrame, **cols: Column) -> DataFrame:
         "status": null_of("string"),
         "attempt_number": null_of("long"),
         "reason": null_of("string"),
+        "error_message": null_of("string"),
         "token": null_of("string"),
         "input_token": null_of("string"),
         "user_id": null_of("string"),
@@ -563,13 +565,13 @@ def login_apply(attempts: DataFrame, accounts: DataFrame, max_attempts: int = 3)
         F.col("post_last_modified").alias("last_modified"),
     )
     # Events: wrong attempts before the decision (the last allowed wrong one
-    # is not logged), the success, or one already_logged_in row as attempt 1.
+    # is not logged), then the success or one already_logged_in row as attempt 1.
     dec = j.filter(F.col("outcome").isin("success", "already_logged_in", "denied", "wrong_password")).select(
         "request_id", "outcome", "first_ok", "req_email"
     )
     ev = a.filter(in_range).join(dec, "request_id")
     wrong = ev.filter(
-        (F.col("outcome").isin("success", "denied", "wrong_password"))
+        (F.col("outcome").isin("success", "already_logged_in", "denied", "wrong_password"))
         & (F.col("first_ok").isNull() | (F.col("attempt_number") < F.col("first_ok")))
         & (F.col("attempt_number") < max_attempts)
     )
@@ -644,7 +646,8 @@ def account_register(requests: DataFrame, users: DataFrame, user_details: DataFr
             "database_error",
         )
     )
-    r = r.withColumn("pre", pre)
+    # Typed passwords end here: nothing below is written with them.
+    r = r.withColumn("pre", pre).drop("password", "confirm_password")
     firsts = r.filter(F.col("pre").isNull()).groupBy("k").agg(F.min(F.struct("ts", "request_id")).alias("_f"))
     r = r.join(firsts, "k", "left").withColumn(
         "outcome",
@@ -684,8 +687,10 @@ def account_register(requests: DataFrame, users: DataFrame, user_details: DataFr
             action=F.lit("ATTEMPT"),
             ts=F.col("ts"),
             status=F.lit("false"),
-            attempt_number=F.lit(1).cast("long"),
+            # Known emails and storage errors are reported without an attempt number.
+            attempt_number=F.when(~F.col("outcome").isin("email_already_exists", "database_error"), F.lit(1).cast("long")),
             reason=F.col("outcome"),
+            error_message=F.when(F.col("outcome") == "database_error", "email or name is missing or longer than 100 characters"),
         )
     )
     return RegistrationResult(

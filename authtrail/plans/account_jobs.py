@@ -22,12 +22,16 @@ from authtrail.sources.tables import (
 )
 from authtrail.sources.writers import publish_version, read_version
 
-# Setting that holds the token secret; the fallback only suits sample data.
+# Setting that holds the token secret.  There is no default: whoever knows the
+# secret can compute every issued token.
 TOKEN_SECRET_CONF = "spark.authtrail.tokenSecret"
 
 
 def _token_secret(spark: SparkSession) -> str:
-    return spark.conf.get(TOKEN_SECRET_CONF, "sample-secret")
+    secret = spark.conf.get(TOKEN_SECRET_CONF, None)
+    if not secret:
+        raise RuntimeError(f"set {TOKEN_SECRET_CONF} before issuing tokens")
+    return secret
 
 
 def _users(spark, data_dir) -> DataFrame:
@@ -130,7 +134,7 @@ def registration_batch(spark, data_dir):
     users = _users(spark, data_dir)
     details = load_user_details(spark, table_path(data_dir, "user_details"))
     reqs = read_named(spark, data_dir, "registration_requests")
-    res = A.account_register(reqs, users, details)
+    res = A.account_register(reqs, current_accounts(users), details, raw_users=users)
     base = _publish(spark, "registration_batch", res)
     return read_version(spark, base, "outcomes")
 

@@ -9,7 +9,7 @@ the same plan, without a union that would rescan the input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authtrail.functions import age_band
@@ -22,14 +22,20 @@ def _key(section: str, group_key=None, action=None):
     return F.struct(F.lit(section).alias("section"), gk.alias("group_key"), ac.alias("action"))
 
 
-def _section_counts(logs: DataFrame, keys: list, sums: dict) -> DataFrame:
-    """Explode rows into section keys and aggregate count and named sums per key."""
-    exploded = logs.select(F.explode(F.array(*keys)).alias("k"), *[c.alias(n) for n, c in sums.items()]).filter(
+def _section_counts(logs: DataFrame, keys: list, sums: dict, always: Column | None = None) -> DataFrame:
+    """Explode rows into section keys and aggregate count and named sums per key.
+
+    The key ``always`` has a row, of zeros, even when the log has none.
+    """
+    exploded = logs.select(F.explode(F.array(*keys)).alias("k"), F.lit(1).alias("rows"), *[c.alias(n) for n, c in sums.items()]).filter(
         F.col("k").isNotNull()
     )
+    if always is not None:
+        zeros = logs.sparkSession.range(1).select(always.alias("k"), *[F.lit(0).alias(n) for n in ("rows", *sums)])
+        exploded = exploded.union(zeros)
     return exploded.groupBy(
         F.col("k.section").alias("section"), F.col("k.group_key").alias("group_key"), F.col("k.action").alias("action")
-    ).agg(F.count(F.lit(1)).alias("n"), *[F.sum(n).alias(n) for n in sums])
+    ).agg(F.sum("rows").alias("n"), *[F.sum(n).alias(n) for n in sums])
 
 
 def _out(section, group_key, action, n, value):
@@ -65,7 +71,7 @@ def registration_report(logs: DataFrame, as_of, days: int = 30) -> DataFrame:
         "age_sum": F.when(with_age, F.col("age")),
         "age_n": with_age.cast("long"),
     }
-    counts = _section_counts(logs, keys, sums)
+    counts = _section_counts(logs, keys, sums, always=_key("summary"))
     null_s, null_d, null_n = F.lit(None).cast("string"), F.lit(None).cast("double"), F.lit(None).cast("long")
     rate = F.round(F.try_divide(F.col("registered").cast("double"), F.col("attempts")) * 100, 2)
     mean_age = F.round(F.try_divide(F.col("age_sum").cast("double"), F.col("age_n")), 2)

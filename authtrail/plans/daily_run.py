@@ -11,6 +11,8 @@ version.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,7 +83,9 @@ def account_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     # Expire sessions idle for a day at the end of the batch's time range.
-    end = logouts.agg(F.max("ts").alias("end"))
+    requests = ("registration_requests", "token_requests", "token_attempts", "login_attempts", "logout_requests")
+    times = reduce(DataFrame.union, [read_named(spark, data_dir, name).select("ts") for name in requests])
+    end = times.agg(F.max("ts").alias("end"))
     with_end = accounts.crossJoin(F.broadcast(end))
     pred = F.coalesce(F.col("is_logged_in"), F.lit(False)) & (F.col("last_modified") < F.col("end") - F.make_dt_interval(hours=F.lit(SESSION_HOURS)))
     final_users = A.session_expire(with_end, pred, F.col("end"))

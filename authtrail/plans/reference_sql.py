@@ -12,7 +12,7 @@ PARSED_TIME = r"""
 CASE
   WHEN regexp_matches(timestamp, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z?$')
     THEN try_cast(regexp_replace(regexp_replace(timestamp, 'Z$', ''), '(\.\d{6})\d+$', '\1') AS TIMESTAMP)
-  WHEN regexp_matches(timestamp, '^[+-]?\d+$') AND abs(try_cast(timestamp AS BIGINT)) <= 253402300799999
+  WHEN regexp_matches(timestamp, '^[+-]?\d+$') AND abs(try_cast(timestamp AS BIGINT)) <= 9223372036854775
     THEN make_timestamp(try_cast(timestamp AS BIGINT) * 1000)
   WHEN regexp_matches(timestamp, '^\{\s*"\$numberLong"\s*:\s*"[+-]?\d+"\s*\}$')
     THEN make_timestamp(try_cast(regexp_extract(timestamp, '"([+-]?\d+)"\s*\}$', 1) AS BIGINT) * 1000)

@@ -52,9 +52,11 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
 
 def read_log_table(spark: SparkSession, path: str) -> DataFrame:
     """Read the category-partitioned flat log table."""
-    from authtrail.schemas import FLAT_LOG_COLUMNS
+    from authtrail.schemas import AUDIT_LOG_SCHEMA, FLAT_LOG_COLUMNS
+    from authtrail.sources.tables import flatten_audit_log
 
-    return spark.read.parquet(path).select(*FLAT_LOG_COLUMNS)
+    schema = flatten_audit_log(spark.createDataFrame([], AUDIT_LOG_SCHEMA)).schema
+    return spark.read.schema(schema).parquet(path).select(*FLAT_LOG_COLUMNS)
 
 
 def stored_ids_in_range(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
@@ -67,7 +69,8 @@ def stored_ids_in_range(spark: SparkSession, path: str, batch: DataFrame) -> Dat
     skipped by their min/max statistics instead of read.
     """
     bounds = batch.agg(F.min("log_id").alias("lo"), F.max("log_id").alias("hi")).collect()[0]
-    ids = read_log_table(spark, path).select("log_id")
+    # A table whose first batch was empty has no file to take a schema from.
+    ids = spark.read.schema("log_id string").parquet(path)
     if bounds.lo is None:
         return ids.limit(0)
     return ids.filter(F.col("log_id").between(bounds.lo, bounds.hi))

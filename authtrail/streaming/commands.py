@@ -34,12 +34,15 @@ TOKEN_TTL_US = 300 * 1_000_000
 COMMAND_COLUMNS = [f.name for f in ACCOUNT_COMMANDS_SCHEMA.fields]
 
 
-def command_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def command_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Command files as a stream; ``arrival_seq`` (position in arrival order) is optional."""
     from pyspark.sql import types as T
 
     schema = T.StructType(ACCOUNT_COMMANDS_SCHEMA.fields + [T.StructField("arrival_seq", T.LongType(), True)])
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
 
 
 # ------------------------------------------------------------------ redelivery
@@ -70,7 +73,7 @@ def _late_group(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterato
     yield out
 
 
-def start_command_dedup(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1):
+def start_command_dedup(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int | None = None):
     """Drop exact redeliveries and flag commands older than an earlier arrival of the email.
 
     Late flags come first: per email, rows are taken in arrival order (copies
@@ -87,7 +90,9 @@ def start_command_dedup(spark: SparkSession, source: str, out: str, checkpoint:
     flagged = cmds.groupBy("email_id").applyInPandasWithState(
         _late_group, DEDUP_OUT, DEDUP_STATE, "append", GroupStateTimeout.NoTimeout
     )
-    keyed = flagged.withColumn("row_key", F.sha2(F.to_json(F.struct(*[F.col(c) for c in COMMAND_COLUMNS])), 256))
+    # JSON text cuts times to milliseconds, so the exact time enters as a number.
+    exact = [F.unix_micros("ts").alias("ts") if c == "ts" else F.col(c) for c in COMMAND_COLUMNS]
+    keyed = flagged.withColumn("row_key", F.sha2(F.to_json(F.struct(*exact)), 256))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
@@ -211,7 +216,7 @@ def _state_group(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterat
     yield pd.DataFrame(rows, columns=[c.split(" ")[0] for c in STATE_OUT.split(", ")])
 
 
-def start_account_state(spark: SparkSession, source: str, accounts: DataFrame, out: str, checkpoint: str, files_per_batch: int = 1):
+def start_account_state(spark: SparkSession, source: str, accounts: DataFrame, out: str, checkpoint: str, files_per_batch: int | None = None):
     """Apply commands per account (lower-cased, trimmed email), starting from the snapshot.
 
     Each command is joined (stream-static) to its account's snapshot row, so

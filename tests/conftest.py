@@ -19,6 +19,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", f"{work}/checkpoints")
+        .config("spark.authtrail.tokenSecret", "sample-secret")
         .config("spark.sql.warehouse.dir", f"{work}/warehouse")
         .getOrCreate()
     )

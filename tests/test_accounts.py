@@ -1,12 +1,15 @@
 """Account operators on small made-up snapshots and request batches."""
 
 import datetime as dt
+import uuid
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from authtrail.operators import accounts as A
 from authtrail.schemas import CANONICAL_USERS_SCHEMA
 from authtrail.sources.tables import current_accounts
+from authtrail.sources.writers import publish_version
 
 T0 = dt.datetime(2025, 6, 1, 12, 0, 0)
 
@@ -155,3 +158,38 @@ def test_registration_batch_rules(spark):
     }
     assert "password" not in res.users.columns
     assert res.users.count() == 2 and res.user_details.count() == 2
+
+
+def test_typed_passwords_never_reach_the_work_folder(spark):
+    secret = "Kn0wn!" + uuid.uuid4().hex  # a made-up password to search for
+    u = users(spark, [acct("U001", "a@example.com")])
+    d = spark.createDataFrame([("R001", "U001", "A", 30)], "reg_id string, user_id string, name string, age long")
+    reqs = spark.createDataFrame(
+        [(1, T0, "New", "n@example.com", secret, secret, "h1", 30)],
+        "request_id long, ts timestamp, name string, email_id string, password string, confirm_password string, password_hash string, age long",
+    )
+    res = A.account_register(reqs, u, d)
+    work = spark.conf.get("spark.checkpoint.dir")
+    publish_version(f"{work}/typed-passwords", res._asdict())
+    files = [p for p in Path(work.removeprefix("file:")).rglob("*") if p.is_file()]
+    assert files and not [p for p in files if secret.encode() in p.read_bytes()]
+
+
+def test_wrong_attempt_on_a_logged_in_account_is_an_event(spark):
+    u = users(spark, [acct("U001", "a@example.com", logged_in=True)])
+    rows = [(1, 1, T0, "a@example.com", False), (1, 2, T0 + dt.timedelta(seconds=5), "a@example.com", True)]
+    att = spark.createDataFrame(rows, "request_id long, attempt_number long, ts timestamp, email_id string, password_ok boolean")
+    got = [(r.status, r.reason, r.attempt_number) for r in A.login_apply(att, u, 3).events.orderBy("ts").collect()]
+    assert got == [("false", "wrong_password", 1), ("true", "already_logged_in", 1)]
+
+
+def test_failed_registration_events_carry_their_details(spark):
+    u = users(spark, [acct("U001", "a@example.com")])
+    d = spark.createDataFrame([("R001", "U001", "A", 30)], "reg_id string, user_id string, name string, age long")
+    rows = [(1, "a@example.com", "New", "Str0ng!pw"), (2, "b@example.com", None, "Str0ng!pw"), (3, "c@example.com", "New", "weak")]
+    reqs = spark.createDataFrame(
+        [(i, T0, name, mail, pw, pw, "h", 30) for i, mail, name, pw in rows],
+        "request_id long, ts timestamp, name string, email_id string, password string, confirm_password string, password_hash string, age long",
+    )
+    got = {r.reason: (r.attempt_number, r.error_message is not None) for r in A.account_register(reqs, u, d).events.collect()}
+    assert got == {"email_already_exists": (None, False), "database_error": (None, True), "weak_password": (1, False)}

@@ -76,3 +76,10 @@ def test_ingest_time(spark):
     df = spark.createDataFrame([("6592345a0000000000000000",), ("zz",)], "o string")
     got = [r[0] for r in df.select(ingest_time_from_oid("o")).collect()]
     assert got == [dt.datetime(2024, 1, 1, 3, 41, 14), None]
+
+
+def test_event_time_has_no_bound_but_the_timestamp_range(spark):
+    texts = ["253402300800000", "9223372036854775", "9223372036854776", "-9223372036854775808", "2024-01-01T00:00:00#+05:00", "#2024-01-01T00:00:00Z"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r["us"] for r in df.select(F.unix_micros(parse_event_time("s")).alias("us")).collect()]
+    assert got == [253402300800000000, 9223372036854775000, None, None, None, None]

@@ -127,3 +127,9 @@ def test_registration_report_sections(spark):
     for r in login:
         totals[r.section] = totals.get(r.section, 0) + r.n
     assert totals["status"] == totals["daily"] == totals["weekly"] == totals["monthly"] == 1
+
+
+def test_registration_report_of_an_empty_log_has_its_totals(spark):
+    rows = C.registration_report(log(spark, SIX).limit(0), dt.datetime(2025, 1, 1)).collect()
+    got = {r.section: (r.n, r.value) for r in rows}
+    assert got == {"attempts": (0, None), "registered": (0, None), "success_rate_pct": (None, None), "avg_age": (None, None)}
