@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from authtrail.llm.blocks import block_tables, gathered, into_blocks
 from authtrail.llm.stored import Stored
 from authtrail.operators.graph import connected_components
 
@@ -87,12 +88,12 @@ def _components(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 def _compare(least: float):
-    """Compare the rows of every block; blocks arrive sorted and may span batches."""
+    """Arrow function: number of links and one edge for each linked row of a block."""
 
     def links(table: pa.Table) -> pa.RecordBatch:
         ids, weight = table["vec_id"].to_numpy(), table["copies"].to_numpy()
         unit, codes = _unit(table["embedding"].combine_chunks()), np.array(table["buckets"].to_pylist())
-        chunk, bucket = table["chunk"].to_numpy(), table["bucket"][0].as_py()
+        chunk, bucket = table["chunk"].to_numpy(), table["group"][0].as_py()
         linked = unit @ unit.T >= least
         np.fill_diagonal(linked, False)
         if chunk.min() != chunk.max():  # rows of one chunk meet in a block of their own
@@ -115,18 +116,7 @@ def _compare(least: float):
         return pa.RecordBatch.from_arrays([pa.array(c[some]) for c in (ids, count, label)], names=["vec_id", "links", "linked_to"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            keys = np.stack([batch.column(k).to_numpy() for k in ("bucket", "low", "high")])
-            ends = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
-            for first, last in zip([0, *ends], [*ends, batch.num_rows], strict=True):
-                part = batch.slice(first, last - first)
-                if held and any(held[0].column(k)[0] != part.column(k)[0] for k in ("bucket", "low", "high")):
-                    yield links(pa.Table.from_batches(held))
-                    held = []
-                held.append(part)
-        if held:
-            yield links(pa.Table.from_batches(held))
+        yield from map(links, block_tables(batches))
 
     return compared
 
@@ -154,15 +144,10 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame
     single = run.put("single", rows.join(firsts, "vec_id").dropDuplicates(["vec_id"]))
 
     buckets = run.put("buckets", single.select("vec_id", "embedding").mapInArrow(_hashed, "vec_id long, buckets array<long>"))
-    visits = buckets.select("vec_id", F.explode("buckets").alias("bucket"))
-    sizes = visits.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    # A crowded bucket is cut into chunks, and every two chunks meet in a block.
-    chunks = F.ceil(F.col("size") / BLOCK).cast("int")
-    visits = visits.join(sizes, "bucket").select("vec_id", "bucket", chunks.alias("chunks"), F.pmod(F.xxhash64("vec_id"), chunks).cast("int").alias("chunk"))
-    blocks = visits.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).select(
-        "vec_id", "bucket", "chunk", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high")
-    )
-    blocks = blocks.join(single.join(buckets, "vec_id"), "vec_id").repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
+    visits = buckets.select("vec_id", F.explode("buckets").alias("group"))
+    sizes = visits.groupBy("group").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    blocks = into_blocks(visits.join(sizes, "group"), "vec_id", F.ceil(F.col("size") / BLOCK)).drop("size")
+    blocks = gathered(blocks.join(single.join(buckets, "vec_id"), "vec_id"))
     found = run.put("links", blocks.mapInArrow(_compare(least), "vec_id long, links long, linked_to long"))
 
     edges = found.filter("vec_id != linked_to").select("vec_id", "linked_to").distinct()

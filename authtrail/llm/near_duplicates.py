@@ -6,11 +6,11 @@ registers of 16 bits make one 64-bit band key, and documents that share a key
 are candidates.  At similarity 0.8 the 32 bands miss a pair with a probability
 below 1e-7.
 
-Candidates are not expanded into all pairs.  Within a band's group the
-documents with the most shared keys are hubs: every member is compared with the
-hubs, verified links join components, and a group is done once its members are
-one component or have all been compared.  A group of thousands of copies of one
-text costs about one comparison per copy.
+Candidates are not expanded into pairs.  All documents that share a key follow the
+one with the smallest id, so a text's copies mostly gather around one leader
+whatever keys they share.  Each such group is compared in blocks of bounded size: a
+search spreads from document to document over verified links, looks only at what
+it has not reached yet, and returns one edge per document.
 """
 
 from __future__ import annotations
@@ -20,16 +20,18 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from authtrail.llm.blocks import block_tables, gathered, into_blocks
 from authtrail.llm.stored import Stored
 from authtrail.llm.text import combine, mix, text_chunks, tokens
 from authtrail.operators.graph import connected_components
 
 REGISTERS, BAND = 128, 4
 BUCKET_BITS, MANTISSA = 7, 10
-SMALL_GROUP, FIRST_HUBS = 12, 2
+# Most documents and shingles of a chunk; a block holds two chunks.
+CHUNK_ROWS, CHUNK_SHINGLES = 1024, 1 << 19
 # Estimates spread by at most 0.045 around the true similarity; a pair is only
 # dismissed unverified when it lies more than five such steps below the bound.
 MARGIN = 0.23
@@ -105,39 +107,51 @@ def _bands(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _plausible(percent: int):
-    """Arrow filter on pairs: keep those whose collision-corrected estimate may reach the bound."""
-
-    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint16).reshape(-1, REGISTERS) for k in ("left_registers", "right_registers"))
-            a, b = (batch.column(k).to_numpy().astype(np.float64) for k in ("left_size", "right_size"))
-            # Chance that different smallest hashes share a register's value.
-            chance = 0.72 * a * b / (a + b) ** 2 / 2**MANTISSA
-            estimate = ((left == right).mean(axis=1) - chance) / (1 - chance)
-            yield batch.select(["left", "right"]).filter(pa.array(estimate >= percent / 100 - MARGIN))
-
-    return kept
-
-
-def _verified(width: int, percent: int):
-    """Arrow filter on pairs with both texts: keep those whose full sets are similar enough."""
-
-    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hub, hub_set = None, None
-        for batch in batches:
-            good = np.zeros(batch.num_rows, bool)
-            left, texts = batch.column("left").to_pylist(), batch.column("left_text")
-            for first, last, buf, starts in text_chunks(batch.column("right_text")):
-                for row, own in enumerate(shingle_sets(buf, starts, width), first):
-                    if left[row] != hub:
-                        hub = left[row]
-                        hub_set = next(shingle_sets(*next(text_chunks(texts[row : row + 1]))[2:], width))
-                    both = np.intersect1d(own, hub_set, assume_unique=True).size
-                    good[row] = 100 * both >= percent * (own.size + hub_set.size - both)
-            yield batch.select(["left", "right"]).filter(pa.array(good))
-
-    return kept
+def _reached(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set, the number of the first set from which verified links lead to it."""
+    registers, sizes = _registers(sets), np.array([s.size for s in sets])
+    every, unit = np.unique(np.concatenate(sets), return_inverse=True)
+    begin = np.cumsum(sizes) - sizes
+    root, open_, marked = np.full(len(sets), -1), np.arange(len(sets)), np.zeros(every.size, bool)
+    queue: list[int] = []
+    while open_.size:
+        if not queue:
+            root[open_[0]] = open_[0]
+            queue, open_ = [open_[0]], open_[1:]
+        own = queue.pop()
+        near = open_[100 * np.minimum(sizes[open_], sizes[own]) >= percent * np.maximum(sizes[open_], sizes[own])]
+        if not near.size:
+            continue
+        # Chance that different smallest hashes share a register's value.
+        chance = 0.72 * sizes[own] * sizes[near] / (sizes[own] + sizes[near]) ** 2 / 2**MANTISSA
+        estimate = ((registers[near] == registers[own]).mean(axis=1) - chance) / (1 - chance)
+        near = near[estimate >= percent / 100 - MARGIN]
+        if not near.size:
+            continue
+        marked[unit[begin[own] : begin[own] + sizes[own]]] = True
+        first = np.cumsum(sizes[near]) - sizes[near]
+        places = np.repeat(begin[near] - first, sizes[near]) + np.arange(sizes[near].sum())
+        both = np.add.reduceat(marked[unit[places]].astype(np.int64), first)
+        marked[unit[begin[own] : begin[own] + sizes[own]]] = False
+        linked = near[100 * both >= percent * (sizes[own] + sizes[near] - both)]
+        root[linked] = root[own]
+        queue += linked.tolist()
+        open_ = open_[root[open_] < 0]
+    return root
+
+
+def _linked(width: int, percent: int):
+    """Arrow function: edges that connect each block's near-duplicates."""
+
+    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in block_tables(batches):
+            texts = table["text"].combine_chunks()
+            sets = [s for *_, buf, starts in text_chunks(texts) for s in shingle_sets(buf, starts, width)]
+            root, ids = _reached(sets, percent), table["doc_id"].to_numpy()
+            some = np.flatnonzero(root != np.arange(root.size))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(ids[root[some]])], names=["node", "star"])
+
+    return edges
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -157,57 +171,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     classes = worded.groupBy("set_hash").agg(F.min("doc_id").alias("same_as"))
     members = run.put("members", worded.select("doc_id", "set_hash").distinct().join(classes, "set_hash").select("doc_id", "same_as"))
     first = members.filter("doc_id = same_as").select("doc_id").distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id IS NOT NULL AND text IS NOT NULL")
-    sets = worded.join(first, "doc_id", "left_semi").select("doc_id", "n_shingles", "registers")
-
-    bands = _bands(sets)
-    sizes = bands.groupBy("group").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    grouped = run.put("groups-all", bands.join(sizes, "group"))
-    # A text that many others were copied from shares most of its keys.
-    shared = grouped.groupBy("doc_id").agg(F.sum("size").alias("shared"))
-    open_ = run.put("open-0", grouped.join(shared, "doc_id").select("group", "doc_id", "n_shingles", "shared", F.col("doc_id").alias("component")))
-    run.drop("groups-all")
-
-    links, labels, hubs, turn = None, None, FIRST_HUBS, 0
-    while not open_.isEmpty():
-        turn += 1
-        in_group = Window.partitionBy("group")
-        ranked = open_.withColumn("size", F.count(F.lit(1)).over(in_group)).withColumn(
-            "rank", F.row_number().over(in_group.orderBy(F.desc("shared"), "doc_id"))
-        )
-        ranked = run.put(f"ranked-{turn}", ranked)
-        is_hub = (F.col("size") <= SMALL_GROUP) | (F.col("rank") <= hubs)
-        left = ranked.filter(is_hub).select("group", *[F.col(c).alias(f"left_{c}") for c in ("doc_id", "n_shingles", "rank", "component")])
-        close = F.least("n_shingles", "left_n_shingles") * 100 >= percent * F.greatest("n_shingles", "left_n_shingles")
-        pairs = (
-            ranked.join(left, "group")
-            .filter((F.col("rank") > F.col("left_rank")) & (F.col("component") != F.col("left_component")) & close)
-            .select(F.col("left_doc_id").alias("left"), F.col("doc_id").alias("right"))
-            .distinct()
-        )
-        side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"{name}_size"), F.col("registers").alias(f"{name}_registers"))
-        likely = run.put(f"likely-{turn}", pairs.join(side("right"), "right").join(side("left"), "left").mapInArrow(_plausible(percent), "left long, right long"))
-        text = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"{name}_text"))
-        found = likely.join(text("right"), "right").join(text("left"), "left").mapInArrow(_verified(width, percent), "left long, right long")
-        found = run.put(f"links-{turn}", found)
-        links = found if links is None else links.union(found)
-        # A hub and all that is linked to it meet in the hub's star.
-        stars = links.select(F.col("right").alias("node"), F.col("left").alias("star")).union(links.select("left", "left")).distinct()
-        labels = run.put(f"labels-{turn}", connected_components(stars, "node", "star"))
-        rest = (
-            ranked.filter((F.col("size") > SMALL_GROUP) & (F.col("rank") > hubs))
-            .drop("component", "size", "rank")
-            .join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            .withColumn("component", F.coalesce("component", "doc_id"))
-        )
-        mixed = rest.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-        open_ = run.put(f"open-{turn}", rest.join(mixed.select("group"), "group", "left_semi").select("group", "doc_id", "n_shingles", "shared", "component"))
-        run.drop(f"open-{turn - 1}", f"ranked-{turn}", f"likely-{turn}")
-        hubs *= 4
-
-    if labels is not None:
-        labels = labels.select(F.col("node").alias("same_as"), "component")
-        members = members.join(labels, "same_as", "left").withColumn("same_as", F.coalesce("component", "same_as"))
+    bands = _bands(worded.join(first, "doc_id", "left_semi"))
+    leaders = bands.groupBy("group").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("size")).filter("size > 1")
+    followers = bands.join(leaders, "group").select(F.col("leader").alias("group"), "doc_id", "n_shingles").distinct()
+    followers = run.put("followers", followers)
+
+    sizes = followers.groupBy("group").agg(F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("shingles"))
+    chunks = F.ceil(F.greatest(F.col("size") / CHUNK_ROWS, F.col("shingles") / CHUNK_SHINGLES))
+    blocks = into_blocks(followers.join(sizes, "group"), "doc_id", chunks).select("group", "low", "high", "doc_id")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").filter("text IS NOT NULL").dropDuplicates(["doc_id"])
+    edges = run.put("edges", gathered(blocks.join(texts, "doc_id")).mapInArrow(_linked(width, percent), "node long, star long"))
+    stars = edges.union(edges.select("star", "star")).distinct()
+    labels = connected_components(stars, "node", "star").select(F.col("node").alias("same_as"), "component")
+    members = members.join(labels, "same_as", "left").withColumn("same_as", F.coalesce("component", "same_as"))
     found = members.groupBy("doc_id").agg(F.min("same_as").alias("component_id"))
     return (
         sketches.select("doc_id", "n_shingles")
