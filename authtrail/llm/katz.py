@@ -10,7 +10,7 @@ tables.  The log probability of a text is a sum over its tokens:
 
 so a text needs one value for each word and one for each stored pair.  Values of
 frequent words and pairs, in bounded number, are sent to all tasks; the rest are
-looked up by a join.
+looked up by a join, which pairs that are surely not stored skip.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from authtrail.llm.text import combine, text_chunks, tokens
 BEGIN, END = (np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344))
 DISCOUNTED = 5
 SENT_WORDS, SENT_PAIRS = 1 << 17, 1 << 20
+FILTER_BITS = 26
 
 
 def _sequences(buf: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -48,7 +49,7 @@ def _counts(of_pairs: bool):
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for *_, buf, starts in text_chunks(batch.column(0), 4 << 20):
+            for *_, buf, starts in text_chunks(batch.column(0), 2 << 20):
                 seq, _ = _sequences(buf, starts)
                 at = np.flatnonzero(seq != BEGIN)
                 keys = combine(seq[at - 1], seq[at]) if of_pairs else seq[at]
@@ -171,6 +172,16 @@ def _split_by_use(table: DataFrame, most: int) -> tuple[pa.Table, DataFrame]:
     return table.filter(F.col("uses") >= least).toArrow().sort_by("key"), table.filter(F.col("uses") < least)
 
 
+def _filter(pairs: DataFrame) -> np.ndarray:
+    """A table of 2 ** FILTER_BITS bits; where a pair's bit is 0, the pair is surely not among ``pairs``."""
+    bit = F.shiftrightunsigned("key", 64 - FILTER_BITS)
+    set_ = pairs.select(F.shiftright(bit, 6).alias("at"), (bit % 64).cast("int").alias("bit"))
+    rows = set_.groupBy("at").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
+    table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    table[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    return table
+
+
 def score_texts(docs: DataFrame, model: KatzModel, sent_words: int = SENT_WORDS, sent_pairs: int = SENT_PAIRS) -> DataFrame:
     """doc_id, n_tokens, n_known, base_score and score of every row's whole ``text``.
 
@@ -184,7 +195,7 @@ def score_texts(docs: DataFrame, model: KatzModel, sent_words: int = SENT_WORDS,
     pairs_often, pairs = _split_by_use(model.pairs, sent_pairs)
     column = lambda t, name: t[name].to_numpy()
     shared = spark.sparkContext.broadcast(
-        ([column(often, k) for k in ("key", "base", "value")], [column(pairs_often, k) for k in ("key", "value")], model.unknown_base, model.unknown, model.begin)
+        ([column(often, k) for k in ("key", "base", "value")], [column(pairs_often, k) for k in ("key", "value")], _filter(pairs), model.unknown_base, model.unknown, model.begin)
     )
 
     def found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -192,7 +203,7 @@ def score_texts(docs: DataFrame, model: KatzModel, sent_words: int = SENT_WORDS,
         return at, keys[at] == wanted if keys.size else np.zeros(wanted.size, bool)
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (keys, base, value), (pair_keys, pair_value), unknown_base, unknown, begin = shared.value
+        (keys, base, value), (pair_keys, pair_value), stored_bits, unknown_base, unknown, begin = shared.value
         for batch in batches:
             for first, last, buf, starts in text_chunks(batch.column(2)):
                 seq, text = _sequences(buf, starts)
@@ -212,8 +223,10 @@ def score_texts(docs: DataFrame, model: KatzModel, sent_words: int = SENT_WORDS,
                 row = batch.column(0).to_numpy()[first:last]
                 # The text's own row goes to a key of its own, away from all others.
                 own = combine(row.view(np.uint64), np.full(n, END)).view(np.int64)
-                rare = np.concatenate([text[~is_often], text[~pair_often]])
-                asked = np.concatenate([seq[~is_often], pair[~pair_often]])
+                bit = pair.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+                may_be = (stored_bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool) & ~pair_often
+                rare = np.concatenate([text[~is_often], text[may_be]])
+                asked = np.concatenate([seq[~is_often], pair[may_be]])
                 known = pa.StructArray.from_arrays([batch.column(1)[first:last], *map(pa.array, sums)], names=["doc_id", "n_tokens", "n_known", "base", "value"])
                 yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(own), known], names=names)
                 for k in range(0, rare.size, 1 << 16):
