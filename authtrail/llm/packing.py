@@ -115,8 +115,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     filled without gaps from offset 0.  Equal rows are placed one by one.
     """
     spark = pieces.sparkSession
+    run = Stored(spark, "packing")
+    # Ranking reads its input twice; stored pieces need not be tokenized again.
+    stored = run.put("pieces", pieces)
     with short_lived_shuffles(spark):
-        ranked = Stored(spark, "packing").put("ranked", global_rank(pieces, ["length", "doc_id", "piece"], "_rank"))
+        ranked = run.put("ranked", global_rank(stored, ["length", "doc_id", "piece"], "_rank"))
         counts = {r["length"]: r["count"] for r in ranked.groupBy("length").count().collect()}  # at most ``capacity`` rows
     runs, _ = plan_packing(counts, capacity)
     # Ranks count from 1 over all lengths in ascending order.
