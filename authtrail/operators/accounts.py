@@ -25,10 +25,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from authtrail.functions import format_id, id_number, password_problem, strip_ws, token_from_hash
+from authtrail.functions import format_id, id_number, password_problem, strip_ws, success_flag, token_from_hash
 from authtrail.operators.ranking import global_rank
 from authtrail.session import work_root
-from authtrail.schemas import ACCOUNT_COLUMNS
+from authtrail.schemas import ACCOUNT_COLUMNS, FLAT_LOG_COLUMNS
 
 TOKEN_TTL_SECONDS = 300
 
@@ -66,6 +66,7 @@ class RegistrationResult(NamedTuple):
 
 
 EVENT_COLUMNS = [
+    "log_id",
     "email_id",
     "category",
     "action",
@@ -84,8 +85,16 @@ EVENT_COLUMNS = [
 
 
 def event_frame(df: DataFrame, **cols: Column) -> DataFrame:
-    """Audit events in the canonical envelope; unnamed fields are null."""
+    """Audit events in the canonical envelope; unnamed fields are null.
+
+    The id is built like a stored document's: eight hex digits of the time in
+    seconds, then a hash of what the event is about, so a rerun gives the same id.
+    """
+    attempt = F.col("attempt_number") if "attempt_number" in df.columns else F.lit(0)
+    about = F.concat_ws("|", cols["category"], cols["action"], F.col("request_id").cast("string"), attempt.cast("string"))
+    second = F.lower(F.lpad(F.hex(F.unix_seconds(cols["ts"])), 8, "0"))
     defaults = {
+        "log_id": F.concat(second, F.substring(F.sha2(about, 256), 1, 16)),
         "email_id": null_of("string"),
         "category": null_of("string"),
         "action": null_of("string"),
@@ -105,6 +114,12 @@ def event_frame(df: DataFrame, **cols: Column) -> DataFrame:
     return df.select(*[defaults[c].alias(c) for c in EVENT_COLUMNS])
 
 
+def as_log_rows(events: DataFrame) -> DataFrame:
+    """Events with the columns of the flat log table."""
+    rows = events.withColumns({"succeeded": success_flag("status"), "failure_reason": null_of("string"), "ip_address": null_of("string")})
+    return rows.select(*FLAT_LOG_COLUMNS)
+
+
 # ------------------------------------------------------------------ lookups
 
 
@@ -681,15 +696,16 @@ def account_register(requests: DataFrame, users: DataFrame, user_details: DataFr
         age=F.col("age"),
     ).unionByName(
         event_frame(
-            r.filter(F.col("outcome") != "registered"),
+            # Who signs up with a known email is sent to the login, and nothing is logged.
+            r.filter(~F.col("outcome").isin("registered", "email_already_exists")),
             email_id=F.col("email_id"),
             category=F.lit("REGISTRATION"),
             action=F.lit("ATTEMPT"),
             ts=F.col("ts"),
             status=F.lit("false"),
-            # Known emails and storage errors are reported without an attempt number.
-            attempt_number=F.when(~F.col("outcome").isin("email_already_exists", "database_error"), F.lit(1).cast("long")),
-            reason=F.col("outcome"),
+            attempt_number=F.when(F.col("outcome").isin("password_mismatch", "weak_password"), F.lit(1).cast("long")),
+            # The store refuses the second of two sign-ups with one email.
+            reason=F.when(F.col("outcome") == "duplicate_in_batch", "email_already_exists").otherwise(F.col("outcome")),
             error_message=F.when(F.col("outcome") == "database_error", "email or name is missing or longer than 100 characters"),
         )
     )

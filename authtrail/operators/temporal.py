@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DAY_SECONDS = 86400
+# One account may write a third of the log: a bucket holds what it writes in a quarter of an hour.
+BUCKET_SECONDS = 900
 
 
-def time_bucket(ts: Column | str, seconds: int = DAY_SECONDS) -> Column:
+def time_bucket(ts: Column | str, seconds: int = BUCKET_SECONDS) -> Column:
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.floor(F.unix_micros(c) / F.lit(seconds * 1_000_000)).cast("long")
 
@@ -27,7 +28,7 @@ def latest_at_or_before(
     payload: list[str],
     ts_col: str = "ts",
     tie_col: str = "log_id",
-    bucket_seconds: int = DAY_SECONDS,
+    bucket_seconds: int = BUCKET_SECONDS,
     prefix: str = "m_",
 ) -> DataFrame:
     """As-of join: for each probe row, the latest event with the same keys at or before it.
@@ -76,12 +77,35 @@ def ev_struct_type(ev: DataFrame, fields: list[str]):
     return T.StructType([T.StructField(c, ev.schema["_e_" + c].dataType, True) for c in fields])
 
 
+def first_after(
+    rows: DataFrame,
+    keys: list[str],
+    marked: Column,
+    payload: list[str],
+    name: str,
+    order: tuple[str, str] = ("ts", "log_id"),
+    bucket_seconds: int = BUCKET_SECONDS,
+) -> DataFrame:
+    """Add the first ``marked`` row after each row of the same keys, in ``order`` (a time and a tie-breaker).
+
+    The column ``name`` is a struct of the order columns and ``payload``, null
+    when no such row follows.  Each (key, bucket) is scanned backwards; what
+    later buckets hold comes from a summary with one row per (key, bucket).
+    """
+    base = rows.withColumn("_b", time_bucket(order[0], bucket_seconds)).withColumn("_mark", F.when(marked, F.struct(*order, *payload)))
+    inside = Window.partitionBy(*keys, "_b").orderBy(*[F.desc(c) for c in order]).rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*keys).orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
+    first = base.groupBy(*keys, "_b").agg(F.min("_mark").alias("_first")).select(*keys, "_b", F.min("_first").over(later).alias("_later"))
+    found = base.withColumn("_inside", F.min("_mark").over(inside)).join(first, [*keys, "_b"])
+    return found.select(*rows.columns, F.coalesce("_inside", "_later").alias(name))
+
+
 def earlier_totals(
     rows: DataFrame,
     keys: list[str],
     values: dict[str, Column],
     ts_col: str = "ts",
-    bucket_seconds: int = DAY_SECONDS,
+    bucket_seconds: int = BUCKET_SECONDS,
 ) -> DataFrame:
     """Add, per row, sums of ``values`` over the same keys' rows strictly earlier in time.
 
@@ -111,7 +135,7 @@ def session_segments(
     gap_seconds: int,
     aggs: dict[str, Column],
     ts_col: str = "ts",
-    bucket_seconds: int = DAY_SECONDS,
+    bucket_seconds: int = BUCKET_SECONDS,
 ) -> DataFrame:
     """First level of ``sessionize``: gap-separated segments inside each (key, bucket).
 
@@ -163,7 +187,7 @@ def sessionize(
     gap_seconds: int,
     aggs: dict[str, Column],
     ts_col: str = "ts",
-    bucket_seconds: int = DAY_SECONDS,
+    bucket_seconds: int = BUCKET_SECONDS,
 ) -> DataFrame:
     """Gap-based sessions per key: a new session starts after more than ``gap_seconds`` of silence.
 

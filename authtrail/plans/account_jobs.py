@@ -20,7 +20,7 @@ from authtrail.sources.tables import (
     read_named,
     table_path,
 )
-from authtrail.sources.writers import publish_version, read_version
+from authtrail.sources.writers import log_append, publish_version, read_log_table, read_version
 
 # Setting that holds the token secret.  There is no default: whoever knows the
 # secret can compute every issued token.
@@ -167,6 +167,32 @@ def login_batch(spark, data_dir):
     return read_version(spark, base, "outcomes")
 
 
+def account_event_log(spark, data_dir, log_path: str | None = None):
+    """Append the events of all account batches to the stored log and return them.
+
+    Each batch is applied to the given snapshot.  ``log_path`` is the flat log
+    table (a new one by default).  Event ids repeat on a rerun, so appending
+    the same requests again adds nothing.
+    """
+    users, accounts = _users(spark, data_dir), _current(spark, data_dir)
+    table = lambda name: read_named(spark, data_dir, name)
+    typed = table("token_attempts")
+    batches = [
+        A.account_register(table("registration_requests"), accounts, load_user_details(spark, table_path(data_dir, "user_details")), raw_users=users),
+        A.token_issue(table("token_requests"), accounts, _token_secret(spark)),
+        A.account_verify(typed.filter(F.col("purpose") == "verification"), accounts),
+        A.password_reset(typed.filter(F.col("purpose") == "password_reset"), accounts),
+        A.login_apply(table("login_attempts"), accounts),
+    ]
+    root = run_folder(spark, "account_event_log")
+    for number, batch in enumerate(batches):
+        batch.events.write.parquet(f"{root}/events/batch={number}")
+    events = spark.read.parquet(f"{root}/events").drop("batch")
+    log_path = log_path or f"{root}/log"
+    log_append(spark, A.as_log_rows(events), log_path, root)
+    return read_log_table(spark, log_path).join(events.select("log_id"), "log_id", "left_semi").select(*A.EVENT_COLUMNS)
+
+
 def logout_batch(spark, data_dir):
     reqs = read_named(spark, data_dir, "logout_requests")
     nxt = A.logout_apply(reqs, _current(spark, data_dir))
