@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from authtrail.operators import journeys as J
 from authtrail.plans.report_jobs import audit_rows
 from authtrail.session import run_folder, use_utc
-from authtrail.sources.tables import table_path
+from authtrail.sources.tables import read_named
 from authtrail.sources.writers import publish_version, read_version
 
 # Setting that holds the key of the pseudonyms; whoever knows it can tell whose rows are whose.
@@ -28,7 +28,7 @@ def account_takeover_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
 def login_attempt_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds between consecutive password attempts of each login request."""
     use_utc(spark)
-    return J.login_attempt_gaps(spark.read.parquet(table_path(data_dir, "timed_logins")))
+    return J.login_attempt_gaps(read_named(spark, data_dir, "timed_logins"))
 
 
 def account_restore(spark: SparkSession, data_dir: str) -> DataFrame:

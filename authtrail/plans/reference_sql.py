@@ -641,3 +641,51 @@ SELECT ev.category, strftime(ev.ts, '%Y-%m') AS month, count(*) AS tokens,
 FROM ev LEFT JOIN per ON per.t_log_id = ev.log_id WHERE ev.kind = 0 GROUP BY 1, 2"""
 
 BY_QUERY["token_abandonment"] = TOKEN_ABANDONMENT_SQL
+
+JOURNEY_TRANSITIONS_SQL = LOG + f""", r AS (SELECT account, ts, log_id, category || '/' || action || '/' ||
+  CASE WHEN {SUCCESS} THEN 'ok' WHEN {FAILURE} THEN 'failed' ELSE 'none' END AS from_step
+  FROM log WHERE ts IS NOT NULL AND account IS NOT NULL),
+n AS (SELECT from_step, lead(from_step) OVER w AS following, date_diff('microsecond', ts, lead(ts) OVER w) AS us
+  FROM r WINDOW w AS (PARTITION BY account ORDER BY ts, log_id)),
+t AS (SELECT from_step, CASE WHEN us <= 1800000000 THEN following ELSE 'end' END AS to_step,
+  CASE WHEN us <= 1800000000 THEN us / 1e6 END AS secs FROM n)
+SELECT from_step, to_step, count(*) AS n, 100.0 * count(*) / sum(count(*)) OVER (PARTITION BY from_step) AS share_pct,
+  avg(secs) AS avg_secs FROM t GROUP BY 1, 2"""
+
+ACCOUNT_TAKEOVER_SUSPECTS_SQL = LOG + f""", l AS (SELECT log_id, account, ts, coalesce({SUCCESS}, false) AS ok FROM log
+  WHERE category = 'LOGIN' AND ts IS NOT NULL AND account IS NOT NULL),
+g AS (SELECT *, count(*) FILTER (WHERE ok) OVER
+  (PARTITION BY account ORDER BY ts, log_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS run FROM l),
+s AS (SELECT account, max(log_id) FILTER (WHERE ok) AS log_id, max(ts) FILTER (WHERE ok) AS ts,
+  count(*) FILTER (WHERE NOT ok) AS failures, min(ts) FILTER (WHERE NOT ok) AS first_failure, max(ts) FILTER (WHERE NOT ok) AS last_failure
+  FROM g GROUP BY account, run HAVING count(*) FILTER (WHERE ok) = 1 AND count(*) FILTER (WHERE NOT ok) >= 5)
+SELECT log_id, account, ts, failures, first_failure, last_failure,
+  EXISTS (SELECT 1 FROM log r WHERE r.account = s.account AND r.category = 'PASSWORD_RESET' AND r.action = 'TOKEN_GENERATED'
+          AND r.ts BETWEEN s.ts AND s.ts + INTERVAL 24 HOUR) AS reset_after FROM s"""
+
+LOGIN_ATTEMPT_GAPS_SQL = """SELECT * FROM (
+  SELECT request_id, attempt_number, date_diff('microsecond', lag(ts) OVER w, ts) / 1e6 AS gap_secs
+  FROM (SELECT request_id, attempt_number, min(ts) AS ts FROM timed_logins GROUP BY 1, 2)
+  WINDOW w AS (PARTITION BY request_id ORDER BY attempt_number)) WHERE gap_secs IS NOT NULL"""
+
+ACCOUNT_RESTORE_SQL = LOG + f""", reg AS (SELECT account, email_id, user_id, reg_id, name, age FROM log
+  WHERE action = 'REGISTERED' AND account IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY account ORDER BY ts NULLS LAST, log_id) = 1),
+slot AS (SELECT account, token FROM log WHERE action = 'TOKEN_GENERATED'
+  QUALIFY row_number() OVER (PARTITION BY account ORDER BY ts DESC NULLS LAST, log_id DESC) = 1),
+state AS (SELECT account, coalesce(bool_or(category = 'VERIFICATION' AND action = 'ATTEMPT' AND {SUCCESS}), false) AS is_verified,
+  max(ts) FILTER (WHERE action IN ('REGISTERED', 'TOKEN_GENERATED')
+    OR ({SUCCESS} AND action = 'ATTEMPT' AND category IN ('VERIFICATION', 'PASSWORD_RESET'))
+    OR ({SUCCESS} AND category = 'LOGIN' AND reason IS DISTINCT FROM 'already_logged_in')) AS last_modified
+  FROM log GROUP BY account)
+SELECT account, email_id, user_id, reg_id, name, age, is_verified, token, last_modified
+FROM reg LEFT JOIN slot USING (account) LEFT JOIN state USING (account)"""
+
+BY_QUERY.update(
+    {
+        "journey_transitions": JOURNEY_TRANSITIONS_SQL,
+        "account_takeover_suspects": ACCOUNT_TAKEOVER_SUSPECTS_SQL,
+        "login_attempt_gaps": LOGIN_ATTEMPT_GAPS_SQL,
+        "account_restore": ACCOUNT_RESTORE_SQL,
+    }
+)

@@ -194,7 +194,18 @@ ACCOUNT_COMMANDS_SCHEMA = T.StructType(
     ]
 )
 
+# Password attempts stamped as they arrived.
+TIMED_LOGINS_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("attempt_number", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("email_id", T.StringType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
+    "timed_logins": TIMED_LOGINS_SCHEMA,
     "audit_log": AUDIT_LOG_SCHEMA,
     "users": USERS_SCHEMA,
     "user_details": USER_DETAILS_SCHEMA,

@@ -16,7 +16,7 @@ TABLES = [
     "token_requests",
     "token_attempts",
     "login_attempts",
-    "logout_requests",
+    "logout_requests", "timed_logins",
     "account_commands",
     "log_export_lines",
 ]

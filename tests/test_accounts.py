@@ -186,10 +186,27 @@ def test_wrong_attempt_on_a_logged_in_account_is_an_event(spark):
 def test_failed_registration_events_carry_their_details(spark):
     u = users(spark, [acct("U001", "a@example.com")])
     d = spark.createDataFrame([("R001", "U001", "A", 30)], "reg_id string, user_id string, name string, age long")
-    rows = [(1, "a@example.com", "New", "Str0ng!pw"), (2, "b@example.com", None, "Str0ng!pw"), (3, "c@example.com", "New", "weak")]
+    rows = [(1, "a@example.com", "New", "Str0ng!pw"), (2, "b@example.com", None, "Str0ng!pw"), (3, "c@example.com", "New", "weak"),
+            (4, "d@example.com", "New", "Str0ng!pw"), (5, "D@example.com", "New", "Str0ng!pw")]
     reqs = spark.createDataFrame(
         [(i, T0, name, mail, pw, pw, "h", 30) for i, mail, name, pw in rows],
         "request_id long, ts timestamp, name string, email_id string, password string, confirm_password string, password_hash string, age long",
     )
-    got = {r.reason: (r.attempt_number, r.error_message is not None) for r in A.account_register(reqs, u, d).events.collect()}
-    assert got == {"email_already_exists": (None, False), "database_error": (None, True), "weak_password": (1, False)}
+    got = {(r.email_id, r.reason): (r.attempt_number, r.error_message is not None) for r in A.account_register(reqs, u, d).events.collect()}
+    assert got == {
+        ("b@example.com", "database_error"): (None, True),
+        ("c@example.com", "weak_password"): (1, False),
+        ("d@example.com", None): (None, False),
+        ("D@example.com", "email_already_exists"): (None, False),
+    }
+
+
+def test_appending_the_same_events_again_adds_nothing(spark, sf0001, tmp_path):
+    from authtrail.plans.account_jobs import account_event_log
+    from authtrail.sources.writers import read_log_table
+
+    log = str(tmp_path / "log")
+    first = sorted(r.log_id for r in account_event_log(spark, sf0001, log).select("log_id").collect())
+    account_event_log(spark, sf0001, log)
+    assert first and len(set(first)) == len(first)
+    assert sorted(r.log_id for r in read_log_table(spark, log).select("log_id").collect()) == first

@@ -137,3 +137,28 @@ def test_session_segments_compaction(spark):
     run()
     got = [(r.events, r.session_start) for r in AC.sessions_of_segments(LS.latest_per_bucket(spark, out, "account"), 30).collect()]
     assert got == [(3, dt.datetime(2025, 1, 2, 10, 0))]
+
+
+def test_rows_of_a_crashed_attempt_do_not_count(spark):
+    work = tempfile.mkdtemp(prefix="attempts-")
+    src, out, ck = f"{work}/src", f"{work}/out", f"{work}/ck"
+    rows = [audit_row("r1", "LOGIN", "true", "2025-01-02T10:05:00Z"), audit_row("r2", "LOGIN", "false", "2025-01-02T10:06:00Z")]
+    write_chunk(spark, rows, f"{src}/c0", AUDIT_LOG_SCHEMA)
+    # Made up for the test: what a crash between writing a batch and finishing it leaves behind.
+    left = spark.createDataFrame([("r1", "LOGIN", secs(0), "true", "a@example.com")], "log_id string, category string, ts timestamp, status string, email_id string")
+    left.write.parquet(f"{out}_ids/batch=0/attempt=try-crashed")
+    LS.hourly_login_partials(left).write.parquet(f"{out}/batch=0/attempt=try-crashed")
+    LS.run_available(lambda: LS.start_partial_counts(spark, f"{src}/*", out, ck, LS.hourly_login_partials))
+    got = [(r.logins, r.failures) for r in LS.login_counts_from_partials(spark, out).collect()]
+    assert got == [(2, 1)]
+
+
+def test_stored_rows_are_pruned_by_week(spark, capsys):
+    work = tempfile.mkdtemp(prefix="weeks-")
+    day = dt.timedelta(days=1)
+    rows = spark.createDataFrame([(f"d{n}", T0 + n * day) for n in range(20)], "log_id string, ts timestamp")
+    fresh = LS._write_batch_once(rows, f"{work}/rows", 0, by_week=True)
+    near = LS.read_batches(spark, f"{work}/rows", fresh.schema).filter(LS._weeks_near(fresh.filter("log_id = 'd9'"), 3600))
+    assert sorted(r.log_id for r in near.collect()) == ["d10", "d11", "d12", "d13", "d14", "d8", "d9"]
+    near.explain("formatted")
+    assert "PartitionFilters: [isnotnull(week" in capsys.readouterr().out
