@@ -206,49 +206,39 @@ def account_integrity(users: DataFrame, user_details: DataFrame) -> DataFrame:
     """Rows breaking the account store's key, unique, not-null, length or foreign-key rules.
 
     ``users`` is the canonical snapshot (with ``password_hash``).  Output is
-    one row per distinct (table_name, rule, row_key).
+    one row per distinct (table_name, rule, row_key).  Rules reported under the
+    same key share one aggregation.
     """
 
-    def rows(df: DataFrame, table: str, rule: str, key: str) -> DataFrame:
-        return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col(key).cast("string").alias("row_key"))
-
-    u_pk = users.groupBy("user_id").agg(F.count(F.lit(1)).alias("c")).filter("c > 1")
-    u_uq = (
-        users.filter(F.col("email_id").isNotNull())
-        .select("email_id", "user_id")
-        .distinct()
-        .groupBy("email_id")
-        .agg(F.count(F.lit(1)).alias("c"))
-        .filter("c > 1")
-    )
-    u_nn = users.filter(F.col("user_id").isNull() | F.col("email_id").isNull() | F.col("password_hash").isNull())
-    u_len = users.filter(
-        (F.length("email_id") > 100)
-        | (F.length("user_id") > 255)
-        | (F.length("password_hash") > 255)
-        | (F.length("token") > 255)
-    )
-    d_pk = user_details.groupBy("reg_id").agg(F.count(F.lit(1)).alias("c")).filter("c > 1")
-    d_uq = user_details.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("c")).filter("c > 1")
-    d_nn = user_details.filter(F.col("user_id").isNull() | F.col("name").isNull())
-    d_len = user_details.filter((F.length("name") > 100) | (F.length("reg_id") > 255) | (F.length("user_id") > 255))
-    known = users.filter(F.col("user_id").isNotNull()).select("user_id").distinct()
-    d_fk = user_details.filter(F.col("user_id").isNotNull()).join(known, "user_id", "left_anti")
-    parts = [
-        rows(u_pk, "users", "primary_key", "user_id"),
-        rows(u_uq, "users", "unique", "email_id"),
-        rows(u_nn, "users", "not_null", "user_id"),
-        rows(u_len, "users", "length", "user_id"),
-        rows(d_pk, "user_details", "primary_key", "reg_id"),
-        rows(d_uq, "user_details", "unique", "user_id"),
-        rows(d_nn, "user_details", "not_null", "reg_id"),
-        rows(d_len, "user_details", "length", "reg_id"),
-        rows(d_fk, "user_details", "foreign_key", "reg_id"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    def broken(df: DataFrame, table: str, key: str, **rules: Column) -> DataFrame:
+        """One row for each rule, an aggregate over the rows of a key, that the key breaks."""
+        found = df.groupBy(F.col(key).cast("string").alias("row_key")).agg(*[c.alias(rule) for rule, c in rules.items()])
+        names = F.array_compact(F.array(*[F.when(F.col(rule), F.lit(rule)) for rule in rules]))
+        return found.select(F.lit(table).alias("table_name"), F.explode(names).alias("rule"), "row_key")
+
+    repeated = F.count(F.lit(1)) > 1
+    missing = lambda *names: F.bool_or(F.greatest(*[F.col(c).isNull() for c in names]))
+    longer = lambda **most: F.bool_or(F.greatest(*[F.coalesce(F.length(c) > n, F.lit(False)) for c, n in most.items()]))
+
+    by_user = broken(
+        users, "users", "user_id",
+        primary_key=repeated,
+        not_null=missing("user_id", "email_id", "password_hash"),
+        length=longer(email_id=100, user_id=255, password_hash=255, token=255),
+    )
+    with_email = users.filter(F.col("email_id").isNotNull())
+    by_email = broken(with_email, "users", "email_id", unique=F.min("user_id") != F.max("user_id"))
+
+    known = users.filter(F.col("user_id").isNotNull()).select("user_id", F.lit(True).alias("known")).distinct()
+    by_profile = broken(
+        user_details.join(known, "user_id", "left"), "user_details", "reg_id",
+        primary_key=repeated,
+        not_null=missing("user_id", "name"),
+        length=longer(name=100, reg_id=255, user_id=255),
+        foreign_key=F.bool_or(F.col("user_id").isNotNull() & F.col("known").isNull()),
+    )
+    by_owner = broken(user_details.filter(F.col("user_id").isNotNull()), "user_details", "user_id", unique=repeated)
+    return by_user.unionByName(by_email).unionByName(by_profile).unionByName(by_owner)
 
 
 # ------------------------------------------------------------------ snapshots

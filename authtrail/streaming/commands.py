@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from typing import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from authtrail.functions import account_key
 from authtrail.schemas import ACCOUNT_COMMANDS_SCHEMA
+from authtrail.session import run_folder
 
 # The state functions run in Python workers; ship this module with them by
 # value so executors need no separate installation of the package.
@@ -62,14 +64,11 @@ def _late_group(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterato
         pdf = pdf.sort_values("arrival_seq", kind="stable")
     # Copies inside one micro-batch: keep the first arrival.
     pdf = pdf.drop_duplicates(subset=COMMAND_COLUMNS, keep="first")
-    max_us = state.get[0] if state.exists else None
-    late = []
-    for t in pdf["ts"].astype("int64") // 1000:
-        late.append(bool(max_us is not None and t < max_us))
-        max_us = int(t) if max_us is None else max(max_us, int(t))
-    state.update((max_us,))
+    us = pdf["ts"].astype("int64").to_numpy() // 1000
+    latest = np.maximum.accumulate(np.append(state.get[0] if state.exists else us[0], us))
+    state.update((int(latest[-1]),))
     out = pdf[COMMAND_COLUMNS].copy()
-    out["late"] = late
+    out["late"] = us < latest[:-1]
     yield out
 
 
@@ -220,7 +219,8 @@ def start_account_state(spark: SparkSession, source: str, accounts: DataFrame, o
     """Apply commands per account (lower-cased, trimmed email), starting from the snapshot.
 
     Each command is joined (stream-static) to its account's snapshot row, so
-    a key seen for the first time starts from the stored state.
+    a key seen for the first time starts from the stored state.  The snapshot
+    is reduced to one row per account once, before the stream starts.
     """
     cmds = command_stream(spark, source, files_per_batch).withColumn("account", account_key("email_id"))
     snap = accounts.select(
@@ -235,6 +235,9 @@ def start_account_state(spark: SparkSession, source: str, accounts: DataFrame, o
     # Newest account per key when several share it (max of a struct led by the time).
     others = [c for c in snap.columns if c not in ("account", "snap_lm_us")]
     snap = snap.groupBy("account").agg(F.max(F.struct("snap_lm_us", *others)).alias("s")).select("account", "s.*")
+    stored = run_folder(spark, "account-snapshot")
+    snap.write.parquet(stored)
+    snap = spark.read.schema(snap.schema).parquet(stored)
     joined = cmds.join(snap, "account", "left")
     res = joined.groupBy("account").applyInPandasWithState(
         _state_group, STATE_OUT, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
