@@ -105,12 +105,8 @@ class KatzModel:
     begin: float
 
 
-def train_katz(texts: DataFrame, least_pairs: int = 2) -> KatzModel:
-    """Count words and pairs of neighbours in the column ``text`` (null: empty) and derive the model.
-
-    Pairs seen fewer than ``least_pairs`` times are counted but not stored; their
-    probability is left to the backoff.
-    """
+def train_katz(texts: DataFrame) -> KatzModel:
+    """Count words and pairs of neighbours in the column ``text`` (null: empty) and derive the model."""
     spark = texts.sparkSession
     run = Stored(spark, "katz")
     texts = texts.select(F.coalesce("text", F.lit("")).alias("text"))
@@ -126,21 +122,20 @@ def train_katz(texts: DataFrame, least_pairs: int = 2) -> KatzModel:
 
     seen = Observation()
     pairs = texts.mapInArrow(_counts(True), "history long, word long, count long").groupBy("history", "word").agg(F.sum("count").alias("count"))
-    pairs = run.put("pair-counts", pairs.observe(seen, *_how_often(F.col("count"))).filter(F.col("count") >= least_pairs))
+    pairs = run.put("pair-counts", pairs.observe(seen, *_how_often(F.col("count"))))
     factors = good_turing([seen.get[f"n{r}"] or 0 for r in range(1, DISCOUNTED + 2)])
-    # A history is followed as often as it occurs; half a count more keeps a rest for new words.
-    texts_seen = words.filter(F.col("word") == int(END.view(np.int64))).select(F.lit(int(BEGIN.view(np.int64))).alias("history"), "count")
-    histories = words.select(F.col("word").alias("history"), "count").union(texts_seen).select("history", (F.col("count") + 0.5).alias("followed"))
-    pairs = pairs.join(words.select("word", "share"), "word").join(histories, "history")
-    pairs = run.put("pair-shares", pairs.select("history", "word", "count", "share", (_discounted(F.col("count"), factors) / F.col("followed")).alias("given")))
+    pairs = run.put("pair-shares", pairs.join(words.select("word", "share"), "word").select("history", "word", "count", "share"))
     run.drop("pair-counts")
-    rest = (1 - F.sum("given")) / F.greatest(1 - F.sum("share"), F.lit(1e-12))
-    weights = run.put("weights", pairs.groupBy("history").agg(F.log10(rest).alias("weight")))
+    discounted = _discounted(F.col("count"), factors)
+    # A history is followed as often as it occurs; half a count more keeps a rest for new words.
+    followed = F.sum("count") + 0.5
+    rest = (1 - F.sum(discounted) / followed) / F.greatest(1 - F.sum("share"), F.lit(1e-12))
+    weights = run.put("weights", pairs.groupBy("history").agg(F.log10(rest).alias("weight"), F.log10(followed).alias("followed")))
     begin = weights.filter(F.col("history") == int(BEGIN.view(np.int64))).first()
 
     smooth = total + 0.1 * (types + 1)
     unknown_base, unknown_value = float(np.log10(0.1 / smooth)), float(np.log10(unknown))
-    words = words.join(weights.withColumnRenamed("history", "word"), "word", "left").select(
+    words = words.join(weights.select(F.col("history").alias("word"), "weight"), "word", "left").select(
         F.col("word").alias("key"),
         F.col("count").alias("uses"),
         F.lit(1).alias("known"),
@@ -148,7 +143,7 @@ def train_katz(texts: DataFrame, least_pairs: int = 2) -> KatzModel:
         (F.log10("share") + F.coalesce("weight", F.lit(0.0)) - unknown_value).alias("value"),
     )
     pairs = pairs.join(weights, "history").select(
-        "history", "word", F.col("count").alias("uses"), (F.log10("given") - F.log10("share") - F.col("weight")).alias("value")
+        "history", "word", F.col("count").alias("uses"), (F.log10(discounted) - F.col("followed") - F.log10("share") - F.col("weight")).alias("value")
     )
     pairs = run.put("pairs", pairs.mapInArrow(_keyed, "key long, uses long, value double"))
     words = run.put("words", words)

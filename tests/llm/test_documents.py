@@ -93,13 +93,13 @@ def test_katz_equals_a_recursive_model(docs, corpus, sent):
     p = {w: (1 - unknown) * less(c, f) / kept for w, c in count.items()}
     given = defaultdict(dict)
     for (h, w), c in pairs.items():
-        if c >= 2:
-            given[h][w] = less(c, g) / (follows[h] + 0.5)
+        given[h][w] = less(c, g) / (follows[h] + 0.5)
     weight = {h: (1 - sum(s.values())) / (1 - sum(p[w] for w in s)) for h, s in given.items()}
     for h, s in given.items():
         everything = sum(s.values()) + weight[h] * (unknown + sum(q for w, q in p.items() if w not in s))
         assert everything == pytest.approx(1)
     model = katz.train_katz(docs)
+    assert model.pairs.count() == len(pairs)
     for r in katz.score_texts(docs, model, sent, sent).collect():
         t = texts[r.doc_id]
         score = sum(math.log10(given[h][w] if w in given[h] else weight.get(h, 1) * p[w]) for h, w in zip([1, *t], t))
