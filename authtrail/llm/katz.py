@@ -1,22 +1,24 @@
-"""Language-model scores by Katz backoff over word pairs.
+"""Language-model scores by Katz backoff from runs of words to shorter ones.
 
 Counts are discounted after Good and Turing; what a history's seen successors
-leave over goes to all other words in proportion to their own probability, with
-a weight that makes every distribution sum to one.  Words and pairs are stored as
-tables.  The log probability of a text is a sum over its tokens:
+leave over goes to all other words in proportion to their probability after the
+history without its first word, with a weight that makes every distribution sum
+to one.  Words and runs are stored as tables.  The log probability of a text is a
+sum over its tokens:
 
-    log p(word) + log weight(history)     for every token, and
-    log p(word | history) - log p(word) - log weight(history)     where the pair is stored
+    log p(word) + log weight(history)     for every token and length of history, and
+    log p(word | history) - log p(word | shorter history) - log weight(history)     where the run is stored
 
-so a text needs one value for each word and one for each stored pair.  Values of
-frequent words and pairs, in bounded number, are sent to all tasks; the rest are
-looked up by a join, which pairs that are surely not stored skip.
+so a text needs one value for each word and one for each stored run.  Values of
+frequent words and runs, in bounded number, are sent to all tasks; the rest are
+looked up by a join, which runs that are surely not stored skip.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +30,12 @@ from authtrail.llm.text import combine, text_chunks, tokens
 
 BEGIN, END = (np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344))
 DISCOUNTED = 5
-SENT_WORDS, SENT_PAIRS = 1 << 17, 1 << 20
+SENT_WORDS, SENT_RUNS = 1 << 17, 1 << 20
 FILTER_BITS = 26
 
 
-def _sequences(buf: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All texts' words, each text between BEGIN and END, and the text of every entry."""
+def _sequences(buf: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All texts' words, each text between BEGIN and END; the text of every entry and its place there."""
     words, first = tokens(buf, starts)
     count = np.diff(first)
     text = np.repeat(np.arange(count.size), count + 2)
@@ -41,23 +43,30 @@ def _sequences(buf: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndar
     ends = np.cumsum(count + 2)
     out[ends - 1], out[ends - count - 2] = END, BEGIN
     out[np.arange(words.size) + 2 * np.repeat(np.arange(count.size), count) + 1] = words
-    return out, text
+    return out, text, np.arange(text.size) - np.repeat(ends - count - 2, count + 2)
 
 
-def _counts(of_pairs: bool):
-    """Arrow function: counts of words, or of (history, word), in each run of texts."""
+def _longer(runs: np.ndarray) -> np.ndarray:
+    """From the hashes of the runs that end at each entry, those of the runs one word longer."""
+    return combine(np.roll(runs, 1), runs)
+
+
+def _counts(length: int):
+    """Arrow function: counts of words, or of (run without its last word, without its first), in each chunk of texts."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for *_, buf, starts in text_chunks(batch.column(0), 2 << 20):
-                seq, _ = _sequences(buf, starts)
-                at = np.flatnonzero(seq != BEGIN)
-                keys = combine(seq[at - 1], seq[at]) if of_pairs else seq[at]
+                runs, _, place = _sequences(buf, starts)
+                for _ in range(2, length):
+                    runs = _longer(runs)
+                at = np.flatnonzero(place >= max(1, length - 1))
+                keys = combine(runs[at - 1], runs[at]) if length > 1 else runs[at]
                 _, one, count = np.unique(keys, return_index=True, return_counts=True)
-                columns = [seq[at[one] - 1], seq[at[one]]] if of_pairs else [seq[at[one]]]
+                columns = [runs[at[one] - 1], runs[at[one]]] if length > 1 else [runs[at[one]]]
                 yield pa.RecordBatch.from_arrays([*[pa.array(c.view(np.int64)) for c in columns], pa.array(count)], names=names)
 
-    names = ["history", "word", "count"] if of_pairs else ["word", "count"]
+    names = ["history", "suffix", "count"] if length > 1 else ["word", "count"]
     return counted
 
 
@@ -93,69 +102,83 @@ def _how_often(count):
 class KatzModel:
     """Tables of values by key, and what they leave out.
 
-    ``words``: key, uses, known, base, value; ``pairs``: key, uses, value.
+    ``words``: key, uses, known, base, value; ``runs`` of 2 to ``order`` words: key, uses, value.
     Values are differences to those of an unknown word, in log10.
     """
 
     words: DataFrame
-    pairs: DataFrame
+    runs: DataFrame
+    order: int
     train_tokens: int
     unknown_base: float
     unknown: float
     begin: float
 
 
-def train_katz(texts: DataFrame) -> KatzModel:
-    """Count words and pairs of neighbours in the column ``text`` (null: empty) and derive the model."""
+def train_katz(texts: DataFrame, order: int = 3) -> KatzModel:
+    """Count words and runs of up to ``order`` words in the column ``text`` (null: empty) and derive the model.
+
+    A word's probability depends on the ``order`` - 1 words before it; ``order`` is at least 2.
+    """
+    if order < 2:
+        raise ValueError(f"order must be at least 2, not {order}")
     spark = texts.sparkSession
     run = Stored(spark, "katz")
     texts = texts.select(F.coalesce("text", F.lit("")).alias("text"))
-    words = texts.mapInArrow(_counts(False), "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    words = run.put("word-counts", words)
+    words = texts.mapInArrow(_counts(1), "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
+    words = run.put("runs-1", words)
     row = words.agg(F.count(F.lit(1)).alias("types"), F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), *_how_often(F.col("count"))).first()
     types, total = row["types"], row["tokens"]
     factors = good_turing([row[f"n{r}"] for r in range(1, DISCOUNTED + 2)])
     kept = total - sum(row[f"n{r}"] * r * (1 - f) for r, f in enumerate(factors, 1))
     unknown = (1 - kept / total) if total and kept < total else 1 / (total + 1)
-    share = F.lit((1 - unknown) / max(kept, 1)) * _discounted(F.col("count"), factors)
-    words = words.withColumn("share", share)
-
-    seen = Observation()
-    pairs = texts.mapInArrow(_counts(True), "history long, word long, count long").groupBy("history", "word").agg(F.sum("count").alias("count"))
-    pairs = run.put("pair-counts", pairs.observe(seen, *_how_often(F.col("count"))))
-    factors = good_turing([seen.get[f"n{r}"] or 0 for r in range(1, DISCOUNTED + 2)])
-    pairs = run.put("pair-shares", pairs.join(words.select("word", "share"), "word").select("history", "word", "count", "share"))
-    run.drop("pair-counts")
-    discounted = _discounted(F.col("count"), factors)
-    # A history is followed as often as it occurs; half a count more keeps a rest for new words.
-    followed = F.sum("count") + 0.5
-    rest = (1 - F.sum(discounted) / followed) / F.greatest(1 - F.sum("share"), F.lit(1e-12))
-    weights = run.put("weights", pairs.groupBy("history").agg(F.log10(rest).alias("weight"), F.log10(followed).alias("followed")))
-    begin = weights.filter(F.col("history") == int(BEGIN.view(np.int64))).first()
-
     smooth = total + 0.1 * (types + 1)
     unknown_base, unknown_value = float(np.log10(0.1 / smooth)), float(np.log10(unknown))
-    words = words.join(weights.select(F.col("history").alias("word"), "weight"), "word", "left").select(
+    share = F.lit((1 - unknown) / max(kept, 1)) * _discounted(F.col("count"), factors)
+    shorter = words.select(
         F.col("word").alias("key"),
         F.col("count").alias("uses"),
         F.lit(1).alias("known"),
         (F.log10((F.col("count") + 0.1) / smooth) - unknown_base).alias("base"),
-        (F.log10("share") + F.coalesce("weight", F.lit(0.0)) - unknown_value).alias("value"),
+        share.alias("share"),
+        (F.log10(share) - unknown_value).alias("value"),
     )
-    pairs = pairs.join(weights, "history").select(
-        "history", "word", F.col("count").alias("uses"), (F.log10(discounted) - F.col("followed") - F.log10("share") - F.col("weight")).alias("value")
-    )
-    pairs = run.put("pairs", pairs.mapInArrow(_keyed, "key long, uses long, value double"))
-    words = run.put("words", words)
-    run.drop("pair-shares", "weights", "word-counts")
-    return KatzModel(words, pairs, total, unknown_base, unknown_value, begin["weight"] if begin else 0.0)
+
+    finished, begin = [], None
+    for length in range(2, order + 1):
+        seen = Observation()
+        runs = texts.mapInArrow(_counts(length), "history long, suffix long, count long").groupBy("history", "suffix").agg(F.sum("count").alias("count"))
+        runs = run.put("counts", runs.observe(seen, *_how_often(F.col("count"))))
+        factors = good_turing([seen.get[f"n{r}"] or 0 for r in range(1, DISCOUNTED + 2)])
+        runs = run.put("shares", runs.join(shorter.select(F.col("key").alias("suffix"), "share"), "suffix").select("history", "suffix", "count", "share"))
+        run.drop("counts")
+        discounted = _discounted(F.col("count"), factors)
+        # A history is followed as often as it occurs; half a count more keeps a rest for new words.
+        followed = F.sum("count") + 0.5
+        rest = (1 - F.sum(discounted) / followed) / F.greatest(1 - F.sum("share"), F.lit(1e-12))
+        weights = run.put("weights", runs.groupBy("history").agg(F.log10(rest).alias("weight"), followed.alias("followed")))
+        if length == 2:
+            begin = weights.filter(F.col("history") == int(BEGIN.view(np.int64))).first()
+        # The weight of a word or run as a history is part of its own value: whoever meets it meets the next word too.
+        own = weights.select(F.col("history").alias("key"), "weight")
+        value = F.col("value") + F.coalesce("weight", F.lit(0.0))
+        finished.append(run.put(f"values-{length - 1}", shorter.join(own, "key", "left").withColumn("value", value).drop("share", "weight")))
+        run.drop(f"runs-{length - 1}")
+        given = discounted / F.col("followed")
+        runs = runs.join(weights, "history").select(
+            "history", "suffix", F.col("count").alias("uses"), given.alias("share"), (F.log10(given) - F.log10("share") - F.col("weight")).alias("value")
+        )
+        shorter = run.put(f"runs-{length}", runs.mapInArrow(_keyed, "key long, uses long, share double, value double"))
+        run.drop("shares", "weights")
+    runs = reduce(DataFrame.union, [t.select("key", "uses", "value") for t in [*finished[1:], shorter]])
+    return KatzModel(finished[0], runs, order, total, unknown_base, unknown_value, begin["weight"] if begin else 0.0)
 
 
 def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace history and word by the pair's hash."""
+    """Replace history and suffix by the run's hash."""
     for batch in batches:
-        history, word = (batch.column(k).to_numpy().view(np.uint64) for k in (0, 1))
-        yield pa.RecordBatch.from_arrays([pa.array(combine(history, word).view(np.int64)), batch.column(2), batch.column(3)], names=["key", "uses", "value"])
+        history, suffix = (batch.column(k).to_numpy().view(np.uint64) for k in (0, 1))
+        yield pa.RecordBatch.from_arrays([pa.array(combine(history, suffix).view(np.int64)), *batch.columns[2:]], names=["key", *batch.schema.names[2:]])
 
 
 def _split_by_use(table: DataFrame, most: int) -> tuple[pa.Table, DataFrame]:
@@ -167,30 +190,31 @@ def _split_by_use(table: DataFrame, most: int) -> tuple[pa.Table, DataFrame]:
     return table.filter(F.col("uses") >= least).toArrow().sort_by("key"), table.filter(F.col("uses") < least)
 
 
-def _filter(pairs: DataFrame) -> np.ndarray:
-    """A table of 2 ** FILTER_BITS bits; where a pair's bit is 0, the pair is surely not among ``pairs``."""
+def _filter(runs: DataFrame) -> np.ndarray:
+    """A table of 2 ** FILTER_BITS bits; where a run's bit is 0, the run is surely not among ``runs``."""
     bit = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    set_ = pairs.select(F.shiftright(bit, 6).alias("at"), (bit % 64).cast("int").alias("bit"))
+    set_ = runs.select(F.shiftright(bit, 6).alias("at"), (bit % 64).cast("int").alias("bit"))
     rows = set_.groupBy("at").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
     table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
     table[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return table
 
 
-def score_texts(docs: DataFrame, model: KatzModel, sent_words: int = SENT_WORDS, sent_pairs: int = SENT_PAIRS) -> DataFrame:
+def score_texts(docs: DataFrame, model: KatzModel, sent_words: int = SENT_WORDS, sent_runs: int = SENT_RUNS) -> DataFrame:
     """doc_id, n_tokens, n_known, base_score and score of every row's whole ``text``.
 
     Tokens are the words and one end of text.  ``base_score`` is the log10
     probability under smoothed word counts, ``score`` under the Katz model.
     Null texts count as empty; repeated rows are scored one by one.  At most
-    ``sent_words`` and ``sent_pairs`` values are sent to all tasks.
+    ``sent_words`` and ``sent_runs`` values are sent to all tasks.
     """
     spark = docs.sparkSession
     often, words = _split_by_use(model.words, sent_words)
-    pairs_often, pairs = _split_by_use(model.pairs, sent_pairs)
+    runs_often, runs = _split_by_use(model.runs, sent_runs)
+    order = model.order
     column = lambda t, name: t[name].to_numpy()
     shared = spark.sparkContext.broadcast(
-        ([column(often, k) for k in ("key", "base", "value")], [column(pairs_often, k) for k in ("key", "value")], _filter(pairs), model.unknown_base, model.unknown, model.begin)
+        ([column(often, k) for k in ("key", "base", "value")], [column(runs_often, k) for k in ("key", "value")], _filter(runs), model.unknown_base, model.unknown, model.begin)
     )
 
     def found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -198,30 +222,35 @@ def score_texts(docs: DataFrame, model: KatzModel, sent_words: int = SENT_WORDS,
         return at, keys[at] == wanted if keys.size else np.zeros(wanted.size, bool)
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (keys, base, value), (pair_keys, pair_value), stored_bits, unknown_base, unknown, begin = shared.value
+        (keys, base, value), (run_keys, run_value), stored_bits, unknown_base, unknown, begin = shared.value
         for batch in batches:
             for first, last, buf, starts in text_chunks(batch.column(2)):
-                seq, text = _sequences(buf, starts)
-                at = np.flatnonzero(seq != BEGIN)
-                pair, text, seq = combine(seq[at - 1], seq[at]).view(np.int64), text[at], seq[at].view(np.int64)
+                seq, text_of, place = _sequences(buf, starts)
+                run, run_text, longer = [], [], seq
+                for length in range(2, order + 1):
+                    longer, inside = _longer(longer), place >= length - 1
+                    run.append(longer[inside]), run_text.append(text_of[inside])
+                run, run_text = np.concatenate(run).view(np.int64), np.concatenate(run_text)
+                text, seq = text_of[place > 0], seq[place > 0].view(np.int64)
                 n = last - first
-                tally = lambda where, what=None: np.bincount(text[where], what, n)
+                tally = lambda texts, what=None: np.bincount(texts, what, n)
                 w, is_often = found(keys, seq)
-                p, pair_often = found(pair_keys, pair)
+                r, run_often = found(run_keys, run)
+                often_in = text[is_often]
                 n_tokens = np.bincount(text, minlength=n)
                 sums = [
                     n_tokens,
-                    tally(is_often),
-                    n_tokens * unknown_base + tally(is_often, base[w[is_often]]),
-                    n_tokens * unknown + begin + tally(is_often, value[w[is_often]]) + tally(pair_often, pair_value[p[pair_often]]),
+                    tally(often_in),
+                    n_tokens * unknown_base + tally(often_in, base[w[is_often]]),
+                    n_tokens * unknown + begin + tally(often_in, value[w[is_often]]) + tally(run_text[run_often], run_value[r[run_often]]),
                 ]
                 row = batch.column(0).to_numpy()[first:last]
                 # The text's own row goes to a key of its own, away from all others.
                 own = combine(row.view(np.uint64), np.full(n, END)).view(np.int64)
-                bit = pair.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-                may_be = (stored_bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool) & ~pair_often
-                rare = np.concatenate([text[~is_often], text[may_be]])
-                asked = np.concatenate([seq[~is_often], pair[may_be]])
+                bit = run.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+                may_be = (stored_bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool) & ~run_often
+                rare = np.concatenate([text[~is_often], run_text[may_be]])
+                asked = np.concatenate([seq[~is_often], run[may_be]])
                 known = pa.StructArray.from_arrays([batch.column(1)[first:last], *map(pa.array, sums)], names=["doc_id", "n_tokens", "n_known", "base", "value"])
                 yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(own), known], names=names)
                 for k in range(0, rare.size, 1 << 16):
@@ -233,7 +262,7 @@ def score_texts(docs: DataFrame, model: KatzModel, sent_words: int = SENT_WORDS,
     sums = "struct<doc_id: long, n_tokens: long, n_known: long, base: double, value: double>"
     rows = docs.select(F.monotonically_increasing_id(), F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")))
     asked = rows.mapInArrow(summed, f"row long, key long, sums {sums}")
-    stored = words.select("key", "known", "base", "value").union(pairs.select("key", F.lit(0), F.lit(0.0), "value"))
+    stored = words.select("key", "known", "base", "value").union(runs.select("key", F.lit(0), F.lit(0.0), "value"))
     plus = lambda name, more: F.coalesce(F.sum(f"sums.{name}"), F.lit(0)) + F.coalesce(F.sum(more), F.lit(0))
     scored = asked.join(stored, "key", "left").groupBy("row").agg(
         F.max("sums.doc_id").alias("doc_id"),

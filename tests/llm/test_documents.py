@@ -77,34 +77,38 @@ def test_empty_and_repeated_rows(spark, docs):
     assert sorted(rows, key=str) == [(1, 1, True), (1, 1, True), (None, None, True), (None, None, True)]
 
 
-@pytest.mark.parametrize("sent", [4, 1 << 17])
-def test_katz_equals_a_recursive_model(docs, corpus, sent):
-    texts = {i: [*tokens(t), 0] for i, t in corpus.items()}
-    count, pairs, follows = Counter(w for t in texts.values() for w in t), Counter(), Counter()
-    for t in texts.values():
-        pairs.update(zip([1, *t], t))
-    for (h, _), c in pairs.items():
-        follows[h] += c
+@pytest.mark.parametrize("order, sent", [(2, 4), (2, 1 << 17), (3, 4), (4, 1 << 17)])
+def test_katz_equals_a_recursive_model(docs, corpus, order, sent):
+    texts = {i: [1, *tokens(t), 0] for i, t in corpus.items()}
+    count = Counter(w for t in texts.values() for w in t[1:])
     seen = lambda c: [sum(v == r for v in c.values()) for r in range(1, 7)]
-    f, g, total = katz.good_turing(seen(count)), katz.good_turing(seen(pairs)), sum(count.values())
+    f, total = katz.good_turing(seen(count)), sum(count.values())
     less = lambda c, factors: c * factors[c - 1] if c <= 5 else c
     kept = sum(less(c, f) for c in count.values())
-    unknown = 1 - kept / total
-    p = {w: (1 - unknown) * less(c, f) / kept for w, c in count.items()}
-    given = defaultdict(dict)
-    for (h, w), c in pairs.items():
-        given[h][w] = less(c, g) / (follows[h] + 0.5)
-    weight = {h: (1 - sum(s.values())) / (1 - sum(p[w] for w in s)) for h, s in given.items()}
-    for h, s in given.items():
-        everything = sum(s.values()) + weight[h] * (unknown + sum(q for w, q in p.items() if w not in s))
-        assert everything == pytest.approx(1)
-    model = katz.train_katz(docs)
-    assert model.pairs.count() == len(pairs)
+    p = {w: less(c, f) / total for w, c in count.items()} | {None: 1 - kept / total}
+    given, weight, n_runs = defaultdict(dict), {}, 0
+
+    def chance(h, w):
+        return p[w] if not h else given[h][w] if h in given and w in given[h] else weight.get(h, 1) * chance(h[1:], w)
+
+    for n in range(2, order + 1):
+        runs, follows = Counter(tuple(t[k : k + n]) for t in texts.values() for k in range(len(t) - n + 1)), Counter()
+        g, n_runs = katz.good_turing(seen(runs)), n_runs + len(runs)
+        for r, c in runs.items():
+            follows[r[:-1]] += c
+        for r, c in runs.items():
+            given[r[:-1]][r[-1]] = less(c, g) / (follows[r[:-1]] + 0.5)
+        for h in follows:
+            weight[h] = (1 - sum(given[h].values())) / (1 - sum(chance(h[1:], w) for w in given[h]))
+        for h in list(follows)[:: 1 if n == 2 else 50]:
+            assert sum(chance(h, w) for w in p) == pytest.approx(1)
+    model = katz.train_katz(docs, order)
+    assert model.runs.count() == n_runs
     for r in katz.score_texts(docs, model, sent, sent).collect():
         t = texts[r.doc_id]
-        score = sum(math.log10(given[h][w] if w in given[h] else weight.get(h, 1) * p[w]) for h, w in zip([1, *t], t))
-        base = sum(math.log10((count[w] + 0.1) / (total + 0.1 * (len(count) + 1))) for w in t)
-        assert (r.n_tokens, r.n_known) == (len(t), len(t)) and r.score == pytest.approx(score) and r.base_score == pytest.approx(base)
+        score = sum(math.log10(chance(tuple(t[max(0, k - order + 1) : k]), t[k])) for k in range(1, len(t)))
+        base = sum(math.log10((count[w] + 0.1) / (total + 0.1 * (len(count) + 1))) for w in t[1:])
+        assert (r.n_tokens, r.n_known) == (len(t) - 1, len(t) - 1) and r.score == pytest.approx(score) and r.base_score == pytest.approx(base)
 
 
 def test_byte_bpe_equals_the_library_and_round_trips(docs, corpus):
