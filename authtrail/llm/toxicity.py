@@ -22,7 +22,6 @@ from authtrail.llm.text import WORD, text_chunks, token_starts, tokens
 WINDOW, STEP = 32, 24
 WORD_BITS, CHAR_BITS, INPUTS, HIDDEN = 18, 14, 4, 8
 CHUNK = 1 << 19
-TRAINED_WINDOWS = 4
 
 
 @dataclass
@@ -127,6 +126,15 @@ def _forward(p: dict[str, np.ndarray], x: np.ndarray, start: np.ndarray, length:
     return (logit, (x, place, alive, states, share, pool, trace)) if keep else logit
 
 
+def _logits(p: dict[str, np.ndarray], x: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Log-odds of any number of windows in rising order, read in parts of bounded size."""
+    out = []
+    for i in range(0, start.size, 2048):
+        own, n = start[i : i + 2048], length[i : i + 2048]
+        out.append(_forward(p, x[own[0] : (own + n).max()], own - own[0], n))
+    return np.concatenate(out)
+
+
 def _backward(p: dict[str, np.ndarray], kept: tuple, slope: np.ndarray) -> dict[str, np.ndarray]:
     """Gradients of the parameters, given d loss / d log-odds of each window."""
     x, place, alive, states, share, pool, trace = kept
@@ -179,9 +187,9 @@ def train_toxicity(texts: pa.Array, marks: np.ndarray, epochs: int = 12, batch:
 
     The tables a text is trained with come from the other half of the texts,
     so that the network learns how far to trust them on unseen text; the
-    finished model uses tables of all texts.  Of a long text the windows with
-    the strongest words are trained on; scoring reads all.  With fewer than two
-    classes every text gets the same score.
+    finished model uses tables of all texts.  The worst window is looked for among
+    all windows of a text, in training and calibration as in scoring.  With fewer
+    than two classes every text gets the same score.
     """
     rng = np.random.default_rng(11)
     small = lambda *shape: rng.normal(0, 0.2, shape).astype(np.float32)
@@ -196,28 +204,25 @@ def train_toxicity(texts: pa.Array, marks: np.ndarray, epochs: int = 12, batch:
         return ToxicityModel(_evidence(runs, marks, everything), p, 0.0, float(np.log(prior / (1 - prior))))
     half = rng.random(marks.size) < 0.5
     tables = [_evidence(runs, marks, half), _evidence(runs, marks, ~half)]
-    windows, owners, lengths = [], [], []
+    inputs, starts, owners, lengths, before = [], [], [], [], 0
     for row, w in runs:
         text, start, length = _windows(w.first)
         on_half = np.repeat(half[row : row + w.first.size - 1], np.diff(w.first))[:, None]
-        x = np.where(on_half, _inputs(tables[1], w), _inputs(tables[0], w))
-        places = np.minimum(start[:, None] + np.arange(WINDOW), max(0, len(x) - 1))
-        cut = np.arange(WINDOW) < length[:, None]
-        own = np.where(cut[:, :, None], x[places] if len(x) else 0.0, 0.0).astype(np.float32)
-        order = np.lexsort((-own[:, :, 0].max(axis=1), text))
-        place_in_text = np.arange(text.size) - np.searchsorted(text[order], text[order])
-        best = order[place_in_text < TRAINED_WINDOWS]
-        windows.append(own[best]), owners.append(row + text[best]), lengths.append(length[best])
-    x, owner, length = np.concatenate(windows).reshape(-1, INPUTS), np.concatenate(owners), np.concatenate(lengths)
-    start = np.arange(owner.size) * WINDOW
+        inputs.append(np.where(on_half, _inputs(tables[1], w), _inputs(tables[0], w)))
+        starts.append(before + start), owners.append(row + text), lengths.append(length)
+        before += w.word.size
+    # The last row stands for places past a window's end.
+    x = np.concatenate([*inputs, np.zeros((1, INPUTS), np.float32)])
+    start, owner, length = (np.concatenate(v) for v in (starts, owners, lengths))
+    first_window = np.searchsorted(owner, np.arange(marks.size))
     mean, square = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
     steps = 0
     for _ in range(epochs):
-        order = np.lexsort((-_forward(p, x, start, length), owner))
-        worst = order[np.searchsorted(owner[order], np.arange(marks.size))]
+        worst = np.lexsort((-_logits(p, x, start, length), owner))[first_window]
         for part in np.array_split(rng.permutation(worst), max(1, worst.size // batch)):
             steps += 1
-            own = x.reshape(-1, WINDOW, INPUTS)[part].reshape(-1, INPUTS)
+            place = np.arange(WINDOW)
+            own = x[np.where(place < length[part, None], start[part, None] + place, len(x) - 1)].reshape(-1, INPUTS)
             logit, kept = _forward(p, own, np.arange(part.size) * WINDOW, length[part], keep=True)
             g = _backward(p, kept, ((_sigmoid(logit) - marks[owner[part]]) / part.size).astype(np.float32))
             for k in p:
@@ -225,9 +230,7 @@ def train_toxicity(texts: pa.Array, marks: np.ndarray, epochs: int = 12, batch:
                 square[k] += 0.001 * (g[k] * g[k] - square[k])
                 p[k] -= rate * np.sqrt(1 - 0.999**steps) / (1 - 0.9**steps) * mean[k] / (np.sqrt(square[k]) + 1e-8)
     model = ToxicityModel(_evidence(runs, marks, everything), p)
-    unseen = np.full(marks.size, -np.inf)
-    np.maximum.at(unseen, owner, _forward(p, x, start, length))
-    _calibrate(model, unseen, marks)
+    _calibrate(model, np.maximum.reduceat(_logits(p, x, start, length), first_window), marks)
     return model
 
 
@@ -245,8 +248,7 @@ def _worst(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
     for first, last, buf, starts in text_chunks(texts, CHUNK):
         w = _words(buf, starts)
         text, start, length = _windows(w.first)
-        x = _inputs(model.evidence, w)
-        logit = np.concatenate([_forward(model.params, x, start[i : i + 2048], length[i : i + 2048]) for i in range(0, start.size, 2048)])
+        logit = _logits(model.params, _inputs(model.evidence, w), start, length)
         out[first:last] = np.maximum.reduceat(logit, np.searchsorted(text, np.arange(last - first)))
     return out
 

@@ -192,3 +192,21 @@ def test_classifiers_on_held_out_texts():
     nothing = pa.array([], pa.large_string())
     assert toxicity.score_texts(toxicity.train_toxicity(nothing, np.array([])), all_[:2]).tolist() == [0.5, 0.5]
     assert quality.score_texts(quality.train_quality(nothing, np.array([])), all_[:2]).tolist() == [0.5, 0.5]
+
+
+def test_toxicity_learns_from_the_worst_of_all_windows():
+    """Made-up texts: a word common in toxic ones fills eight windows, what makes them toxic stands in the last."""
+    rng = np.random.default_rng(3)
+    toxic, texts = rng.random(1900) < 0.5, []
+    for t in toxic:
+        own = [f"w{k}" for k in rng.integers(0, 300, 240)]
+        if t or rng.random() < 0.5:
+            own[10:200:24] = ["loud"] * 8
+        if t:
+            own[216:232] = ["mild"] * 16
+        elif rng.random() < 0.8:
+            own[220] = "mild"
+        texts.append(" ".join(own))
+    all_ = pa.array(texts, pa.large_string())
+    model = toxicity.train_toxicity(all_[:1500], toxic[:1500].astype(float))
+    assert ((toxicity.score_texts(model, all_[1500:]) >= 0.5) == toxic[1500:]).mean() > 0.95
