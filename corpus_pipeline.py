@@ -36,9 +36,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates."""
-    copies = near_duplicates(docs).filter("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of every group of near-duplicates.
+
+    Rows are told apart by a key of their own, so ids may be repeated or null; a
+    row without an id stays only if its whole group has none.
+    """
+    # Stored, for the numbers would differ if the rows were read in another order.
+    rows = Stored(spark, "distinct-documents").put("rows", docs.withColumn("_row_key", F.monotonically_increasing_id()))
+    groups = near_duplicates(rows.select(F.col("_row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row_key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row_key")
+    first = rows.select("_row_key", "doc_id").join(groups, "_row_key").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first._row_key"), "_row_key", "left_semi").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

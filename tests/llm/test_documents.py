@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from authtrail.llm import byte_bpe, fingerprints, katz, near_duplicates, neighbours, packing, quality, toxicity
 
 SCHEMA = "doc_id long, text string, _score string, length string"
@@ -77,6 +78,15 @@ def test_empty_and_repeated_rows(spark, docs):
     assert sorted(rows, key=str) == [(1, 1, True), (1, 1, True), (None, None, True), (None, None, True)]
 
 
+def test_pipeline_drops_copies_whatever_their_ids(spark):
+    """Made-up rows: copies under one id, without an id, and an id that has both a copy and a text of its own."""
+    a, b, c, d = (" ".join(f"{name}{k}" for k in range(30)) for name in "abcd")
+    rows = [(1, a), (1, a), (None, a), (2, a), (2, b), (None, c), (None, c), (5, d), (3, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=lambda r: r[1]) == [(1, a), (2, b), (None, c), (3, d)]
+
+
 @pytest.mark.parametrize("order, sent", [(2, 4), (2, 1 << 17), (3, 4), (4, 1 << 17)])
 def test_katz_equals_a_recursive_model(docs, corpus, order, sent):
     texts = {i: [1, *tokens(t), 0] for i, t in corpus.items()}
