@@ -44,11 +44,11 @@ class Codec:
 
     def __init__(self, ranks: bytes, special: tuple[tuple[str, int], ...] = ()) -> None:
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self._encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens=dict(special))
-        self._bytes = {rank: token for token, rank in table.items()} | {i: s.encode() for s, i in special}
-        self._length = np.zeros(max(self._bytes) + 1, np.int64)
-        for rank, token in self._bytes.items():
-            self._length[rank] = len(token)
+        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens=dict(special))
+        self.token_bytes = {rank: token for token, rank in table.items()} | {i: s.encode() for s, i in special}
+        self.lengths = np.zeros(max(self.token_bytes) + 1, np.int64)
+        for rank, token in self.token_bytes.items():
+            self.lengths[rank] = len(token)
         self._seen: dict[str, list[int]] = {}
 
     def _leaf(self, text: str) -> np.ndarray:
@@ -58,7 +58,7 @@ class Codec:
         for unit in UNITS.findall(text):
             own = seen.get(unit)
             if own is None:
-                own = self._encoding.encode(unit, allowed_special="all", disallowed_special=())
+                own = self.encoding.encode(unit, allowed_special="all", disallowed_special=())
                 if len(seen) >= CACHED_UNITS:
                     seen.clear()
                 if len(unit) < 64:
@@ -89,12 +89,12 @@ class Codec:
 
     def _count(self, ids: np.ndarray, text: str) -> int:
         """How many of the first ids make up the text; its end is a token's end."""
-        return int(np.searchsorted(np.cumsum(self._length[ids]), len(text.encode()), "left")) + 1 if text else 0
+        return int(np.searchsorted(np.cumsum(self.lengths[ids]), len(text.encode()), "left")) + 1 if text else 0
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes of all ids."""
         if ids.size <= LEAF:
-            return b"".join(map(self._bytes.__getitem__, ids.tolist()))
+            return b"".join(map(self.token_bytes.__getitem__, ids.tolist()))
         middle = ids.size // 2
         return self.decode(ids[:middle]) + self.decode(ids[middle:])
 

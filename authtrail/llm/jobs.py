@@ -148,3 +148,34 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_texts(docs, model).select(
         "doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that set each source apart."""
+    from authtrail.llm.divergence import source_divergence
+
+    return source_divergence(_table(spark, data_dir, "documents"))
+
+
+def aligned_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how usual these links are in the corpus."""
+    from authtrail.llm.alignment import align_documents, rate_links, read_model
+    from authtrail.llm.byte_bpe import read_ranks
+
+    model, width = read_model(tokenizer_dir)
+    aligned = align_documents(_table(spark, data_dir, "documents"), read_ranks(tokenizer_dir), model)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    rated = rate_links(aligned.withColumn("groups", digest), width)
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every document holds secrets, with numbers and a digest of the well-known kinds."""
+    from authtrail.llm.byte_bpe import read_ranks
+    from authtrail.llm.secret_scan import find_secrets
+
+    found = find_secrets(_table(spark, data_dir, "documents"), read_ranks(tokenizer_dir))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("spans", lambda s: s["kind"] != "random")
+    return found.select("doc_id", *map(count, ("assign", "access", "hex")), F.sha2(written(base).cast("binary"), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))

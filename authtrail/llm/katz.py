@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from authtrail.llm.lookups import split_by_use
 from authtrail.llm.stored import Stored
 from authtrail.llm.text import combine, text_chunks, tokens
 
@@ -181,15 +182,6 @@ def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(combine(history, suffix).view(np.int64)), *batch.columns[2:]], names=["key", *batch.schema.names[2:]])
 
 
-def _split_by_use(table: DataFrame, most: int) -> tuple[pa.Table, DataFrame]:
-    """The most used rows, at most ``most``, sorted by key; and all others."""
-    # Seen least often, rows of one count are too many to send: start above them.
-    steps = [2**k for k in range(1, 48)]
-    row = table.agg(*[F.coalesce(F.sum((F.col("uses") >= n).cast("long")), F.lit(0)).alias(str(n)) for n in [1, *steps]]).first()
-    least = next(n for n in [1, *steps, 2**62] if n == 2**62 or row[str(n)] <= most)
-    return table.filter(F.col("uses") >= least).toArrow().sort_by("key"), table.filter(F.col("uses") < least)
-
-
 def _filter(runs: DataFrame) -> np.ndarray:
     """A table of 2 ** FILTER_BITS bits; where a run's bit is 0, the run is surely not among ``runs``."""
     bit = F.shiftrightunsigned("key", 64 - FILTER_BITS)
@@ -209,8 +201,8 @@ def score_texts(docs: DataFrame, model: KatzModel, sent_words: int = SENT_WORDS,
     ``sent_words`` and ``sent_runs`` values are sent to all tasks.
     """
     spark = docs.sparkSession
-    often, words = _split_by_use(model.words, sent_words)
-    runs_often, runs = _split_by_use(model.runs, sent_runs)
+    often, words = split_by_use(model.words, sent_words)
+    runs_often, runs = split_by_use(model.runs, sent_runs)
     order = model.order
     column = lambda t, name: t[name].to_numpy()
     shared = spark.sparkContext.broadcast(

@@ -123,7 +123,7 @@ def test_katz_equals_a_recursive_model(docs, corpus, order, sent):
 
 def test_byte_bpe_equals_the_library_and_round_trips(docs, corpus):
     ranks = byte_bpe.read_ranks()
-    plain = byte_bpe.Codec(ranks)._encoding
+    plain = byte_bpe.Codec(ranks).encoding
     rows = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks), ranks).collect()
     assert len(rows) == len(corpus)
     for r in rows:
@@ -140,7 +140,7 @@ def test_windows_grow_until_tokens_are_stable(monkeypatch):
         monkeypatch.setattr(byte_bpe, "LEAF", leaf)
         for _ in range(400):
             text = "".join(rng.choice(parts, rng.integers(0, 90)))
-            assert codec.encode(text).tolist() == codec._encoding.encode_ordinary(text)
+            assert codec.encode(text).tolist() == codec.encoding.encode_ordinary(text)
 
 
 def test_packing_places_every_token_once(docs, corpus):
