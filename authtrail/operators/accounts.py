@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from authtrail.functions import format_id, id_number, password_problem, strip_ws, success_flag, token_from_hash
 from authtrail.operators.ranking import global_rank
+from authtrail.operators.temporal import latest_at_or_before
 from authtrail.session import work_root
 from authtrail.schemas import ACCOUNT_COLUMNS, FLAT_LOG_COLUMNS
 
@@ -194,6 +195,31 @@ def token_check(attempts: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def token_check_as_of(attempts: DataFrame, issued: DataFrame) -> DataFrame:
+    """Judge each typed token by the token that its account held at that moment.
+
+    An account (told apart by the exact email) holds the token issued to it last,
+    whatever for.  ``verdict``: ``no_token``, ``valid``, ``expired`` (right, but
+    300 seconds old or more), ``replaced`` (an earlier token of the account) or
+    ``wrong``.  ``held_request_id`` is the request that the held token was issued for.
+    """
+    issued = issued.filter(F.col("email_id").isNotNull()).select("email_id", "ts", "request_id", "token")
+    typed = attempts.select("request_id", "attempt_number", "email_id", "ts", "input_token")
+    held = latest_at_or_before(typed, issued, ["email_id"], ["token"], tie_col="request_id", prefix="held_")
+    first = issued.groupBy("email_id", F.col("token").alias("input_token")).agg(F.min(F.struct("ts", "request_id")).alias("first_issue"))
+    before = F.col("first_issue") < F.struct(F.col("held_ts").alias("ts"), F.col("held_request_id").alias("request_id"))
+    right = F.col("input_token") == F.col("held_token")
+    fresh = F.unix_micros("ts") - F.unix_micros("held_ts") < TOKEN_TTL_SECONDS * 1_000_000
+    verdict = (
+        F.when(F.col("held_request_id").isNull(), "no_token")
+        .when(right & fresh, "valid")
+        .when(right, "expired")
+        .when(before, "replaced")
+        .otherwise("wrong")
+    )
+    return held.join(first, ["email_id", "input_token"], "left").select("request_id", "attempt_number", "held_request_id", verdict.alias("verdict"))
+
+
 def password_screen(requests: DataFrame) -> DataFrame:
     """Refusal reason per request (mismatch, weak) or null; no plaintext is output."""
     return requests.select("request_id", password_problem("password", "confirm_password").alias("reason"))
@@ -336,10 +362,10 @@ def session_expire(accounts: DataFrame, predicate: Column, as_of: Column) -> Dat
 # ------------------------------------------------------------------ batch skeleton
 
 
-def _first_per_account(reqs: DataFrame) -> DataFrame:
-    """Flag each matched request as its account's first by (req_ts, request_id)."""
+def _first_per_account(reqs: DataFrame, among: Column | None = None) -> DataFrame:
+    """Flag each matched request as its account's first by (req_ts, request_id), or the first of those that fulfil ``among``."""
     firsts = (
-        reqs.filter(F.col("user_id").isNotNull())
+        reqs.filter(F.col("user_id").isNotNull() if among is None else F.col("user_id").isNotNull() & among)
         .groupBy("user_id")
         .agg(F.min(F.struct("req_ts", "request_id")).alias("_first"))
     )
@@ -523,7 +549,7 @@ def password_reset(attempts: DataFrame, accounts: DataFrame, max_attempts: int =
 # ------------------------------------------------------------------ login
 
 
-def login_apply(attempts: DataFrame, accounts: DataFrame, max_attempts: int = 3) -> BatchResult:
+def login_apply(attempts: DataFrame, accounts: DataFrame, max_attempts: int = 3, serve_all: bool = False) -> BatchResult:
     """Apply password attempts in the service's decision order.
 
     unregistered, deferred, unverified, then attempts 1..3 until the first
@@ -531,6 +557,10 @@ def login_apply(attempts: DataFrame, accounts: DataFrame, max_attempts: int = 3)
     three present and wrong is ``denied``; otherwise ``wrong_password``.
     Denial does not lock the account.  ``password_ok`` is an input column
     (hashes are checked upstream); null counts as wrong.
+
+    With ``serve_all`` no request is deferred: an account's requests take effect in
+    order of (time, request_id), each after the one before it has ended.  As only
+    the first right password changes the account, that takes no more passes.
     """
     a = attempts.withColumn("email_key", strip_ws("email_id"))
     in_range = F.col("attempt_number").between(1, max_attempts)
@@ -545,9 +575,13 @@ def login_apply(attempts: DataFrame, accounts: DataFrame, max_attempts: int = 3)
     )
     j = _match_requests(per_req, accounts, F.col("req_email"))
     logged_in = F.coalesce(F.col("is_logged_in"), F.lit(False))
+    put_off = ~F.col("is_first")
+    if serve_all:
+        j = _first_per_account(j.drop("is_first"), among=F.col("first_ok").isNotNull())
+        logged_in, put_off = logged_in | ~F.col("is_first"), F.lit(False)
     outcome = (
         F.when(F.col("user_id").isNull(), "unregistered")
-        .when(~F.col("is_first"), "deferred")
+        .when(put_off, "deferred")
         .when(~F.coalesce(F.col("is_verified"), F.lit(False)), "unverified")
         .when(F.col("first_ok").isNotNull() & logged_in, "already_logged_in")
         .when(F.col("first_ok").isNotNull(), "success")

@@ -314,19 +314,24 @@ def verify_latency(verif: DataFrame, include_pending: bool = False) -> DataFrame
     The inner join drops emails without a success; ``include_pending`` keeps
     them with null success columns.
     """
-    is_token = F.col("action") == "TOKEN_GENERATED"
-    is_ok = _success_attempt()
-    per_email = (
-        _timed(verif)
-        .filter(is_token | is_ok)
-        .groupBy("email_id")
-        .agg(
-            F.min(F.when(is_token, F.col("ts"))).alias("token_time"),
-            F.min(F.when(is_ok, F.col("ts"))).alias("success_time"),
-            F.min(F.when(is_ok, F.col("attempt_number"))).alias("attempts"),
-        )
-        .filter(F.col("token_time").isNotNull())
-    )
+    rows = _timed(verif).filter((F.col("action") == "TOKEN_GENERATED") | _success_attempt())
+    return latency_of_firsts(rows.groupBy("email_id").agg(*first_events()), include_pending)
+
+
+def first_events(where: Column | None = None) -> list[Column]:
+    """Aggregates of an email's rows: first token, first success and lowest successful attempt, each a minimum."""
+    where = F.lit(True) if where is None else where
+    is_token, is_ok = where & (F.col("action") == "TOKEN_GENERATED"), where & _success_attempt()
+    return [
+        F.min(F.when(is_token, F.col("ts"))).alias("token_time"),
+        F.min(F.when(is_ok, F.col("ts"))).alias("success_time"),
+        F.min(F.when(is_ok, F.col("attempt_number"))).alias("attempts"),
+    ]
+
+
+def latency_of_firsts(per_email: DataFrame, include_pending: bool = False) -> DataFrame:
+    """``verify_latency`` from one row of ``first_events`` per email."""
+    per_email = per_email.filter(F.col("token_time").isNotNull())
     if not include_pending:
         per_email = per_email.filter(F.col("success_time").isNotNull())
     return per_email.select(

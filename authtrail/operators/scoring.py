@@ -149,7 +149,6 @@ def train_login_failure_model(examples: DataFrame, split_at: Column, seed: int =
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, VectorAssembler
-    from pyspark.ml.functions import vector_to_array
 
     train = examples.filter(F.col("ts") < split_at)
     test = examples.filter(F.col("ts") >= split_at)
@@ -172,10 +171,17 @@ def train_login_failure_model(examples: DataFrame, split_at: Column, seed: int =
         ]
     )
     model = pipe.fit(train_e)
-    scored = model.transform(test_e).select(
-        "log_id", "label", vector_to_array("probability")[1].alias("p_fail")
-    )
-    return LoginModelResult(model, scored, list(MODEL_FEATURES))
+    return LoginModelResult(model, test_e.select("log_id", "label", _failure_chance(model).alias("p_fail")), list(MODEL_FEATURES))
+
+
+def _failure_chance(model) -> Column:
+    """The fitted regression as an expression on the feature columns, so that scoring needs no vectors."""
+    _, scaler, regression = model.stages
+    total = F.lit(float(regression.intercept))
+    for name, weight, std in zip(MODEL_FEATURES, regression.coefficients.toArray(), scaler.std.toArray(), strict=True):
+        if std > 0:
+            total = total + F.col(name) * F.lit(float(weight / std))
+    return 1 / (1 + F.exp(-total))
 
 
 def evaluate_scores(scores: DataFrame) -> DataFrame:

@@ -119,6 +119,11 @@ def token_check(spark, data_dir):
     return A.token_check(read_named(spark, data_dir, "token_attempts"), _current(spark, data_dir))
 
 
+def token_check_as_of(spark, data_dir):
+    use_utc(spark)
+    return A.token_check_as_of(read_named(spark, data_dir, "token_attempts"), read_named(spark, data_dir, "issued_tokens"))
+
+
 def account_assign_ids(spark, data_dir):
     use_utc(spark)
     reqs = read_named(spark, data_dir, "registration_requests").select("request_id", "ts")
@@ -167,6 +172,14 @@ def login_batch(spark, data_dir):
     return read_version(spark, base, "outcomes")
 
 
+def login_requests_in_order(spark, data_dir):
+    """Every login request served in turn, also where an account has several in the batch."""
+    atts = read_named(spark, data_dir, "login_attempts")
+    res = A.login_apply(atts, _current(spark, data_dir), max_attempts=3, serve_all=True)
+    base = _publish(spark, "login_requests_in_order", res)
+    return read_version(spark, base, "outcomes")
+
+
 def account_event_log(spark, data_dir, log_path: str | None = None):
     """Append the events of all account batches to the stored log and return them.
 

@@ -22,12 +22,12 @@ def _key(section: str, group_key=None, action=None):
     return F.struct(F.lit(section).alias("section"), gk.alias("group_key"), ac.alias("action"))
 
 
-def _section_counts(logs: DataFrame, keys: list, sums: dict, always: Column | None = None) -> DataFrame:
-    """Explode rows into section keys and aggregate count and named sums per key.
+def _section_counts(logs: DataFrame, keys: list, sums: dict, weight: Column, always: Column | None = None) -> DataFrame:
+    """Explode rows into section keys and aggregate count and named sums per key; a row counts ``weight`` times.
 
     The key ``always`` has a row, of zeros, even when the log has none.
     """
-    exploded = logs.select(F.explode(F.array(*keys)).alias("k"), F.lit(1).alias("rows"), *[c.alias(n) for n, c in sums.items()]).filter(
+    exploded = logs.select(F.explode(F.array(*keys)).alias("k"), weight.alias("rows"), *[(c * weight).alias(n) for n, c in sums.items()]).filter(
         F.col("k").isNotNull()
     )
     if always is not None:
@@ -48,12 +48,14 @@ def _out(section, group_key, action, n, value):
     )
 
 
-def registration_report(logs: DataFrame, as_of, days: int = 30) -> DataFrame:
+def registration_report(logs: DataFrame, as_of, days: int = 30, weight: Column | None = None) -> DataFrame:
     """All sections of the registration report as (section, group_key, action, n, value).
 
     Sections: attempts, registered, success_rate_pct, flow, daily,
-    attempt_status, age_group, avg_age, weekday.  Reads every category.
+    attempt_status, age_group, avg_age, weekday.  Reads every category.  A row
+    that stands for several equal ones names their number in ``weight``.
     """
+    weight = F.lit(1) if weight is None else weight
     is_attempt = F.col("action") == "ATTEMPT"
     is_reg = F.col("action") == "REGISTERED"
     with_age = is_reg & F.col("age").isNotNull()
@@ -71,7 +73,7 @@ def registration_report(logs: DataFrame, as_of, days: int = 30) -> DataFrame:
         "age_sum": F.when(with_age, F.col("age")),
         "age_n": with_age.cast("long"),
     }
-    counts = _section_counts(logs, keys, sums, always=_key("summary"))
+    counts = _section_counts(logs, keys, sums, weight, always=_key("summary"))
     null_s, null_d, null_n = F.lit(None).cast("string"), F.lit(None).cast("double"), F.lit(None).cast("long")
     rate = F.round(F.try_divide(F.col("registered").cast("double"), F.col("attempts")) * 100, 2)
     mean_age = F.round(F.try_divide(F.col("age_sum").cast("double"), F.col("age_n")), 2)
@@ -86,12 +88,13 @@ def registration_report(logs: DataFrame, as_of, days: int = 30) -> DataFrame:
     return rows.select("r.*")
 
 
-def login_report(logins: DataFrame, threshold: int = 2) -> DataFrame:
+def login_report(logins: DataFrame, threshold: int = 2, weight: Column | None = None) -> DataFrame:
     """All sections of the login report as (section, group_key, n).
 
     Sections: status, daily, weekly, monthly, high_days, reasons.  Totals of
     status, daily, weekly and monthly agree.
     """
+    weight = F.lit(1) if weight is None else weight
     keys = [
         _key("status", F.col("status")),
         _key("daily", utc_date_text("ts")),
@@ -99,7 +102,7 @@ def login_report(logins: DataFrame, threshold: int = 2) -> DataFrame:
         _key("monthly", F.month("ts")),
         F.when(F.col("reason").isNotNull(), _key("reasons", F.col("reason"))),
     ]
-    counts = _section_counts(logins, keys, {})
+    counts = _section_counts(logins, keys, {}, weight)
     one = F.struct(F.col("section"), F.col("group_key"), F.col("n"))
     high = F.struct(F.lit("high_days").alias("section"), F.col("group_key"), F.col("n"))
     is_high = (F.col("section") == "daily") & F.col("group_key").isNotNull() & (F.col("n") > threshold)

@@ -34,7 +34,7 @@ def ingest_export_files(spark: SparkSession, paths: list[str] | str, table: str,
     new = flat
     if W._table_exists(spark, table):
         new = flat.join(W.stored_ids_in_range(spark, table, flat), "log_id", "left_anti")
-    new.write.mode("append").partitionBy("category").parquet(table)
+    W.write_log_table(new, table, "append")
     return W.read_log_table(spark, table)
 
 

@@ -689,3 +689,18 @@ BY_QUERY.update(
         "account_restore": ACCOUNT_RESTORE_SQL,
     }
 )
+
+TOKEN_CHECK_AS_OF_SQL = """
+WITH h AS (SELECT a.request_id, a.attempt_number, a.email_id, a.input_token, a.ts,
+  max({'ts': i.ts, 'request_id': i.request_id, 'token': i.token}) AS held
+  FROM token_attempts a LEFT JOIN issued_tokens i ON i.email_id = a.email_id AND i.ts <= a.ts GROUP BY ALL)
+SELECT request_id, attempt_number, held.request_id AS held_request_id,
+  CASE WHEN held.request_id IS NULL THEN 'no_token'
+       WHEN input_token = held.token AND ts - held.ts < INTERVAL 300 SECOND THEN 'valid'
+       WHEN input_token = held.token THEN 'expired'
+       WHEN EXISTS (SELECT 1 FROM issued_tokens i WHERE i.email_id = h.email_id AND i.token = h.input_token
+         AND (i.ts < held.ts OR i.ts = held.ts AND i.request_id < held.request_id)) THEN 'replaced'
+       ELSE 'wrong' END AS verdict
+FROM h"""
+
+BY_QUERY["token_check_as_of"] = TOKEN_CHECK_AS_OF_SQL

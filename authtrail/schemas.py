@@ -194,6 +194,20 @@ ACCOUNT_COMMANDS_SCHEMA = T.StructType(
     ]
 )
 
+# Live commands with their arrival number.
+COMMAND_FEED_SCHEMA = T.StructType([*ACCOUNT_COMMANDS_SCHEMA.fields, T.StructField("seq", T.LongType())])
+
+# The token that each request was issued.
+ISSUED_TOKENS_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("email_id", T.StringType()),
+        T.StructField("purpose", T.StringType()),
+        T.StructField("token", T.StringType()),
+    ]
+)
+
 # Password attempts stamped as they arrived.
 TIMED_LOGINS_SCHEMA = T.StructType(
     [
@@ -216,4 +230,6 @@ TABLE_SCHEMAS = {
     "login_attempts": LOGIN_ATTEMPTS_SCHEMA,
     "logout_requests": LOGOUT_REQUESTS_SCHEMA,
     "account_commands": ACCOUNT_COMMANDS_SCHEMA,
+    "command_feed": COMMAND_FEED_SCHEMA,
+    "issued_tokens": ISSUED_TOKENS_SCHEMA,
 }

@@ -36,11 +36,14 @@ def read_version(spark: SparkSession, base: str, name: str) -> DataFrame:
 # ---------------------------------------------------------------- flat log table
 
 BATCHES_DIR = "_batches"
+# Partition folders cannot tell an empty category from a null one, so the files
+# keep the category and the folders are named by a copy of it.
+FOLDER_COLUMN = "category_folder"
 
 
-def write_log_table(flat: DataFrame, path: str) -> None:
-    """Write the flat log as Parquet partitioned by category (a new table)."""
-    flat.write.mode("errorifexists").partitionBy("category").parquet(path)
+def write_log_table(flat: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write flat log rows as Parquet partitioned by category: a new table, or with ``append`` more files."""
+    flat.withColumn(FOLDER_COLUMN, F.col("category")).write.mode(mode).partitionBy(FOLDER_COLUMN).parquet(path)
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
@@ -50,13 +53,16 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def read_log_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read the category-partitioned flat log table."""
+def read_log_table(spark: SparkSession, path: str, category: str | None = None) -> DataFrame:
+    """Read the category-partitioned flat log table, or only one (non-empty) ``category``'s partition."""
     from authtrail.schemas import AUDIT_LOG_SCHEMA, FLAT_LOG_COLUMNS
     from authtrail.sources.tables import flatten_audit_log
 
     schema = flatten_audit_log(spark.createDataFrame([], AUDIT_LOG_SCHEMA)).schema
-    return spark.read.schema(schema).parquet(path).select(*FLAT_LOG_COLUMNS)
+    rows = spark.read.schema(schema.add(FOLDER_COLUMN, "string")).parquet(path)
+    if category:
+        rows = rows.filter(F.col(FOLDER_COLUMN) == category)
+    return rows.select(*FLAT_LOG_COLUMNS)
 
 
 def stored_ids_in_range(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
@@ -93,7 +99,7 @@ def log_append(spark: SparkSession, batch: DataFrame, path: str, batch_id: str)
     new = batch.dropDuplicates(["log_id"])
     if _table_exists(spark, path):
         new = new.join(stored_ids_in_range(spark, path, new), "log_id", "left_anti")
-    new.write.mode("append").partitionBy("category").parquet(path)
+    write_log_table(new, path, "append")
     spark.createDataFrame([(batch_id,)], "batch_id string").coalesce(1).write.mode("append").json(marker)
     return True
 

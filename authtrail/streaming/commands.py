@@ -124,7 +124,7 @@ STATE_SCHEMA = (
 )
 
 
-def _apply_command(st: dict, c) -> str:
+def apply_command(st: dict, c) -> str:
     """Apply one command to an account state dict; return the outcome."""
     kind = c.kind
     ts = int(c.ts_us)
@@ -202,7 +202,7 @@ def _state_group(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterat
         if last is not None and order <= last:
             outcome = "late"
         else:
-            outcome = _apply_command(st, c)
+            outcome = apply_command(st, c)
             st.update(last_ts=order[0], last_req=order[1], last_att=order[2])
         rows.append(
             (key[0], c.request_id, c.ts, c.email_id, c.kind, c.attempt_number, outcome,

@@ -16,7 +16,9 @@ TABLES = [
     "token_requests",
     "token_attempts",
     "login_attempts",
-    "logout_requests", "timed_logins",
+    "logout_requests",
+    "timed_logins",
+    "issued_tokens",
     "account_commands",
     "log_export_lines",
 ]

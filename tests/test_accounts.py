@@ -210,3 +210,36 @@ def test_appending_the_same_events_again_adds_nothing(spark, sf0001, tmp_path):
     account_event_log(spark, sf0001, log)
     assert first and len(set(first)) == len(first)
     assert sorted(r.log_id for r in read_log_table(spark, log).select("log_id").collect()) == first
+
+
+def test_login_requests_served_in_turn_equal_one_by_one(spark):
+    """Made-up login requests, several for each account."""
+    import random
+
+    rng = random.Random(4)
+    t0 = dt.datetime(2025, 7, 1)
+    users = [(f"U{k:03d}", f"u{k}@x", "h", None, t0, k % 4 != 0, k % 5 == 0) for k in range(12)]
+    accounts = spark.createDataFrame(users, "user_id string, email_id string, password_hash string, token string, last_modified timestamp, is_verified boolean, is_logged_in boolean")
+    attempts = []
+    for request in range(90):
+        email, at = f"u{rng.randrange(13)}@x", t0 + dt.timedelta(hours=rng.randrange(30))
+        for number in range(1, rng.randrange(1, 5)):
+            attempts.append((request, at + dt.timedelta(seconds=number), email, number, rng.choice([True, False, None])))
+    state, want = {u[1]: [u[5], u[6]] for u in users}, {}
+    by_request = {}
+    for a in attempts:
+        by_request.setdefault(a[0], []).append(a)
+    for request, own in sorted(by_request.items(), key=lambda i: (i[1][0][1], i[0])):
+        verified, inside = state.get(own[0][2], [None, None])
+        right = any(a[4] for a in own)
+        if verified is None or not verified:
+            want[request] = "unregistered" if verified is None else "unverified"
+        elif right:
+            want[request] = "already_logged_in" if inside else "success"
+            state[own[0][2]][1] = True
+        else:
+            want[request] = "denied" if len(own) == 3 else "wrong_password"
+    df = spark.createDataFrame(attempts, "request_id long, ts timestamp, email_id string, attempt_number long, password_ok boolean")
+    res = A.login_apply(df, accounts, serve_all=True)
+    assert {r.request_id: r.outcome for r in res.outcomes.collect()} == want
+    assert {r.email_id: r.is_logged_in for r in res.users.collect()} == {e: s[1] for e, s in state.items()}

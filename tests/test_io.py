@@ -3,6 +3,7 @@
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from authtrail.plans.io_jobs import ingest_export_files
@@ -67,3 +68,27 @@ def test_reader_routes_layouts_and_quarantines(spark):
     assert len(q) == 1 and q[0].line_no == 3 and q[0].file_path.endswith("lines.json")
     status = {r[0]: r[1] for r in found.select("_id.$oid", "details.status").collect()}
     assert status["a1"] == "true" and status["a2"] is None
+
+
+@pytest.mark.parametrize("stream", [False, True])
+def test_log_table_keeps_empty_and_null_categories_apart(spark, tmp_path, stream):
+    """Made-up log rows whose category is empty, null, odd or plain."""
+    from authtrail.schemas import AUDIT_LOG_SCHEMA
+    from authtrail.sources.tables import flatten_audit_log
+    from authtrail.sources.writers import log_append, read_log_table, write_log_table
+    from authtrail.streaming.log_streams import run_available, start_log_ingest
+
+    categories = {f"{k:024x}": c for k, c in enumerate(["", None, "LOGIN", " a/b=c ", "7"])}
+    row = lambda i, c: tuple({"_id": i, "category": c, "action": "x"}.get(f.name) for f in AUDIT_LOG_SCHEMA.fields)
+    raw = spark.createDataFrame([row(i, c) for i, c in categories.items()], AUDIT_LOG_SCHEMA)
+    table = f"{tmp_path}/log"
+    if stream:
+        raw.write.parquet(f"{tmp_path}/source")
+        run_available(lambda: start_log_ingest(spark, f"{tmp_path}/source", table, f"{tmp_path}/checkpoint"))
+    else:
+        flat = flatten_audit_log(raw)
+        write_log_table(flat.limit(1), table)
+        log_append(spark, flat, table, "one")
+        log_append(spark, flat, table, "two")
+    assert {r.log_id: r.category for r in read_log_table(spark, table).collect()} == categories
+    assert [r.category for r in read_log_table(spark, table, "7").collect()] == ["7"]

@@ -157,7 +157,7 @@ def test_stored_rows_are_pruned_by_week(spark, capsys):
     work = tempfile.mkdtemp(prefix="weeks-")
     day = dt.timedelta(days=1)
     rows = spark.createDataFrame([(f"d{n}", T0 + n * day) for n in range(20)], "log_id string, ts timestamp")
-    fresh = LS._write_batch_once(rows, f"{work}/rows", 0, by_week=True)
+    fresh = LS.write_batch_once(rows, f"{work}/rows", 0, by_week=True)
     near = LS.read_batches(spark, f"{work}/rows", fresh.schema).filter(LS._weeks_near(fresh.filter("log_id = 'd9'"), 3600))
     assert sorted(r.log_id for r in near.collect()) == ["d10", "d11", "d12", "d13", "d14", "d8", "d9"]
     near.explain("formatted")
