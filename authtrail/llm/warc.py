@@ -10,16 +10,19 @@ one.  Candidates off the chain are payload.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from authtrail.llm.stored import Stored
+from authtrail.llm.stored import Stored, short_lived_shuffles
 
 MAGIC, BREAK = "WARC/1.0\r\n", "\r\n\r\n"
+CONTENT_LENGTH = re.compile(rb"^Content-Length:[ \t]*(\d{1,18})[ \t]*\r?$", re.IGNORECASE | re.MULTILINE)
 REVISIT_FROM = 1000
 
 
@@ -58,38 +61,56 @@ def archive_records(pages: DataFrame, revisit_from: int = REVISIT_FROM) -> DataF
 
 def write_archives(records: DataFrame, path: str) -> None:
     """Write records as WARC files, one for each partition."""
-    records.write.mode("errorifexists").option("lineSep", BREAK).text(path)
+    with short_lived_shuffles(records.sparkSession):
+        records.write.mode("errorifexists").option("lineSep", BREAK).text(path)
 
 
-def _stretches(spark: SparkSession, path: str, with_body: bool) -> DataFrame:
-    """The stretches between magic lines: file, split, place in it, size, header and, if asked for, the bytes."""
+@contextmanager
+def _same_splits(spark: SparkSession):
+    """Files read inside are cut at the same places each time, also when executors come or go."""
+    name = "spark.sql.files.minPartitionNum"
+    before = spark.conf.get(name, None)
+    if before is None:
+        spark.conf.set(name, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """The stretches between magic lines, in order within each split of a file."""
     raw = spark.read.option("lineSep", MAGIC).text(path)
-    raw = raw.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"), F.col("value").cast("binary"))
+    return raw.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"), F.col("value").cast("binary"))
+
+
+def _header(value: bytes) -> tuple[int | None, int | None]:
+    """Where a record's body starts and how long it is; null for what is no record."""
+    end = value.find(BREAK.encode())
+    found = CONTENT_LENGTH.search(value, 0, end + 2) if end >= 0 else None
+    return (end + len(BREAK), int(found.group(1))) if found else (None, None)
+
+
+def _stretches(spark: SparkSession, path: str) -> DataFrame:
+    """File, split, place in it, size, start of the body and its length for all stretches between magic lines."""
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, place = None, 0
         for batch in batches:
             files, splits = (batch.column(k).to_pylist() for k in (0, 1))
             for first in range(0, batch.num_rows, 256):
-                values = batch.column(2)[first : first + 256].to_pylist()
-                places, heads = [], []
-                for row, value in enumerate(values, first):
+                rows = []
+                for row, value in enumerate(batch.column(2)[first : first + 256].to_pylist(), first):
                     if at != (files[row], splits[row]):
                         at, place = (files[row], splits[row]), 0
-                    places.append(place)
+                    rows.append((place, len(value), *_header(value)))
                     place += len(value) + len(MAGIC)
-                    end = value.find(BREAK.encode())
-                    heads.append(value[: end + 2].decode("utf-8", "replace") if end >= 0 else None)
-                # The header's bytes are counted here: decoding may change them.
-                starts = [None if h is None else v.find(BREAK.encode()) + len(BREAK) for h, v in zip(heads, values, strict=True)]
-                columns = [pa.array(places, pa.int64()), pa.array([len(v) for v in values], pa.int64()), pa.array(heads), pa.array(starts, pa.int64())]
-                part = batch.slice(first, 256)
-                columns += [part.column(2)] if with_body else []
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *columns], names=names)
+                columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
+                yield pa.RecordBatch.from_arrays([batch.column(k)[first : first + 256] for k in (0, 1)] + columns, names=names)
 
-    names = ["file", "split", "place", "size", "head", "body_at", *["value"] * with_body]
-    schema = "file string, split long, place long, size long, head string, body_at long" + ", value binary" * with_body
-    return raw.mapInArrow(placed, schema)
+    names = ["file", "split", "place", "size", "body_at", "content"]
+    return _lines(spark, path).mapInArrow(placed, "file string, split long, place long, size long, body_at long, content long")
 
 
 def _field(name: str):
@@ -107,20 +128,6 @@ def _exits(table: pa.Table) -> pa.Table:
     return pa.table({"file": table["file"], "offset": table["offset"], "exit": pa.array(after)})
 
 
-def _owners(table: pa.Table) -> pa.Table:
-    """Follow the chain from where it enters a split; every stretch gets the record it belongs to."""
-    table = table.sort_by("offset")
-    offset, after, entry = (table[k].to_numpy() for k in ("offset", "after", "entry"))
-    owner, at = np.full(offset.size, -1, np.int64), int(np.searchsorted(offset, entry[0])) if entry[0] >= 0 else offset.size
-    while at < offset.size and after[at] > offset[at]:
-        end = int(np.searchsorted(offset, after[at]))
-        owner[at:end] = offset[at]
-        if end < offset.size and offset[end] != after[at]:
-            break
-        at = end
-    return table.select(["file", "split", "place", "offset"]).append_column("owner", pa.array(owner, pa.int64()))
-
-
 def _chain_entries(spark: SparkSession, run: Stored, exits: DataFrame, starts: DataFrame) -> DataFrame:
     """(file, offset) at which the chain from each file's start enters a split, by pointer jumping."""
     doors = exits.select("file", F.col("exit").alias("offset")).distinct().union(starts)
@@ -139,58 +146,118 @@ def _chain_entries(spark: SparkSession, run: Stored, exits: DataFrame, starts: D
         jumps = run.put(f"jumps-{turn}", jumps.join(onward, ["file", "to"], "left").select("file", "offset", F.coalesce("end", "to").alias("to")))
 
 
+def _split_plan(splits: DataFrame, points: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each split, by ascending key: its key, where it begins, and the first record start on the chain from there.
+
+    That is 24 bytes for each split, some 20 MB for 100 TB in splits of 128 MB.
+    """
+    onward = Window.partitionBy("file").orderBy("at").rangeBetween(0, Window.unboundedFollowing)
+    both = splits.select("file", F.col("base").alias("at"), "split", F.lit(None).cast("long").alias("point")).union(
+        points.select("file", F.col("offset").alias("at"), F.lit(None).cast("long"), "offset")
+    )
+    rows = both.withColumn("next", F.min("point").over(onward)).filter("split IS NOT NULL")
+    table = rows.select(F.xxhash64("file", "split").alias("key"), "at", F.coalesce("next", F.lit(-1)).alias("next")).toArrow().sort_by("key")
+    return tuple(table[k].to_numpy() for k in ("key", "at", "next"))
+
+
+def _follow(plan):
+    """Arrow function: follow the chain through each split and put its records together.
+
+    A record inside a split comes out whole (``until`` null).  What continues in
+    another split comes out in parts, which share the start of the record after it.
+    """
+    schema = pa.schema([("file", pa.string()), ("until", pa.int64()), ("offset", pa.int64()), ("record", pa.binary())])
+
+    def followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, begins, nexts = plan.value
+        # The next record starts at ``target``; the one held began at ``start``, or before the split.
+        split = file = start = None
+        at, target, held_at, held, out = 0, -1, 0, [], []
+
+        def close(whole: bool) -> None:
+            if held:
+                out.append((file, None if whole and start is not None else target, held_at, MAGIC.encode().join(held)))
+                held.clear()
+
+        def written() -> pa.RecordBatch:
+            rows = pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema, strict=True)], schema=schema)
+            out.clear()
+            return rows
+
+        for batch in batches:
+            for first in range(0, batch.num_rows, 256):
+                for name, key, value in zip(*(batch.column(k)[first : first + 256].to_pylist() for k in range(3)), strict=True):
+                    if key != split:
+                        close(at == target)
+                        row = int(np.searchsorted(keys, key))
+                        if row == keys.size or keys[row] != key:
+                            raise ValueError(f"{name} was cut at other places than before")
+                        split, file, start, at, target = key, name, None, int(begins[row]), int(nexts[row])
+                    if at >= target:
+                        close(True)
+                        body, length = _header(value) if at == target else (None, None)
+                        # Where no record follows, the chain and its file end.
+                        target = -1 if body is None else at + body + length + len(BREAK) + len(MAGIC)
+                        start = at
+                    if at < target:
+                        held_at = held_at if held else at
+                        held.append(value)
+                    at += len(value) + len(MAGIC)
+                if out:
+                    yield written()
+        close(at == target)
+        if out:
+            yield written()
+
+    return followed
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Records of uncompressed WARC files: page_id, record_type, refers_to, url, digest, length and payload.
 
     ``length`` and ``digest`` are the header's, of the full payload; a revisit's
     payload is empty.  Files are read in splits of any size, also through the
-    middle of records.  A truncated record ends its file.
+    middle of records.  A record that its file cuts short is left out.
     """
     run = Stored(spark, "archives")
+    with _same_splits(spark):
+        return _read(spark, path, run)
+
+
+def _read(spark: SparkSession, path: str, run: Stored) -> DataFrame:
     size = F.col("size") + len(MAGIC)
-    found = _stretches(spark, path, False).withColumn("content", _field("Content-Length").try_cast("long")).drop("head")
-    found = run.put("stretches", found)
+    found = run.put("stretches", _stretches(spark, path))
     # Stretches and magic lines add up to the file: sums over splits give offsets.
     before = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     splits = found.groupBy("file", "split").agg(F.sum(size).alias("bytes"))
-    splits = splits.select("file", "split", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("base"))
-    after = F.col("offset") + F.col("body_at") + F.col("content") + len(BREAK) + len(MAGIC)
-    located = found.join(splits, ["file", "split"]).withColumn("offset", F.col("base") + F.col("place"))
-    located = run.put("located", located.select("file", "split", "place", "offset", F.coalesce(after, F.lit(-1)).alias("after")))
-    candidates = located.filter("after > 0 AND offset > 0")
-    exits = run.put("exits", candidates.groupBy("file", "split").applyInArrow(_exits, "file string, offset long, exit long"))
-    starts = located.select("file").distinct().select("file", F.lit(len(MAGIC)).cast("long").alias("offset"))
+    splits = run.put("splits", splits.select("file", "split", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("base")))
+    offset = F.col("base") + F.col("place")
+    after = offset + F.col("body_at") + F.col("content") + len(BREAK) + len(MAGIC)
+    candidates = found.filter("content IS NOT NULL").join(splits, ["file", "split"]).select("file", "split", offset.alias("offset"), after.alias("after"))
+    exits = run.put("exits", candidates.filter("offset > 0").groupBy("file", "split").applyInArrow(_exits, "file string, offset long, exit long"))
+    starts = splits.select("file").distinct().select("file", F.lit(len(MAGIC)).cast("long").alias("offset"))
     entries = _chain_entries(spark, run, exits, starts)
-    entries = located.join(entries, ["file", "offset"], "left_semi").groupBy("file", "split").agg(F.min("offset").alias("entry"))
-    owned = located.join(entries, ["file", "split"], "left").withColumn("entry", F.coalesce("entry", F.lit(-1)))
-    owned = run.put("owned", owned.groupBy("file", "split").applyInArrow(_owners, "file string, split long, place long, offset long, owner long"))
-    # Stretches before the entry belong to the last record of an earlier split.
-    last = owned.groupBy("file", "split").agg(F.max(F.when(F.col("owner") >= 0, F.col("owner"))).alias("last"))
-    last = last.select("file", "split", F.last("last", ignorenulls=True).over(before).alias("earlier"))
-    owned = owned.join(last, ["file", "split"]).withColumn("owner", F.when(F.col("owner") >= 0, F.col("owner")).otherwise(F.col("earlier")))
-    owned = owned.filter("owner IS NOT NULL").select("file", "split", "place", "offset", "owner")
-
-    parts = _stretches(spark, path, True).join(owned, ["file", "split", "place"])
-    whole = parts.filter("offset = owner").withColumn("content", _field("Content-Length").cast("long"))
-    # Only payloads that hold magic lines themselves are put together again.
-    rest = parts.filter("offset > owner").groupBy("file", "owner").agg(F.sort_array(F.collect_list(F.struct("offset", "value"))).alias("more"))
-    joined = F.aggregate(
-        F.coalesce("more", F.array().cast("array<struct<offset: long, value: binary>>")),
-        F.col("value"),
-        lambda all_, next_: F.concat(all_, F.lit(MAGIC).cast("binary"), next_["value"]),
-    )
-    payload = F.when(F.col("content") == 0, F.lit("").cast("binary")).otherwise(F.substring("all", F.col("body_at").cast("int") + 1, F.col("content").cast("int")))
+    points = starts.union(entries.join(exits, ["file", "offset"]).select("file", "exit"))
+
+    plan = spark.sparkContext.broadcast(_split_plan(splits, points))
+    raw = _lines(spark, path).select("file", F.xxhash64("file", "split").alias("key"), "value")
+    records = run.put("records", raw.mapInArrow(_follow(plan), "file string, until long, offset long, record binary"))
+    # Only records that cross the border of a split are shuffled.
+    parts = records.filter("until IS NOT NULL").groupBy("file", "until").agg(F.sort_array(F.collect_list(F.struct("offset", "record"))).alias("parts"))
+    magic = F.lit(MAGIC).cast("binary")
+    joined = F.aggregate(F.slice("parts", 2, F.size("parts")), F.col("parts")[0]["record"], lambda all_, next_: F.concat(all_, magic, next_["record"]))
+    whole = records.filter("until IS NULL").select("record").union(parts.select(joined))
+    head = F.substring_index(F.col("record").cast("string"), BREAK, 1)
+    whole = whole.withColumn("head", head).withColumn("content", _field("Content-Length").try_cast("int"))
+    body = F.octet_length("head") + len(BREAK)
+    payload = F.when(F.col("content") == 0, F.lit("").cast("binary")).otherwise(F.substring("record", body + 1, F.col("content")))
     page = lambda name: F.regexp_extract(_field(name), r"<urn:page:(-?\d+)>", 1).try_cast("long")
-    return (
-        whole.join(rest, ["file", "owner"], "left")
-        .withColumn("all", F.when(F.col("more").isNull(), F.col("value")).otherwise(joined))
-        .select(
-            page("WARC-Record-ID").alias("page_id"),
-            _field("WARC-Type").alias("record_type"),
-            page("WARC-Refers-To").alias("refers_to"),
-            _field("WARC-Target-URI").alias("url"),
-            F.regexp_replace(_field("WARC-Payload-Digest"), "^sha1:", "").alias("digest"),
-            _field("Payload-Length").try_cast("long").alias("length"),
-            payload.alias("payload"),
-        )
+    return whole.filter(F.octet_length("record") >= body + F.col("content")).select(
+        page("WARC-Record-ID").alias("page_id"),
+        _field("WARC-Type").alias("record_type"),
+        page("WARC-Refers-To").alias("refers_to"),
+        _field("WARC-Target-URI").alias("url"),
+        F.regexp_replace(_field("WARC-Payload-Digest"), "^sha1:", "").alias("digest"),
+        _field("Payload-Length").try_cast("long").alias("length"),
+        payload.alias("payload"),
     )

@@ -35,6 +35,33 @@ def test_archives_reject_records_inside_payloads(spark):
     assert read_archives(spark, path).columns == ["page_id", "record_type", "refers_to", "url", "digest", "length", "payload"]
 
 
+def test_archives_of_odd_pages(spark):
+    """No pages at all; null and repeated ids; other columns with names that the reader uses."""
+    page = "x" * 1200
+    rows = [(1, None, page, "a"), (1, "u", page, "b"), (None, "u", page, "c"), (None, "u", None, "d"), (2, "u", "short", "e")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, digest string")
+    for some, want in ((pages, [(None, 0, "response", None), (None, 1200, "revisit", 1), (1, 1200, "response", None), (1, 1200, "response", None), (2, 5, "response", None)]), (pages.limit(0), [])):
+        path = f"{spark.conf.get('spark.checkpoint.dir')}/archives-{uuid.uuid4().hex}"
+        write_archives(archive_records(some), path)
+        got = [(r.page_id, r.length, r.record_type, r.refers_to) for r in read_archives(spark, path).collect()]
+        assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_a_record_cut_short_ends_its_file(spark, tmp_path):
+    record = "WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:{}>\r\nContent-Length: {}\r\n\r\n{}\r\n\r\n"
+    body = "abc" * 50
+    (tmp_path / "cut.warc").write_bytes("".join(record.format(i, 150, body) for i in range(5)).encode()[:-20])
+    (tmp_path / "wrong.warc").write_bytes("".join(record.format(i, 150 if i < 7 else 100, body) for i in range(6, 10)).encode())
+    for size in ("100", "1000000"):
+        before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            got = {r.page_id: bytes(r.payload) for r in read_archives(spark, str(tmp_path)).collect()}
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        assert got == {i: body.encode() for i in (0, 1, 2, 3, 6)} | {7: body.encode()[:100]}
+
+
 def test_longest_rule_decides_and_reputation_fills_in(spark):
     urls = ["http://WWW.Example.com/en/x?y", "https://a.example.com/en/", "http://b.com", "http://b.com/", "http://notexample.com/en/", None, "no scheme", "x://h?q://z/p"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
