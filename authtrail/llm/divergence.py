@@ -24,7 +24,7 @@ from authtrail.llm.stored import Stored
 TERM = re.compile(rb"[a-z\x80-\xff]+")
 SLICE = 1 << 20
 HELD_TERMS = 1 << 18
-CELLS = 1 << 22
+CELLS = 1 << 18
 SCALE = 1_000_000_000
 
 
