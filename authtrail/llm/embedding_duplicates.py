@@ -73,7 +73,8 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 part = batch.slice(first, 4096)
                 part = part.filter(pa.array([n == width for n in part.column(1).value_lengths().to_pylist()]))
                 if part.num_rows:
-                    codes = pa.array(list(bucket_codes(_unit(part.column(1)))), pa.list_(pa.int64()))
+                    # Vectors of different lengths never share a bucket.
+                    codes = pa.array(list(bucket_codes(_unit(part.column(1))) + (width << 40)), pa.list_(pa.int64()))
                     yield pa.RecordBatch.from_arrays([part.column(0), codes], names=["vec_id", "buckets"])
 
 
@@ -128,7 +129,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame
     (smallest vec_id reachable by links) and kept (vec_id is that smallest one).
     Vectors that are null, empty, zero or hold null or non-finite numbers link
     with nothing, and only vectors of equal length are compared.  Rows without a
-    vec_id are returned unlinked; a repeated row links with its copies.
+    vec_id are returned unlinked; a repeated row links with its copies.  A vec_id
+    names one vector: where its rows differ, one of them counts for all.
     """
     spark = vectors.sparkSession
     run = Stored(spark, "embedding-duplicates")
