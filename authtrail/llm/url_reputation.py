@@ -44,11 +44,17 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return fits
 
 
-def _levels(host: Column) -> tuple[Column, Column]:
+def has_text(html: Column, least: int = 500) -> Column:
+    """1 for a page with at least ``least`` characters of text outside its tags, scripts and styles, else 0."""
+    shown = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<[^>]*>|\s+", "")
+    return F.coalesce((F.length(shown) >= least).cast("int"), F.lit(0))
+
+
+def _levels(host: Column, two_label: Sequence[str]) -> tuple[Column, Column]:
     """Registered domain and public suffix of a host; an address is its own domain."""
     name = F.regexp_replace(F.regexp_replace(host, r"^.*@", ""), r":\d*$", "")
     two = F.substring_index(name, ".", -2)
-    listed = two.isin(*TWO_LABEL_SUFFIXES)
+    listed = two.isin(*two_label)
     domain = F.when(name.rlike(r"^[\d.]+$|^\["), name).when(listed, F.substring_index(name, ".", -3)).otherwise(two)
     return domain, F.when(listed, two).otherwise(F.substring_index(name, ".", -1))
 
@@ -79,15 +85,16 @@ def _strengths(hosts: DataFrame) -> tuple[float, dict[str, float]]:
     return share, strength
 
 
-def host_reputation(outcomes: DataFrame, bound_width: float = 2.0) -> DataFrame:
+def host_reputation(outcomes: DataFrame, bound_width: float = 2.0, two_label: Sequence[str] = TWO_LABEL_SUFFIXES) -> DataFrame:
     """Posterior share of good pages of every host.
 
     ``outcomes`` has host and good (1, 0, or null where unknown).  Returns host,
     pages, good, reputation (posterior mean), and lower and upper, which lie
     ``bound_width`` posterior standard deviations away.  A host without outcomes
-    has what its domain and suffix suggest.
+    has what its domain and suffix suggest.  ``two_label`` lists the public
+    suffixes of two labels.
     """
-    domain, suffix = _levels(F.col("host"))
+    domain, suffix = _levels(F.col("host"), two_label)
     counts = outcomes.filter("host IS NOT NULL").groupBy("host").agg(F.count("good").alias("pages"), F.coalesce(F.sum("good"), F.lit(0)).cast("long").alias("good"))
     hosts = Stored(outcomes.sparkSession, "host-reputation").put("hosts", counts.select("host", domain.alias("domain"), suffix.alias("suffix"), "pages", "good"))
     share, strength = _strengths(hosts)
@@ -108,19 +115,20 @@ def host_reputation(outcomes: DataFrame, bound_width: float = 2.0) -> DataFrame:
     return rows.select("host", "pages", "good", F.col("mean").alias("reputation"), (F.col("mean") - spread).alias("lower"), (F.col("mean") + spread).alias("upper"))
 
 
-def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]], least: float = 0.5) -> DataFrame:
+def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]], good: Column | None = None, least: float = 0.5) -> DataFrame:
     """page_id, host, path, rule and verdict of every page.
 
-    Pages that a rule fits take its verdict, and are the outcomes from which
-    host reputation is learned; all others are blocked where the host's upper
-    bound is below ``least``.  Pages without a host are judged like a host of
-    their own.  Repeated rows give repeated results.
+    Pages that a rule fits take its verdict.  All others are judged by their host,
+    and blocked where the upper bound of its share of good pages is below
+    ``least``.  ``good`` is the outcome of a page: 1, 0, or null where unknown; by
+    default, whether its ``html`` holds text.  Pages without a host are judged
+    like a host of their own.  Repeated rows give repeated results.
     """
     host, path = url_parts(F.col("url"))
-    rows = pages.select("page_id", host.alias("host"), path.alias("path"))
-    rows = rows.withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules))
-    good = F.when(F.col("fit").isNotNull(), (F.col("fit.verdict") == "allow").cast("int"))
-    reputation = host_reputation(rows.select("host", good.alias("good"))).select("host", "reputation", "upper")
+    good = has_text(F.col("html")) if good is None else good
+    rows = pages.select("page_id", host.alias("host"), path.alias("path"), good.alias("good"))
+    reputation = host_reputation(rows.select("host", "good")).select("host", "reputation", "upper")
+    rows = rows.drop("good").withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules))
     by_host = F.when(F.col("upper") < least, "block").otherwise("allow")
     return rows.join(reputation, "host", "left").select(
         "page_id", "host", "path", F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", by_host).alias("verdict"), "reputation"

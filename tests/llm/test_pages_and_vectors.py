@@ -4,6 +4,7 @@ import hashlib
 import uuid
 
 import numpy as np
+import pytest
 
 from authtrail.llm.embedding_duplicates import near_duplicate_vectors
 from authtrail.llm.url_reputation import host_reputation, judge_pages
@@ -64,7 +65,7 @@ def test_a_record_cut_short_ends_its_file(spark, tmp_path):
 
 def test_longest_rule_decides_and_reputation_fills_in(spark):
     urls = ["http://WWW.Example.com/en/x?y", "https://a.example.com/en/", "http://b.com", "http://b.com/", "http://notexample.com/en/", None, "no scheme", "x://h?q://z/p"]
-    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    pages = spark.createDataFrame([(i, u, None, "x") for i, u in enumerate(urls)], "page_id int, url string, html string, host string")
     got = [(r.host, r.path, r.rule) for r in judge_pages(pages, RULES).orderBy("page_id").collect()]
     assert got == [
         ("www.example.com", "/en/x", "www.example.com/en/"), ("a.example.com", "/en/", "example.com/en/"), ("b.com", "", None), ("b.com", "/", "com/"),
@@ -81,6 +82,59 @@ def test_reputation_shrinks_towards_the_domain(spark):
     assert got["c.bad.org"].upper > got["a.bad.org"].upper
 
 
+def reputation_by_hand(outcomes):
+    """Posterior means from the outcomes of each host, by the definitions."""
+    share = lambda rows: (sum(rows), len(rows))
+    domain, suffix = lambda h: h.split(".", 1)[1], lambda h: h.rsplit(".", 1)[1]
+    groups = lambda key: {g: [x for h, own in outcomes.items() if key(h) == g for x in own] for g in map(key, outcomes)}
+    levels = {"suffix": groups(suffix), "domain": groups(domain), "host": groups(lambda h: h)}
+    every = [x for own in outcomes.values() for x in own]
+    good, total = share(every)
+    overall, strength, above = (good + 1) / (total + 2), {}, (1, good**2 / total)
+    for level, members in levels.items():
+        known = [share(rows) for rows in members.values() if rows]
+        squares, sizes = sum(k * k / n for k, n in known), sum(n * n for _, n in known)
+        noise = (good - squares) / max(1, total - len(known))
+        spread = (squares - above[1] - (len(known) - above[0]) * noise) / max(1, total - sizes / total)
+        strength[level] = min(10, max(1, overall * (1 - overall) / max(spread, 1e-9) - 1))
+        above = (len(known), squares)
+    drawn = lambda level, k, n, towards: (k + strength[level] * towards) / (n + strength[level])
+    means = {}
+    for host, own in outcomes.items():
+        (k, n), (dk, dn), (sk, sn) = share(own), share(levels["domain"][domain(host)]), share(levels["suffix"][suffix(host)])
+        means[host] = drawn("host", k, n, drawn("domain", dk - k, dn - n, drawn("suffix", sk - dk, sn - dn, overall)))
+    return means
+
+
+def test_reputation_equals_a_plain_version(spark):
+    rng = np.random.default_rng(7)
+    outcomes = {f"{h}.d{d}.{s}": (rng.random(rng.integers(0, 30)) < rng.beta(2, 1)).astype(int).tolist() for s in ("org", "net") for d in range(4) for h in "abc"}
+    rows = [(h, x) for h, own in outcomes.items() for x in own or [None]]
+    got = {r.host: r.reputation for r in host_reputation(spark.createDataFrame(rows, "host string, good int")).collect()}
+    assert got == {h: pytest.approx(p) for h, p in reputation_by_hand(outcomes).items()}
+
+
+def test_hosts_of_one_suffix_are_judged_by_their_own_pages(spark):
+    full, bare = f"<p>{'word ' * 200}</p>", f"<script>{'x' * 3000}</script><p>gone</p>"
+    rows = [(f"http://good.{s}/{k}", full) for s in ("org", "net") for k in range(30)] + [(f"http://bad.{s}/{k}", (bare, None, "")[k % 3]) for s in ("org", "net") for k in range(30)]
+    pages = spark.createDataFrame(rows, "url string, html string").selectExpr("monotonically_increasing_id() AS page_id", "*")
+    assert {(r.host, r.verdict) for r in judge_pages(pages, RULES).collect()} == {(f"{h}.{s}", v) for h, v in (("good", "allow"), ("bad", "block")) for s in ("org", "net")}
+
+
+def test_vectors_of_different_lengths_and_recall_at_the_bound(spark):
+    """Pairs at cosine 0.951 in 20, 24 and 64 dimensions, all in one table, are found; only they are linked."""
+    rng, rows = np.random.default_rng(11), []
+    for size in (20, 24, 64):
+        for _ in range(500):
+            a, b = rng.normal(size=(2, size))
+            a /= np.linalg.norm(a)
+            b -= b @ a * a
+            b = 0.951 * a + np.sqrt(1 - 0.951**2) * b / np.linalg.norm(b)
+            rows += [(len(rows), a.tolist()), (len(rows) + 1, (3 * b).tolist())]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert np.mean([r.n_links == 1 and r.component_id == r.vec_id // 2 * 2 for r in found]) > 0.97
+
+
 def test_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(20, 24))
