@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from authtrail.llm.blocks import block_tables, gathered, into_blocks
+from authtrail.llm.blocks import block_tables, gathered
 from authtrail.llm.stored import Stored
 from authtrail.llm.text import combine, mix, text_chunks, tokens
 from authtrail.operators.graph import connected_components
@@ -145,6 +145,7 @@ def _linked(width: int, percent: int):
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in block_tables(batches):
+            table = table.sort_by("doc_id")  # The group's leader has the smallest id and is asked first.
             texts = table["text"].combine_chunks()
             sets = [s for *_, buf, starts in text_chunks(texts) for s in shingle_sets(buf, starts, width)]
             root, ids = _reached(sets, percent), table["doc_id"].to_numpy()
@@ -162,7 +163,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     Returns doc_id, n_shingles, component_id (smallest doc_id of the class) and
     kept (doc_id is that smallest one).  Texts without words, null ones too, are
     alone in their class.  Repeated rows give repeated, equal results; rows
-    without a doc_id are kept and have no component.
+    without a doc_id are kept and have no component.  A doc_id names one text:
+    where its rows differ, one of them is compared for all.
     """
     spark = docs.sparkSession
     run = Stored(spark, "near-duplicates")
@@ -177,10 +179,28 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     followers = run.put("followers", followers)
 
     sizes = followers.groupBy("group").agg(F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("shingles"))
-    chunks = F.ceil(F.greatest(F.col("size") / CHUNK_ROWS, F.col("shingles") / CHUNK_SHINGLES))
-    blocks = into_blocks(followers.join(sizes, "group"), "doc_id", chunks).select("group", "low", "high", "doc_id")
+    many = lambda size, shingles: F.ceil(F.greatest(size / CHUNK_ROWS, shingles / CHUNK_SHINGLES)).cast("int")
+    placed = followers.join(sizes, "group").withColumn("chunks", F.greatest(many(F.col("size"), F.col("shingles")), F.lit(1)))
+    placed = run.put("placed", placed.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), "chunks").cast("int")).select("group", "doc_id", "n_shingles", "chunk", "chunks"))
     texts = docs.select(F.col("doc_id").cast("long"), "text").filter("text IS NOT NULL").dropDuplicates(["doc_id"])
-    edges = run.put("edges", gathered(blocks.join(texts, "doc_id")).mapInArrow(_linked(width, percent), "node long, star long"))
+
+    def compared(name: str, blocks: DataFrame) -> DataFrame:
+        return run.put(name, gathered(blocks.join(texts, "doc_id")).mapInArrow(_linked(width, percent), "node long, star long"))
+
+    # First every chunk of a group with the group's leader: most copies are linked to it.
+    every = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
+    leading = placed.filter("doc_id = group").select("group", every.alias("low"), "doc_id")
+    blocks = placed.select("group", F.col("chunk").alias("low"), "doc_id").union(leading).distinct()
+    edges = compared("edges", blocks.select("group", "low", F.col("low").alias("high"), "doc_id"))
+    # What is not linked to the leader has yet to meet the other chunks.
+    large = placed.filter("chunks > 1")
+    linked = edges.select(F.col("star").alias("group"), F.col("node").alias("doc_id")).distinct()
+    apart = run.put("apart", large.filter("doc_id != group").join(linked, ["group", "doc_id"], "left_anti"))
+    shares = apart.groupBy("group").agg(many(F.count(F.lit(1)), F.sum("n_shingles")).alias("shares"))
+    share = F.pmod(F.xxhash64("doc_id", F.lit(1)), "shares").cast("int")
+    asking = apart.join(shares, "group").select("group", share.alias("low"), every.alias("high"), "doc_id")
+    asked = large.join(shares, "group").select("group", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("low"), F.col("chunk").alias("high"), "doc_id")
+    edges = edges.union(compared("edges-apart", asking.union(asked).distinct()))
     stars = edges.union(edges.select("star", "star")).distinct()
     labels = connected_components(stars, "node", "star").select(F.col("node").alias("same_as"), "component")
     members = members.join(labels, "same_as", "left").withColumn("same_as", F.coalesce("component", "same_as"))
