@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding as tree reductions over each text.
 
-A long text is encoded half by half.  Two neighbours are joined by encoding a
+A text is encoded half by half, down to leaves of some hundred characters.  Two neighbours are joined by encoding a
 window around their border again; the window grows until both its ends are cuts
 where a white-space character follows another character.  No piece of the split
 pattern crosses such a cut, so tokens outside the window cannot change.
@@ -27,10 +27,8 @@ from authtrail.llm.text import text_chunks
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space as the pattern sees it (the Unicode property White_Space).
 WHITE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-UNITS = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 CUT = re.compile(f"(?<=[^{WHITE}])(?=[{WHITE}])")
-LEAF, WINDOW = 4096, 32
-CACHED_UNITS = 200_000
+LEAF, WINDOW = 512, 32
 
 
 def read_ranks(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> bytes:
@@ -49,22 +47,9 @@ class Codec:
         self.lengths = np.zeros(max(self.token_bytes) + 1, np.int64)
         for rank, token in self.token_bytes.items():
             self.lengths[rank] = len(token)
-        self._seen: dict[str, list[int]] = {}
 
     def _leaf(self, text: str) -> np.ndarray:
-        """Encode word by word (each with the white space before it), remembering common ones."""
-        ids: list[int] = []
-        seen = self._seen
-        for unit in UNITS.findall(text):
-            own = seen.get(unit)
-            if own is None:
-                own = self.encoding.encode(unit, allowed_special="all", disallowed_special=())
-                if len(seen) >= CACHED_UNITS:
-                    seen.clear()
-                if len(unit) < 64:
-                    seen[unit] = own
-            ids += own
-        return np.array(ids, np.uint32)
+        return self.encoding.encode_to_numpy(text, allowed_special="all", disallowed_special=())
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of the whole text."""
