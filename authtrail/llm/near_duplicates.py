@@ -20,7 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authtrail.llm.blocks import block_tables, gathered
@@ -155,6 +155,24 @@ def _linked(width: int, percent: int):
     return edges
 
 
+def _chunks(size: Column, shingles: Column) -> Column:
+    """In how many chunks so many documents are compared."""
+    return F.greatest(F.ceil(F.greatest(size / CHUNK_ROWS, shingles / CHUNK_SHINGLES)), F.lit(1)).cast("int")
+
+
+def _numbers(count: str) -> Column:
+    return F.sequence(F.lit(0), F.col(count) - 1)
+
+
+def _meetings(apart: DataFrame, members: DataFrame) -> DataFrame:
+    """Blocks in which the documents ``apart`` meet all members of their groups."""
+    shares = apart.groupBy("group").agg(_chunks(F.count(F.lit(1)), F.sum("n_shingles")).alias("shares"))
+    share = F.pmod(F.xxhash64("doc_id", F.lit(1)), "shares").cast("int")
+    asking = apart.join(shares, "group").select("group", share.alias("low"), F.explode(_numbers("chunks")).alias("high"), "doc_id")
+    asked = members.join(shares, "group").select("group", F.explode(_numbers("shares")).alias("low"), F.col("chunk").alias("high"), "doc_id")
+    return asking.union(asked).distinct()
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Class of near-duplicates of every document.
 
@@ -179,8 +197,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     followers = run.put("followers", followers)
 
     sizes = followers.groupBy("group").agg(F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("shingles"))
-    many = lambda size, shingles: F.ceil(F.greatest(size / CHUNK_ROWS, shingles / CHUNK_SHINGLES)).cast("int")
-    placed = followers.join(sizes, "group").withColumn("chunks", F.greatest(many(F.col("size"), F.col("shingles")), F.lit(1)))
+    placed = followers.join(sizes, "group").withColumn("chunks", _chunks(F.col("size"), F.col("shingles")))
     placed = run.put("placed", placed.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), "chunks").cast("int")).select("group", "doc_id", "n_shingles", "chunk", "chunks"))
     texts = docs.select(F.col("doc_id").cast("long"), "text").filter("text IS NOT NULL").dropDuplicates(["doc_id"])
 
@@ -188,19 +205,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         return run.put(name, gathered(blocks.join(texts, "doc_id")).mapInArrow(_linked(width, percent), "node long, star long"))
 
     # First every chunk of a group with the group's leader: most copies are linked to it.
-    every = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-    leading = placed.filter("doc_id = group").select("group", every.alias("low"), "doc_id")
+    leading = placed.filter("doc_id = group").select("group", F.explode(_numbers("chunks")).alias("low"), "doc_id")
     blocks = placed.select("group", F.col("chunk").alias("low"), "doc_id").union(leading).distinct()
     edges = compared("edges", blocks.select("group", "low", F.col("low").alias("high"), "doc_id"))
     # What is not linked to the leader has yet to meet the other chunks.
     large = placed.filter("chunks > 1")
     linked = edges.select(F.col("star").alias("group"), F.col("node").alias("doc_id")).distinct()
     apart = run.put("apart", large.filter("doc_id != group").join(linked, ["group", "doc_id"], "left_anti"))
-    shares = apart.groupBy("group").agg(many(F.count(F.lit(1)), F.sum("n_shingles")).alias("shares"))
-    share = F.pmod(F.xxhash64("doc_id", F.lit(1)), "shares").cast("int")
-    asking = apart.join(shares, "group").select("group", share.alias("low"), every.alias("high"), "doc_id")
-    asked = large.join(shares, "group").select("group", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("low"), F.col("chunk").alias("high"), "doc_id")
-    edges = edges.union(compared("edges-apart", asking.union(asked).distinct()))
+    if not apart.isEmpty():
+        edges = edges.union(compared("edges-apart", _meetings(apart, large)))
     stars = edges.union(edges.select("star", "star")).distinct()
     labels = connected_components(stars, "node", "star").select(F.col("node").alias("same_as"), "component")
     members = members.join(labels, "same_as", "left").withColumn("same_as", F.coalesce("component", "same_as"))

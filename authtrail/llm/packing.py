@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authtrail.llm.byte_bpe import codec
-from authtrail.llm.stored import Stored, short_lived_shuffles
+from authtrail.llm.stored import Stored, lean_jobs
 from authtrail.llm.text import text_chunks
 from authtrail.operators.ranking import global_rank
 
@@ -118,7 +118,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     run = Stored(spark, "packing")
     # Ranking reads its input twice; stored pieces need not be tokenized again.
     stored = run.put("pieces", pieces)
-    with short_lived_shuffles(spark):
+    with lean_jobs(spark):
         ranked = run.put("ranked", global_rank(stored, ["length", "doc_id", "piece"], "_rank"))
         counts = {r["length"]: r["count"] for r in ranked.groupBy("length").count().collect()}  # at most ``capacity`` rows
     runs, _ = plan_packing(counts, capacity)

@@ -8,18 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from authtrail.session import run_folder
 
-CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Free shuffle files when a job ends; pass texts to Python in batches of some megabytes.
+LEAN = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+}
 
 
 @contextmanager
-def short_lived_shuffles(spark: SparkSession):
-    """Jobs started inside free their shuffle files as soon as they end."""
-    before = spark.conf.get(CLEANUP, "false")
-    spark.conf.set(CLEANUP, "true")
+def lean_jobs(spark: SparkSession):
+    """Jobs started inside use little memory for Python and little disk after they end."""
+    before = {name: spark.conf.get(name, None) for name in LEAN}
+    for name, value in LEAN.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 class Stored:
@@ -34,7 +40,7 @@ class Stored:
 
     def put(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as a table of this run and return the stored rows."""
-        with short_lived_shuffles(self.spark):
+        with lean_jobs(self.spark):
             df.write.mode("errorifexists").parquet(f"{self.root}/{name}")
         self._made.add(name)
         return self.spark.read.schema(df.schema).parquet(f"{self.root}/{name}")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from authtrail.llm.stored import Stored, short_lived_shuffles
+from authtrail.llm.stored import Stored, lean_jobs
 
 MAGIC, BREAK = "WARC/1.0\r\n", "\r\n\r\n"
 CONTENT_LENGTH = re.compile(rb"^Content-Length:[ \t]*(\d{1,18})[ \t]*\r?$", re.IGNORECASE | re.MULTILINE)
@@ -38,7 +38,9 @@ def archive_records(pages: DataFrame, revisit_from: int = REVISIT_FROM) -> DataF
     # Short payloads never refer to others: their key is their own id.
     long_ = F.octet_length("html") >= revisit_from
     originals = rows.filter(long_).groupBy("digest").agg(F.max("page_id").alias("original"), F.count(F.lit(1)).alias("copies"))
-    rows = rows.join(originals.filter("copies > 1").drop("copies"), "digest", "left")
+    # Stored first, so that Spark knows their size: while they are few, no page is shuffled.
+    originals = Stored(pages.sparkSession, "originals").put("originals", originals.filter("copies > 1").drop("copies"))
+    rows = rows.join(originals, "digest", "left")
     revisit = F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.col("page_id"))
     name = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit(">"))
     url = F.replace(F.replace(F.coalesce("url", F.lit("")), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
@@ -61,7 +63,7 @@ def archive_records(pages: DataFrame, revisit_from: int = REVISIT_FROM) -> DataF
 
 def write_archives(records: DataFrame, path: str) -> None:
     """Write records as WARC files, one for each partition."""
-    with short_lived_shuffles(records.sparkSession):
+    with lean_jobs(records.sparkSession):
         records.write.mode("errorifexists").option("lineSep", BREAK).text(path)
 
 
