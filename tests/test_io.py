@@ -92,3 +92,32 @@ def test_log_table_keeps_empty_and_null_categories_apart(spark, tmp_path, stream
         log_append(spark, flat, table, "two")
     assert {r.log_id: r.category for r in read_log_table(spark, table).collect()} == categories
     assert [r.category for r in read_log_table(spark, table, "7").collect()] == ["7"]
+
+
+@pytest.mark.parametrize("size, together", [("150", 3), ("1000000", 4096)])
+def test_indented_arrays_are_read_in_splits_smaller_than_an_element(spark, tmp_path, monkeypatch, size, together):
+    """Made-up documents with brackets, quotes and backslashes in their strings, in several indentations."""
+    import json
+
+    from authtrail.sources import json_logs as J
+
+    monkeypatch.setattr(J, "_LINES_TOGETHER", together)
+    odd = ["}, {", 'a "quoted" [', "back\\slash\\", "é\n]", "", None, "},"]
+    docs = [{"_id": {"$oid": f"{k:024x}"}, "email_id": odd[k % 7], "details": {"reason": odd[(k + 3) % 7]} if k % 3 else None, "action": "x"} for k in range(40)]
+    tight = "[\n" + ", ".join(json.dumps(d, indent=1) for d in docs[20:30]) + "]"
+    one = "[\n" + "},\n{".join(json.dumps(d)[1:-1] for d in docs[30:]).join("{}") + "\n]\n"
+    files = {"wide": json.dumps(docs[:20], indent=4), "tight": tight, "one": one, "none": "[\n]", "broken": '[\n{"email_id": "fine"},\n{"email_id": oops},\n{"email_id": "too"}\n]'}
+    for name, text in files.items():
+        (tmp_path / f"{name}.json").write_text(text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    try:
+        rows = J.read_json_arrays(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    whole = [r for r in rows if "broken" not in r.file_path]
+    got = sorted((r["_id"]["$oid"], r.email_id, r.details and r.details.reason, r[J.CORRUPT_COLUMN]) for r in whole)
+    assert got == [(d["_id"]["$oid"], d["email_id"], d["details"] and d["details"]["reason"], None) for d in docs]
+    assert sorted((r.line_no, r.email_id, r[J.CORRUPT_COLUMN]) for r in rows if "broken" in r.file_path) == [
+        (2, "fine", None), (3, None, '{"email_id": oops}'), (4, "too", None)
+    ]
