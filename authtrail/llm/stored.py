@@ -38,10 +38,10 @@ class Stored:
     def __init__(self, spark: SparkSession, job: str) -> None:
         self.spark, self.root, self._made = spark, run_folder(spark, job), set()
 
-    def put(self, name: str, df: DataFrame) -> DataFrame:
+    def put(self, name: str, df: DataFrame, compression: str = "snappy") -> DataFrame:
         """Write ``df`` as a table of this run and return the stored rows."""
         with lean_jobs(self.spark):
-            df.write.mode("errorifexists").parquet(f"{self.root}/{name}")
+            df.write.mode("errorifexists").option("compression", compression).parquet(f"{self.root}/{name}")
         self._made.add(name)
         return self.spark.read.schema(df.schema).parquet(f"{self.root}/{name}")
 

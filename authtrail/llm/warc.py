@@ -243,7 +243,7 @@ def _read(spark: SparkSession, path: str, run: Stored) -> DataFrame:
 
     plan = spark.sparkContext.broadcast(_split_plan(splits, points))
     raw = _lines(spark, path).select("file", F.xxhash64("file", "split").alias("key"), "value")
-    records = run.put("records", raw.mapInArrow(_follow(plan), "file string, until long, offset long, record binary"))
+    records = run.put("records", raw.mapInArrow(_follow(plan), "file string, until long, offset long, record binary"), compression="zstd")
     # Only records that cross the border of a split are shuffled.
     parts = records.filter("until IS NOT NULL").groupBy("file", "until").agg(F.sort_array(F.collect_list(F.struct("offset", "record"))).alias("parts"))
     magic = F.lit(MAGIC).cast("binary")
