@@ -87,6 +87,19 @@ def test_pipeline_drops_copies_whatever_their_ids(spark):
     assert sorted(map(tuple, kept.collect()), key=lambda r: r[1]) == [(1, a), (2, b), (None, c), (3, d)]
 
 
+def test_pipeline_stages_keep_all_columns_of_odd_documents(spark, tmp_path):
+    """Made-up rows with nulls, an empty text and columns named like the stages' own."""
+    rows = [(1, "good words " * 20, "a", 5), (2, None, "b", None), (None, "", None, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _score string, _row_key int")
+    labels = spark.createDataFrame([(1, 1, 0), (2, None, None)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    for stage in (corpus_pipeline.keep_good, corpus_pipeline.drop_toxic, corpus_pipeline.drop_near_duplicates):
+        assert {tuple(r) for r in stage(spark, docs, str(tmp_path)).collect()} <= set(rows)
+        assert stage(spark, docs.limit(0), str(tmp_path)).schema == docs.schema
+    assert {tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()} == set(rows)
+    assert corpus_pipeline.pack(spark, docs.limit(0), "").count() == 0
+
+
 @pytest.mark.parametrize("order, sent", [(2, 4), (2, 1 << 17), (3, 4), (4, 1 << 17)])
 def test_katz_equals_a_recursive_model(docs, corpus, order, sent):
     texts = {i: [1, *tokens(t), 0] for i, t in corpus.items()}
