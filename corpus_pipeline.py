@@ -7,6 +7,9 @@ and its result is written as Parquet and read again:
 2. toxicity: documents that the toxicity classifier rejects go;
 3. near-duplicates: one document of each group stays;
 4. packing: what is left is tokenized and packed into sequences.
+
+Null texts count as empty in every stage, no documents give no documents, and
+all columns of the documents are kept, whatever their names, up to the packing.
 """
 
 from __future__ import annotations
@@ -23,16 +26,25 @@ from authtrail.llm.toxicity import fit_toxicity, score_toxicity
 LEAST_QUALITY, MOST_TOXICITY = 0.5, 0.3
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """A column name that the documents don't have yet."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a quality score of at least 0.5."""
     model = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_quality(docs, model, "_score").filter(F.col("_score") >= LEAST_QUALITY).drop("_score")
+    score = _unused(docs, "_score")
+    return score_quality(docs, model, score).filter(F.col(score) >= LEAST_QUALITY).drop(score)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score under 0.3."""
     model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(docs, model, "_score").filter(F.col("_score") < MOST_TOXICITY).drop("_score")
+    score = _unused(docs, "_score")
+    return score_toxicity(docs, model, score).filter(F.col(score) < MOST_TOXICITY).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,11 +54,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     row without an id stays only if its whole group has none.
     """
     # Stored, for the numbers would differ if the rows were read in another order.
-    rows = Stored(spark, "distinct-documents").put("rows", docs.withColumn("_row_key", F.monotonically_increasing_id()))
-    groups = near_duplicates(rows.select(F.col("_row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row_key"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row_key")
-    first = rows.select("_row_key", "doc_id").join(groups, "_row_key").groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(first.select("first._row_key"), "_row_key", "left_semi").select(docs.columns)
+    key = _unused(docs, "_row_key")
+    rows = Stored(spark, "distinct-documents").put("rows", docs.withColumn(key, F.monotonically_increasing_id()))
+    groups = near_duplicates(rows.select(F.col(key).alias("doc_id"), "text")).select(F.col("doc_id").alias(key), F.col("component_id").alias("_group"))
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col(key).alias("row"))
+    first = rows.select(key, "doc_id").join(groups, key).groupBy("_group").agg(F.min(order).alias("first"))
+    return rows.join(first.select(F.col("first.row").alias(key)), key, "left_semi").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
