@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authtrail.operators import accounts as A
+from authtrail.operators.near_misses import email_near_misses as near_misses
 from authtrail.operators.reports import instant
 from authtrail.plans.report_jobs import REPORT_AS_OF
 from authtrail.session import run_folder, use_utc
@@ -109,6 +110,12 @@ def email_exists(spark, data_dir):
     return A.email_exists(read_named(spark, data_dir, "registration_requests"), _users(spark, data_dir))
 
 
+def email_near_misses(spark, data_dir):
+    """Accounts that people may have meant by emails that no account has, at logins and token requests."""
+    requests = [read_named(spark, data_dir, name) for name in ("login_attempts", "token_requests")]
+    return near_misses(requests, read_named(spark, data_dir, "users"))
+
+
 def account_lookup(spark, data_dir):
     use_utc(spark)
     return A.account_lookup(read_named(spark, data_dir, "login_attempts"), _current(spark, data_dir))

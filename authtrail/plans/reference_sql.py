@@ -704,3 +704,16 @@ SELECT request_id, attempt_number, held.request_id AS held_request_id,
 FROM h"""
 
 BY_QUERY["token_check_as_of"] = TOKEN_CHECK_AS_OF_SQL
+
+# levenshtein() counts bytes here, so every other character stands as one byte first.
+EMAIL_NEAR_MISSES_SQL = r"""
+WITH t AS (SELECT regexp_replace(email_id, '^\s+|\s+$', '', 'g') AS typed_email, request_id, 1 AS source FROM login_attempts
+  UNION SELECT regexp_replace(email_id, '^\s+|\s+$', '', 'g'), request_id, 2 FROM token_requests),
+c AS (SELECT typed_email, count(*) AS requests FROM t
+  WHERE typed_email IS NOT NULL AND typed_email NOT IN (SELECT email_id FROM users) GROUP BY 1),
+p AS (SELECT typed_email, account_email, levenshtein(regexp_replace(lower(typed_email), '[^\x00-\x7F]', '?', 'g'),
+    regexp_replace(lower(account_email), '[^\x00-\x7F]', '?', 'g')) AS distance, requests
+  FROM c, (SELECT DISTINCT email_id AS account_email FROM users))
+SELECT * FROM p WHERE distance <= 2 QUALIFY distance = min(distance) OVER (PARTITION BY typed_email)"""
+
+BY_QUERY["email_near_misses"] = EMAIL_NEAR_MISSES_SQL
