@@ -9,7 +9,8 @@ Batch rules shared by the token, verification, reset and login jobs:
 
 * requests are matched to *current* accounts (newest version per user id);
 * within one batch an account takes only its first request, by
-  (earliest ts, request_id); later ones get the outcome ``deferred``;
+  (earliest ts, request_id); later ones get the outcome ``deferred``, unless
+  the job is told to serve all requests in turn (``serve_all``);
 * one token slot serves verification and reset, expiry runs from
   ``last_modified`` (strictly under 300 s), so any later change to the
   account renews an issued token.
@@ -383,19 +384,22 @@ def _match_requests(reqs: DataFrame, accounts: DataFrame, key: Column) -> DataFr
 # ------------------------------------------------------------------ token issue
 
 
-def token_issue(requests: DataFrame, accounts: DataFrame, secret: str) -> BatchResult:
+def token_issue(requests: DataFrame, accounts: DataFrame, secret: str, serve_all: bool = False) -> BatchResult:
     """Issue tokens to a batch of requests.
 
     Outcomes: ``unknown`` (no account), ``deferred``, ``already_verified``
     (verification for a verified account), ``issued``.  The token is a
     hash of the secret, the email and the request id, so a rerun of the same
     batch issues the same tokens.
+
+    With ``serve_all`` no request is deferred: each gets its token, and the account
+    keeps the one issued last by (time, request_id).
     """
     reqs = requests.select("request_id", F.col("ts").alias("req_ts"), F.col("email_id").alias("req_email"), "purpose")
     j = _match_requests(reqs, accounts, F.col("req_email"))
     outcome = (
         F.when(F.col("user_id").isNull(), "unknown")
-        .when(~F.col("is_first"), "deferred")
+        .when(F.lit(False) if serve_all else ~F.col("is_first"), "deferred")
         .when((F.col("purpose") == "verification") & F.coalesce(F.col("is_verified"), F.lit(False)), "already_verified")
         .otherwise("issued")
     )
@@ -409,8 +413,9 @@ def token_issue(requests: DataFrame, accounts: DataFrame, secret: str) -> BatchR
         F.when(issued, F.col("req_ts")).alias("last_modified"),
     )
     changed = j.filter(issued)
-    changes = changed.select(
-        "user_id", F.lit(True).alias("_changed"), "new_token", F.col("req_ts").alias("new_last_modified")
+    last = changed.groupBy("user_id").agg(F.max(F.struct("req_ts", "request_id", "new_token")).alias("r"))
+    changes = last.select(
+        "user_id", F.lit(True).alias("_changed"), F.col("r.new_token").alias("new_token"), F.col("r.req_ts").alias("new_last_modified")
     )
     events = event_frame(
         changed,
@@ -426,14 +431,18 @@ def token_issue(requests: DataFrame, accounts: DataFrame, secret: str) -> BatchR
 # ------------------------------------------------------------------ token attempts
 
 
-def _attempt_requests(attempts: DataFrame, accounts: DataFrame, max_attempts: int, extra_aggs=()) -> DataFrame:
-    """Per request: match the account and find the first valid attempt ``<= max_attempts``."""
+def _attempt_requests(attempts: DataFrame, accounts: DataFrame, max_attempts: int, extra_aggs=(), any_age: bool = False) -> DataFrame:
+    """Per request: match the account and find the first valid attempt ``<= max_attempts``.
+
+    With ``any_age`` the right token counts as valid however old it is.
+    """
     acc = accounts_by_email(accounts).select(
         "match_key", F.col("token").alias("stored_token"), F.col("last_modified").alias("acc_lm")
     )
+    right = F.coalesce(F.col("input_token") == F.col("stored_token"), F.lit(False))
     checked = (
         attempts.join(acc, attempts.email_id == acc.match_key, "left")
-        .withColumn("valid", token_valid(F.col("input_token"), F.col("stored_token"), F.col("ts"), F.col("acc_lm")))
+        .withColumn("valid", right if any_age else token_valid(F.col("input_token"), F.col("stored_token"), F.col("ts"), F.col("acc_lm")))
         .withColumn("in_range", F.col("attempt_number").between(1, max_attempts))
     )
     ok = F.col("valid") & F.col("in_range")
@@ -462,7 +471,7 @@ def _attempt_events(checked: DataFrame, decided: DataFrame, category: str, max_a
         ts=F.col("ts"),
         attempt_number=F.col("attempt_number"),
         input_token=F.col(input_col),
-        status=F.when(F.col("valid"), "true").otherwise("false"),
+        status=F.when(F.col("valid") & (F.col("attempt_number") == F.col("first_valid")), "true").otherwise("false"),
     )
 
 
@@ -480,13 +489,24 @@ def _post_state(j: DataFrame, changes: DataFrame, accounts_cols: list[str]) -> D
     return j2
 
 
-def account_verify(attempts: DataFrame, accounts: DataFrame, max_attempts: int = 2) -> BatchResult:
-    """Apply typed verification tokens; the first valid attempt verifies the account."""
+def account_verify(attempts: DataFrame, accounts: DataFrame, max_attempts: int = 2, serve_all: bool = False) -> BatchResult:
+    """Apply typed verification tokens; the first valid attempt verifies the account.
+
+    With ``serve_all`` no request is deferred: an account's requests are served in
+    order of (time, request_id), each after the one before it has ended.  Those
+    after the one that verifies the account find it verified.
+    """
     j, checked = _attempt_requests(attempts, accounts, max_attempts)
+    verified, put_off = F.coalesce(F.col("is_verified"), F.lit(False)), ~F.col("is_first")
+    if serve_all:
+        turn = F.struct("req_ts", "request_id")
+        verifying = j.filter(F.col("first_valid").isNotNull()).groupBy("user_id").agg(F.min(turn).alias("_verifying"))
+        j = j.join(verifying, "user_id", "left").withColumn("_after", F.coalesce(turn > F.col("_verifying"), F.lit(False))).drop("_verifying")
+        verified, put_off = verified | F.col("_after"), F.lit(False)
     outcome = (
         F.when(F.col("user_id").isNull(), "unknown")
-        .when(~F.col("is_first"), "deferred")
-        .when(F.coalesce(F.col("is_verified"), F.lit(False)), "already_verified")
+        .when(put_off, "deferred")
+        .when(verified, "already_verified")
         .when(F.col("first_valid").isNotNull(), "verified")
         .otherwise("failed")
     )
@@ -509,31 +529,58 @@ def account_verify(attempts: DataFrame, accounts: DataFrame, max_attempts: int =
     return BatchResult(_apply_changes(accounts, changes), outcomes, events)
 
 
-def password_reset(attempts: DataFrame, accounts: DataFrame, max_attempts: int = 2) -> BatchResult:
+def _keep_fresh(requests: DataFrame) -> DataFrame:
+    """Take back ``first_valid`` where the token had expired when it was typed, given the resets before.
+
+    ``requests`` have the right token's first attempt in ``first_valid`` and its time
+    in ``valid_ts``.  Every reset renews the token, so it lives until the first pause
+    between resets that is too long; nothing typed later counts.
+    """
+    typed = pin(requests.filter(F.col("user_id").isNotNull() & F.col("first_valid").isNotNull()).select("request_id", "user_id", "valid_ts", "last_modified", "problem"))
+    renewing = typed.filter(F.col("problem").isNull()).select("user_id", "request_id", F.col("valid_ts").alias("at"))
+    # Resets at the very same time don't count as earlier: they share one verdict.
+    just_before = typed.withColumn("at", F.col("valid_ts") - F.expr("INTERVAL 0.000001 SECOND"))
+    judged = latest_at_or_before(just_before, renewing, ["user_id"], [], ts_col="at", tie_col="request_id")
+    expiry = F.coalesce("m_at", "last_modified") + F.make_dt_interval(secs=F.lit(TOKEN_TTL_SECONDS))
+    judged = pin(judged.select("request_id", "user_id", "valid_ts", "problem", F.coalesce(F.col("valid_ts") < expiry, F.lit(False)).alias("in_time")))
+    ended = judged.filter(F.col("problem").isNull() & ~F.col("in_time")).groupBy("user_id").agg(F.min("valid_ts").alias("ended"))
+    fresh = judged.join(ended, "user_id", "left").filter(F.col("in_time") & (F.col("ended").isNull() | (F.col("valid_ts") < F.col("ended"))))
+    kept = requests.join(fresh.select("request_id", F.lit(True).alias("_fresh")), "request_id", "left")
+    return kept.withColumn("first_valid", F.when(F.col("_fresh"), F.col("first_valid"))).drop("_fresh")
+
+
+def password_reset(attempts: DataFrame, accounts: DataFrame, max_attempts: int = 2, serve_all: bool = False) -> BatchResult:
     """Apply reset attempts: a valid token plus an accepted password replaces the hash.
 
     Verification is not required; the token and both flags never change.
     Events log the token the user typed.
+
+    With ``serve_all`` no request is deferred: resets take effect in the order in
+    which their right tokens were typed, and each renews the account's token for
+    those after it.  The first attempt with the right token decides a request.
     """
     ok = F.col("valid") & F.col("in_range")
     extra = [
         F.min_by(password_problem("password", "confirm_password"), F.when(ok, F.col("attempt_number"))).alias("problem"),
         F.min_by("password_hash", F.when(ok, F.col("attempt_number"))).alias("new_hash"),
     ]
-    j, checked = _attempt_requests(attempts, accounts, max_attempts, extra_aggs=extra)
+    j, checked = _attempt_requests(attempts, accounts, max_attempts, extra_aggs=extra, any_age=serve_all)
+    if serve_all:
+        j = _keep_fresh(j)
     outcome = (
         F.when(F.col("user_id").isNull(), "unknown")
-        .when(~F.col("is_first"), "deferred")
+        .when(F.lit(False) if serve_all else ~F.col("is_first"), "deferred")
         .when(F.col("first_valid").isNull(), "failed")
         .when(F.col("problem").isNotNull(), "password_rejected")
         .otherwise("reset")
     )
     j = pin(j.withColumn("outcome", outcome).withColumn("processed", F.col("outcome").isin("reset", "password_rejected", "failed")))
-    changes = j.filter(F.col("outcome") == "reset").select(
+    last = j.filter(F.col("outcome") == "reset").groupBy("user_id").agg(F.max(F.struct("valid_ts", "request_id", "new_hash")).alias("r"))
+    changes = last.select(
         "user_id",
         F.lit(True).alias("_changed"),
-        F.col("new_hash").alias("new_password_hash"),
-        F.col("valid_ts").alias("new_last_modified"),
+        F.col("r.new_hash").alias("new_password_hash"),
+        F.col("r.valid_ts").alias("new_last_modified"),
     )
     j2 = _post_state(j, changes, ["password_hash", "last_modified"])
     outcomes = j2.select(

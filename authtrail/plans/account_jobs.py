@@ -187,6 +187,30 @@ def login_requests_in_order(spark, data_dir):
     return read_version(spark, base, "outcomes")
 
 
+def token_requests_in_order(spark, data_dir):
+    """Every token request served in turn, also where an account has several in the batch."""
+    reqs = read_named(spark, data_dir, "token_requests")
+    res = A.token_issue(reqs, _current(spark, data_dir), _token_secret(spark), serve_all=True)
+    base = _publish(spark, "token_requests_in_order", res)
+    return read_version(spark, base, "outcomes")
+
+
+def verification_requests_in_order(spark, data_dir):
+    """Every email verification served in turn, also where an account has several in the batch."""
+    atts = read_named(spark, data_dir, "token_attempts").filter(F.col("purpose") == "verification")
+    res = A.account_verify(atts, _current(spark, data_dir), max_attempts=2, serve_all=True)
+    base = _publish(spark, "verification_requests_in_order", res)
+    return read_version(spark, base, "outcomes")
+
+
+def reset_requests_in_order(spark, data_dir):
+    """Every password reset served in turn, each renewing the token for those after it."""
+    atts = read_named(spark, data_dir, "token_attempts").filter(F.col("purpose") == "password_reset")
+    res = A.password_reset(atts, _current(spark, data_dir), max_attempts=2, serve_all=True)
+    base = _publish(spark, "reset_requests_in_order", res)
+    return read_version(spark, base, "outcomes")
+
+
 def account_event_log(spark, data_dir, log_path: str | None = None):
     """Append the events of all account batches to the stored log and return them.
 

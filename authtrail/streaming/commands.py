@@ -11,11 +11,12 @@ is a comparison, not an eviction.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
 from typing import Iterator
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -50,60 +51,56 @@ def command_stream(spark: SparkSession, source: str, files_per_batch: int | None
 # ------------------------------------------------------------------ redelivery
 
 
-DEDUP_OUT = (
-    "request_id long, ts timestamp, email_id string, kind string, token string, "
-    "attempt_number long, password_ok boolean, late boolean"
-)
-DEDUP_STATE = "max_us long"
+# Arrivals that are compared with each other in one task.
+ARRIVALS_PER_CHUNK = 1 << 14
 
 
-def _late_group(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Flag rows older than an earlier arrival of the same email; state is the latest time seen."""
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    if "arrival_seq" in pdf and pdf["arrival_seq"].notna().all():
-        pdf = pdf.sort_values("arrival_seq", kind="stable")
-    # Copies inside one micro-batch: keep the first arrival.
-    pdf = pdf.drop_duplicates(subset=COMMAND_COLUMNS, keep="first")
-    us = pdf["ts"].astype("int64").to_numpy() // 1000
-    latest = np.maximum.accumulate(np.append(state.get[0] if state.exists else us[0], us))
-    state.update((int(latest[-1]),))
-    out = pdf[COMMAND_COLUMNS].copy()
-    out["late"] = us < latest[:-1]
-    yield out
+def flag_late(arrived: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Distinct commands with ``late``: an earlier arrival of the same email has a later time.
+
+    ``arrival`` orders the rows; all of ``stored`` arrived before them.  An email's
+    arrivals are cut into chunks, and the latest time of its earlier chunks is
+    carried in, so a busy email is spread over many tasks.
+    """
+    rows = arrived.groupBy(*COMMAND_COLUMNS).agg(F.min("arrival").alias("arrival"))
+    rows = rows.withColumn("_chunk", F.floor(F.col("arrival") / ARRIVALS_PER_CHUNK))
+    latest = rows.groupBy("email_id", "_chunk").agg(F.max("ts").alias("_latest"))
+    if stored is not None:
+        latest = latest.unionByName(stored.groupBy("email_id").agg(F.max("ts").alias("_latest")).withColumn("_chunk", F.lit(-1).cast("long")))
+    earlier = Window.partitionBy("email_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = latest.select(F.col("email_id").alias("_email"), F.col("_chunk").alias("_of"), F.max("_latest").over(earlier).alias("_carried"))
+    inside = Window.partitionBy("email_id", "_chunk").orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
+    found = rows.withColumn("_inside", F.max("ts").over(inside)).join(carried, F.col("email_id").eqNullSafe(F.col("_email")) & (F.col("_chunk") == F.col("_of")))
+    return found.select(*COMMAND_COLUMNS, F.coalesce(F.col("ts") < F.greatest("_inside", "_carried"), F.lit(False)).alias("late"))
 
 
 def start_command_dedup(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int | None = None):
     """Drop exact redeliveries and flag commands older than an earlier arrival of the email.
 
-    Late flags come first: per email, rows are taken in arrival order (copies
-    inside a micro-batch collapse to the first arrival) and compared with the
-    latest time seen, the only per-email state.  Redeliveries from earlier
-    micro-batches are then removed by an anti-join on a row key against the
-    stored output, reading only stored rows in the batch's time range (a
-    copy has the same time), instead of a state store holding every command.
-    A replayed batch finds its rows stored and adds nothing.
+    Each micro-batch is compared with the stored output, of which it reads only
+    the time from its own oldest command on: neither a copy nor a later command
+    can be older.  So there is no state that holds every command or email.  A
+    replayed batch finds its rows stored and adds nothing.
     """
     from authtrail.sources.writers import _table_exists
 
-    cmds = command_stream(spark, source, files_per_batch)
-    flagged = cmds.groupBy("email_id").applyInPandasWithState(
-        _late_group, DEDUP_OUT, DEDUP_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    # JSON text cuts times to milliseconds, so the exact time enters as a number.
-    exact = [F.unix_micros("ts").alias("ts") if c == "ts" else F.col(c) for c in COMMAND_COLUMNS]
-    keyed = flagged.withColumn("row_key", F.sha2(F.to_json(F.struct(*exact)), 256))
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        rows = batch.dropDuplicates(["row_key"])
+        spark_, stored = batch.sparkSession, None
+        # Without a position of their own, rows count in the order in which they are read.
+        arrived = batch.withColumn("arrival", F.coalesce("arrival_seq", F.monotonically_increasing_id()))
         if _table_exists(spark_, out):
-            b = rows.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).collect()[0]
-            if b.lo is not None:
-                stored = spark_.read.parquet(out).filter(F.col("ts").between(b.lo, b.hi)).select("row_key")
-                rows = rows.join(stored, "row_key", "left_anti")
+            oldest = batch.agg(F.min("ts")).first()[0]
+            if oldest is None:
+                return
+            stored = spark_.read.parquet(out).filter(F.col("ts") >= oldest)
+        rows = flag_late(arrived, stored)
+        if stored is not None:
+            same = [F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in COMMAND_COLUMNS]
+            rows = rows.alias("n").join(stored.alias("s"), reduce(and_, same), "left_anti")
         rows.write.mode("append").parquet(out)
 
-    return keyed.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    cmds = command_stream(spark, source, files_per_batch)
+    return cmds.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def read_command_dedup(spark: SparkSession, out: str) -> DataFrame:

@@ -243,3 +243,90 @@ def test_login_requests_served_in_turn_equal_one_by_one(spark):
     res = A.login_apply(df, accounts, serve_all=True)
     assert {r.request_id: r.outcome for r in res.outcomes.collect()} == want
     assert {r.email_id: r.is_logged_in for r in res.users.collect()} == {e: s[1] for e, s in state.items()}
+
+
+def typed_tokens(seed):
+    """Made-up accounts, and token attempts of several requests for each that don't overlap in time."""
+    import random
+
+    rng = random.Random(seed)
+    accounts = [(f"U{k:03d}", f"u{k}@x", "old", None if k == 3 else f"T{k}", None if k == 4 else T0, k == 5, False) for k in range(12)]
+    attempts = []
+    for k in range(13):
+        at = T0
+        for n in range(rng.randrange(1, 14)):
+            at += dt.timedelta(seconds=rng.choice([20, 100, 250, 290, 310]))
+            for number in range(1, rng.randrange(2, 5)):
+                good = rng.random() < 0.7
+                token = f"T{k}" if rng.random() < 0.6 else rng.choice(["wrong", None])
+                attempts.append((100 * k + n, at + dt.timedelta(seconds=number), f"u{k}@x", number, token, "Secret@123" if good else "weak", "Secret@123" if good else "weak", f"h{k}-{n}-{number}"))
+    schema = "request_id long, ts timestamp, email_id string, attempt_number long, input_token string, password string, confirm_password string, password_hash string"
+    return accounts, attempts, schema
+
+
+def one_by_one(accounts, attempts, apply):
+    """Outcome of each request and the accounts afterwards, served one after another in order of time."""
+    state = {a[1]: dict(token=a[3], lm=a[4], verified=a[5], hash=a[2]) for a in accounts}
+    requests = {}
+    for a in attempts:
+        requests.setdefault(a[0], []).append(a)
+    want = {}
+    for request, own in sorted(requests.items(), key=lambda i: (i[1][0][1], i[0])):
+        account = state.get(own[0][2])
+        if account is None:
+            want[request] = "unknown"
+            continue
+        fresh = lambda a: account["lm"] and account["token"] and a[4] == account["token"] and a[1] < account["lm"] + dt.timedelta(seconds=300)
+        want[request] = apply(account, next((a for a in own if a[3] <= 2 and fresh(a)), None))
+    return want, state
+
+
+ACCOUNTS = "user_id string, email_id string, password_hash string, token string, last_modified timestamp, is_verified boolean, is_logged_in boolean"
+
+
+def test_resets_served_in_turn_equal_one_by_one(spark):
+    def reset(account, valid):
+        if valid is None:
+            return "failed"
+        if valid[5] == "weak":
+            return "password_rejected"
+        account.update(lm=valid[1], hash=valid[7])
+        return "reset"
+
+    accounts, attempts, schema = typed_tokens(3)
+    want, state = one_by_one(accounts, attempts, reset)
+    res = A.password_reset(spark.createDataFrame(attempts, schema), spark.createDataFrame(accounts, ACCOUNTS), serve_all=True)
+    assert {r.request_id: r.outcome for r in res.outcomes.collect()} == want
+    assert set(want.values()) == {"unknown", "failed", "password_rejected", "reset"}
+    assert {r.email_id: (r.password_hash, r.last_modified) for r in res.users.collect()} == {e: (s["hash"], s["lm"]) for e, s in state.items()}
+    right = sum(o in ("reset", "password_rejected") for o in want.values())
+    assert res.events.filter("status = 'true'").count() == right
+
+
+def test_verifications_served_in_turn_equal_one_by_one(spark):
+    def verify(account, valid):
+        if account["verified"]:
+            return "already_verified"
+        if valid is None:
+            return "failed"
+        account.update(lm=valid[1], verified=True)
+        return "verified"
+
+    accounts, attempts, schema = typed_tokens(8)
+    want, state = one_by_one(accounts, attempts, verify)
+    res = A.account_verify(spark.createDataFrame(attempts, schema), spark.createDataFrame(accounts, ACCOUNTS), serve_all=True)
+    assert {r.request_id: r.outcome for r in res.outcomes.collect()} == want
+    assert set(want.values()) == {"unknown", "failed", "already_verified", "verified"}
+    assert {r.email_id: (r.is_verified, r.last_modified) for r in res.users.collect()} == {e: (s["verified"], s["lm"]) for e, s in state.items()}
+
+
+def test_tokens_issued_in_turn_leave_the_last_one(spark):
+    s = dt.timedelta(seconds=1)
+    accounts = spark.createDataFrame([("U001", "a@x", "h", None, T0, False, False), ("U002", "b@x", "h", "B", T0, True, False)], ACCOUNTS)
+    rows = [(1, T0 + 9 * s, "a@x", "verification"), (2, T0 + 5 * s, "a@x", "password_reset"), (3, T0 + 9 * s, "a@x", "verification"), (4, T0, "b@x", "verification"), (5, T0, "c@x", "verification")]
+    res = A.token_issue(spark.createDataFrame(rows, "request_id long, ts timestamp, email_id string, purpose string"), accounts, "made-up secret", serve_all=True)
+    got = {r.request_id: r for r in res.outcomes.collect()}
+    assert {k: r.outcome for k, r in got.items()} == {1: "issued", 2: "issued", 3: "issued", 4: "already_verified", 5: "unknown"}
+    assert len({got[k].token for k in (1, 2, 3)}) == 3 and res.events.count() == 3
+    after = {r.email_id: (r.token, r.last_modified) for r in res.users.collect()}
+    assert after == {"a@x": (got[3].token, T0 + 9 * s), "b@x": ("B", T0)}

@@ -162,3 +162,22 @@ def test_stored_rows_are_pruned_by_week(spark, capsys):
     assert sorted(r.log_id for r in near.collect()) == ["d10", "d11", "d12", "d13", "d14", "d8", "d9"]
     near.explain("formatted")
     assert "PartitionFilters: [isnotnull(week" in capsys.readouterr().out
+
+
+def test_late_flags_equal_a_running_maximum(spark):
+    """Made-up commands, most of them of one account, over many chunks of arrivals."""
+    import random
+
+    rng = random.Random(5)
+    rows = [(k % 70, secs(k + rng.choice([0, 0, 0, -3, -40])), rng.choice(["a@x", "a@x", "b@x", None]), "login", None, 1, True, k * 3000) for k in range(300)]
+    rows += [(*r[:-1], 900_000 + k) for k, r in enumerate(rows[::7])]
+    stored = [(1, secs(30), "b@x", "login", None, 1, True, 0)]
+    latest, want = {"b@x": secs(30)}, {}
+    for *command, _ in rows:
+        at, email = command[1], command[2]
+        want.setdefault(tuple(command), email in latest and at < latest[email])
+        latest[email] = max(at, latest.get(email, at))
+    frame = lambda r: spark.createDataFrame(r, cmd_schema()).withColumnRenamed("arrival_seq", "arrival")
+    got = SC.flag_late(frame(rows), frame(stored)).collect()
+    assert len(got) == len(want) and {tuple(r)[:-1]: r.late for r in got} == want
+    assert True in want.values()
