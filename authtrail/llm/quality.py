@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from authtrail.llm.samples import labelled_texts
+from authtrail.llm.samples import MOST_BYTES, labelled_texts
 from authtrail.llm.scoring import add_text_score
 from authtrail.llm.text import combine, text_chunks, tokens, within
 
@@ -100,9 +100,9 @@ def score_texts(model: QualityModel, texts: pa.Array) -> np.ndarray:
     return out
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column | None = None, max_rows: int = 12_000) -> QualityModel:
-    """Train on at most ``max_rows`` labelled documents (``labels``: doc_id, quality)."""
-    texts, marks = labelled_texts(docs, labels, "quality", usable, max_rows)
+def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column | None = None, max_rows: int = 12_000, max_bytes: int = MOST_BYTES) -> QualityModel:
+    """Train on at most ``max_rows`` labelled documents of ``max_bytes`` bytes together (``labels``: doc_id, quality)."""
+    texts, marks = labelled_texts(docs, labels, "quality", usable, max_rows, max_bytes)
     return train_quality(texts, marks)
 
 

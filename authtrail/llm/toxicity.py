@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from authtrail.llm.samples import labelled_texts
+from authtrail.llm.samples import MOST_BYTES, labelled_texts
 from authtrail.llm.scoring import add_text_score
 from authtrail.llm.text import WORD, text_chunks, token_starts, tokens
 
@@ -258,9 +258,9 @@ def score_texts(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
     return _sigmoid(model.slope * _worst(model, texts) + model.offset)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = None, max_rows: int = 6_000) -> ToxicityModel:
-    """Train on at most ``max_rows`` labelled documents (``labels``: doc_id, toxic)."""
-    texts, marks = labelled_texts(docs, labels, "toxic", usable, max_rows)
+def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = None, max_rows: int = 6_000, max_bytes: int = MOST_BYTES) -> ToxicityModel:
+    """Train on at most ``max_rows`` labelled documents of ``max_bytes`` bytes together (``labels``: doc_id, toxic)."""
+    texts, marks = labelled_texts(docs, labels, "toxic", usable, max_rows, max_bytes)
     return train_toxicity(texts, marks)
 
 

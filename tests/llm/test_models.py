@@ -153,3 +153,20 @@ def test_fingerprints_of_repeated_and_missing_rows(spark, tmp_path):
         spark.createDataFrame(some, "doc_id long, text string").write.parquet(f"{tmp_path}/{name}/documents.parquet")
         got = jobs.document_fingerprints(spark, f"{tmp_path}/{name}").collect()
         assert len(got) == len(some) and len({r.fingerprint for r in got}) == (2 if some else 0)
+
+
+def test_labelled_texts_stay_within_rows_and_bytes(spark):
+    from authtrail.llm.samples import labelled_texts
+
+    docs = spark.createDataFrame([(k, None if k == 3 else "é" * (k % 5 + 1) * 10) for k in range(40)] + [(7, "x" * 30)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(30)] + [(None, 1), (31, None)], "doc_id long, quality int")
+    take = lambda rows, size: labelled_texts(docs, labels, "quality", None, rows, size)[0].to_pylist()
+    whole = take(100, 1 << 20)
+    assert len(whole) == 31
+    total = sum(len(t.encode()) for t in whole)
+    assert take(100, total) == whole
+    some = take(100, total - 1)
+    assert 0 < len(some) < 31 and sum(len(t.encode()) for t in some) < total
+    assert len(take(5, 1 << 20)) in (5, 6)
+    assert take(100, 0) in ([], [""]) and take(0, 100) == []
+    assert all(t in whole for t in take(100, 500)) and sum(len(t.encode()) for t in take(100, 500)) <= 500
