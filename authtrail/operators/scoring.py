@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from authtrail.functions import email_domain, is_failure_status, is_success_status
 from authtrail.operators.activity import timed, with_account
 from authtrail.operators.temporal import earlier_totals
+from authtrail.session import work_root
 
 ANOMALY_FEATURES = ["rows", "failed_logins", "failed_tokens", "reset_tokens", "categories"]
 
@@ -91,10 +92,12 @@ def login_failure_examples(logs: DataFrame) -> DataFrame:
     """
     from authtrail.operators.temporal import latest_at_or_before
 
-    rows = with_account(timed(logs))
+    # History and previous logins read the rows several times; stored, they are parsed and de-duplicated once.
+    work_root(logs.sparkSession)
+    rows = with_account(timed(logs)).select("log_id", "account", "email_id", "category", "action", "ts", "attempt_number", "status").checkpoint()
     is_login = F.col("category") == "LOGIN"
     hist = earlier_totals(
-        rows.select("log_id", "account", "email_id", "category", "action", "ts", "attempt_number", "status"),
+        rows,
         ["account"],
         {
             "prior_rows": F.lit(1),
@@ -105,7 +108,7 @@ def login_failure_examples(logs: DataFrame) -> DataFrame:
             "prior_verified": ((F.col("category") == "VERIFICATION") & is_success_status("status")).cast("int"),
         },
     )
-    lg = hist.filter(is_login & F.col("status").isNotNull())
+    lg = hist.filter(is_login & F.col("status").isNotNull()).checkpoint()
     # Previous login of the same account, strictly earlier in time.
     prev_events = rows.filter(is_login).select("account", "ts", "log_id", (~is_success_status("status")).cast("double").alias("failed"))
     probes = lg.withColumn("_probe_ts", F.col("ts") - F.expr("INTERVAL 1 MICROSECOND"))
