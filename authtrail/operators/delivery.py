@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from authtrail.session import work_root
 from authtrail.streaming.log_streams import new_rows, write_batch_once
 
 
@@ -16,5 +17,7 @@ def messages_to_send(outbox: DataFrame, ledger: str, run: int) -> DataFrame:
     it was entered, nothing had been sent, and afterwards the same messages come
     back, so a mail service that gets ``log_id`` as its key sends none twice.
     """
-    due = new_rows(outbox.filter(F.col("log_id").isNotNull()), ledger, run)
+    # Stored, for the ledger is first asked for the range of ids and then for the ids.
+    work_root(outbox.sparkSession)
+    due = new_rows(outbox.filter(F.col("log_id").isNotNull()).checkpoint(), ledger, run)
     return write_batch_once(due, ledger, run).withColumn("run", F.lit(run))

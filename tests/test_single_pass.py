@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from authtrail.operators.delivery import messages_to_send
 from authtrail.operators.scoring import login_failure_examples
 
 
@@ -26,3 +27,9 @@ def made_up_log(spark):
 def test_login_examples_compute_the_log_once(spark):
     logs, seen = counting(made_up_log(spark))
     assert login_failure_examples(logs).count() == 60 and seen.value == 60
+
+
+def test_messages_are_computed_once_a_run(spark, tmp_path):
+    outbox, seen = counting(made_up_log(spark).select("log_id", "email_id"))
+    sent = [messages_to_send(outbox, f"{tmp_path}/sent", run).count() for run in (1, 2)]
+    assert sent == [60, 0] and seen.value == 120
