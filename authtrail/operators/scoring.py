@@ -34,9 +34,11 @@ def account_anomaly_scores(logs: DataFrame) -> DataFrame:
     For every feature the population median and median absolute deviation
     come from one approximate-percentile aggregate (a single row, broadcast);
     the score is the sum of positive robust z-scores, so busy failure days
-    rank first.  No labels are used.
+    rank first.  No labels are used.  The features are stored once for the
+    medians, the deviations and the scores.
     """
-    feats = account_day_features(logs)
+    work_root(logs.sparkSession)
+    feats = account_day_features(logs).checkpoint()
     med = feats.agg(*[F.percentile_approx(F.col(f).cast("double"), 0.5, 1000).alias("m_" + f) for f in ANOMALY_FEATURES])
     with_med = feats.crossJoin(F.broadcast(med))
     dev = with_med.select(*feats.columns, *[F.abs(F.col(f) - F.col("m_" + f)).alias("d_" + f) for f in ANOMALY_FEATURES])

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from authtrail.operators.delivery import messages_to_send
-from authtrail.operators.scoring import login_failure_examples
+from authtrail.operators.scoring import account_anomaly_scores, login_failure_examples
 
 
 def counting(rows):
@@ -24,6 +24,11 @@ def made_up_log(spark):
     return spark.createDataFrame(rows, "log_id string, email_id string, category string, action string, ts timestamp, attempt_number int, status string")
 
 
+def test_anomaly_scores_compute_the_log_once(spark):
+    logs, seen = counting(made_up_log(spark))
+    assert account_anomaly_scores(logs).count() > 0 and seen.value == 60
+
+
 def test_login_examples_compute_the_log_once(spark):
     logs, seen = counting(made_up_log(spark))
     assert login_failure_examples(logs).count() == 60 and seen.value == 60
