@@ -25,14 +25,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from authtrail.llm.lookups import split_by_use
+from authtrail.llm.lookups import key_bits, may_hold, split_by_use
 from authtrail.llm.stored import Stored
 from authtrail.llm.text import combine, text_chunks, tokens
 
 BEGIN, END = (np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344))
 DISCOUNTED = 5
 SENT_WORDS, SENT_RUNS = 1 << 17, 1 << 20
-FILTER_BITS = 26
 
 
 def _sequences(buf: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -182,16 +181,6 @@ def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(combine(history, suffix).view(np.int64)), *batch.columns[2:]], names=["key", *batch.schema.names[2:]])
 
 
-def _filter(runs: DataFrame) -> np.ndarray:
-    """A table of 2 ** FILTER_BITS bits; where a run's bit is 0, the run is surely not among ``runs``."""
-    bit = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    set_ = runs.select(F.shiftright(bit, 6).alias("at"), (bit % 64).cast("int").alias("bit"))
-    rows = set_.groupBy("at").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
-    table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    table[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
-    return table
-
-
 def score_texts(docs: DataFrame, model: KatzModel, sent_words: int = SENT_WORDS, sent_runs: int = SENT_RUNS) -> DataFrame:
     """doc_id, n_tokens, n_known, base_score and score of every row's whole ``text``.
 
@@ -206,7 +195,7 @@ def score_texts(docs: DataFrame, model: KatzModel, sent_words: int = SENT_WORDS,
     order = model.order
     column = lambda t, name: t[name].to_numpy()
     shared = spark.sparkContext.broadcast(
-        ([column(often, k) for k in ("key", "base", "value")], [column(runs_often, k) for k in ("key", "value")], _filter(runs), model.unknown_base, model.unknown, model.begin)
+        ([column(often, k) for k in ("key", "base", "value")], [column(runs_often, k) for k in ("key", "value")], key_bits(runs), model.unknown_base, model.unknown, model.begin)
     )
 
     def found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -239,8 +228,7 @@ def score_texts(docs: DataFrame, model: KatzModel, sent_words: int = SENT_WORDS,
                 row = batch.column(0).to_numpy()[first:last]
                 # The text's own row goes to a key of its own, away from all others.
                 own = combine(row.view(np.uint64), np.full(n, END)).view(np.int64)
-                bit = run.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-                may_be = (stored_bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool) & ~run_often
+                may_be = may_hold(stored_bits, run) & ~run_often
                 rare = np.concatenate([text[~is_often], run_text[may_be]])
                 asked = np.concatenate([seq[~is_often], run[may_be]])
                 known = pa.StructArray.from_arrays([batch.column(1)[first:last], *map(pa.array, sums)], names=["doc_id", "n_tokens", "n_known", "base", "value"])

@@ -19,11 +19,13 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authtrail.llm.blocks import block_tables, gathered
+from authtrail.llm.lookups import key_bits, may_hold
 from authtrail.llm.stored import Stored
 from authtrail.llm.text import combine, mix, text_chunks, tokens
 from authtrail.operators.graph import connected_components
@@ -173,6 +175,19 @@ def _meetings(apart: DataFrame, members: DataFrame) -> DataFrame:
     return asking.union(asked).distinct()
 
 
+def _texts_of(docs: DataFrame, compared: DataFrame) -> DataFrame:
+    """doc_id and text of the documents to compare; most others are left out before texts are shuffled."""
+    wanted = compared.select("doc_id").distinct()
+    bits = docs.sparkSession.sparkContext.broadcast(key_bits(wanted.select(F.xxhash64("doc_id").alias("key"))))
+
+    @F.pandas_udf("boolean")
+    def may_be(keys: pd.Series) -> pd.Series:
+        return pd.Series(may_hold(bits.value, keys.to_numpy()))
+
+    texts = docs.select(F.col("doc_id").cast("long"), "text").filter("text IS NOT NULL").filter(may_be(F.xxhash64("doc_id")))
+    return texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Class of near-duplicates of every document.
 
@@ -199,7 +214,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sizes = followers.groupBy("group").agg(F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("shingles"))
     placed = followers.join(sizes, "group").withColumn("chunks", _chunks(F.col("size"), F.col("shingles")))
     placed = run.put("placed", placed.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), "chunks").cast("int")).select("group", "doc_id", "n_shingles", "chunk", "chunks"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").filter("text IS NOT NULL").dropDuplicates(["doc_id"])
+    texts = run.put("texts", _texts_of(docs, placed))
 
     def compared(name: str, blocks: DataFrame) -> DataFrame:
         return run.put(name, gathered(blocks.join(texts, "doc_id")).mapInArrow(_linked(width, percent), "node long, star long"))

@@ -233,3 +233,9 @@ def test_toxicity_learns_from_the_worst_of_all_windows():
     all_ = pa.array(texts, pa.large_string())
     model = toxicity.train_toxicity(all_[:1500], toxic[:1500].astype(float))
     assert ((toxicity.score_texts(model, all_[1500:]) >= 0.5) == toxic[1500:]).mean() > 0.95
+
+
+def test_only_texts_to_compare_are_kept(docs, corpus):
+    some = [i for i, t in sorted(corpus.items()) if t][:3]
+    kept = near_duplicates._texts_of(docs, docs.filter(docs.doc_id.isin(some)).select("doc_id"))
+    assert {r.doc_id: r.text for r in kept.collect()} == {i: corpus[i] for i in some}
