@@ -2,8 +2,11 @@
 
 import datetime as dt
 import os
+import sys
 import tempfile
+from types import SimpleNamespace
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from authtrail.schemas import ACCOUNT_COMMANDS_SCHEMA, AUDIT_LOG_SCHEMA, CANONICAL_USERS_SCHEMA
@@ -51,6 +54,23 @@ def test_state_stream_token_slot_and_late_commands(spark):
     assert got[5].outcome == "late" and got[5].is_logged_in is True
 
 
+def test_an_account_with_few_commands_costs_little():
+    """Calls are counted, not seconds, so that the machine's speed doesn't matter."""
+    commands = pd.DataFrame({
+        "request_id": [2, 1, 3], "ts": pd.to_datetime([20, 10, 30], unit="s").astype("datetime64[ns]"), "email_id": ["a@example.com"] * 3,
+        "kind": ["issue_verify", "register", "verify"], "token": ["TOK123", None, "TOK123"], "attempt_number": [None, None, 1.0], "password_ok": [None] * 3,
+    })
+    calls = []
+    state = SimpleNamespace(exists=False, update=lambda kept: None)
+    sys.setprofile(lambda frame, event, arg: calls.append(event) if event == "call" else None)
+    try:
+        rows = next(SC._state_group(("a@example.com",), iter([commands]), state))
+    finally:
+        sys.setprofile(None)
+    assert rows["outcome"].tolist() == ["registered", "issued", "verified"]
+    assert len(calls) < 2000
+
+
 def test_command_dedup_across_batches(spark):
     work = tempfile.mkdtemp(prefix="dedup-")
     src, out, ck = f"{work}/src", f"{work}/out", f"{work}/ck"
