@@ -159,6 +159,20 @@ def test_session_segments_compaction(spark):
     assert got == [(3, dt.datetime(2025, 1, 2, 10, 0))]
 
 
+def test_recompute_stores_only_the_columns_it_needs(spark):
+    from authtrail.operators import activity as AC
+
+    work = tempfile.mkdtemp(prefix="columns-")
+    rows = [audit_row("n1", "LOGIN", "true", "2025-01-02T10:00:00Z"), audit_row("n2", "LOGIN", "failed", "2025-01-02T10:10:00Z")]
+    write_chunk(spark, rows, f"{work}/src", AUDIT_LOG_SCHEMA)
+    LS.run_available(lambda: LS.start_bucket_recompute(
+        spark, f"{work}/src", f"{work}/rows", f"{work}/segments", f"{work}/ck", key=lambda: AC.account_key("email_id"),
+        summarize=lambda r: AC.activity_segments(r, 30), columns=["email_id", "category", "status"]))
+    assert set(spark.read.parquet(f"{work}/rows").columns) == {"log_id", "ts", "email_id", "category", "status", "week", "batch", "attempt"}
+    got = AC.sessions_of_segments(LS.latest_per_bucket(spark, f"{work}/segments", "account"), 30).collect()
+    assert [(r.account, r.events, r.logins, r.failures) for r in got] == [("a@example.com", 2, 2, 1)]
+
+
 def test_rows_of_a_crashed_attempt_do_not_count(spark):
     work = tempfile.mkdtemp(prefix="attempts-")
     src, out, ck = f"{work}/src", f"{work}/out", f"{work}/ck"
