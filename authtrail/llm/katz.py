@@ -3,15 +3,11 @@
 Counts are discounted after Good and Turing; what a history's seen successors
 leave over goes to all other words in proportion to their probability after the
 history without its first word, with a weight that makes every distribution sum
-to one.  Words and runs are stored as tables.  The log probability of a text is a
-sum over its tokens:
-
-    log p(word) + log weight(history)     for every token and length of history, and
-    log p(word | history) - log p(word | shorter history) - log weight(history)     where the run is stored
-
-so a text needs one value for each word and one for each stored run.  Values of
-frequent words and runs, in bounded number, are sent to all tasks; the rest are
-looked up by a join, which runs that are surely not stored skip.
+to one.  Nearly every run of three words is rare, so counts take more room than
+the texts.  They are never stored as a whole: texts are kept as chunks of word
+hashes, and runs are counted for one range of their hashes after the other, in
+sorted arrays.  What stays is how often each run of a chunk occurs in all texts.
+Weights are summed in the same way, from what each chunk adds to its histories.
 """
 
 from __future__ import annotations
@@ -22,52 +18,177 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from authtrail.llm.lookups import key_bits, may_hold, split_by_use
+from authtrail.llm.lookups import key_bits, may_hold
 from authtrail.llm.stored import Stored
 from authtrail.llm.text import combine, text_chunks, tokens
 
 BEGIN, END = (np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344))
 DISCOUNTED = 5
-SENT_WORDS, SENT_RUNS = 1 << 17, 1 << 20
+CHUNK_BYTES, SLICE_RUNS, LEAST_RUNS, PASSES = 8 << 20, 1 << 21, 1 << 10, 3
+LEARNED = 1 << 62  # Chunks to learn from are numbered from here.
+SCORED = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+CHUNK = "chunk long, tokens long, ids array<long>, sizes binary, words binary, codes binary"
+ASKED = "part long, chunk long, keys binary, uses binary"
+FOUND = "part long, chunk long, uses binary, seen array<long>"
+WEIGHED = "part long, chunk long, keys binary, texts binary, given binary, share binary"
+BEGUN = f"{WEIGHED}, ids array<long>, sums binary"
+KINDS = {"long": pa.int64(), "double": pa.float64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
+
+
+def _table(rows: list[tuple], schema: str) -> pa.Table:
+    fields = [c.split(" ") for c in schema.split(", ")]
+    columns = zip(*rows, strict=True) if rows else [[]] * len(fields)
+    return pa.table({name: pa.array(c, KINDS[kind]) for c, (name, kind) in zip(columns, fields, strict=True)})
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Compressed numbers, equal places of all numbers next to each other."""
+    planes = np.empty((values.itemsize, values.size), np.uint8)
+    for k, plane in enumerate(planes):
+        plane[:] = values.view(np.uint8)[k :: values.itemsize]
+    return planes.nbytes.to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpacked(data: pa.Scalar, kind: type) -> np.ndarray:
+    data = data.as_py()
+    size, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data[8:], size, "zstd"), np.uint8).reshape(width, size // width)
+    values = np.empty(size, np.uint8)
+    for k, plane in enumerate(planes):
+        values[k::width] = plane
+    return values.view(kind)
+
 
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted hashes by their distances."""
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
 
-def _sequences(buf: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts' words, each text between BEGIN and END; the text of every entry and its place there."""
+
+def _unpacked_keys(data: pa.Scalar) -> np.ndarray:
+    return np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64)
+
+
+def _sequences(buf: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All texts' words, each text between BEGIN and END; and the length of each."""
     words, first = tokens(buf, starts)
     count = np.diff(first)
-    text = np.repeat(np.arange(count.size), count + 2)
-    out = np.empty(text.size, np.uint64)
+    out = np.empty(words.size + 2 * count.size, np.uint64)
     ends = np.cumsum(count + 2)
     out[ends - 1], out[ends - count - 2] = END, BEGIN
     out[np.arange(words.size) + 2 * np.repeat(np.arange(count.size), count) + 1] = words
-    return out, text, np.arange(text.size) - np.repeat(ends - count - 2, count + 2)
-
+    return out, count + 2
 
-def _longer(runs: np.ndarray) -> np.ndarray:
-    """From the hashes of the runs that end at each entry, those of the runs one word longer."""
-    return combine(np.roll(runs, 1), runs)
 
+def _chunks(limit: int, first_number: int):
+    """Arrow function: the columns doc_id and text as chunks of about ``limit`` bytes of text."""
 
-def _counts(length: int):
-    """Arrow function: counts of words, or of (run without its last word, without its first), in each chunk of texts."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = first_number + (TaskContext.get().partitionId() << 32)
         for batch in batches:
-            for *_, buf, starts in text_chunks(batch.column(0), 2 << 20):
-                runs, _, place = _sequences(buf, starts)
-                for _ in range(2, length):
-                    runs = _longer(runs)
-                at = np.flatnonzero(place >= max(1, length - 1))
-                keys = combine(runs[at - 1], runs[at]) if length > 1 else runs[at]
-                _, one, count = np.unique(keys, return_index=True, return_counts=True)
-                columns = [runs[at[one] - 1], runs[at[one]]] if length > 1 else [runs[at[one]]]
-                yield pa.RecordBatch.from_arrays([*[pa.array(c.view(np.int64)) for c in columns], pa.array(count)], names=names)
-
-    names = ["history", "suffix", "count"] if length > 1 else ["word", "count"]
-    return counted
+            for first, last, buf, starts in text_chunks(batch.column(1), limit):
+                seq, sizes = _sequences(buf, starts)
+                words, codes, count = np.unique(seq, return_inverse=True, return_counts=True)
+                often = np.argsort(-count)
+                rank = np.empty(words.size, np.uint32)
+                rank[often] = np.arange(words.size)
+                ids = batch.column(0)[first:last].to_pylist()
+                row = (number, seq.size - sizes.size, ids, _packed(sizes), _packed(words[often]), _packed(rank[codes]))
+                yield from _table([row], CHUNK).to_batches()
+                number += 1
+
+    return chunked
+
+
+def _runs(row: dict[str, pa.Scalar], order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Hashes of the runs of 1 to ``order`` words that end at each entry of a chunk; the entry's text and its place there."""
+    sizes = _unpacked(row["sizes"], np.int64)
+    runs = [_unpacked(row["words"], np.uint64)[_unpacked(row["codes"], np.uint32)]]
+    for _ in range(1, order):
+        runs.append(combine(np.roll(runs[-1], 1), runs[-1]))
+    place = np.arange(runs[0].size) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return runs, np.repeat(np.arange(sizes.size), sizes), place
+
+
+@dataclass(frozen=True)
+class _Slices:
+    """Equal ranges of hashes; a part is a length of runs and a range."""
+
+    number: int
+
+    def edge(self, at: int) -> np.uint64:
+        return np.uint64(min((at << 64) // self.number, 2**64 - 1))
+
+    def cut(self, length: int, keys: np.ndarray, first: int = 0, last: int | None = None) -> Iterator[tuple[int, slice]]:
+        """Parts of sorted hashes from the ranges ``first`` to before ``last``, and where they are."""
+        last = self.number if last is None else last
+        inner = np.array([self.edge(k) for k in range(first + 1, last)], np.uint64)
+        ends = [0, *np.searchsorted(keys, inner).tolist(), keys.size]
+        for k, (start, end) in enumerate(zip(ends[:-1], ends[1:], strict=True), first):
+            if start < end:
+                yield length * self.number + k, slice(start, end)
+
+
+def _asked(order: int, slices: _Slices, first: int, last: int, learn: bool):
+    """Arrow function: the different runs of each chunk with hashes in some ranges, and their counts if these are to ``learn``."""
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        low, high = slices.edge(first), slices.edge(last)
+        for batch in batches:
+            for k in range(batch.num_rows):
+                row, rows = {name: batch.column(name)[k] for name in batch.schema.names}, []
+                runs, _, place = _runs(row, order)
+                for n, run in enumerate(runs, 1):
+                    here = (place >= n - 1) & (run >= low)
+                    if last < slices.number:
+                        here &= run < high
+                    keys, count = np.unique(run[here], return_counts=True)
+                    for part, at in slices.cut(n, keys, first, last):
+                        rows.append((part, row["chunk"].as_py(), _packed_keys(keys[at]), _packed(count[at]) if learn else None))
+                yield from _table(rows, ASKED).to_batches()
+
+    return asked
+
+
+def _summed(keys: list[np.ndarray], *values: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """All different keys of some arrays without repeats, and the sums of each kind of value."""
+    # With counts, numpy sorts; without, it would use a hash table, which is far slower here.
+    every, _ = np.unique(np.concatenate([np.empty(0, np.uint64), *keys]), return_counts=True)
+    sums = [np.zeros(every.size, v[0].dtype if v else np.int64) for v in values]
+    for k, own in enumerate(keys):
+        at = np.searchsorted(every, own)
+        for total, v in zip(sums, values, strict=True):
+            total[at] += v[k]
+    return every, *sums
+
+
+def _counted(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of a part and their counts in all chunks to learn from."""
+    table = table.filter(pc.is_valid(table["uses"]))
+    return _summed([_unpacked_keys(k) for k in table["keys"]], [_unpacked(u, np.int64) for u in table["uses"]])
+
+
+def _answered(table: pa.Table) -> pa.Table:
+    """How often each run that a chunk asked for was counted; and in a row without chunk, how many runs were seen 0, 1, ... times or more."""
+    every, total = _counted(table)
+    words = total[every != BEGIN]
+    part, seen = table["part"][0].as_py(), [words.size, *(int((words == r).sum()) for r in range(1, DISCOUNTED + 2))]
+    rows = [(part, None, None, seen)]
+    for chunk, keys in zip(table["chunk"], table["keys"], strict=True):
+        keys = _unpacked_keys(keys)
+        at = np.minimum(np.searchsorted(every, keys), max(every.size - 1, 0))
+        uses = np.where(every[at] == keys, total[at], 0) if every.size else np.zeros(keys.size, np.int64)
+        rows.append((part, chunk.as_py(), _packed(uses), None))
+    return _table(rows, FOUND)
+
+
+def _listed(table: pa.Table) -> pa.Table:
+    every, total = _counted(table)
+    return pa.table({"key": every.view(np.int64), "uses": total})
 
 
 def good_turing(seen: list[int]) -> list[float]:
@@ -87,168 +208,208 @@ def good_turing(seen: list[int]) -> list[float]:
     return factors
 
 
-def _discounted(count, factors: list[float]):
-    out = count.cast("double")
-    for r, factor in enumerate(factors, 1):
-        out = F.when(count == r, F.lit(r * factor)).otherwise(out)
-    return out
+@dataclass(frozen=True)
+class _Rates:
+    """Numbers for the whole model: discounted small counts of each length of runs, and what single words have."""
 
+    small: list[np.ndarray]
+    words: float
+    unknown: float
+    smooth: float
 
-def _how_often(count):
-    return [F.coalesce(F.sum((count == r).cast("long")), F.lit(0)).alias(f"n{r}") for r in range(1, DISCOUNTED + 2)]
+    def discounted(self, counts: list[np.ndarray]) -> list[np.ndarray]:
+        return [np.where(c <= DISCOUNTED, s[np.minimum(c, DISCOUNTED)], c) for c, s in zip(counts, self.small, strict=True)]
 
 
-@dataclass
-class KatzModel:
-    """Tables of values by key, and what they leave out.
+def _rates(seen: dict[int, list[int]], order: int, total: int) -> _Rates:
+    """Derive the rates from the numbers of runs by length: all, and those seen 1, 2, ... times."""
+    seen = [seen.get(n, [0] * (DISCOUNTED + 2)) for n in range(1, order + 1)]
+    factors = [good_turing(s[1:]) for s in seen]
+    kept = total - sum(n * r * (1 - f) for r, (n, f) in enumerate(zip(seen[0][1:], factors[0], strict=False), 1))
+    unknown = (1 - kept / total) if total and kept < total else 1 / (total + 1)
+    small = [np.array([0.0, *(r * f for r, f in enumerate(fs, 1))]) for fs in factors]
+    return _Rates(small, max(kept, 1) / (1 - unknown) if unknown < 1 else 1.0, unknown, total + 0.1 * (seen[0][0] + 1))
+
+
+def _numbered_words(row: dict[str, pa.Scalar]) -> tuple[np.ndarray, np.ndarray]:
+    """The different words of a chunk in order, and which of them each entry has."""
+    words = _unpacked(row["words"], np.uint64)
+    order = np.argsort(words)
+    rank = np.empty(words.size, np.int64)
+    rank[order] = np.arange(words.size)
+    return words[order], rank[_unpacked(row["codes"], np.uint32)]
+
+
+def _numbered(run: np.ndarray, here: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different runs of the entries ``here``, and which of them each entry has; others have a number beyond."""
+    keys, at = np.unique(run[here], return_inverse=True)
+    of = np.full(run.size, keys.size)
+    of[here] = at
+    return keys, of
+
+
+def _with_counts(table: pa.Table, order: int, slices: _Slices):
+    """A chunk's row; its runs, texts and places as in ``_runs``; the counts of these runs; all different runs of each length and which of them each entry has."""
+    own = table.filter(pc.is_valid(table["words"]))
+    row = {name: own[name][0] for name in own.schema.names}
+    found = table.filter(pc.is_valid(table["part"])).sort_by("part")
+    runs, text, place = _runs(row, order)
+    length, counts, different = found["part"].to_numpy() // slices.number, [], []
+    for n, run in enumerate(runs, 1):
+        keys, of = _numbered_words(row) if n == 1 else _numbered(run, place >= n - 1)
+        uses = [_unpacked(found["uses"][int(k)], np.int64) for k in np.flatnonzero(length == n)]
+        # Entries too near to their text's start for such a run come last.
+        counts.append(np.concatenate([*uses, np.zeros(1, np.int64)])[of])
+        different.append((keys, of))
+    return row, runs, text, place, counts, different
+
+
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for keys in batch.column(0):
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(_unpacked_keys(keys)).view(np.int64))], names=["key"])
 
-    ``words``: key, uses, known, base, value; ``runs`` of 2 to ``order`` words: key, uses, value.
-    Values are differences to those of an unknown word, in log10.
+
+def _learned(order: int, slices: _Slices, rates: _Rates, needed: Broadcast):
+    """Arrow function: what a chunk adds to the discounted counts of its histories' successors, and of these after the shorter history.
+
+    Histories that are surely not ``needed`` are left out.
     """
 
-    words: DataFrame
-    runs: DataFrame
+    def learned(table: pa.Table) -> pa.Table:
+        _, _, _, place, counts, different = _with_counts(table, order, slices)
+        less, rows = rates.discounted(counts), []
+        for n in range(1, order):
+            at = np.flatnonzero(place >= n)
+            keys, of = different[n - 1]
+            # A run counts once in all chunks together, so each occurrence adds its share.
+            given, share = (np.bincount(of[at - 1], less[k][at] / counts[n][at], keys.size) for k in (n, n - 1))
+            used = may_hold(needed.value, keys) & (given > 0)
+            keys, given, share = keys[used], given[used], share[used]
+            for part, cut in slices.cut(n, keys):
+                rows.append((part, None, _packed_keys(keys[cut]), None, _packed(given[cut]), _packed(share[cut])))
+        return _table(rows, WEIGHED)
+
+    return learned
+
+
+def _begun(order: int, slices: _Slices, rates: _Rates):
+    """Arrow function: the sums of a chunk's texts without weights, and the histories whose weights they need."""
+
+    def begun(table: pa.Table) -> pa.Table:
+        row, runs, text, place, counts, _ = _with_counts(table, order, slices)
+        less, rows = rates.discounted(counts), []
+        known = counts[0] > 0
+        score = np.log10(np.where(known, less[0] / rates.words, rates.unknown))
+        for n in range(1, order):
+            before = np.roll(counts[n - 1], 1)
+            hit = counts[n] > 0
+            # A history is followed as often as it occurs; half a count more keeps a rest for new words.
+            score[hit] = np.log10(less[n][hit] / (before[hit] + 0.5))
+            at = np.flatnonzero((place >= n) & ~hit & (before > 0))
+            at = at[np.argsort(runs[n - 1][at - 1])]
+            keys, followed = runs[n - 1][at - 1], before[at] + 0.5
+            shorter = counts[n - 2][at - 1] + 0.5 if n > 1 else np.full(at.size, rates.words)
+            for part, cut in slices.cut(n, keys):
+                rows.append((part, row["chunk"].as_py(), _packed_keys(keys[cut]), _packed(text[at[cut]]), _packed(followed[cut]), _packed(shorter[cut])))
+        base = np.log10((counts[0] + 0.1) / rates.smooth)
+        word = place > 0
+        sums = [np.bincount(text[word], v[word], len(row["ids"])) for v in (np.ones(text.size), known, base, score)]
+        rows = [(*r, None, None) for r in rows]
+        rows.append((None, row["chunk"].as_py(), *[None] * 4, row["ids"].as_py(), _packed(np.concatenate(sums))))
+        return _table(rows, BEGUN)
+
+    return begun
+
+
+def _weighed(table: pa.Table) -> pa.Table:
+    """Log weights of the histories in a part, summed for each text that needs them."""
+    rows, asked = [], table.filter(pc.is_valid(table["chunk"]))
+    if asked.num_rows:
+        table = table.filter(pc.is_null(table["chunk"]))
+        every, given, share = _summed([_unpacked_keys(k) for k in table["keys"]], *[[_unpacked(v, np.float64) for v in table[c]] for c in ("given", "share")])
+        for r in range(asked.num_rows):
+            keys, text = _unpacked_keys(asked["keys"][r]), _unpacked(asked["texts"][r], np.int64)
+            followed, shorter = (_unpacked(asked[c][r], np.float64) for c in ("given", "share"))
+            at = np.searchsorted(every, keys)
+            weight = np.log10((1 - given[at] / followed) / np.maximum(1 - share[at] / shorter, 1e-12))
+            texts, of = np.unique(text, return_inverse=True)
+            rows.append((None, asked["chunk"][r].as_py(), None, _packed(texts), _packed(np.bincount(of, weight)), None))
+    return _table(rows, WEIGHED)
+
+
+def _ended(table: pa.Table) -> pa.Table:
+    """Add the weights to the sums of a chunk's texts."""
+    own = table.filter(pc.is_valid(table["sums"]))
+    n_tokens, n_known, base, score = _unpacked(own["sums"][0], np.float64).reshape(4, -1).copy()
+    table = table.filter(pc.is_null(table["sums"]))
+    for texts, weight in zip(table["texts"], table["given"], strict=True):
+        score[_unpacked(texts, np.int64)] += _unpacked(weight, np.float64)
+    ids = pa.array(own["ids"][0].as_py(), pa.int64())
+    return pa.table({"doc_id": ids, "n_tokens": n_tokens.astype(np.int64), "n_known": n_known.astype(np.int64), "base_score": base, "score": score})
+
+
+@dataclass
+class KatzModel:
+    """Chunks of the texts to learn from; their runs are counted where they are needed."""
+
+    chunks: DataFrame
     order: int
     train_tokens: int
-    unknown_base: float
-    unknown: float
-    begin: float
+
+    @property
+    def runs(self) -> DataFrame:
+        """Every run of 2 to ``order`` words by its hash ``key``, and how often it occurs."""
+        slices = _Slices(max(1, self.train_tokens * self.order // SLICE_RUNS))
+        asked = self.chunks.mapInArrow(_asked(self.order, slices, 0, slices.number, True), ASKED)
+        return asked.filter(F.col("part") >= 2 * slices.number).groupBy("part").applyInArrow(_listed, "key long, uses long")
 
 
 def train_katz(texts: DataFrame, order: int = 3) -> KatzModel:
-    """Count words and runs of up to ``order`` words in the column ``text`` (null: empty) and derive the model.
+    """Prepare a model of the column ``text`` (null: empty) for runs of up to ``order`` words.
 
     A word's probability depends on the ``order`` - 1 words before it; ``order`` is at least 2.
     """
     if order < 2:
         raise ValueError(f"order must be at least 2, not {order}")
-    spark = texts.sparkSession
-    run = Stored(spark, "katz")
-    texts = texts.select(F.coalesce("text", F.lit("")).alias("text"))
-    words = texts.mapInArrow(_counts(1), "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    words = run.put("runs-1", words)
-    row = words.agg(F.count(F.lit(1)).alias("types"), F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), *_how_often(F.col("count"))).first()
-    types, total = row["types"], row["tokens"]
-    factors = good_turing([row[f"n{r}"] for r in range(1, DISCOUNTED + 2)])
-    kept = total - sum(row[f"n{r}"] * r * (1 - f) for r, f in enumerate(factors, 1))
-    unknown = (1 - kept / total) if total and kept < total else 1 / (total + 1)
-    smooth = total + 0.1 * (types + 1)
-    unknown_base, unknown_value = float(np.log10(0.1 / smooth)), float(np.log10(unknown))
-    share = F.lit((1 - unknown) / max(kept, 1)) * _discounted(F.col("count"), factors)
-    shorter = words.select(
-        F.col("word").alias("key"),
-        F.col("count").alias("uses"),
-        F.lit(1).alias("known"),
-        (F.log10((F.col("count") + 0.1) / smooth) - unknown_base).alias("base"),
-        share.alias("share"),
-        (F.log10(share) - unknown_value).alias("value"),
-    )
-
-    finished, begin = [], None
-    for length in range(2, order + 1):
-        seen = Observation()
-        runs = texts.mapInArrow(_counts(length), "history long, suffix long, count long").groupBy("history", "suffix").agg(F.sum("count").alias("count"))
-        runs = run.put("counts", runs.observe(seen, *_how_often(F.col("count"))))
-        factors = good_turing([seen.get[f"n{r}"] or 0 for r in range(1, DISCOUNTED + 2)])
-        runs = run.put("shares", runs.join(shorter.select(F.col("key").alias("suffix"), "share"), "suffix").select("history", "suffix", "count", "share"))
-        run.drop("counts")
-        discounted = _discounted(F.col("count"), factors)
-        # A history is followed as often as it occurs; half a count more keeps a rest for new words.
-        followed = F.sum("count") + 0.5
-        rest = (1 - F.sum(discounted) / followed) / F.greatest(1 - F.sum("share"), F.lit(1e-12))
-        weights = run.put("weights", runs.groupBy("history").agg(F.log10(rest).alias("weight"), followed.alias("followed")))
-        if length == 2:
-            begin = weights.filter(F.col("history") == int(BEGIN.view(np.int64))).first()
-        # The weight of a word or run as a history is part of its own value: whoever meets it meets the next word too.
-        own = weights.select(F.col("history").alias("key"), "weight")
-        value = F.col("value") + F.coalesce("weight", F.lit(0.0))
-        finished.append(run.put(f"values-{length - 1}", shorter.join(own, "key", "left").withColumn("value", value).drop("share", "weight")))
-        run.drop(f"runs-{length - 1}")
-        given = discounted / F.col("followed")
-        runs = runs.join(weights, "history").select(
-            "history", "suffix", F.col("count").alias("uses"), given.alias("share"), (F.log10(given) - F.log10("share") - F.col("weight")).alias("value")
-        )
-        shorter = run.put(f"runs-{length}", runs.mapInArrow(_keyed, "key long, uses long, share double, value double"))
-        run.drop("shares", "weights")
-    runs = reduce(DataFrame.union, [t.select("key", "uses", "value") for t in [*finished[1:], shorter]])
-    return KatzModel(finished[0], runs, order, total, unknown_base, unknown_value, begin["weight"] if begin else 0.0)
-
-
-def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace history and suffix by the run's hash."""
-    for batch in batches:
-        history, suffix = (batch.column(k).to_numpy().view(np.uint64) for k in (0, 1))
-        yield pa.RecordBatch.from_arrays([pa.array(combine(history, suffix).view(np.int64)), *batch.columns[2:]], names=["key", *batch.schema.names[2:]])
+    rows = texts.select(F.lit(None).cast("long"), F.coalesce("text", F.lit("")))
+    chunks = Stored(texts.sparkSession, "katz").put("learned", rows.mapInArrow(_chunks(CHUNK_BYTES, LEARNED), CHUNK))
+    return KatzModel(chunks.drop("ids"), order, chunks.agg(F.sum("tokens")).first()[0] or 0)
 
 
-def score_texts(docs: DataFrame, model: KatzModel, sent_words: int = SENT_WORDS, sent_runs: int = SENT_RUNS) -> DataFrame:
+def score_texts(docs: DataFrame, model: KatzModel, chunk_bytes: int = CHUNK_BYTES, slice_runs: int = SLICE_RUNS) -> DataFrame:
     """doc_id, n_tokens, n_known, base_score and score of every row's whole ``text``.
 
     Tokens are the words and one end of text.  ``base_score`` is the log10
     probability under smoothed word counts, ``score`` under the Katz model.
-    Null texts count as empty; repeated rows are scored one by one.  At most
-    ``sent_words`` and ``sent_runs`` values are sent to all tasks.
+    Null texts count as empty; repeated rows are scored one by one.  A task
+    holds about ``chunk_bytes`` of text (or one longer text) or ``slice_runs``
+    runs at a time, though never fewer than LEAST_RUNS.
     """
-    spark = docs.sparkSession
-    often, words = split_by_use(model.words, sent_words)
-    runs_often, runs = split_by_use(model.runs, sent_runs)
-    order = model.order
-    column = lambda t, name: t[name].to_numpy()
-    shared = spark.sparkContext.broadcast(
-        ([column(often, k) for k in ("key", "base", "value")], [column(runs_often, k) for k in ("key", "value")], key_bits(runs), model.unknown_base, model.unknown, model.begin)
-    )
-
-    def found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(keys, wanted), max(0, keys.size - 1))
-        return at, keys[at] == wanted if keys.size else np.zeros(wanted.size, bool)
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (keys, base, value), (run_keys, run_value), stored_bits, unknown_base, unknown, begin = shared.value
-        for batch in batches:
-            for first, last, buf, starts in text_chunks(batch.column(2)):
-                seq, text_of, place = _sequences(buf, starts)
-                run, run_text, longer = [], [], seq
-                for length in range(2, order + 1):
-                    longer, inside = _longer(longer), place >= length - 1
-                    run.append(longer[inside]), run_text.append(text_of[inside])
-                run, run_text = np.concatenate(run).view(np.int64), np.concatenate(run_text)
-                text, seq = text_of[place > 0], seq[place > 0].view(np.int64)
-                n = last - first
-                tally = lambda texts, what=None: np.bincount(texts, what, n)
-                w, is_often = found(keys, seq)
-                r, run_often = found(run_keys, run)
-                often_in = text[is_often]
-                n_tokens = np.bincount(text, minlength=n)
-                sums = [
-                    n_tokens,
-                    tally(often_in),
-                    n_tokens * unknown_base + tally(often_in, base[w[is_often]]),
-                    n_tokens * unknown + begin + tally(often_in, value[w[is_often]]) + tally(run_text[run_often], run_value[r[run_often]]),
-                ]
-                row = batch.column(0).to_numpy()[first:last]
-                # The text's own row goes to a key of its own, away from all others.
-                own = combine(row.view(np.uint64), np.full(n, END)).view(np.int64)
-                may_be = may_hold(stored_bits, run) & ~run_often
-                rare = np.concatenate([text[~is_often], run_text[may_be]])
-                asked = np.concatenate([seq[~is_often], run[may_be]])
-                known = pa.StructArray.from_arrays([batch.column(1)[first:last], *map(pa.array, sums)], names=["doc_id", "n_tokens", "n_known", "base", "value"])
-                yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(own), known], names=names)
-                for k in range(0, rare.size, 1 << 16):
-                    part = slice(k, k + (1 << 16))
-                    none = pa.nulls(rare[part].size, known.type)
-                    yield pa.RecordBatch.from_arrays([pa.array(row[rare[part]]), pa.array(asked[part]), none], names=names)
-
-    names = ["row", "key", "sums"]
-    sums = "struct<doc_id: long, n_tokens: long, n_known: long, base: double, value: double>"
-    rows = docs.select(F.monotonically_increasing_id(), F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")))
-    asked = rows.mapInArrow(summed, f"row long, key long, sums {sums}")
-    stored = words.select("key", "known", "base", "value").union(runs.select("key", F.lit(0), F.lit(0.0), "value"))
-    plus = lambda name, more: F.coalesce(F.sum(f"sums.{name}"), F.lit(0)) + F.coalesce(F.sum(more), F.lit(0))
-    scored = asked.join(stored, "key", "left").groupBy("row").agg(
-        F.max("sums.doc_id").alias("doc_id"),
-        F.sum("sums.n_tokens").alias("n_tokens"),
-        plus("n_known", "known").cast("long").alias("n_known"),
-        plus("base", "base").alias("base_score"),
-        plus("value", "value").alias("score"),
-    )
-    return scored.drop("row")
+    run, order = Stored(docs.sparkSession, "katz"), model.order
+    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")))
+    chunks = run.put("chunks", rows.mapInArrow(_chunks(chunk_bytes, 0), CHUNK))
+    total = model.train_tokens + (chunks.agg(F.sum("tokens")).first()[0] or 0)
+    slices = _Slices(1 + total // max(slice_runs, LEAST_RUNS))
+    passes = min(PASSES, slices.number)
+    found = []
+    for k in range(passes):
+        first, last = (slices.number * at // passes for at in (k, k + 1))
+        asked = [t.drop("ids").mapInArrow(_asked(order, slices, first, last, t is model.chunks), ASKED) for t in (model.chunks, chunks)]
+        found.append(run.put(f"found-{k}", reduce(DataFrame.union, asked).groupBy("part").applyInArrow(_answered, FOUND)))
+    found = reduce(DataFrame.union, found)
+    length = F.expr(f"part div {slices.number}").alias("length")
+    seen = found.filter("chunk IS NULL").groupBy(length).agg(*[F.sum(F.col("seen")[r]) for r in range(DISCOUNTED + 2)])
+    rates = _rates({r[0]: list(r[1:]) for r in seen.collect()}, order, model.train_tokens)
+
+    joined = lambda chunks, of: chunks.unionByName(found.filter(of).drop("seen"), allowMissingColumns=True).groupBy("chunk")
+    begun = run.put("begun", joined(chunks, F.col("chunk") < LEARNED).applyInArrow(_begun(order, slices, rates), BEGUN))
+    run.drop("chunks")
+    asked = begun.filter("part IS NOT NULL").drop("ids", "sums")
+    needed = docs.sparkSession.sparkContext.broadcast(key_bits(asked.select("keys").mapInArrow(_keys, "key long")))
+    learned = joined(model.chunks, F.col("chunk") >= LEARNED).applyInArrow(_learned(order, slices, rates, needed), WEIGHED)
+    weighed = learned.union(asked).groupBy("part").applyInArrow(_weighed, WEIGHED)
+    ended = begun.filter("part IS NULL").unionByName(weighed, allowMissingColumns=True).groupBy("chunk").applyInArrow(_ended, SCORED)
+    scores = run.put("scores", ended)
+    run.drop("begun", *[f"found-{k}" for k in range(passes)])
+    return scores

@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -134,6 +135,17 @@ def test_katz_equals_a_recursive_model(docs, corpus, order, sent):
         assert (r.n_tokens, r.n_known) == (len(t) - 1, len(t) - 1) and r.score == pytest.approx(score) and r.base_score == pytest.approx(base)
 
 
+def test_katz_keeps_less_than_its_texts(spark):
+    """Made-up texts of frequent words in random order, so that nearly all runs of three words are different."""
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"word{w}" for w in rng.integers(0, 3000, 2000)) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    stored = lambda: sum(f.stat().st_size for f in Path(spark.conf.get("spark.checkpoint.dir"), "katz").rglob("*") if f.is_file())
+    before = stored()
+    assert katz.score_texts(docs, katz.train_katz(docs.filter("doc_id % 10 > 0"))).count() == len(texts)
+    assert stored() - before < sum(map(len, texts))
+
+
 def test_byte_bpe_equals_the_library_and_round_trips(docs, corpus):
     ranks = byte_bpe.read_ranks()
     plain = byte_bpe.Codec(ranks).encoding
