@@ -144,8 +144,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     from authtrail.llm.katz import score_texts, train_katz
 
     docs = _table(spark, data_dir, "documents")
-    model = train_katz(docs.filter(_fold(10) != 0))
-    return score_texts(docs, model).select(
+    model = train_katz(docs, learn=_fold(10) != 0)
+    return score_texts(None, model).select(
         "doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
 

@@ -6,7 +6,8 @@ history without its first word, with a weight that makes every distribution sum
 to one.  Nearly every run of three words is rare, so counts take more room than
 the texts.  They are never stored as a whole: texts are kept as chunks of word
 hashes, and runs are counted for one range of their hashes after the other, in
-sorted arrays.  What stays is how often each run of a chunk occurs in all texts.
+sorted arrays.  What stays is how often each run of a chunk occurs in the texts
+learned from.  Texts that are both learned from and scored are kept only once.
 Weights are summed in the same way, from what each chunk adds to its histories.
 """
 
@@ -20,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authtrail.llm.lookups import key_bits, may_hold
@@ -29,10 +30,11 @@ from authtrail.llm.text import combine, text_chunks, tokens
 
 BEGIN, END = (np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344))
 DISCOUNTED = 5
-CHUNK_BYTES, SLICE_RUNS, LEAST_RUNS, PASSES = 8 << 20, 1 << 21, 1 << 10, 3
-LEARNED = 1 << 62  # Chunks to learn from are numbered from here.
+CHUNK_BYTES, SLICE_RUNS, LEAST_RUNS = 8 << 20, 1 << 21, 1 << 10
+COUNT_PASSES, WEIGHT_PASSES = 3, 2
+LEARNED = 1 << 62  # A model's own chunks are numbered from here.
 SCORED = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-CHUNK = "chunk long, tokens long, ids array<long>, sizes binary, words binary, codes binary"
+CHUNK = "chunk long, tokens long, learned long, ids array<long>, learn binary, sizes binary, words binary, codes binary"
 ASKED = "part long, chunk long, keys binary, uses binary"
 FOUND = "part long, chunk long, uses binary, seen array<long>"
 WEIGHED = "part long, chunk long, keys binary, texts binary, given binary, share binary"
@@ -85,7 +87,7 @@ def _sequences(buf: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _chunks(limit: int, first_number: int):
-    """Arrow function: the columns doc_id and text as chunks of about ``limit`` bytes of text."""
+    """Arrow function: the columns doc_id, text and learn as chunks of about ``limit`` bytes of text."""
 
     def chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = first_number + (TaskContext.get().partitionId() << 32)
@@ -97,7 +99,9 @@ def _chunks(limit: int, first_number: int):
                 rank = np.empty(words.size, np.uint32)
                 rank[often] = np.arange(words.size)
                 ids = batch.column(0)[first:last].to_pylist()
-                row = (number, seq.size - sizes.size, ids, _packed(sizes), _packed(words[often]), _packed(rank[codes]))
+                learn = batch.column(2)[first:last].to_numpy(zero_copy_only=False)
+                learned = int((sizes - 1)[learn].sum())
+                row = (number, seq.size - sizes.size, learned, ids, _packed(learn), _packed(sizes), _packed(words[often]), _packed(rank[codes]))
                 yield from _table([row], CHUNK).to_batches()
                 number += 1
 
@@ -123,6 +127,16 @@ class _Slices:
     def edge(self, at: int) -> np.uint64:
         return np.uint64(min((at << 64) // self.number, 2**64 - 1))
 
+    def passes(self, most: int) -> list[tuple[int, int]]:
+        """All ranges in at most ``most`` groups: the first of each, and the one after its last."""
+        most = min(most, self.number)
+        return [(self.number * k // most, self.number * (k + 1) // most) for k in range(most)]
+
+    def hold(self, keys: np.ndarray, first: int, last: int) -> np.ndarray:
+        """Which hashes lie in the ranges ``first`` to before ``last``."""
+        here = keys >= self.edge(first)
+        return here if last == self.number else here & (keys < self.edge(last))
+
     def cut(self, length: int, keys: np.ndarray, first: int = 0, last: int | None = None) -> Iterator[tuple[int, slice]]:
         """Parts of sorted hashes from the ranges ``first`` to before ``last``, and where they are."""
         last = self.number if last is None else last
@@ -133,22 +147,24 @@ class _Slices:
                 yield length * self.number + k, slice(start, end)
 
 
-def _asked(order: int, slices: _Slices, first: int, last: int, learn: bool):
-    """Arrow function: the different runs of each chunk with hashes in some ranges, and their counts if these are to ``learn``."""
+def _asked(order: int, slices: _Slices, first: int, last: int):
+    """Arrow function: the different runs of each chunk with hashes in some ranges, and their counts in its texts to learn from, if any."""
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        low, high = slices.edge(first), slices.edge(last)
         for batch in batches:
             for k in range(batch.num_rows):
                 row, rows = {name: batch.column(name)[k] for name in batch.schema.names}, []
-                runs, _, place = _runs(row, order)
+                runs, text, place = _runs(row, order)
+                learn = _unpacked(row["learn"], bool)
+                other = None if learn.all() else ~learn[text]
                 for n, run in enumerate(runs, 1):
-                    here = (place >= n - 1) & (run >= low)
-                    if last < slices.number:
-                        here &= run < high
+                    here = (place >= n - 1) & slices.hold(run, first, last)
                     keys, count = np.unique(run[here], return_counts=True)
+                    if other is not None and learn.any():
+                        held, uses = np.unique(run[here & other], return_counts=True)
+                        count[np.searchsorted(keys, held)] -= uses
                     for part, at in slices.cut(n, keys, first, last):
-                        rows.append((part, row["chunk"].as_py(), _packed_keys(keys[at]), _packed(count[at]) if learn else None))
+                        rows.append((part, row["chunk"].as_py(), _packed_keys(keys[at]), _packed(count[at]) if learn.any() else None))
                 yield from _table(rows, ASKED).to_batches()
 
     return asked
@@ -167,9 +183,10 @@ def _summed(keys: list[np.ndarray], *values: list[np.ndarray]) -> tuple[np.ndarr
 
 
 def _counted(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Runs of a part and their counts in all chunks to learn from."""
+    """Runs of a part that occur in texts to learn from, and how often."""
     table = table.filter(pc.is_valid(table["uses"]))
-    return _summed([_unpacked_keys(k) for k in table["keys"]], [_unpacked(u, np.int64) for u in table["uses"]])
+    every, total = _summed([_unpacked_keys(k) for k in table["keys"]], [_unpacked(u, np.int64) for u in table["uses"]])
+    return every[total > 0], total[total > 0]
 
 
 def _answered(table: pa.Table) -> pa.Table:
@@ -270,23 +287,24 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(np.unique(_unpacked_keys(keys)).view(np.int64))], names=["key"])
 
 
-def _learned(order: int, slices: _Slices, rates: _Rates, needed: Broadcast):
+def _learned(order: int, slices: _Slices, rates: _Rates, needed: Broadcast, first: int, last: int):
     """Arrow function: what a chunk adds to the discounted counts of its histories' successors, and of these after the shorter history.
 
-    Histories that are surely not ``needed`` are left out.
+    Only for histories with hashes in some ranges; those that are surely not ``needed`` are left out.
     """
 
     def learned(table: pa.Table) -> pa.Table:
-        _, _, _, place, counts, different = _with_counts(table, order, slices)
+        row, _, text, place, counts, different = _with_counts(table, order, slices)
         less, rows = rates.discounted(counts), []
+        learn = _unpacked(row["learn"], bool)[text]
         for n in range(1, order):
-            at = np.flatnonzero(place >= n)
+            at = np.flatnonzero((place >= n) & learn)
             keys, of = different[n - 1]
             # A run counts once in all chunks together, so each occurrence adds its share.
             given, share = (np.bincount(of[at - 1], less[k][at] / counts[n][at], keys.size) for k in (n, n - 1))
-            used = may_hold(needed.value, keys) & (given > 0)
+            used = slices.hold(keys, first, last) & may_hold(needed.value, keys) & (given > 0)
             keys, given, share = keys[used], given[used], share[used]
-            for part, cut in slices.cut(n, keys):
+            for part, cut in slices.cut(n, keys, first, last):
                 rows.append((part, None, _packed_keys(keys[cut]), None, _packed(given[cut]), _packed(share[cut])))
         return _table(rows, WEIGHED)
 
@@ -361,55 +379,67 @@ class KatzModel:
     def runs(self) -> DataFrame:
         """Every run of 2 to ``order`` words by its hash ``key``, and how often it occurs."""
         slices = _Slices(max(1, self.train_tokens * self.order // SLICE_RUNS))
-        asked = self.chunks.mapInArrow(_asked(self.order, slices, 0, slices.number, True), ASKED)
+        asked = self.chunks.drop("ids").mapInArrow(_asked(self.order, slices, 0, slices.number), ASKED)
         return asked.filter(F.col("part") >= 2 * slices.number).groupBy("part").applyInArrow(_listed, "key long, uses long")
 
 
-def train_katz(texts: DataFrame, order: int = 3) -> KatzModel:
+def _stored(run: Stored, name: str, texts: DataFrame, learn: Column, chunk_bytes: int, first_number: int) -> DataFrame:
+    doc_id = F.col("doc_id") if "doc_id" in texts.columns else F.lit(None)
+    rows = texts.select(doc_id.cast("long"), F.coalesce("text", F.lit("")), F.coalesce(learn, F.lit(False)))
+    return run.put(name, rows.mapInArrow(_chunks(chunk_bytes, first_number), CHUNK))
+
+
+def train_katz(texts: DataFrame, order: int = 3, learn: Column | None = None) -> KatzModel:
     """Prepare a model of the column ``text`` (null: empty) for runs of up to ``order`` words.
 
     A word's probability depends on the ``order`` - 1 words before it; ``order`` is at least 2.
+    Only rows where ``learn`` is true are learned from, by default all; the
+    others are kept with them, to be scored by ``score_texts`` without ``docs``.
     """
     if order < 2:
         raise ValueError(f"order must be at least 2, not {order}")
-    rows = texts.select(F.lit(None).cast("long"), F.coalesce("text", F.lit("")))
-    chunks = Stored(texts.sparkSession, "katz").put("learned", rows.mapInArrow(_chunks(CHUNK_BYTES, LEARNED), CHUNK))
-    return KatzModel(chunks.drop("ids"), order, chunks.agg(F.sum("tokens")).first()[0] or 0)
+    chunks = _stored(Stored(texts.sparkSession, "katz"), "learned", texts, F.lit(True) if learn is None else learn, CHUNK_BYTES, LEARNED)
+    return KatzModel(chunks, order, chunks.agg(F.sum("learned")).first()[0] or 0)
 
 
-def score_texts(docs: DataFrame, model: KatzModel, chunk_bytes: int = CHUNK_BYTES, slice_runs: int = SLICE_RUNS) -> DataFrame:
+def score_texts(docs: DataFrame | None, model: KatzModel, chunk_bytes: int = CHUNK_BYTES, slice_runs: int = SLICE_RUNS) -> DataFrame:
     """doc_id, n_tokens, n_known, base_score and score of every row's whole ``text``.
 
+    Without ``docs``, all texts given to ``train_katz`` are scored; they are not
+    stored and counted a second time then.
     Tokens are the words and one end of text.  ``base_score`` is the log10
     probability under smoothed word counts, ``score`` under the Katz model.
     Null texts count as empty; repeated rows are scored one by one.  A task
     holds about ``chunk_bytes`` of text (or one longer text) or ``slice_runs``
     runs at a time, though never fewer than LEAST_RUNS.
     """
-    run, order = Stored(docs.sparkSession, "katz"), model.order
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")))
-    chunks = run.put("chunks", rows.mapInArrow(_chunks(chunk_bytes, 0), CHUNK))
-    total = model.train_tokens + (chunks.agg(F.sum("tokens")).first()[0] or 0)
+    run, order = Stored(model.chunks.sparkSession, "katz"), model.order
+    tables, learned = [model.chunks], F.col("chunk") >= LEARNED
+    if docs is not None:
+        tables.append(_stored(run, "chunks", docs, F.lit(False), chunk_bytes, 0))
+    chunks, scored = tables[-1], learned if docs is None else ~learned
+    total = sum(t.agg(F.sum("tokens")).first()[0] or 0 for t in tables)
     slices = _Slices(1 + total // max(slice_runs, LEAST_RUNS))
-    passes = min(PASSES, slices.number)
     found = []
-    for k in range(passes):
-        first, last = (slices.number * at // passes for at in (k, k + 1))
-        asked = [t.drop("ids").mapInArrow(_asked(order, slices, first, last, t is model.chunks), ASKED) for t in (model.chunks, chunks)]
-        found.append(run.put(f"found-{k}", reduce(DataFrame.union, asked).groupBy("part").applyInArrow(_answered, FOUND)))
+    for first, last in slices.passes(COUNT_PASSES):
+        asked = [t.drop("ids").mapInArrow(_asked(order, slices, first, last), ASKED) for t in tables]
+        found.append(run.put(f"found-{first}", reduce(DataFrame.union, asked).groupBy("part").applyInArrow(_answered, FOUND)))
     found = reduce(DataFrame.union, found)
     length = F.expr(f"part div {slices.number}").alias("length")
     seen = found.filter("chunk IS NULL").groupBy(length).agg(*[F.sum(F.col("seen")[r]) for r in range(DISCOUNTED + 2)])
     rates = _rates({r[0]: list(r[1:]) for r in seen.collect()}, order, model.train_tokens)
 
     joined = lambda chunks, of: chunks.unionByName(found.filter(of).drop("seen"), allowMissingColumns=True).groupBy("chunk")
-    begun = run.put("begun", joined(chunks, F.col("chunk") < LEARNED).applyInArrow(_begun(order, slices, rates), BEGUN))
-    run.drop("chunks")
-    asked = begun.filter("part IS NOT NULL").drop("ids", "sums")
-    needed = docs.sparkSession.sparkContext.broadcast(key_bits(asked.select("keys").mapInArrow(_keys, "key long")))
-    learned = joined(model.chunks, F.col("chunk") >= LEARNED).applyInArrow(_learned(order, slices, rates, needed), WEIGHED)
-    weighed = learned.union(asked).groupBy("part").applyInArrow(_weighed, WEIGHED)
-    ended = begun.filter("part IS NULL").unionByName(weighed, allowMissingColumns=True).groupBy("chunk").applyInArrow(_ended, SCORED)
-    scores = run.put("scores", ended)
-    run.drop("begun", *[f"found-{k}" for k in range(passes)])
+    begun = run.put("begun", joined(chunks, scored).applyInArrow(_begun(order, slices, rates), BEGUN))
+    if docs is not None:
+        run.drop("chunks")
+    sums = begun.filter("part IS NULL")
+    for first, last in slices.passes(WEIGHT_PASSES):
+        asked = begun.filter(f"part % {slices.number} >= {first} AND part % {slices.number} < {last}").drop("ids", "sums")
+        needed = run.spark.sparkContext.broadcast(key_bits(asked.select("keys").mapInArrow(_keys, "key long")))
+        added = joined(model.chunks.drop("ids"), learned).applyInArrow(_learned(order, slices, rates, needed, first, last), WEIGHED)
+        weighed = run.put(f"weighed-{first}", added.union(asked).groupBy("part").applyInArrow(_weighed, WEIGHED))
+        sums = sums.unionByName(weighed, allowMissingColumns=True)
+    scores = run.put("scores", sums.groupBy("chunk").applyInArrow(_ended, SCORED))
+    run.drop("begun", *[f"found-{k}" for k, _ in slices.passes(COUNT_PASSES)], *[f"weighed-{k}" for k, _ in slices.passes(WEIGHT_PASSES)])
     return scores

@@ -8,10 +8,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from authtrail.llm import byte_bpe, fingerprints, katz, near_duplicates, neighbours, packing, quality, toxicity
+from authtrail.llm import byte_bpe, fingerprints, jobs, katz, near_duplicates, neighbours, packing, quality, toxicity
 
 SCHEMA = "doc_id long, text string, _score string, length string"
 
@@ -146,6 +147,37 @@ def test_katz_keeps_less_than_its_texts(spark):
     assert stored() - before < sum(map(len, texts))
 
 
+def test_katz_scores_the_texts_of_its_model(docs):
+    """Made-up rows without id or text are scored with the others."""
+    docs = docs.unionByName(docs.sparkSession.createDataFrame([(None, "a b"), (3, None)], "doc_id long, text string"), allowMissingColumns=True)
+    learn = F.col("doc_id") % 10 > 2
+    apart = katz.score_texts(docs, katz.train_katz(docs.filter(learn)), 1 << 12, 1 << 12).collect()
+    model = katz.train_katz(docs, learn=learn)
+    together = katz.score_texts(None, model, slice_runs=1 << 12).collect()
+    assert model.train_tokens == sum(r.n_tokens for r in together if r.doc_id and r.doc_id % 10 > 2)
+    assert len(together) == len(apart) == docs.count()
+    for a, b in zip(*(sorted(map(tuple, rows), key=str) for rows in (apart, together)), strict=True):
+        assert a == pytest.approx(b)
+
+
+def test_texts_to_learn_from_and_score_are_stored_once(spark, tmp_path, monkeypatch):
+    """Made-up texts of frequent words in random order."""
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"word{w}" for w in rng.integers(0, 3000, 2000)) for _ in range(40)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    stored = lambda: sum(f.stat().st_size for f in Path(spark.conf.get("spark.checkpoint.dir"), "katz").rglob("*.parquet"))
+    before, put, kept = stored(), katz.Stored.put, []
+
+    def measured(*args):
+        table = put(*args)
+        kept.append(stored() - before)
+        return table
+
+    monkeypatch.setattr(katz.Stored, "put", measured)
+    assert jobs.language_model_scores(spark, str(tmp_path)).count() == len(texts)
+    assert max(kept) < 1.6 * kept[0]
+
+
 def test_byte_bpe_equals_the_library_and_round_trips(docs, corpus):
     ranks = byte_bpe.read_ranks()
     plain = byte_bpe.Codec(ranks).encoding
