journey_transitions: rows of an account are shuffled once

Symptom: the query wrote 635 MB and read 789 MB of shuffle for a log of 60 MB (2.3 million rows).
Evidence: a summary with nearly one row per log row was made from the log again, sent to its account and back, only to find next rows that mostly came after the half hour that counts.
Fix: first_after takes a time limit; rows early in a stretch of time are copied to the stretch before, so each stretch is scanned on its own, without the summary and its join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1519 -> 699 s, shuffle 6.92 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 31 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7798 -> 3198 s, shuffle 42.20 -> 20.86 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 3.00 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1467 -> 737 s, shuffle 6.35 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 36 -> 21 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -26,11 +26,10 @@ def journey_transitions(logs: DataFrame, break_seconds: int = JOURNEY_BREAK_SECO
     )
     rows = with_account(timed(logs))
     rows = rows.select("account", "ts", "log_id", F.concat_ws("/", "category", "action", result).alias("from_step"))
-    rows = first_after(rows, ["account"], F.lit(True), ["from_step"], "next")
-    micros = F.unix_micros("next.ts") - F.unix_micros("ts")
-    follows = F.coalesce(micros <= break_seconds * 1_000_000, F.lit(False))
-    counted = rows.groupBy("from_step", F.when(follows, F.col("next.from_step")).otherwise("end").alias("to_step")).agg(
-        F.count(F.lit(1)).alias("n"), F.avg(F.when(follows, micros / 1e6)).alias("avg_secs")
+    rows = first_after(rows, ["account"], F.lit(True), ["from_step"], "next", within_seconds=break_seconds)
+    seconds = (F.unix_micros("next.ts") - F.unix_micros("ts")) / 1e6
+    counted = rows.groupBy("from_step", F.coalesce("next.from_step", F.lit("end")).alias("to_step")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(seconds).alias("avg_secs")
     )
     # One row per pair of steps: a few hundred at most.
     of_step = F.sum("n").over(Window.partitionBy("from_step"))

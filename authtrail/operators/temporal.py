@@ -85,13 +85,18 @@ def first_after(
     name: str,
     order: tuple[str, str] = ("ts", "log_id"),
     bucket_seconds: int = BUCKET_SECONDS,
+    within_seconds: int | None = None,
 ) -> DataFrame:
     """Add the first ``marked`` row after each row of the same keys, in ``order`` (a time and a tie-breaker).
 
     The column ``name`` is a struct of the order columns and ``payload``, null
     when no such row follows.  Each (key, bucket) is scanned backwards; what
     later buckets hold comes from a summary with one row per (key, bucket).
+    With ``within_seconds``, only marked rows at most that much later count, and
+    no summary is needed.  Rows without a key or time are left out.
     """
+    if within_seconds is not None:
+        return _first_within(rows, keys, marked, payload, name, order, within_seconds)
     base = rows.withColumn("_b", time_bucket(order[0], bucket_seconds)).withColumn("_mark", F.when(marked, F.struct(*order, *payload)))
     inside = Window.partitionBy(*keys, "_b").orderBy(*[F.desc(c) for c in order]).rowsBetween(Window.unboundedPreceding, -1)
     later = Window.partitionBy(*keys).orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
@@ -100,6 +105,29 @@ def first_after(
     return found.select(*rows.columns, F.coalesce("_inside", "_later").alias(name))
 
 
+def _first_within(
+    rows: DataFrame, keys: list[str], marked: Column, payload: list[str], name: str, order: tuple[str, str], within_seconds: int
+) -> DataFrame:
+    """``first_after`` where only the next ``within_seconds`` count.
+
+    Time is cut into slots of at least four times that length.  A marked row early in its
+    slot is copied to the slot before, so each (key, slot) is scanned on its own.
+    """
+    at, reach = order[0], within_seconds * 1_000_000
+    slot = lambda seconds: F.floor(seconds / F.lit(max(4 * within_seconds, BUCKET_SECONDS)))
+    own = slot(F.unix_seconds(at))
+    first = F.when(marked, slot(F.unix_seconds(at) - within_seconds)).otherwise(own)
+    known = rows
+    for column in [*keys, at]:
+        known = known.filter(F.col(column).isNotNull())
+    # Marks repeat columns of their rows, so they are made after the shuffle.
+    dealt = known.select("*", F.explode(F.sequence(first, own)).alias("_slot")).repartition(*keys, "_slot")
+    following = Window.partitionBy(*keys, "_slot").orderBy(*[F.desc(c) for c in order]).rowsBetween(Window.unboundedPreceding, -1)
+    dealt = dealt.withColumn("_mark", F.when(marked, F.struct(*order, *payload))).withColumn("_next", F.min("_mark").over(following))
+    near = F.unix_micros(f"_next.{at}") - F.unix_micros(at) <= reach
+    return dealt.filter(F.col("_slot") == own).select(*rows.columns, F.when(near, F.col("_next")).alias(name))
+
+
 def earlier_totals(
     rows: DataFrame,
     keys: list[str],

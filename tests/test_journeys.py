@@ -1,6 +1,59 @@
-"""The analysts' release on a few made-up log rows."""
+"""Journeys and the analysts' release on made-up log rows."""
 
-from authtrail.operators.journeys import release_to_analysts
+import random
+from datetime import datetime, timedelta
+
+from authtrail.operators.journeys import journey_transitions, release_to_analysts
+from authtrail.operators.temporal import first_after
+
+START = datetime(2025, 1, 1)
+LOGS = "log_id string, email_id string, category string, action string, status string, ts timestamp"
+
+
+def shuffles(df) -> list[str]:
+    """The shuffles and joins in the plan of ``df``."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line.strip(" +-:") for line in plan.splitlines() if "Exchange " in line or "Join " in line]
+
+
+def test_journeys_pair_rows_up_to_half_an_hour_apart(spark):
+    half_hour, tick = timedelta(minutes=30), timedelta(microseconds=1)
+    late = datetime(9999, 12, 31, 23, 29, 59, 999999)
+    rows = [  # made up for the test
+        ("1", " Ann@example.com", "LOGIN", "LOGIN", "failed", START + 3 * half_hour),
+        ("2", "ann@example.com", "LOGIN", "LOGIN", "true", START + 4 * half_hour),
+        ("3", "ann@example.com", "LOGIN", "LOGOUT", None, START + 5 * half_hour + tick),
+        ("5", "bob@example.com", "LOGIN", "LOGOUT", "other", START),
+        ("4", "bob@example.com", "LOGIN", "LOGIN", "success", START),
+        ("6", "eve@example.com", "LOGIN", "LOGIN", "false", late),
+        ("7", "eve@example.com", "LOGIN", "LOGOUT", None, late + half_hour),
+        ("8", None, "LOGIN", "LOGIN", "true", START),
+        ("9", "bob@example.com", "LOGIN", "LOGIN", "true", None),
+    ]
+    found = journey_transitions(spark.createDataFrame(rows, LOGS))
+    failed, ok, out = "LOGIN/LOGIN/failed", "LOGIN/LOGIN/ok", "LOGIN/LOGOUT/none"
+    assert {tuple(r) for r in found.collect()} == {
+        (failed, ok, 1, 50.0, 1800.0), (failed, out, 1, 50.0, 1800.0), (ok, "end", 1, 50.0, None), (ok, out, 1, 50.0, 0.0), (out, "end", 3, 100.0, None),
+    }
+    assert journey_transitions(spark.createDataFrame([], LOGS)).count() == 0
+
+
+def test_rows_of_a_journey_are_shuffled_once(spark):
+    found = shuffles(journey_transitions(spark.createDataFrame([], LOGS)))
+    assert not [x for x in found if "Join " in x]
+    assert len([x for x in found if "hashpartitioning(account" in x]) == 1
+
+
+def test_first_after_within_a_time_is_the_nearest_marked_row(spark):
+    chance = random.Random(5)
+    rows = [(chance.choice(["a", "b", None]), START + timedelta(seconds=chance.randrange(-9000, 9000)), i, chance.choice([True, False, None])) for i in range(300)]
+    logs = spark.createDataFrame(rows, "account string, ts timestamp, log_id long, ok boolean")
+    for within in (0, 60, 7000):
+        found = first_after(logs, ["account"], logs.ok, ["ok"], "next", within_seconds=within).collect()
+        assert len(found) == sum(r[0] is not None for r in rows)
+        for r in found:
+            later = [(t, i, True) for a, t, i, ok in rows if ok and a == r.account and (t, i) > (r.ts, r.log_id) and t - r.ts <= timedelta(seconds=within)]
+            assert (tuple(r.next) if r.next else None) == min(later, default=None)
 
 
 def test_release_keeps_accounts_apart_without_naming_them(spark):
