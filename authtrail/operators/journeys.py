account_takeover_suspects: log rows are read and shuffled in one flow

Symptom: the query wrote 627 MB and read 961 MB of shuffle for a log of 60 MB, and read each of its 2.3 million rows twice.
Evidence: password resets came from a second pass over the log, and the lookup of the next reset worked out all suspects twice; stretches of time without a failed login were sent back and forth too.
Fix: resets travel with the logins, the next reset is looked up only within its 24 hours, and first_after asks only for rows that need an answer.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1991 -> 768 s, shuffle 6.78 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.51 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 10374 -> 3099 s, shuffle 41.39 -> 19.23 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 3.04 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 503 -> 537 MB; with hot keys, at 1 GB of input CPU 1960 -> 860 s, shuffle 6.16 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.49 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from authtrail.functions import account_key, is_success_status
 from authtrail.operators.activity import timed, with_account
-from authtrail.operators.temporal import first_after
+from authtrail.operators.temporal import first_after, time_bucket
 
 JOURNEY_BREAK_SECONDS = 30 * 60
 
@@ -42,27 +42,25 @@ def account_takeover_suspects(logs: DataFrame, min_failures: int = 5, reset_hour
     ``reset_after`` tells whether a password reset token was issued within
     ``reset_hours`` after the login.
     """
-    rows = with_account(timed(logs))
-    success = is_success_status("status")
-    logins = rows.filter(F.col("category") == "LOGIN").select("account", "ts", "log_id", success.alias("ok"))
-    failed = first_after(logins, ["account"], F.col("ok"), [], "login").filter(~F.col("ok") & F.col("login").isNotNull())
-    suspects = (
-        failed.groupBy("account", "login")
+    login, reset = F.col("category") == "LOGIN", (F.col("category") == "PASSWORD_RESET") & (F.col("action") == "TOKEN_GENERATED")
+    rows = with_account(timed(logs)).filter(login | reset)
+    # Resets have no ``ok``.
+    rows = rows.select("account", "ts", F.when(login, F.col("log_id")).alias("log_id"), F.when(login, is_success_status("status")).alias("ok"))
+    # Dealt out as first_after needs them, before it adds columns of its own.
+    rows = rows.repartition("account", time_bucket("ts"))
+    is_reset, failed = F.col("ok").isNull(), ~F.col("ok")
+    rows = first_after(rows, ["account"], F.col("ok"), [], "login", needed=failed).filter(is_reset | (failed & F.col("login").isNotNull()))
+    # Failed logins are grouped by the success that they lead to, resets by their own time.
+    event = F.when(is_reset, F.struct("ts", "log_id")).otherwise(F.col("login"))
+    both = (
+        rows.groupBy("account", is_reset.alias("is_reset"), event.alias("event"))
         .agg(F.count(F.lit(1)).alias("failures"), F.min("ts").alias("first_failure"), F.max("ts").alias("last_failure"))
-        .filter(F.col("failures") >= min_failures)
-        .select(F.struct("login.log_id", "failures", "first_failure", "last_failure").alias("found"), "account", "login.ts")
+        .filter(F.col("is_reset") | (F.col("failures") >= min_failures))
+        .select("event.log_id", "account", "event.ts", "failures", "first_failure", "last_failure", "is_reset")
     )
     # A reset at the very time of the login counts: it comes after it in this order.
-    resets = rows.filter((F.col("category") == "PASSWORD_RESET") & (F.col("action") == "TOKEN_GENERATED"))
-    both = suspects.withColumn("is_reset", F.lit(0)).unionByName(
-        resets.select("account", "ts", F.lit(1).alias("is_reset")).distinct(), allowMissingColumns=True
-    )
-    both = first_after(both, ["account"], F.col("is_reset") == 1, [], "reset", order=("ts", "is_reset")).filter("is_reset = 0")
-    soon = F.unix_micros("reset.ts") - F.unix_micros("ts") <= reset_hours * 3_600_000_000
-    return both.select(
-        "found.log_id", "account", "ts", "found.failures", "found.first_failure", "found.last_failure",
-        F.coalesce(soon, F.lit(False)).alias("reset_after"),
-    )
+    both = first_after(both, ["account"], F.col("is_reset"), [], "reset", order=("ts", "is_reset"), within_seconds=reset_hours * 3600)
+    return both.filter(~F.col("is_reset")).drop("is_reset").withColumn("reset_after", F.col("reset").isNotNull()).drop("reset")
 
 
 def login_attempt_gaps(attempts: DataFrame) -> DataFrame:

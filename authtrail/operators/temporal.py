@@ -86,6 +86,7 @@ def first_after(
     order: tuple[str, str] = ("ts", "log_id"),
     bucket_seconds: int = BUCKET_SECONDS,
     within_seconds: int | None = None,
+    needed: Column | None = None,
 ) -> DataFrame:
     """Add the first ``marked`` row after each row of the same keys, in ``order`` (a time and a tie-breaker).
 
@@ -93,18 +94,30 @@ def first_after(
     when no such row follows.  Each (key, bucket) is scanned backwards; what
     later buckets hold comes from a summary with one row per (key, bucket).
     With ``within_seconds``, only marked rows at most that much later count, and
-    no summary is needed.  Rows without a key or time are left out.
+    no summary is needed.  Rows without a key or time are left out.  Where only
+    some rows are looked at afterwards, ``needed`` tells which; others may get null.
     """
     if within_seconds is not None:
         return _first_within(rows, keys, marked, payload, name, order, within_seconds)
-    base = rows.withColumn("_b", time_bucket(order[0], bucket_seconds)).withColumn("_mark", F.when(marked, F.struct(*order, *payload)))
+    base = _with_values(rows, [*keys, order[0]]).withColumn("_b", time_bucket(order[0], bucket_seconds))
+    base = base.withColumn("_mark", F.when(marked, F.struct(*order, *payload)))
     inside = Window.partitionBy(*keys, "_b").orderBy(*[F.desc(c) for c in order]).rowsBetween(Window.unboundedPreceding, -1)
     later = Window.partitionBy(*keys).orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
-    first = base.groupBy(*keys, "_b").agg(F.min("_mark").alias("_first")).select(*keys, "_b", F.min("_first").over(later).alias("_later"))
-    found = base.withColumn("_inside", F.min("_mark").over(inside)).join(first, [*keys, "_b"])
+    first = base.groupBy(*keys, "_b").agg(F.min("_mark").alias("_first"), F.max(F.lit(True) if needed is None else needed).alias("_needed"))
+    # Only buckets that tell or ask something go to their key's task, and only answers come back.
+    first = first.filter(F.col("_first").isNotNull() | F.col("_needed")).withColumn("_later", F.min("_first").over(later))
+    first = first.filter(F.col("_needed") & F.col("_later").isNotNull()).select(*keys, "_b", "_later")
+    found = base.withColumn("_inside", F.min("_mark").over(inside)).join(first, [*keys, "_b"], "left")
     return found.select(*rows.columns, F.coalesce("_inside", "_later").alias(name))
 
 
+def _with_values(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows with a value in each of ``columns``."""
+    for c in columns:
+        rows = rows.filter(F.col(c).isNotNull())
+    return rows
+
+
 def _first_within(
     rows: DataFrame, keys: list[str], marked: Column, payload: list[str], name: str, order: tuple[str, str], within_seconds: int
 ) -> DataFrame:
@@ -117,11 +130,8 @@ def _first_within(
     slot = lambda seconds: F.floor(seconds / F.lit(max(4 * within_seconds, BUCKET_SECONDS)))
     own = slot(F.unix_seconds(at))
     first = F.when(marked, slot(F.unix_seconds(at) - within_seconds)).otherwise(own)
-    known = rows
-    for column in [*keys, at]:
-        known = known.filter(F.col(column).isNotNull())
     # Marks repeat columns of their rows, so they are made after the shuffle.
-    dealt = known.select("*", F.explode(F.sequence(first, own)).alias("_slot")).repartition(*keys, "_slot")
+    dealt = _with_values(rows, [*keys, at]).select("*", F.explode(F.sequence(first, own)).alias("_slot")).repartition(*keys, "_slot")
     following = Window.partitionBy(*keys, "_slot").orderBy(*[F.desc(c) for c in order]).rowsBetween(Window.unboundedPreceding, -1)
     dealt = dealt.withColumn("_mark", F.when(marked, F.struct(*order, *payload))).withColumn("_next", F.min("_mark").over(following))
     near = F.unix_micros(f"_next.{at}") - F.unix_micros(at) <= reach

@@ -3,7 +3,7 @@
 import random
 from datetime import datetime, timedelta
 
-from authtrail.operators.journeys import journey_transitions, release_to_analysts
+from authtrail.operators.journeys import account_takeover_suspects, journey_transitions, release_to_analysts
 from authtrail.operators.temporal import first_after
 
 START = datetime(2025, 1, 1)
@@ -69,3 +69,35 @@ def test_release_keeps_accounts_apart_without_naming_them(spark):
     released = release_to_analysts(logs, "first secret")
     assert not {"email_id", "token"} & set(released.columns)
     assert "first secret" not in released._jdf.queryExecution().toString()
+
+
+def test_takeovers_count_failures_since_the_last_success(spark):
+    day, tick = timedelta(days=1), timedelta(microseconds=1)
+    chance = random.Random(3)
+
+    def tries(account, end, n, step=timedelta(hours=5), status="false"):
+        return [(account, "LOGIN", "LOGIN", status, end - k * step) for k in range(n, 0, -1)]
+
+    rows = [  # made up for the test
+        *tries(" Ann@example.com", START, 5, status=None), ("ann@example.com", "LOGIN", "LOGIN", "true", START),
+        ("ann@example.com", "PASSWORD_RESET", "TOKEN_GENERATED", None, START), ("ann@example.com", "PASSWORD_RESET", "TOKEN_GENERATED", None, START),
+        *tries("bob@example.com", START, 6, timedelta(seconds=1)), ("bob@example.com", "LOGIN", "LOGIN", "success", START),
+        ("bob@example.com", "PASSWORD_RESET", "TOKEN_GENERATED", "true", START - tick), ("bob@example.com", "PASSWORD_RESET", "TOKEN_GENERATED", "true", START + day),
+        *tries("eve@example.com", START, 5), ("eve@example.com", "LOGIN", "LOGIN", "success", START),
+        ("eve@example.com", "PASSWORD_RESET", "ATTEMPT", "true", START), ("eve@example.com", "PASSWORD_RESET", "TOKEN_GENERATED", None, START + day + tick),
+        *tries("kim@example.com", START, 4), ("kim@example.com", "LOGIN", "LOGIN", "true", START), *tries("kim@example.com", START + 9 * day, 9),
+        *tries(None, START, 5), (None, "LOGIN", "LOGIN", "true", START), ("eve@example.com", "LOGIN", "LOGIN", "true", None),
+    ]
+    logs = [(f"{i:03}", *r) for i, r in enumerate(rows)]
+    chance.shuffle(logs)
+    found = account_takeover_suspects(spark.createDataFrame(logs, LOGS))
+    hour, second = timedelta(hours=1), timedelta(seconds=1)
+    assert sorted(tuple(r)[1:] for r in found.collect()) == [
+        ("ann@example.com", START, 5, START - 25 * hour, START - 5 * hour, True),
+        ("bob@example.com", START, 6, START - 6 * second, START - second, True),
+        ("eve@example.com", START, 5, START - 25 * hour, START - 5 * hour, False),
+    ]
+    times = {r[0]: r[-1] for r in logs}
+    assert all(times[r.log_id] == r.ts for r in found.collect())
+    # Once to find the next success in its stretch of time, once for later stretches.
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2
