@@ -215,3 +215,27 @@ def test_late_flags_equal_a_running_maximum(spark):
     got = SC.flag_late(frame(rows), frame(stored)).collect()
     assert len(got) == len(want) and {tuple(r)[:-1]: r.late for r in got} == want
     assert True in want.values()
+
+
+def test_rows_of_a_batch_are_worked_out_once(spark, tmp_path):
+    worked = spark.sparkContext.accumulator(0)
+
+    def seen(log_id):
+        worked.add(1)
+        return log_id
+
+    rows = spark.range(200).selectExpr("string(id) AS log_id", "timestamp_seconds(1735689600 + id * 86400) AS ts")
+    rows = rows.withColumn("log_id", F.udf(seen, "string").asNondeterministic()("log_id"))
+    stored = LS.write_batch_once(rows, f"{tmp_path}/rows", 0, by_week=True)
+    assert stored.count() == worked.value == 200
+    assert stored.select("week").distinct().count() == 30
+
+
+def test_latest_summaries_are_read_once(spark, tmp_path):
+    schema = "account string, _b long, n long"
+    for batch, rows in enumerate([[("a", 1, 1), ("a", 2, 2), (None, 1, 9), ("b", 1, 3), ("b", 1, 4)], [("a", 1, 5), ("a", 1, 6)], [("b", 2, 7)]]):
+        LS.write_batch_once(spark.createDataFrame(rows, schema), f"{tmp_path}/out", batch)
+    latest = LS.latest_per_bucket(spark, f"{tmp_path}/out", "account")
+    assert sorted(map(tuple, latest.collect())) == [("a", 1, 5), ("a", 1, 6), ("a", 2, 2), ("b", 1, 3), ("b", 1, 4), ("b", 2, 7)]
+    # The summaries and the list of finished batches.
+    assert latest._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2
